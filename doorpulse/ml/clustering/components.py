@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.operators.joins import lookup_join
-from doorpulse.session import materialize
+from doorpulse.session import materialize, store
 
 MAX_EDGES_PER_TASK = 2_000_000
 
@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     """
     edges, contractions = materialize(edges.select("graph", "src", "dst")), []
     while not edges.groupBy("graph").count().where(f"count > {max_edges_per_task}").isEmpty():
-        merged = materialize(_merge_by_pick(edges, seed=len(contractions)))
+        merged = store(_merge_by_pick(edges, seed=len(contractions)))
         contractions.append(merged)
-        edges = materialize(rename_nodes(edges, merged, "src", "dst").where("src <> dst").transform(_distinct_edges))
+        edges = store(_distinct_edges(rename_nodes(edges, merged, "src", "dst")))
     components = edges.groupBy("graph").applyInArrow(_solve, _SCHEMA)
     for merged in reversed(contractions):
-        components = rename_nodes(merged, materialize(components), "component")
+        components = rename_nodes(merged, store(components), "component")
     return components
 
 
@@ -44,7 +44,7 @@ def components_by_block(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PE
     pieces = materialize(edges.groupBy("graph", "block").applyInArrow(_solve, _SCHEMA))
     firsts = pieces.groupBy("graph", "node").agg(F.expr("min(component) AS component"))
     links = pieces.withColumnRenamed("component", "src").join(firsts.withColumnRenamed("component", "dst"), ["graph", "node"])
-    joined = connected_components(_distinct_edges(links.where("src <> dst")), max_edges_per_task)
+    joined = connected_components(_distinct_edges(links), max_edges_per_task)
     return rename_nodes(firsts, joined, "component")
 
 
@@ -106,4 +106,4 @@ def _merge_by_pick(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("graph", "least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    return edges.where("src <> dst").selectExpr("graph", "least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

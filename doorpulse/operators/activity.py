@@ -14,13 +14,14 @@ from doorpulse.operators.telemetry import placed
 
 MOMENT = ("door_id", "event_time")
 
+# What a reading says about its door. Group by these to keep them: aggregating text makes Spark sort.
+KINDS = ("door_type", "usage_scenario")
+
 # Each measure's value for one reading, and the aggregate that merges it.
 MEASURES = {
     "readings": ("1L", "sum"),
     "incidents": ("0L", "sum"),
     "last_reading_time": ("event_time", "max"),
-    "door_type": ("door_type", "max"),
-    "usage_scenario": ("usage_scenario", "max"),
     "temp_count": ("bigint(motor_temperature IS NOT NULL)", "sum"),
     "temp_sum": ("motor_temperature", "sum"),
     "temp_max": ("motor_temperature", "max"),
@@ -31,6 +32,7 @@ MEASURES = {
     "photocell_blocks": ("IF(safety_photocell_blocked, 1L, 0L)", "sum"),
 }
 
+MERGED_MEASURES = tuple(f"{merge}({name}) AS {name}" for name, (_, merge) in MEASURES.items())
 TORQUE_MEAN = "try_divide(torque_sum, torque_count)"
 
 # A door's condition over a stretch of time, from its merged measures.
@@ -47,17 +49,12 @@ CONDITION_COLUMNS = tuple(f"{formula} AS {name}" for name, formula in CONDITION.
 
 def to_activity(readings: DataFrame, incidents: DataFrame | None = None) -> DataFrame:
     """One activity row per reading and per incident that has a door and a time."""
-    activity = readings.selectExpr(*MOMENT, *(f"{value} AS {name}" for name, (value, _) in MEASURES.items()))
+    activity = readings.selectExpr(*MOMENT, *KINDS, *(f"{value} AS {name}" for name, (value, _) in MEASURES.items()))
     if incidents is None:
         return activity
     return union_all([activity, placed(incidents).selectExpr(*MOMENT, "0L AS readings", "1L AS incidents")])
 
 
-def merged_measures(over: str = "") -> list[str]:
-    """The aggregates that merge all measures, optionally over a window."""
-    return [f"{merge}({name}) {over} AS {name}" for name, (_, merge) in MEASURES.items()]
-
-
-def merge_activity(activity: DataFrame, *key: str, also: tuple[str, ...] = ()) -> DataFrame:
-    """One activity row per key, with the further aggregates in ``also``."""
-    return activity.groupBy(*key).agg(*exprs(*merged_measures(), *also))
+def merge_activity(activity: DataFrame, *key: str) -> DataFrame:
+    """One activity row per key."""
+    return activity.groupBy(*key).agg(*exprs(*MERGED_MEASURES))

@@ -14,7 +14,8 @@ from doorpulse.operators.activity import CONDITION_COLUMNS, MOMENT, TORQUE_MEAN,
 from doorpulse.operators.frames import union_all
 from doorpulse.operators.joins import lookup_join
 from doorpulse.operators.telemetry import placed
-from doorpulse.operators.timeline import trailing_activity, with_adjacent_marks, with_coarse_time
+from doorpulse.operators.timeline import trailing_activity, with_adjacent_marks
+from doorpulse.operators.usage import DOOR_DAY
 from doorpulse.session import materialize
 
 DESCRIPTORS = ("door_type", "usage_scenario", "installation_environment")
@@ -27,17 +28,9 @@ UNKNOWN_ENVIRONMENT = "Unknown"
 
 def with_neighbor_times(incidents: DataFrame) -> DataFrame:
     """Add ``prev_time``, ``next_time`` and ``days_to_next_failure``; ties in time go by incident id."""
-    moments = incidents.groupBy(*MOMENT).agg(*exprs("min(incident_id) AS first_id", "max(incident_id) AS last_id"))
-    adjacent = with_adjacent_marks(moments.selectExpr("*", "event_time AS mark"))
-    return (
-        lookup_join(incidents, adjacent, MOMENT, "inner")
-        .selectExpr(
-            *incidents.columns,
-            "IF(incident_id = first_id, previous_mark, event_time) AS prev_time",
-            "IF(incident_id = last_id, next_mark, event_time) AS next_time",
-        )
-        .withColumn("days_to_next_failure", F.expr(days_between("event_time", "next_time")))
-    )
+    adjacent = with_adjacent_marks(incidents.selectExpr("*", "incident_id AS mark"))
+    days = f"{days_between('event_time', 'next_time')} AS days_to_next_failure"
+    return adjacent.selectExpr(*incidents.columns, "prev_time", "next_time", days)
 
 
 def to_intervals(incidents: DataFrame, maintenance: DataFrame) -> DataFrame:
@@ -58,23 +51,27 @@ def to_intervals(incidents: DataFrame, maintenance: DataFrame) -> DataFrame:
     return union_all([with_neighbor_times(failures), never_failed])
 
 
-def reading_moments(readings: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The readings merged as far as possible without mixing two of the door's intervals or two days."""
-    coarse = with_coarse_time(to_activity(readings), placed(intervals))
-    return merge_activity(coarse.withColumn("event_time", F.expr("coarse_time")), *MOMENT)
+def condense(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The readings' activity, merged as far as possible without mixing two days or two intervals.
+
+    A day on which none of the door's intervals ends becomes a single row at midnight.
+    """
+    ends = placed(intervals).selectExpr("door_id", "date(event_time) AS event_date", "true AS _has_end").distinct()
+    time = F.expr("IF(_has_end, event_time, CAST(event_date AS timestamp_ntz))")
+    dated = to_activity(readings).selectExpr("*", "date(event_time) AS event_date")
+    return merge_activity(lookup_join(dated, ends, DOOR_DAY).withColumn("event_time", time), *DOOR_DAY, "event_time")
 
 
-def describe_intervals(intervals: DataFrame, moments: DataFrame, maintenance: DataFrame) -> DataFrame:
+def describe_intervals(intervals: DataFrame, activity: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Each interval with the door's condition after ``prev_time`` up to ``event_time``, and its service record.
 
-    A door's intervals don't overlap, so a moment belongs to the first one that ends at or after it.
+    A door's intervals don't overlap, so a reading belongs to the first one that ends at or after it.
+    The later of two tied incidents gets no readings.
     """
-    ends = placed(intervals).selectExpr(*MOMENT, "event_time AS mark")
-    timeline = merge_activity(union_all([moments, ends]), *MOMENT, also=("max(mark) AS mark",))
-    assigned = with_adjacent_marks(timeline).withColumn("window_end", F.expr("coalesce(mark, next_mark)"))
-    windows = merge_activity(assigned.where("window_end IS NOT NULL"), "door_id", "window_end").drop(*DESCRIPTORS)
-    # The later of two tied incidents has an empty window.
     keyed = intervals.selectExpr("*", "IF(prev_time = event_time, NULL, event_time) AS window_end")
+    ends = keyed.where("window_end IS NOT NULL").selectExpr(*MOMENT, "true AS mark")
+    assigned = with_adjacent_marks(union_all([activity, ends])).where("next_mark")
+    windows = merge_activity(assigned.withColumnRenamed("next_time", "window_end"), "door_id", "window_end")
     serviced = lookup_join(keyed, maintenance.select("door_id", *SERVICE_FEATURES), ["door_id"])
     return lookup_join(serviced, windows, ["door_id", "window_end"]).selectExpr(
         "incident_id", *MOMENT, "days_to_next_failure", *DESCRIPTORS, *CONDITION_COLUMNS, *SERVICE_FEATURES
@@ -83,27 +80,21 @@ def describe_intervals(intervals: DataFrame, moments: DataFrame, maintenance: Da
 
 def modeling_dataset(readings: DataFrame, incidents: DataFrame, maintenance: DataFrame) -> DataFrame:
     """One row per interval with eleven features and the target ``days_to_next_failure``."""
-    intervals = materialize(to_intervals(incidents, maintenance))
-    return describe_intervals(intervals, materialize(reading_moments(readings, intervals)), maintenance)
+    return describe_intervals(materialize(to_intervals(incidents, maintenance)), to_activity(readings), maintenance)
 
 
 def with_surrounding_failures(readings: DataFrame, incidents: DataFrame) -> DataFrame:
     """Tag each reading with the first incident at or after it, and the days to it and since the last."""
-    failures = placed(incidents).selectExpr(*MOMENT, "struct(event_time, incident_id) AS mark")
-    coarse = with_coarse_time(readings, failures)
-    moments = (
-        union_all([coarse.selectExpr("door_id", "coarse_time AS event_time"), failures])
-        .groupBy(*MOMENT)
-        .agg(F.expr("min(mark) AS mark"))
-    )
-    around = with_adjacent_marks(moments).selectExpr(
-        "door_id", "event_time AS coarse_time", "coalesce(mark, next_mark) AS ahead", "previous_mark AS behind"
-    )
-    return lookup_join(coarse, around, ["door_id", "coarse_time"]).selectExpr(
-        *readings.columns,
-        "ahead.incident_id AS next_incident_id",
-        f"{days_between('event_time', 'ahead.event_time')} AS days_to_failure",
-        f"{days_between('behind.event_time', 'event_time')} AS days_since_failure",
+    failures = placed(incidents).selectExpr(*MOMENT, "incident_id AS mark")
+    return (
+        with_adjacent_marks(union_all([readings, failures]))
+        .where("mark IS NULL")
+        .selectExpr(
+            *readings.columns,
+            "next_mark AS next_incident_id",
+            f"{days_between('event_time', 'next_time')} AS days_to_failure",
+            f"{days_between('prev_time', 'event_time')} AS days_since_failure",
+        )
     )
 
 

@@ -9,25 +9,38 @@ from pyspark.sql import functions as F
 
 from doorpulse.functions.sql import all_of, literals
 
+HOT_ROWS_SETTING = "spark.doorpulse.hotKeyRows"
+HOT_ROWS = 100_000
+MAX_HOT_KEYS = 2_000
 SALTS = 1024
-MAX_HOT_KEYS = 1000
-HOT_FROM_ROWS = 50_000
 
+_SAMPLED_HOT_ROWS = 200
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", hot_from: int = HOT_FROM_ROWS
-) -> DataFrame:
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """A condition that holds for the keys with too many rows for one task; None if there are none.
+
+    A key is hot from about ``spark.doorpulse.hotKeyRows`` rows, as a sketch of a sample estimates
+    them. That only decides how rows are spread over tasks; results never depend on it.
+    """
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    share, hashed = min(1.0, _SAMPLED_HOT_ROWS / hot_rows), f"xxhash64({', '.join(key)})"
+    sample = rows.select(*key).sample(share, seed=0)
+    frequent = sample.selectExpr(f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})").first()[0]
+    hot = [entry["item"] for entry in frequent if entry["count"] >= share * hot_rows]
+    return f"{hashed} IN ({literals(hot)})" if hot else None
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join raw rows with a table that has few rows per key (inner, left, semi or anti).
 
-    A lookup table under the session's broadcast limit is left to Spark. Beyond it, a sketch finds the
-    keys with at least ``hot_from`` facts. Their facts are spread over many tasks, and only their rows of
-    the lookup table are copied to each. The key columns must have the same types on both sides.
+    A lookup table under the session's broadcast limit is left to Spark. Beyond it, the facts of hot
+    keys are spread over many tasks, and only those keys' rows of the lookup table are copied to each.
+    The key columns must have the same types on both sides.
     """
-    key = f"xxhash64({', '.join(on)})"
-    hot = [] if _fits_broadcast(lookup) else _hot_values(facts, key, hot_from)
-    if not hot:
+    is_hot = None if _fits_broadcast(lookup) else hot_key_test(facts, on)
+    if is_hot is None:
         return facts.join(lookup, list(on), how)
-    is_hot = f"{key} IN ({literals(hot)})"
     # The partition number is the same when a task is retried, and it separates even identical rows.
     spread = facts.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {SALTS}, 0)"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {SALTS - 1}, 0)))"))
@@ -44,8 +57,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def _fits_broadcast(frame: DataFrame) -> bool:
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def _hot_values(facts: DataFrame, value: str, min_rows: int) -> list[int]:
-    frequent = facts.selectExpr(f"approx_top_k({value}, {MAX_HOT_KEYS})").first()[0]
-    return [entry["item"] for entry in frequent if entry["count"] >= min_rows]

@@ -8,9 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.functions.sql import any_of, literal, literals
+from doorpulse.functions.sql import any_of, exprs, literal, literals
 from doorpulse.functions.temporal import interval
-from doorpulse.operators.activity import MOMENT, TORQUE_MEAN, merge_activity, to_activity
+from doorpulse.operators.activity import KINDS, MERGED_MEASURES, MOMENT, TORQUE_MEAN, merge_activity, to_activity
 from doorpulse.operators.intervals import SERVICE_FEATURES
 from doorpulse.operators.telemetry import placed
 
@@ -66,13 +66,14 @@ class DailyCutoffs:
 def snapshot_features(activity: DataFrame, maintenance: DataFrame) -> DataFrame:
     """The nine features per ``cutoff_time`` and door with readings, from activity assigned to cutoffs."""
     return (
-        merge_activity(activity, *SNAPSHOT)
+        merge_activity(activity, *SNAPSHOT, *KINDS)
+        .groupBy(*SNAPSHOT)
+        .agg(*exprs(*MERGED_MEASURES, *(f"max({name}) AS {name}" for name in KINDS)))
         .where("readings > 0")
         .join(maintenance.select("door_id", *SERVICE_FEATURES), "door_id", "left")
         .selectExpr(
             *SNAPSHOT,
-            "door_type",
-            "usage_scenario",
+            *KINDS,
             "torque_count AS total_ops",
             "temp_max",
             f"{TORQUE_MEAN} AS torque_mean",

@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from doorpulse.functions.sql import literal
+from doorpulse.operators.activity import MOMENT
 from doorpulse.operators.frames import union_all
-from doorpulse.operators.intervals import DESCRIPTORS, SERVICE_FEATURES, describe_intervals, reading_moments, to_intervals
+from doorpulse.operators.intervals import DESCRIPTORS, SERVICE_FEATURES, condense, describe_intervals, to_intervals
 from doorpulse.operators.joins import lookup_join, null_safe_join
 from doorpulse.operators.telemetry import placed, to_readings
 from doorpulse.operators.usage import (
@@ -34,7 +35,7 @@ from doorpulse.sources.tables import Tables
 from doorpulse.sources.warehouse import Progress, Warehouse
 
 CURRENT_METRICS = "current_anomaly_metrics"
-MOMENTS = "reading_moments"
+CONDENSED = "condensed_readings"
 INTERVAL_KEY = ("door_id", "incident_id")
 FIRST_LOAD_THROUGH = date(2025, 1, 27)
 
@@ -94,11 +95,11 @@ def update_modeling_dataset(
         intervals = materialize(to_intervals(_uploaded(tables[INCIDENTS], None, through), maintenance))
         progress = {_UPLOADS: through.toordinal()}
         if applied is None:
-            warehouse.replace(MOMENTS, _dated(reading_moments(readings, intervals)))
-            dataset = describe_intervals(intervals, warehouse.read(MOMENTS), maintenance)
+            warehouse.replace(CONDENSED, condense(readings, intervals))
+            dataset = describe_intervals(intervals, warehouse.read(CONDENSED), maintenance)
             warehouse.replace(DATASET, dataset, progress=progress)
         else:
-            days = _refresh_moments(warehouse, readings, _uploaded(readings, applied, through), intervals)
+            days = _condense_changed_days(warehouse, readings, _uploaded(readings, applied, through), intervals)
             _merge_intervals(warehouse, intervals, maintenance, days, progress)
     return warehouse.read(DATASET)
 
@@ -112,13 +113,13 @@ def incremental_modeling_dataset(
     return update_modeling_dataset(spark, data_dir, root)
 
 
-def _refresh_moments(warehouse: Warehouse, readings: DataFrame, new_readings: DataFrame, intervals: DataFrame) -> DataFrame:
+def _condense_changed_days(warehouse: Warehouse, readings: DataFrame, new_readings: DataFrame, intervals: DataFrame) -> DataFrame:
     """Sum up again the door days that changed, and return those."""
-    new_ends = placed(intervals).select("door_id", "event_time").subtract(warehouse.read(DATASET).select("door_id", "event_time").distinct())
-    days = materialize(new_readings.select(*DOOR_DAY).union(_dated(new_ends).select(*DOOR_DAY)).distinct())
+    new_ends = placed(intervals).select(*MOMENT).subtract(warehouse.read(DATASET).select(*MOMENT).distinct())
+    days = materialize(new_readings.select(*DOOR_DAY).union(new_ends.selectExpr("door_id", "date(event_time)")).distinct())
     first = days.selectExpr("CAST(min(event_date) AS timestamp_ntz)").first()[0]
     affected = lookup_join(readings.where(f"event_time >= {literal(first)}"), days, DOOR_DAY, "semi")
-    warehouse.upsert(MOMENTS, _dated(reading_moments(affected, intervals)), DOOR_DAY)
+    warehouse.upsert(CONDENSED, condense(affected, intervals), DOOR_DAY)
     return days
 
 
@@ -130,8 +131,8 @@ def _merge_intervals(
     outline = [*INTERVAL_KEY, "event_time", TARGET, *DESCRIPTORS, *SERVICE_FEATURES]
     wanted = lookup_join(intervals, maintenance.select(*DOOR, *SERVICE_FEATURES), DOOR).select(*outline)
     doors = materialize(wanted.subtract(stored.select(*outline)).select(*DOOR).union(days.select(*DOOR)).distinct())
-    moments = materialize(lookup_join(warehouse.read(MOMENTS), doors, DOOR, "semi"))
-    described = describe_intervals(lookup_join(intervals, doors, DOOR, "semi"), moments, maintenance)
+    activity = materialize(lookup_join(warehouse.read(CONDENSED), doors, DOOR, "semi"))
+    described = describe_intervals(lookup_join(intervals, doors, DOOR, "semi"), activity, maintenance)
     changed = materialize(described.subtract(stored))
     removed = null_safe_join(stored.select(*INTERVAL_KEY), intervals.select(*INTERVAL_KEY), INTERVAL_KEY, "anti")
     warehouse.upsert(DATASET, changed, INTERVAL_KEY, delete=removed, progress=progress)
@@ -153,7 +154,3 @@ def _latest_upload(tables: Tables, names: Sequence[str]) -> date:
 def _uploaded(rows: DataFrame, after: date | None, through: date) -> DataFrame:
     rows = rows.where(f"upload_date <= {literal(through)}")
     return rows.where(f"upload_date > {literal(after)}") if after else rows
-
-
-def _dated(events: DataFrame) -> DataFrame:
-    return events.selectExpr("*", "date(event_time) AS event_date")

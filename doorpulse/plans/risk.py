@@ -97,7 +97,7 @@ def saved_classifier(tables: Tables, folder: str, train_cutoff: datetime = TRAIN
 
 def failure_classifier_holdout(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF) -> DataFrame:
     """The classifier's predictions beside the truth, for its training doors and the held-out ones."""
-    _, predictions = train_classifier(materialize(failure_snapshot(spark, data_dir, cutoff)))
+    predictions = materialize(train_classifier(materialize(failure_snapshot(spark, data_dir, cutoff)))[1])
     _report_held_out(predictions)
     return predictions
 
@@ -177,7 +177,7 @@ def risk_model_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[da
     snapshots = materialize(_labeled_snapshots(Tables(spark, data_dir), both, BACKTEST_HORIZON, include_cutoff=False))
 
     def look_ahead(cutoff: datetime) -> DataFrame:
-        scored = _fit(_at(snapshots, cutoff - BACKTEST_HORIZON)).score(_at(snapshots, cutoff))
+        scored = materialize(_fit(_at(snapshots, cutoff - BACKTEST_HORIZON)).score(_at(snapshots, cutoff)))
         report(f"Backtest at {cutoff}", class_report(scored, "will_fail", predicted_failure("probability_score")))
         return scored.selectExpr(*SNAPSHOT, "will_fail AS failed_in_7_days", "probability_score")
 

@@ -67,6 +67,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark then knows.
+
+    Loops need this: a checkpoint keeps the size estimate of its plan, which each join multiplies.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A frame of a few rows that a job worked out itself, such as one per table or per trial."""
     struct = StructType.fromDDL(schema)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doorpulse.functions.labels import failure_risk_level
 from doorpulse.functions.sql import exprs
 from doorpulse.functions.temporal import interval
-from doorpulse.operators.activity import MOMENT, merge_activity, to_activity
+from doorpulse.operators.activity import KINDS, MOMENT, merge_activity, to_activity
 from doorpulse.operators.frames import union_all
 from doorpulse.operators.joins import lookup_join
 from doorpulse.operators.snapshots import LOOKBACK, snapshot_features
@@ -34,12 +34,10 @@ def start_risk_scores(streams: Streams) -> StreamingQuery:
     model = saved_classifier(streams.tables, f"{warehouse.root}/models/failure_classifier")
 
     def rescore(activity: DataFrame, progress: Progress) -> None:
-        known = warehouse.read_or_empty(RECENT_ACTIVITY, activity).select(*activity.columns)
-        both = union_all([known, activity.selectExpr("*", "true AS is_new")])
-        doors = both.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time", "any(is_new) AS has_news"))
-        still_needed = f"cutoff_time IS NULL OR event_time >= cutoff_time - {interval(LOOKBACK)}"
-        recent = merge_activity(lookup_join(both, materialize(doors), DOOR).where(still_needed), *MOMENT, "cutoff_time", "has_news")
-        warehouse.replace(RECENT_ACTIVITY, recent, progress=progress)
+        moments = materialize(merge_activity(activity, *MOMENT, *KINDS)).selectExpr("*", "true AS is_new")
+        if warehouse.exists(RECENT_ACTIVITY):
+            moments = union_all([moments, warehouse.read(RECENT_ACTIVITY).drop("cutoff_time", "has_news")])
+        warehouse.replace(RECENT_ACTIVITY, _still_needed(moments), progress=progress)
         lookbacks = warehouse.read(RECENT_ACTIVITY).where("has_news AND event_time <= cutoff_time")
         scores = model.score(snapshot_features(lookbacks, streams.tables[MAINTENANCE])).selectExpr(
             "door_id", "* EXCEPT (door_id)", f"{failure_risk_level('probability_score')} AS risk_level"
@@ -52,3 +50,10 @@ def start_risk_scores(streams: Streams) -> StreamingQuery:
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each door's latest features and risk after replaying logs and incidents."""
     return replay(spark, data_dir, [*LOGS, INCIDENTS], start_risk_scores)[RISK_SCORES]
+
+
+def _still_needed(moments: DataFrame) -> DataFrame:
+    """The moments from each door's current lookback on, with its ``cutoff_time`` and whether it ``has_news``."""
+    doors = moments.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time", "any(is_new) AS has_news"))
+    recent = lookup_join(moments, doors, DOOR).where(f"cutoff_time IS NULL OR event_time >= cutoff_time - {interval(LOOKBACK)}")
+    return recent.drop("is_new")
