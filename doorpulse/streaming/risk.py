@@ -22,6 +22,7 @@ from doorpulse.streaming.runtime import Streams, replay
 
 RISK_SCORES = "live_risk_scores"
 RECENT_ACTIVITY = "recent_activity"
+MODEL_FOLDER = "models/failure_classifier"
 
 
 def start_risk_scores(streams: Streams) -> StreamingQuery:
@@ -31,7 +32,7 @@ def start_risk_scores(streams: Streams) -> StreamingQuery:
     cutoff only moves forward, so activity from before its lookback is not kept.
     """
     warehouse = streams.warehouse
-    model = saved_classifier(streams.tables, f"{warehouse.root}/models/failure_classifier")
+    model = saved_classifier(streams.tables, f"{warehouse.root}/{MODEL_FOLDER}")
 
     def rescore(activity: DataFrame, progress: Progress) -> None:
         moments = materialize(merge_activity(activity, *MOMENT, *KINDS)).selectExpr("*", "true AS is_new")

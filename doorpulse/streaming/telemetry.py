@@ -131,8 +131,9 @@ def start_silence_gaps(streams: Streams, longest_pause: timedelta = LOOKBACK) ->
         doors = new.select(*DOOR).distinct()
         known = warehouse.read_or_empty(ACTIVE_SPANS, new).join(doors, "door_id", "semi")
         spans = materialize(merge_spans(known.unionByName(new), longest_pause))
-        warehouse.upsert(ACTIVE_SPANS, spans, DOOR, progress=progress)
+        # The spans go last: a repeated batch needs the old ones to know which gaps it closes.
         warehouse.upsert(SILENCE_GAPS, gaps_between(spans), DOOR, delete=gaps_between(known), progress=progress)
+        warehouse.upsert(ACTIVE_SPANS, spans, DOOR, progress=progress)
 
     return streams.for_each_batch(SILENCE_GAPS, to_readings(streams.logs()).select("door_id", "event_time"), update)
 
