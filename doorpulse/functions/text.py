@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from doorpulse.functions.sql import literal, literals
 
 # What senders write in place of a missing value.
@@ -19,6 +21,12 @@ def null_if_missing(text: str) -> str:
     return f"IF({text} IN ({literals(MISSING_TOKENS)}), NULL, {text})"
 
 
+def equals_in_any_case(text: str, word: str) -> str:
+    """Whether the text is a short word. Looking it up among the spellings is much faster than lowering it."""
+    spellings = map("".join, product(*zip(word.lower(), word.upper())))
+    return f"({text} IN ({literals(spellings)}))"
+
+
 def clean_text(text: str) -> str:
     """The text without outer white space, or null if what is left reads ``nan``."""
     return f"nullif(btrim({text}, {literal(WHITE_SPACE)}), 'nan')"

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_ENTRIES = 1 << 17
+CHUNK_ENTRIES = 1 << 15
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

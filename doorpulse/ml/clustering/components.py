@@ -41,11 +41,15 @@ def components_by_block(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PE
 
     Each block is solved alone first. If blocks hold nearby nodes, few links between them are left.
     """
-    pieces = materialize(edges.groupBy("graph", "block").applyInArrow(_solve, _SCHEMA))
-    firsts = pieces.groupBy("graph", "node").agg(F.expr("min(component) AS component"))
-    links = pieces.withColumnRenamed("component", "src").join(firsts.withColumnRenamed("component", "dst"), ["graph", "node"])
-    joined = connected_components(_distinct_edges(links), max_edges_per_task)
-    return rename_nodes(firsts, joined, "component")
+    pieces = materialize(
+        edges.groupBy("graph", "block")
+        .applyInArrow(_solve, _SCHEMA)
+        .selectExpr("*", "lag(component) OVER (PARTITION BY graph, node ORDER BY component) AS other")
+        .where("NOT component <=> other")
+    )
+    links = _distinct_edges(pieces.selectExpr("graph", "component AS src", "other AS dst"))
+    joined = store(connected_components(links, max_edges_per_task))
+    return rename_nodes(pieces.where("other IS NULL").drop("other"), joined, "component")
 
 
 def rename_nodes(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:

@@ -13,9 +13,10 @@ from doorpulse.ml import SEED
 from doorpulse.ml.arrays import to_matrix
 from doorpulse.ml.sampling import random_share
 from doorpulse.operators.joins import lookup_join
-from doorpulse.session import materialize
+from doorpulse.session import materialize, task_count
 
 SAMPLE_SIZE = 4096
+MIN_SITES_PER_TASK = 1000
 
 _SQUARED_NORM = "aggregate(features, 0D, (total, x) -> total + x * x)"
 
@@ -37,18 +38,19 @@ class Points:
     def __init__(self, rows: DataFrame, key: str, seed: int = SEED, sample_size: int = SAMPLE_SIZE):
         self.rows, self.key, self.seed, self.sample_size = rows.select(key, "features"), key, seed, sample_size
         self.spark = rows.sparkSession
-        self._drawn_sites = materialize(
+        draw = f"{random_share('first_key', seed)} AS draw"
+        sites = materialize(
             self.rows.groupBy("features")
             .agg(*exprs("count(*) AS weight", f"min({key}) AS first_key"))
-            .orderBy("first_key")
-            .selectExpr(
-                "monotonically_increasing_id() AS site", "weight", "features", f"{random_share('first_key', seed)} AS draw"
-            )
+            .repartitionByRange(task_count(self.spark), "first_key")
+            .sortWithinPartitions("first_key")
+            .selectExpr("monotonically_increasing_id() AS site", "weight", "features", draw)
         )
-        self.sites = self._drawn_sites.drop("draw")
-        self.site_count, self.count, self.dimensions, self._squares = self.sites.selectExpr(
+        self.site_count, self.count, self.dimensions, self._squares = sites.selectExpr(
             "count(*)", "coalesce(sum(weight), 0)", "coalesce(max(size(features)), 1)", f"sum(weight * {_SQUARED_NORM})"
         ).first()
+        self._drawn_sites = sites.coalesce(1 + self.site_count // MIN_SITES_PER_TASK)
+        self.sites = self._drawn_sites.drop("draw")
 
     @cached_property
     def sample(self) -> Sample:

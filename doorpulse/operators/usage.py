@@ -12,10 +12,10 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.functions.casts import matches
 from doorpulse.functions.rounding import to_decimal
 from doorpulse.functions.sql import exprs, literal
 from doorpulse.functions.temporal import week_start
+from doorpulse.functions.text import equals_in_any_case
 
 DOOR = ("door_id",)
 DOOR_DAY = ("door_id", "event_date")
@@ -52,7 +52,7 @@ def door_days(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*DOOR_DAY).agg(
         *exprs(
             "count(*) AS readings",
-            f"count_if({matches('motor_command', '(?i)open')}) AS open_cycles",
+            f"count_if({equals_in_any_case('motor_command', 'open')}) AS open_cycles",
             "max(cycle_counter) AS counter_cycles",
             "sum(sensor_activated) AS active_readings",
             "count_if(emergency_stop_activated) AS emergency_stops",

@@ -6,6 +6,8 @@ Spark broadcasts a catalog because it has measured it to be small.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,5 +194,10 @@ def risk_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_sql(spark: SparkSession, data_dir: str, query: str, parameters: Mapping[str, str] | None = None) -> DataFrame:
+    """Answer a question that no report covers, in SQL where {name} is a table and :name a parameter."""
+    return Tables(spark, data_dir).sql(query, parameters)
+
+
 def _incidents_per_door(incidents: DataFrame, *also: str) -> DataFrame:
     return placed(incidents).groupBy("door_id").agg(*exprs("count(*) AS incidents", *also))

@@ -20,6 +20,7 @@ from doorpulse.operators.quality import require_key
 from doorpulse.operators.ranking import top_rows
 from doorpulse.operators.snapshots import (
     HORIZON,
+    LOOKBACK,
     NUMBER_FEATURES,
     SNAPSHOT,
     TEXT_FEATURES,
@@ -47,6 +48,14 @@ RISK_HISTORY = "risk_history"
 RISK_COLUMNS = ("failed_next_30_days", "probability_score", "risk_level")
 PREDICTION_SCHEMA = "door_id string, failed_next_30_days int, probability_score double, risk_level string"
 
+RECENT_INCIDENTS = """
+    SELECT door_id, count(*) AS recent_failures
+    FROM {incident_events}
+    WHERE door_id IS NOT NULL
+      AND event_time BETWEEN to_timestamp_ntz(:cutoff) - :lookback AND to_timestamp_ntz(:cutoff)
+    GROUP BY door_id
+"""
+
 
 def failure_snapshot(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF) -> DataFrame:
     """Each door's features from the 48 hours up to the cutoff, and whether it fails within 30 days."""
@@ -59,6 +68,11 @@ def daily_failure_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_open_labels(_labeled_snapshots(tables, DailyCutoffs()), tables[INCIDENTS])
 
 
+def recent_incident_count(spark: SparkSession, data_dir: str, cutoff: datetime = SCORE_CUTOFF) -> DataFrame:
+    """The doors that failed in the 48 hours up to the cutoff, and how often, whether or not they send telemetry."""
+    return Tables(spark, data_dir).sql(RECENT_INCIDENTS, {"cutoff": cutoff.isoformat(), "lookback": LOOKBACK})
+
+
 def balanced_class_weights(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF) -> DataFrame:
     """A weight for each training door, so that failing and healthy doors weigh the same in total."""
     labels = materialize(failure_snapshot(spark, data_dir, cutoff).select("door_id", "will_fail"))

@@ -34,6 +34,8 @@ from doorpulse.sources.warehouse import Warehouse
 
 METRICS = list(BEHAVIOR_METRICS)
 SEGMENTS = 6
+DENSE_RADIUS = 0.8
+DENSE_NEIGHBORS = 10
 REGISTRY_GROUPINGS = ("installation_environment", "door_type", "usage_scenario")
 
 
@@ -60,6 +62,14 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> Da
     return points.per_row(nearest_centers(points, KMeans(k))).drop("site")
 
 
+def segment_map(spark: SparkSession, data_dir: str, components: int = SEGMENTS) -> DataFrame:
+    """What a scatter plot of the segments needs: each door's two coordinates and its mixture segment."""
+    doors = _standardized(spark, data_dir)
+    fits = fit_together(Points(doors, "door_id"), [Mixture(components)])
+    mapped = with_memberships(with_principal_components(doors, len(METRICS)), fits)
+    return mapped.select("door_id", "pc1", "pc2", "cluster_id", "membership")
+
+
 def mixture_memberships(spark: SparkSession, data_dir: str, components: int = SEGMENTS) -> DataFrame:
     """Each door's segment and its probability under a Gaussian mixture of each covariance shape."""
     points = _points(spark, data_dir)
@@ -69,21 +79,30 @@ def mixture_memberships(spark: SparkSession, data_dir: str, components: int = SE
     )
 
 
-def dbscan_segments(spark: SparkSession, data_dir: str, eps: float = 0.8, min_samples: int = 10) -> DataFrame:
+def dbscan_segments(
+    spark: SparkSession, data_dir: str, eps: float = DENSE_RADIUS, min_samples: int = DENSE_NEIGHBORS
+) -> DataFrame:
     """Dense groups of similar doors, numbered by their first core door; the other doors are noise (-1)."""
-    points, settings = _points(spark, data_dir), [Dbscan(eps, min_samples)]
-    labels = number_clusters(materialize(dbscan_labels(graph_for(points, settings), settings)))
-    doors = materialize(_door_labels(points, labels.drop("labeling")).fillna(False, ["is_core"]))
+    doors = materialize(_dense_groups(_points(spark, data_dir), Dbscan(eps, min_samples)))
     report("DBSCAN", noise_summary(doors, "cluster_id"))
-    return doors.select("door_id", "cluster_id", "is_core")
+    return doors
+
+
+def dense_group_distances(
+    spark: SparkSession, data_dir: str, eps: float = DENSE_RADIUS, min_samples: int = DENSE_NEIGHBORS
+) -> DataFrame:
+    """How far apart DBSCAN's groups really are, in the metrics' own units, where a flat map may overlap them."""
+    standardized = _standardized(spark, data_dir)
+    doors = _dense_groups(Points(standardized, "door_id"), Dbscan(eps, min_samples))
+    return centroid_gaps(doors.where(f"cluster_id <> {NOISE}").join(standardized, "door_id"), "cluster_id", METRICS)
 
 
 def hdbscan_segments(
     spark: SparkSession,
     data_dir: str,
     min_cluster_size: int = 25,
-    min_samples: int = 10,
-    selection_distance: float = 0.8,
+    min_samples: int = DENSE_NEIGHBORS,
+    selection_distance: float = DENSE_RADIUS,
 ) -> DataFrame:
     """Groups of varying density, numbered by their first door; the other doors are noise (-1)."""
     points, setting = _points(spark, data_dir), Hdbscan(min_cluster_size, min_samples, selection_distance)
@@ -220,6 +239,11 @@ def _door_labels(points: Points, labels: DataFrame) -> DataFrame:
     return doors.drop("site", "cluster")
 
 
+def _dense_groups(points: Points, setting: Dbscan) -> DataFrame:
+    labels = number_clusters(materialize(dbscan_labels(graph_for(points, [setting]), [setting])))
+    return _door_labels(points, labels).selectExpr("door_id", "cluster_id", "coalesce(is_core, false) AS is_core")
+
+
 def _keep_winner(method: str, points: Points, found: search.Search, output_dir: str | None) -> DataFrame:
     Warehouse(points.spark, output_dir).replace(f"{method}_labels", _door_labels(points, found.labels))
     log.info("Best %s settings: %s", method, found.best)

@@ -94,6 +94,9 @@ def replay(
 
     run_together(spark, [partial(cut, name) for name in streamed])
     streams, files = Streams(f"{folder}/inbox", tables, Warehouse(spark)), Files(spark, folder)
+    if first == literal(None):
+        # Without any batch, the job wouldn't even create its tables.
+        tables[streamed[0]].write.parquet(f"{streams.inbox}/{streamed[0]}")
     for number in range(deliveries):
         for name in streamed:
             if files.exists(waiting := f"{folder}/waiting/{name}/delivery={number}"):

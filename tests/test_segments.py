@@ -54,6 +54,13 @@ def test_every_mixture_beats_a_single_gaussian(spark, small_dir, matrix):
     assert (found.groupby("covariance_type")["log_density"].mean() > single).all()
 
 
+def test_the_segment_map_joins_coordinates_and_mixture_segments(spark, small_dir):
+    mixture = segments.mixture_memberships(spark, small_dir).where("covariance_type = 'full'")
+    found = segments.segment_map(spark, small_dir)
+    expected = segments.behavior_principal_components(spark, small_dir).join(mixture, "door_id")
+    assert_same_rows(found, expected.select(found.columns))
+
+
 def test_door_silhouettes_are_close_to_exact(spark, small_dir, doors, matrix):
     known = doors["installation_environment"].notna().to_numpy()
     found = per_door(segments.door_silhouettes(spark, small_dir))

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from doorpulse.plans import behavior, exchange
 from doorpulse.schemas import LANDING_DDL, Declaration, Field
 from doorpulse.session import small_frame
 from doorpulse.sources import warehouse as warehouse_module
@@ -146,3 +147,15 @@ def test_a_repeated_task_does_not_double_database_rows(spark, pairs, monkeypatch
     monkeypatch.setattr(Database, "_write", write_with_retry)
     database.append("t", pairs(("a", 1)))
     assert database.read("t").collect() == [("a", 1)] and not repeats
+
+
+def test_tables_go_to_a_database_and_back(spark, warehouse, awkward_dir, tmp_path):
+    metrics, database = behavior.compute_behavior(Tables(spark, awkward_dir)), Database.embedded(spark)
+    for rows in (metrics.limit(3), metrics):
+        warehouse.replace("metrics", rows)
+        exchange.publish_to_database(spark, warehouse.root, database, ["metrics"])
+    with pytest.raises(Exception, match="not a column"):
+        database.replace("metrics", metrics.selectExpr("*", "1 AS unknown"))
+    counts = exchange.import_from_database(spark, str(tmp_path / "back"), database, ["metrics"])
+    assert counts.collect() == [("metrics", metrics.count())]
+    assert_same_rows(Tables(spark, str(tmp_path / "back"))["metrics"], metrics)
