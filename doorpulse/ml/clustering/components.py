@@ -110,4 +110,5 @@ def _merge_by_pick(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("src <> dst").selectExpr("graph", "least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    ordered = edges.where("src <> dst").selectExpr("graph", "least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return ordered.distinct()

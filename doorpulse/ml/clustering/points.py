@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorpulse.functions.sql import exprs, literal
 from doorpulse.ml import SEED
@@ -61,7 +62,7 @@ class Points:
         """
         far = f"coalesce(try_divide(weight * {_SQUARED_NORM}, {literal(self._squares)}), 0)"
         chance = f"least(1, {self.sample_size} * (1 / {self.site_count} + weight / {self.count} + {far}))"
-        drawn = self._drawn_sites.where(f"draw < {chance}").selectExpr("site", "features", f"weight / {chance} AS weight")
+        drawn = self._drawn_sites.where(f"draw < {chance}").withColumn("weight", F.expr(f"weight / {chance}"))
         table = drawn.toArrow().sort_by("site")
         return Sample(to_matrix(table["features"]), table["weight"].to_numpy())
 

@@ -55,21 +55,21 @@ def flag_missing(rows: DataFrame, mandatory: Iterable[str]) -> DataFrame:
     return rows.withColumn(REASON, F.expr(f"coalesce({REASON}, IF({lacks}, '{MISSING_MANDATORY}', NULL))"))
 
 
-def judge_rows(text_rows: DataFrame, declaration: Declaration) -> DataFrame:
+def check_rows(text_rows: DataFrame, declaration: Declaration) -> DataFrame:
     """Clean and type a declared table's rows. None is dropped; those that can't be loaded get a reason."""
     typed = apply_types(clean_fields(text_rows, declaration.columns), declaration.types)
     return flag_missing(typed, declaration.mandatory)
 
 
-def loadable(judged: DataFrame) -> DataFrame:
+def loadable(checked: DataFrame) -> DataFrame:
     """The rows against which there is no reason."""
-    return judged.where(f"{REASON} IS NULL").drop(REASON)
+    return checked.where(f"{REASON} IS NULL").drop(REASON)
 
 
-def quarantined(judged_lines: DataFrame, declaration: Declaration) -> DataFrame:
+def quarantined(checked_lines: DataFrame, declaration: Declaration) -> DataFrame:
     """The landing lines that can't be loaded: their place, their text, the reason and what is missing."""
     absent = ", ".join(f"IF({quoted(name)} IS NULL, {literal(name)}, NULL)" for name in declaration.mandatory)
-    return judged_lines.where(f"{REASON} IS NOT NULL").selectExpr(
+    return checked_lines.where(f"{REASON} IS NOT NULL").selectExpr(
         "line_id",
         "table_name",
         "file_name",
@@ -88,7 +88,8 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """
     if not columns:
         return {}
-    fits = rows.selectExpr(*(f"array({', '.join(_all_fit(name, kind) for kind in INFERRED_TYPES)})" for name in columns))
+    tests = (", ".join(_all_fit(name, kind) for kind in INFERRED_TYPES) for name in columns)
+    fits = rows.selectExpr(*(f"array({test})" for test in tests))
     types = {}
     for name, verdicts in zip(columns, fits.first()):
         fitting = (kind for kind, verdict in zip(INFERRED_TYPES, verdicts) if verdict)

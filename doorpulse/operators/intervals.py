@@ -154,4 +154,4 @@ def _with_fallback_columns(incidents: DataFrame) -> DataFrame:
         "installation_environment": f"'{UNKNOWN_ENVIRONMENT}'",
     }
     present = incidents.columns
-    return incidents.selectExpr("*", *(f"{value} AS {name}" for name, value in fallbacks.items() if name not in present))
+    return incidents.withColumns({name: F.expr(value) for name, value in fallbacks.items() if name not in present})

@@ -123,7 +123,8 @@ def weekly_totals(readings: DataFrame, first_week: date) -> DataFrame:
     """Totals per door and week, Monday (``week_start``) to Sunday, from the given week on."""
     if first_week.weekday():
         raise ValueError(f"weeks start on a Monday, and {first_week} isn't one")
-    parts = day_contributions(door_days(readings.where(f"event_time >= {literal(datetime.combine(first_week, time()))}")))
+    start = literal(datetime.combine(first_week, time()))
+    parts = day_contributions(door_days(readings.where(f"event_time >= {start}")))
     return merge_totals(parts.withColumn("week_start", F.expr(week_start("event_date"))), DOOR_WEEK)
 
 

@@ -98,7 +98,7 @@ def door_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_doors_per_country(spark: SparkSession, data_dir: str, doors: int = 10) -> DataFrame:
     """Each country's doors with the most safety-related incidents, as a work list for its service teams."""
     tables = Tables(spark, data_dir)
-    alerts = tables[INCIDENTS].join(tables[ALERT_TYPES].select("alert_type_id", "safety_related"), "alert_type_id", "left")
+    alerts = tables[INCIDENTS].join(tables[ALERT_TYPES], "alert_type_id", "left")
     counts = _incidents_per_door(
         alerts, "count_if(safety_related = 'Y') AS safety_incidents", "max(event_time) AS last_incident_time"
     )
@@ -106,7 +106,8 @@ def worst_doors_per_country(spark: SparkSession, data_dir: str, doors: int = 10)
     priority = "row_number() OVER (PARTITION BY country_id ORDER BY safety_incidents DESC, incidents DESC, door_id)"
     return (
         counts.join(tables[REGISTRY].select("door_id", "country_id"), "door_id")
-        .selectExpr("country_id", f"{priority} AS priority", "door_id", "safety_incidents", "incidents", "last_incident_time")
+        .withColumn("priority", F.expr(priority))
+        .select("country_id", "priority", "door_id", "safety_incidents", "incidents", "last_incident_time")
         .where(f"priority <= {doors}")
     )
 
@@ -116,7 +117,7 @@ def failure_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, segment = Tables(spark, data_dir), ["door_type", "usage_scenario", "maintenance_type"]
     doors = tables[REGISTRY].join(tables[MAINTENANCE], "door_id", "left").select("door_id", *segment)
     incidents = placed(tables[INCIDENTS]).select("incident_id", "door_id", "event_time")
-    gaps = with_neighbor_times(incidents).where("next_time IS NOT NULL").selectExpr("door_id", "days_to_next_failure AS gap")
+    gaps = with_neighbor_times(incidents).selectExpr("door_id", "days_to_next_failure AS gap")
     medians = exact_quantile(lookup_join(gaps, doors, ["door_id"], "inner"), "gap", 0.5, segment)
     # A door's gaps add up to the time from its first incident to its last.
     spans = _incidents_per_door(incidents, f"{days_between('min(event_time)', 'max(event_time)')} AS span")

@@ -54,7 +54,8 @@ def add_to_totals(warehouse: Warehouse, table: str, readings: DataFrame, progres
     if warehouse.exists(days_table):
         first, last = map(literal, days.selectExpr("min(event_date)", "max(event_date)").first())
         known_days = warehouse.read(days_table).where(f"event_date BETWEEN {first} AND {last}")
-        parts = union_all([day_contributions(days, known_days), warehouse.read(totals_table).join(doors, "door_id", "semi")])
+        known_totals = warehouse.read(totals_table).join(doors, "door_id", "semi")
+        parts = union_all([day_contributions(days, known_days), known_totals])
     # In this order, totals are never computed from days that already include the new readings.
     warehouse.upsert(totals_table, merge_totals(parts), DOOR, progress=progress)
     warehouse.append(days_table, cycles.sortWithinPartitions("event_date"), progress=progress)
@@ -113,10 +114,13 @@ def incremental_modeling_dataset(
     return update_modeling_dataset(spark, data_dir, root)
 
 
-def _condense_changed_days(warehouse: Warehouse, readings: DataFrame, new_readings: DataFrame, intervals: DataFrame) -> DataFrame:
+def _condense_changed_days(
+    warehouse: Warehouse, readings: DataFrame, new_readings: DataFrame, intervals: DataFrame
+) -> DataFrame:
     """Sum up again the door days that changed, and return those."""
     new_ends = placed(intervals).select(*MOMENT).subtract(warehouse.read(DATASET).select(*MOMENT).distinct())
-    days = materialize(new_readings.select(*DOOR_DAY).union(new_ends.selectExpr("door_id", "date(event_time)")).distinct())
+    newly_cut = new_ends.selectExpr("door_id", "date(event_time) AS event_date")
+    days = materialize(new_readings.select(*DOOR_DAY).unionByName(newly_cut).distinct())
     first = days.selectExpr("CAST(min(event_date) AS timestamp_ntz)").first()[0]
     affected = lookup_join(readings.where(f"event_time >= {literal(first)}"), days, DOOR_DAY, "semi")
     warehouse.upsert(CONDENSED, condense(affected, intervals), DOOR_DAY)

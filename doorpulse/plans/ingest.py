@@ -130,8 +130,8 @@ def csv_typed_load(
 ) -> DataFrame:
     """Store a table's delivered rows under its declared types, dropping only the rows that can't be used."""
     warehouse, seen = Warehouse(spark, output_dir), Observation()
-    judged = cleaning.judge_rows(_delivered_text(Tables(spark, data_dir)[LANDING], table), TABLES[table])
-    counted = judged.observe(seen, F.expr(f"count_if({REASON} = '{MISSING_MANDATORY}') AS dropped"))
+    checked = cleaning.check_rows(_delivered_text(Tables(spark, data_dir)[LANDING], table), TABLES[table])
+    counted = checked.observe(seen, F.expr(f"count_if({REASON} = '{MISSING_MANDATORY}') AS dropped"))
     warehouse.replace(table, cleaning.loadable(counted))
     log.info("%s: dropped %d rows that lack a mandatory field", table, seen.get["dropped"])
     return warehouse.read(table)
@@ -160,12 +160,12 @@ def _load_table(warehouse: Warehouse, name: str, path: str, declaration: Declara
     cleaned = cleaning.clean_fields(text, columns)
     undeclared = [column for column in columns if column not in declaration.types]
     types = cleaning.infer_types(cleaned, undeclared) | declaration.types
-    judged = cleaning.flag_missing(cleaning.apply_types(cleaned, types), declaration.mandatory)
-    lines = dict(judged.groupBy(REASON).count().collect())
+    checked = cleaning.flag_missing(cleaning.apply_types(cleaned, types), declaration.mandatory)
+    lines = dict(checked.groupBy(REASON).count().collect())
     if SURPLUS_FIELDS in lines:
         return Outcome(name, "failed", problem=f"lines with more fields than the header: {lines[SURPLUS_FIELDS]}")
     shape = sum(lines.values()), len(columns), lines.get(EMPTY_ROW, 0), lines.get(MISSING_MANDATORY, 0)
-    rows = cleaning.loadable(judged)
+    rows = cleaning.loadable(checked)
     try:
         if declaration.key:
             require_key(rows, declaration.key)

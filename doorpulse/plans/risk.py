@@ -179,13 +179,16 @@ def saved_model_risk_history(
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     model = saved_classifier(tables, model_dir or scratch_folder(spark, "model"), train_cutoff)
     scored = model.score(_snapshots(tables, DailyCutoffs()).where(f"cutoff_time > {literal(train_cutoff)}"))
-    history = scored.selectExpr(*SNAPSHOT, "probability_score", f"{failure_risk_level('probability_score')} AS risk_level")
+    level = f"{failure_risk_level('probability_score')} AS risk_level"
+    history = scored.selectExpr(*SNAPSHOT, "probability_score", level)
     previous = "lag(risk_level) OVER (PARTITION BY door_id ORDER BY cutoff_time) AS previous_risk_level"
     warehouse.replace(RISK_HISTORY, history.selectExpr("*", previous))
     return warehouse.read(RISK_HISTORY)
 
 
-def risk_model_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = BACKTEST_CUTOFFS) -> DataFrame:
+def risk_model_backtest(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = BACKTEST_CUTOFFS
+) -> DataFrame:
     """Predict a week's failures at each cutoff with a forest trained on the week before, all of it known by then."""
     both = Cutoffs(*cutoffs, *(cutoff - BACKTEST_HORIZON for cutoff in cutoffs))
     snapshots = materialize(_labeled_snapshots(Tables(spark, data_dir), both, BACKTEST_HORIZON, include_cutoff=False))

@@ -1,4 +1,4 @@
-"""Grouping doors that behave alike, and judging such groupings."""
+"""Grouping doors that behave alike, and measuring such groupings."""
 
 from __future__ import annotations
 
@@ -165,7 +165,8 @@ def door_segments(
     for method, found in searches.items():
         log.info("Best %s settings: %s", method, found.best)
     names = [f"cluster_{method}" for method in searches]
-    columns = (found.labels.selectExpr("site", f"int(cluster) AS {name}") for name, found in zip(names, searches.values()))
+    winners = zip(names, searches.values())
+    columns = (found.labels.selectExpr("site", f"int(cluster) AS {name}") for name, found in winners)
     labels = points.per_row(reduce(lambda left, right: left.join(right, "site", "left"), columns))
     segments = materialize(behavior.join(labels.fillna(NOISE, names).drop("site"), "door_id", "left"))
     run_together(
@@ -188,7 +189,9 @@ def door_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.selectExpr("door_id", "cluster AS environment", silhouette)
 
 
-def clustering_comparison(spark: SparkSession, data_dir: str, groupings: Sequence[str] = REGISTRY_GROUPINGS) -> DataFrame:
+def clustering_comparison(
+    spark: SparkSession, data_dir: str, groupings: Sequence[str] = REGISTRY_GROUPINGS
+) -> DataFrame:
     """Which registry column groups the doors' behavior best, by three cluster validity indices."""
     _, labelings = _registry_labelings(_points(spark, data_dir), Tables(spark, data_dir)[REGISTRY], groupings)
     return labelings.compare(groupings)

@@ -1,6 +1,7 @@
 WITH RECURSIVE points AS MATERIALIZED (
     SELECT door_id,
-           [z_avg_cycles_per_day, z_peak_usage_cycles, z_avg_motor_temp, z_temp_variability, z_sensor_activation_rate] AS z
+           [z_avg_cycles_per_day, z_peak_usage_cycles, z_avg_motor_temp, z_temp_variability,
+               z_sensor_activation_rate] AS z
     FROM ${standardized_behavior_features}
 ), pairs AS MATERIALIZED (
     SELECT a.door_id, b.door_id AS other FROM points a JOIN points b ON list_distance(a.z, b.z) <= 0.8

@@ -14,11 +14,13 @@ WITH lines AS (
 ), cleaned AS (
     SELECT *, coalesce(raw IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'None', 'NaN', 'nan'), true) AS absent,
            CASE WHEN NOT absent
-                THEN nullif(regexp_replace(raw, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'), 'nan') END AS value
+                THEN nullif(regexp_replace(raw, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'), 'nan') END
+                    AS value
     FROM unquoted
 )
 SELECT *,
-       CASE WHEN surplus THEN 'surplus_fields' WHEN bool_and(absent) OVER (PARTITION BY line_id) THEN 'empty_row' END AS flaw,
+       CASE WHEN surplus THEN 'surplus_fields' WHEN bool_and(absent) OVER (PARTITION BY line_id) THEN 'empty_row' END
+           AS flaw,
        regexp_full_match(value, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
            AND try_cast(value AS TIMESTAMP) IS NOT NULL AS is_time,
        regexp_full_match(value, '[+-]?\d+') AS is_digits,

@@ -13,7 +13,8 @@ SELECT door_id, incident_id, days_to_next_failure IS NOT NULL AS is_history,
        coalesce(motor_torque_max, (SELECT median(motor_torque_max) FROM history)) AS motor_torque_max,
        coalesce(emergency_stops_count, (SELECT median(emergency_stops_count) FROM history)) AS emergency_stops_count,
        coalesce(photocell_blocks_count, (SELECT median(photocell_blocks_count) FROM history)) AS photocell_blocks_count,
-       coalesce(number_of_past_failures, (SELECT median(number_of_past_failures) FROM history)) AS number_of_past_failures,
+       coalesce(number_of_past_failures, (SELECT median(number_of_past_failures) FROM history))
+           AS number_of_past_failures,
        coalesce(door_type, (SELECT value FROM modes WHERE name = 'door_type')) AS door_type,
        coalesce(usage_scenario, (SELECT value FROM modes WHERE name = 'usage_scenario')) AS usage_scenario,
        coalesce(installation_environment, (SELECT value FROM modes WHERE name = 'installation_environment'))

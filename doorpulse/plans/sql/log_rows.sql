@@ -6,7 +6,8 @@ FROM pedestrian_operations_log
 UNION ALL BY NAME
 SELECT 'industrial_operations_log' AS log_name, *,
        coalesce(industrial_radar_detected OR inductive_loop_triggered OR photoelectric_barrier_blocked
-                OR infrared_curtain_triggered OR bottom_sensitive_edge_triggered OR anti_fall_triggered, false) AS active,
+                OR infrared_curtain_triggered OR bottom_sensitive_edge_triggered OR anti_fall_triggered, false)
+                    AS active,
        active AS anomaly_active
 FROM industrial_operations_log
 UNION ALL BY NAME

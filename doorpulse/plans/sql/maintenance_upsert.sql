@@ -12,4 +12,5 @@ SELECT * EXCLUDE (line_id),
        CASE WHEN line_id IS NULL THEN 'kept'
             WHEN door_id IN (SELECT door_id FROM maintenance_history) THEN 'updated' ELSE 'inserted' END AS merge_action
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY door_id ORDER BY last_maintenance_date DESC NULLS LAST, line_id DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY door_id ORDER BY last_maintenance_date DESC NULLS LAST,
+    line_id DESC NULLS LAST) = 1

@@ -2,7 +2,8 @@ WITH links(table_name, column_name, target) AS (
     VALUES ('pedestrian_operations_log', 'door_id', 'door'), ('industrial_operations_log', 'door_id', 'door'),
            ('garage_operations_log', 'door_id', 'door'), ('incident_events', 'door_id', 'door'),
            ('maintenance_history', 'door_id', 'door'), ('incident_events', 'alert_type_id', 'alert'),
-           ('doors_registry', 'context_criticality_id', 'context'), ('doors_registry', 'installation_environment', 'site')
+           ('doors_registry', 'context_criticality_id', 'context'), ('doors_registry', 'installation_environment',
+               'site')
 ), used(table_name, target, value) AS (
     SELECT log_name, 'door', door_id FROM ${log_rows}
     UNION ALL SELECT 'incident_events', 'door', door_id FROM incident_events

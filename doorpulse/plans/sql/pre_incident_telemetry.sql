@@ -3,5 +3,6 @@ SELECT i.incident_id, i.door_id, i.event_time, count(r.door_id) AS readings, max
        (SELECT count(*) - 1 FROM incident_events other WHERE other.door_id = i.door_id
         AND other.event_time BETWEEN i.event_time - INTERVAL 48 HOUR AND i.event_time) AS other_incidents
 FROM ${failures} i
-LEFT JOIN ${readings} r ON r.door_id = i.door_id AND r.event_time BETWEEN i.event_time - INTERVAL 48 HOUR AND i.event_time
+LEFT JOIN ${readings} r ON r.door_id = i.door_id
+    AND r.event_time BETWEEN i.event_time - INTERVAL 48 HOUR AND i.event_time
 GROUP BY i.incident_id, i.door_id, i.event_time

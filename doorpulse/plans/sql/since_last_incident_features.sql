@@ -9,5 +9,6 @@ SELECT doors.door_id, last_incident_time, count(event_time) AS readings, max(eve
        count(*) FILTER (emergency_stop_activated) AS emergency_stops_count,
        count(*) FILTER (safety_photocell_blocked) AS photocell_blocks_count
 FROM doors
-LEFT JOIN ${readings} r ON r.door_id = doors.door_id AND event_time > coalesce(last_incident_time, '-infinity'::TIMESTAMP)
+LEFT JOIN ${readings} r ON r.door_id = doors.door_id
+    AND event_time > coalesce(last_incident_time, '-infinity'::TIMESTAMP)
 GROUP BY ALL

@@ -8,7 +8,8 @@ WITH cells AS (
     SELECT 'industrial_operations_log', column_name, value, upload_date
     FROM (FROM industrial_operations_log RIGHT JOIN (SELECT 1) ON true)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (
-        encoder_position, encoder_speed, motor_torque, motor_temperature, cycle_counter, motor_current, vibration_level))
+        encoder_position, encoder_speed, motor_torque, motor_temperature, cycle_counter, motor_current,
+            vibration_level))
     UNION ALL
     SELECT 'garage_operations_log', column_name, value, upload_date
     FROM (FROM garage_operations_log RIGHT JOIN (SELECT 1) ON true)

@@ -5,7 +5,8 @@ WITH doors AS (
     GROUP BY ALL
 )
 SELECT country_id,
-       (row_number() OVER (PARTITION BY country_id ORDER BY safety_incidents DESC, incidents DESC, door_id))::INT AS priority,
+       (row_number() OVER (PARTITION BY country_id ORDER BY safety_incidents DESC, incidents DESC, door_id))::INT
+           AS priority,
        door_id, safety_incidents, incidents, last_incident_time
 FROM doors
 QUALIFY priority <= 10

@@ -84,7 +84,10 @@ def start_stops_before_incidents(streams: Streams, lead: timedelta = STOP_LEAD)
     )
     own_slice = time_slice("event_time", lead)
     incidents = placed(streams.read(INCIDENTS)).selectExpr(
-        "incident_id", "door_id", "event_time AS incident_time", f"explode(array({own_slice} - 1, {own_slice})) AS slice"
+        "incident_id",
+        "door_id",
+        "event_time AS incident_time",
+        f"explode(array({own_slice} - 1, {own_slice})) AS slice",
     )
     pairs = (
         incidents.join(stops, ["door_id", "slice"])

@@ -45,7 +45,8 @@ def start_risk_scores(streams: Streams) -> StreamingQuery:
         )
         warehouse.upsert(RISK_SCORES, scores, DOOR, progress=progress)
 
-    return streams.for_each_batch(RISK_SCORES, to_activity(to_readings(streams.logs()), streams.read(INCIDENTS)), rescore)
+    arriving = to_activity(to_readings(streams.logs()), streams.read(INCIDENTS))
+    return streams.for_each_batch(RISK_SCORES, arriving, rescore)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _still_needed(moments: DataFrame) -> DataFrame:
     """The moments from each door's current lookback on, with its ``cutoff_time`` and whether it ``has_news``."""
     doors = moments.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time", "any(is_new) AS has_news"))
-    recent = lookup_join(moments, doors, DOOR).where(f"cutoff_time IS NULL OR event_time >= cutoff_time - {interval(LOOKBACK)}")
+    in_reach = f"cutoff_time IS NULL OR event_time >= cutoff_time - {interval(LOOKBACK)}"
+    recent = lookup_join(moments, doors, DOOR).where(in_reach)
     return recent.drop("is_new")

@@ -50,7 +50,9 @@ class Streams:
     def logs(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in LOGS}
 
-    def for_each_batch(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Progress], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Progress], None]
+    ) -> StreamingQuery:
         """Hand each batch of a stateless stream to ``apply``, with the progress that makes its writes count once."""
         return self.start(name, stream.writeStream.foreachBatch(lambda batch, number: apply(batch, {name: number})))
 

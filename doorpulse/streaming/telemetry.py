@@ -18,7 +18,7 @@ from doorpulse.operators.snapshots import LOOKBACK
 from doorpulse.operators.telemetry import to_readings
 from doorpulse.operators.usage import DOOR, DOOR_DAY, behavior_table, door_days
 from doorpulse.plans.behavior import BEHAVIOR
-from doorpulse.plans.deliveries import QUARANTINE, judged_lines
+from doorpulse.plans.deliveries import QUARANTINE, checked_lines
 from doorpulse.plans.incremental import add_to_totals
 from doorpulse.schemas import LANDING, LOGS, REGISTRY, TABLES
 from doorpulse.session import materialize, run_together
@@ -37,15 +37,16 @@ def start_telemetry_ingest(streams: Streams) -> StreamingQuery:
 
     def ingest(lines: DataFrame, progress: Progress) -> None:
         def store(name: str) -> DataFrame:
-            judged = materialize(judged_lines(lines, name))
-            rows = loadable(judged).select(*TABLES[name].columns, "upload_date", "file_name")
+            checked = materialize(checked_lines(lines, name))
+            rows = loadable(checked).select(*TABLES[name].columns, "upload_date", "file_name")
             streams.warehouse.append(name, rows, progress=progress)
-            return quarantined(judged, TABLES[name])
+            return quarantined(checked, TABLES[name])
 
         bad = run_together(lines.sparkSession, [partial(store, name) for name in LOGS])
         streams.warehouse.append(QUARANTINE, union_all(bad), progress=progress)
 
-    return streams.for_each_batch("telemetry_ingest", streams.read(LANDING).where(f"table_name IN ({literals(LOGS)})"), ingest)
+    arriving = streams.read(LANDING).where(f"table_name IN ({literals(LOGS)})")
+    return streams.for_each_batch("telemetry_ingest", arriving, ingest)
 
 
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,8 @@ def start_silence_gaps(streams: Streams, longest_pause: timedelta = LOOKBACK) ->
     def update(readings: DataFrame, progress: Progress) -> None:
         # No gap fits inside a slice as long as the longest pause, so its first and last reading suffice.
         sliced = readings.groupBy("door_id", F.expr(f"{time_slice('event_time', longest_pause)} AS slice"))
-        new = materialize(sliced.agg(*exprs("min(event_time) AS first_time", "max(event_time) AS last_time")).drop("slice"))
+        bounds = exprs("min(event_time) AS first_time", "max(event_time) AS last_time")
+        new = materialize(sliced.agg(*bounds).drop("slice"))
         doors = new.select(*DOOR).distinct()
         known = warehouse.read_or_empty(ACTIVE_SPANS, new).join(doors, "door_id", "semi")
         spans = materialize(merge_spans(known.unionByName(new), longest_pause))

@@ -94,7 +94,8 @@ def centroid_indices(points: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     ratios = np.add.outer(scatter, scatter) / np.where(apart > 0, apart, np.inf)
     within = sum(((group - center) ** 2).sum() for group, center in zip(groups, centers))
     between = ((points - points.mean(axis=0)) ** 2).sum() - within
-    return ratios.max(axis=1).mean(), between / (len(groups) - 1) / (within / (len(points) - len(groups))) if within else 1
+    variance_ratio = between / (len(groups) - 1) / (within / (len(points) - len(groups))) if within else 1
+    return ratios.max(axis=1).mean(), variance_ratio
 
 
 def kmeans_cost(points: np.ndarray, k: int, starts: int = 10) -> float:

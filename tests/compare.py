@@ -24,7 +24,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding noise."""
     found, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (found, expected))
-    assert [(column.name, column.type) for column in found.schema] == [(column.name, column.type) for column in expected.schema]
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert len(found) == len(expected)
     found, expected = _in_order(found), _in_order(expected)
     for name in found.column_names:

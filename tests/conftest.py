@@ -19,6 +19,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with clock changes, none of which may show in any result.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -28,7 +28,8 @@ ARROW_TYPES = {
 }
 CUTOFF = datetime(2025, 1, 1, 23, 59, 59)
 HOT_DOOR = "P-XA-1"
-DOORS = [HOT_DOOR, "p-xa-1", "P-XA-1 ", "", "G-É'\\", *(f"{family}-XB-{number}" for family in "PIG" for number in range(8))]
+DOORS = [HOT_DOOR, "p-xa-1", "P-XA-1 ", "", "G-É'\\"]
+DOORS += [f"{family}-XB-{number}" for family in "PIG" for number in range(8)]
 TEXTS = {
     "door_type": [schemas.PEDESTRIAN_DOOR, schemas.INDUSTRIAL_DOOR, schemas.GARAGE_DOOR, 'Trial "Mk 2"'],
     "usage_scenario": ["low", "heavy", "Low", "it's ${spark.app.name} \\"],
@@ -57,7 +58,8 @@ OFFSETS = [timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1),
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all tables as Parquet files. Tables and columns that aren't given are empty and null."""
     folder.mkdir(exist_ok=True)
-    ddls = {name: table.ddl + (", upload_date date" if name in (*LOGS, INCIDENTS) else "") for name, table in TABLES.items()}
+    ddls = {name: table.ddl for name, table in TABLES.items()}
+    ddls |= {name: f"{ddls[name]}, upload_date date" for name in (*LOGS, INCIDENTS)}
     for name, ddl in (ddls | {LANDING: schemas.LANDING_DDL}).items():
         schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
@@ -67,7 +69,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def landing_rows(files: dict[tuple[str, str], list[str]]) -> list[dict]:
     """The landing table for files given as (table, file name) to lines."""
     rows = [
-        {"table_name": table, "file_name": file, "line_no": number, "line_text": text, "upload_date": date(2025, 2, 4 + index % 2)}
+        dict(table_name=table, file_name=file, line_no=number, line_text=text, upload_date=date(2025, 2, 4 + index % 2))
         for index, ((table, file), lines) in enumerate(files.items())
         for number, text in enumerate(lines, start=1)
     ]
@@ -94,8 +96,9 @@ def awkward_fleet(seed: int = 7) -> dict[str, list[dict]]:
         for heat in heats
     ]
     tables[schemas.REGISTRY] = [_row(draw, schemas.REGISTRY) | {"door_id": door} for door in [*DOORS[:-2], "silent"]]
-    tables[schemas.MAINTENANCE] = [_row(draw, schemas.MAINTENANCE) | {"door_id": door} for door in [*DOORS[::2], "I-gone"]]
-    for name in (schemas.ALERT_TYPES, schemas.CONTEXTS, schemas.USAGE_CATALOG, schemas.RISK_FACTORS, schemas.INSTALLED_BASE):
+    serviced = [*DOORS[::2], "I-gone"]
+    tables[schemas.MAINTENANCE] = [_row(draw, schemas.MAINTENANCE) | {"door_id": door} for door in serviced]
+    for name in [name for name in TABLES if name not in tables]:
         keyed = {tuple(row[part] for part in TABLES[name].key): row for row in (_row(draw, name) for _ in range(60))}
         tables[name] = [row for key, row in keyed.items() if None not in key and not key[0].endswith("99")]
     for row, description in zip(tables[schemas.ALERT_TYPES], TEXTS["description"]):
@@ -123,7 +126,8 @@ def _row(draw: random.Random, table: str) -> dict:
             return draw.choice(TEXTS.get(field.name) or [f"N-{number}" for number in range(40)])
         if field.type == "timestamp_ntz":
             return _time(draw)
-        return {"int": draw.randrange(12), "double": round(draw.uniform(-5, 60), 2), "boolean": draw.random() < 0.2}[field.type]
+        plain = {"int": draw.randrange(12), "double": round(draw.uniform(-5, 60), 2), "boolean": draw.random() < 0.2}
+        return plain[field.type]
 
     return {field.name: value(field) for field in TABLES[table].fields}
 
@@ -155,8 +159,9 @@ def _delivery(draw: random.Random, tables: dict[str, list[dict]]) -> dict[tuple[
         width = len(TABLES[table].fields)
         files[table, "a b.csv"] += [_line(["a,b"] * width) + ",", "," * width, _line(["x"] * (width + 3))]
     for table in (schemas.ALERT_TYPES, schemas.USAGE_CATALOG, schemas.INSTALLED_BASE):
-        files[table, "all.csv"] = [",".join(TABLES[table].columns), *(_line(list(row.values())) for row in tables[table])]
-    files[schemas.INSTALLED_BASE, "all.csv"] += ["XA,,Slider,,Bay,5,", "XA,,Slider,(NULL),Bay,5,", "XA,,Slider,NA,Bay,5,"]
+        lines = [_line(list(row.values())) for row in tables[table]]
+        files[table, "all.csv"] = [",".join(TABLES[table].columns), *lines]
+    files[schemas.INSTALLED_BASE, "all.csv"] += [f"XA,,Slider,{scenario},Bay,5," for scenario in ("", "(NULL)", "NA")]
     files[schemas.CONTEXTS, "only the header.csv"] = [",".join(TABLES[schemas.CONTEXTS].columns)]
     files["site_notes", "notes.csv"] = [
         "Visit Date,downtime,day,flag,bit,big,huge,a.b,none,update_time",

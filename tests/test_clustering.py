@@ -35,7 +35,9 @@ def by_row(points: Points, labels, count: int) -> list[np.ndarray]:
 
 def labelings_of(points: Points, columns: list[np.ndarray], **options) -> Labelings:
     sites = points.per_row().toPandas().sort_values("key")["site"].to_numpy()
-    rows = pd.concat(pd.DataFrame({"labeling": index, "site": sites, "cluster": labels}) for index, labels in enumerate(columns))
+    rows = pd.concat(
+        pd.DataFrame({"labeling": index, "site": sites, "cluster": labels}) for index, labels in enumerate(columns)
+    )
     weighted = rows[rows.cluster >= 0].value_counts().rename("weight").reset_index().to_dict("records")
     labels = small_frame(points.spark, weighted, "labeling int, site bigint, cluster bigint, weight bigint")
     return Labelings(points, labels, len(columns), **options)
@@ -56,7 +58,8 @@ def rough() -> np.ndarray:
     parts = [random.normal(center, spread, (120, 3)) for center, spread in [(0, 0.1), (0.6, 0.15), (3, 0.6), (-3, 0.3)]]
     parts.append(np.column_stack([np.arange(80) * 0.11, np.full(80, 8), np.zeros(80)]))
     parts.append(np.indices((4, 4, 4)).reshape(3, -1).T * 0.25 + [6, -6, 0])
-    parts += [np.tile([-6.0, 6, 0], (300, 1)), np.tile([-6.0, 6.5, 0], (7, 1)), random.uniform(-9, 9, (40, 3)), [[200, 0, 0]]]
+    parts += [np.tile([-6.0, 6, 0], (300, 1)), np.tile([-6.0, 6.5, 0], (7, 1))]
+    parts += [random.uniform(-9, 9, (40, 3)), [[200, 0, 0]]]
     return random.permutation(np.vstack(parts))
 
 
@@ -75,13 +78,14 @@ def test_dbscan_is_exact_for_every_setting(rough, rough_graph):
     settings = [Dbscan(eps, least) for eps in (0.05, 0.12, 0.25, 0.5, 1.5, 4.0) for least in (1, 2, 3, 7, 21)]
     found = by_row(rough_graph.points, dbscan_labels(rough_graph, settings), len(settings))
     for setting, labels in zip(settings, found):
-        np.testing.assert_array_equal(labels, brute_force.dbscan(rough, setting.eps, setting.min_samples)[0], str(setting))
+        np.testing.assert_array_equal(labels, brute_force.dbscan(rough, **vars(setting))[0], str(setting))
 
 
 def test_dbscan_links_groups_that_share_no_nearest_neighbors(spark, rough):
     points, setting = as_points(spark, rough), Dbscan(2.5, 3)
     graph = DensityGraph(points, setting.rank, setting.eps, setting.eps, block_size=48)
-    np.testing.assert_array_equal(by_row(points, dbscan_labels(graph, [setting]), 1)[0], brute_force.dbscan(rough, 2.5, 3)[0])
+    [labels] = by_row(points, dbscan_labels(graph, [setting]), 1)
+    np.testing.assert_array_equal(labels, brute_force.dbscan(rough, 2.5, 3)[0])
     with pytest.raises(ValueError, match="other distances"):
         dbscan_labels(graph, [Dbscan(1.0, 3)])
 
@@ -103,9 +107,10 @@ def test_hdbscan_stays_close_when_the_forest_is_too_large_for_a_task(spark, blob
 def test_components_of_chains_and_stars_too_large_for_a_task(spark):
     chain = [(0, node, node + 1) for node in range(150) if node != 99]
     star = [(1, 500, node) for node in range(1, 100)]
-    edges = small_frame(spark, [dict(zip(("graph", "src", "dst"), edge)) for edge in chain + star], "graph int, src long, dst long")
+    edges = spark.createDataFrame(chain + star, "graph int, src long, dst long")
     found = sorted(map(tuple, connected_components(edges, 20).select("graph", "node", "component").collect()))
-    assert found == [(0, node, 0 if node < 100 else 100) for node in range(151)] + [(1, node, 1) for node in [*range(1, 100), 500]]
+    two_chains = [(0, node, 0 if node < 100 else 100) for node in range(151)]
+    assert found == two_chains + [(1, node, 1) for node in [*range(1, 100), 500]]
 
 
 def test_kmeans_fits_all_points_though_it_starts_from_a_small_sample(spark, blobs):
@@ -172,7 +177,8 @@ def test_validity_indices_match_their_definitions(spark, rough, rows_per_tile):
         found = [measured[index, site, label] for site, label in zip(sites[kept], labels[kept])]
         np.testing.assert_allclose(found, exact, atol=0.05)
         assert row.silhouette == pytest.approx(exact.mean(), abs=0.003)
-        assert (row.davies_bouldin, row.calinski_harabasz) == pytest.approx(brute_force.centroid_indices(rough[kept], labels[kept]))
+        indices = brute_force.centroid_indices(rough[kept], labels[kept])
+        assert (row.davies_bouldin, row.calinski_harabasz) == pytest.approx(indices)
         assert (row.cluster_count, row.noise_pct) == (len(set(labels[kept])), pytest.approx(100 * (~kept).mean()))
     assert compared["is_best"].tolist() == [True, False, False, False]
 
@@ -181,7 +187,8 @@ def test_indices_of_degenerate_labelings(spark):
     points = as_points(spark, [[0.1], [0.1], [0.1], [0.7], [0.7], [0.7]])
     columns = [[0] * 6, [-1] * 6, range(6), [0, 0, 0, 1, 1, 1], [5, 5, 5, 2, 2, 2], [0, 0, 1, 2, -1, -1]]
     found = labelings_of(points, list(map(np.array, columns))).compare(list("abcdef")).collect()
-    assert [row[3:] for row in found] == [*[(None, None, None, False)] * 3, (1, 0, 1, True), (1, 0, 1, False), (0, 0, 1, False)]
+    assert [row[3:] for row in found[:3]] == [(None, None, None, False)] * 3
+    assert [row[3:] for row in found[3:]] == [(1, 0, 1, True), (1, 0, 1, False), (0, 0, 1, False)]
 
 
 def test_density_searches_score_every_trial(rough, rough_graph):
@@ -207,7 +214,8 @@ def test_searches_find_the_planted_groups(spark, blobs, find):
 def test_fits_that_share_passes_equal_fits_made_alone(spark, blobs):
     points, methods = as_points(spark, blobs[0], sample_size=100), [KMeans(3), Mixture(4, "diag"), KMeans(6, "random")]
     together = by_row(points, label_sites(points, fit_together(points, methods)), 3)
-    np.testing.assert_array_equal(together[1], by_row(points, label_sites(points, fit_together(points, methods[1:2])), 1)[0])
+    [alone] = by_row(points, label_sites(points, fit_together(points, methods[1:2])), 1)
+    np.testing.assert_array_equal(together[1], alone)
 
 
 def test_trials_cover_their_ranges_and_repeat():

@@ -63,7 +63,8 @@ def test_a_reconciled_load_feeds_the_analytics_jobs(spark, tiny_dir, warehouse,
     assert rows.pop(ALERT_TYPES)[1:] == ("exists", None, None, 1, None)
     for table in run_sql(read_sql("delivered_tables"), tiny_dir).to_pylist():
         kept = table["file_rows"] - table["empty_rows"]
-        expected = (table["trouble"], *[None] * 4) if table["trouble"] else ("loaded", table["file_rows"], kept, kept, True)
+        loaded = ("loaded", table["file_rows"], kept, kept, True)
+        expected = (table["trouble"], None, None, None, None) if table["trouble"] else loaded
         assert table["table_name"] == ALERT_TYPES or rows[table["table_name"]][1:] == expected
     assert "fleet_rank" in reports.text
     assert behavior.compute_behavior(Tables(spark, warehouse.root)).count() > 0
@@ -76,11 +77,14 @@ def test_each_telemetry_file_is_appended_once(spark, tiny_dir, warehouse, stop_a
         deliveries.append_new_files(warehouse, GARAGE_LOG, landing)
     offers = [landing.where("upload_date = '2025-02-04'"), landing, landing]
     assert [deliveries.append_new_files(warehouse, GARAGE_LOG, offer) for offer in offers] == [1, 1, 0]
-    good_lines = run_sql(f"FROM ({read_sql('delivered_rows')}) WHERE table_name = '{GARAGE_LOG}' AND reason IS NULL", tiny_dir)
+    sql = f"FROM ({read_sql('delivered_rows')}) WHERE table_name = '{GARAGE_LOG}' AND reason IS NULL"
+    good_lines = run_sql(sql, tiny_dir)
     assert warehouse.read(GARAGE_LOG).count() == len(good_lines)
 
 
-@pytest.mark.parametrize("merge, table", [(deliveries.incident_insert_new, INCIDENTS), (deliveries.maintenance_upsert, MAINTENANCE)])
+@pytest.mark.parametrize(
+    "merge, table", [(deliveries.incident_insert_new, INCIDENTS), (deliveries.maintenance_upsert, MAINTENANCE)]
+)
 def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, awkward_dir, warehouse, merge, table):
     original = Tables(spark, awkward_dir)[table]
     warehouse.replace(table, original)

@@ -49,13 +49,15 @@ def test_isolation_scores_follow_the_formula(spark):
 
 def test_tied_scores_share_their_average_rank(spark):
     banded = with_anomaly_bands(values(spark, "(9), (9), (5), (5), (5), (1)", "raw"), "raw")
-    assert as_tuples(banded) == [(1, 0, 0, 6, "Normal"), *[(5, 50, 0, 4, "Normal")] * 3, *[(9, 100, 0, 1, "Medium")] * 2]
+    low, middle, high = (1, 0, 0, 6, "Normal"), (5, 50, 0, 4, "Normal"), (9, 100, 0, 1, "Medium")
+    assert as_tuples(banded) == [low, middle, middle, middle, high, high]
     assert as_tuples(with_anomaly_bands(values(spark, "(4), (4), (4)", "raw"), "raw")) == [(4, 0, 0, 2, "Normal")] * 3
 
 
 def test_scores_round_half_to_even_and_only_the_top_tenth_is_flagged(spark):
     raws = [0, 1, 3, 4, 5, 6, 7, 8, 9, 1900, 2000]
-    banded = with_anomaly_bands(values(spark, ", ".join(f"({raw})" for raw in raws), "raw"), "raw").orderBy("raw").collect()
+    rows = values(spark, ", ".join(f"({raw})" for raw in raws), "raw")
+    banded = with_anomaly_bands(rows, "raw").orderBy("raw").collect()
     assert [row.anomaly_score for row in banded[:5]] == [0, 0, 0.2, 0.2, 0.2]
     assert [(row.anomaly_flag, row.risk_level) for row in banded[-2:]] == [(0, "Medium"), (1, "Critical")]
 
@@ -74,10 +76,12 @@ def test_anomaly_results_keep_the_metrics_and_flag_a_tenth(spark, small_dir, war
 def test_weekly_anomaly_flags_use_the_baseline_threshold(spark, tiny_dir):
     weeks = anomalies.weekly_anomaly_scores(spark, tiny_dir).toPandas()
     threshold = weeks[weeks["week_start"] == anomalies.BASELINE_WEEK]["outlier_score"].quantile(0.9)
-    assert (weeks["anomaly_flag"] == (weeks["outlier_score"] > threshold)).all() and weeks["outlier_score"].between(0, 1).all()
-    assert weeks["readings"].sum() == len(run_sql(f"FROM ({read_sql('readings')}) WHERE event_date >= '2024-12-30'", tiny_dir))
-    unjudged = anomalies.weekly_anomaly_scores(spark, tiny_dir, baseline_week=date(2024, 1, 1)).toPandas()
-    assert len(unjudged) and unjudged[["outlier_score", "anomaly_flag"]].isna().all(axis=None)
+    assert (weeks["anomaly_flag"] == (weeks["outlier_score"] > threshold)).all()
+    assert weeks["outlier_score"].between(0, 1).all()
+    readings = run_sql(f"FROM ({read_sql('readings')}) WHERE event_date >= '2024-12-30'", tiny_dir)
+    assert weeks["readings"].sum() == len(readings)
+    unscored = anomalies.weekly_anomaly_scores(spark, tiny_dir, baseline_week=date(2024, 1, 1)).toPandas()
+    assert len(unscored) and unscored[["outlier_score", "anomaly_flag"]].isna().all(axis=None)
 
 
 def test_class_report_counts_zero_over_zero_as_zero(spark):
@@ -113,7 +117,8 @@ def test_encoding_fills_nulls_and_zeroes_unseen_values(spark):
 
 @pytest.fixture
 def toy(spark):
-    return spark.range(400).selectExpr("id", "string(id % 3) AS kind", "id % 17 AS n", "int(id % 17 + id % 5 > 14) AS label")
+    label = "int(id % 17 + id % 5 > 14) AS label"
+    return spark.range(400).selectExpr("id", "string(id % 3) AS kind", "id % 17 AS n", label)
 
 
 def test_a_classifier_ignores_layout_and_scores_the_same_once_saved(spark, toy, tmp_path):
@@ -127,7 +132,8 @@ def test_a_classifier_ignores_layout_and_scores_the_same_once_saved(spark, toy,
 @pytest.mark.parametrize("kept, expected", [("label = 1", 1), ("label = 0", 0), ("false", 0)])
 def test_a_classifier_without_two_classes_is_constant(spark, toy, tmp_path, kept, expected):
     Classifier.fit(toy.where(kept), "label", ["kind"], ["n"], "id").save(spark, str(tmp_path))
-    assert as_tuples(Classifier.load(spark, str(tmp_path)).score(toy).select("probability_score").distinct()) == [(expected,)]
+    scored = Classifier.load(spark, str(tmp_path)).score(toy)
+    assert as_tuples(scored.select("probability_score").distinct()) == [(expected,)]
 
 
 def test_a_regressor_without_rows_predicts_null(toy):
@@ -158,7 +164,8 @@ def test_risk_scores_are_published_and_can_update_another_copy(spark, small_dir,
     published = risk.failure_risk_scores(spark, small_dir, warehouse.root)
     maintenance, exports = Tables(spark, small_dir)[MAINTENANCE], Exports(warehouse)
     assert_same_rows(published.drop(*risk.RISK_COLUMNS), maintenance.drop(*risk.RISK_COLUMNS))
-    sql = f"SELECT door_id, will_fail FROM ({read_sql('labeled_daily_snapshots')}) WHERE cutoff_time = '{risk.SCORE_CUTOFF}'"
+    snapshots = read_sql("labeled_daily_snapshots")
+    sql = f"SELECT door_id, will_fail FROM ({snapshots}) WHERE cutoff_time = '{risk.SCORE_CUTOFF}'"
     doors = published.toPandas().merge(run_sql(sql, small_dir).to_pandas(), how="left")
     scored, silent = doors[doors["will_fail"].notna()], doors[doors["will_fail"].isna()]
     assert set(silent[list(risk.RISK_COLUMNS)].itertuples(index=False)) == {(0, 0, "Low Risk")}
@@ -186,7 +193,8 @@ def test_updates_that_repeat_a_door_are_refused(spark, tiny_dir, warehouse, tmp_
 
 def test_risk_history_scores_every_later_day(spark, tiny_dir):
     history = risk.saved_model_risk_history(spark, tiny_dir).toPandas().sort_values(["door_id", "cutoff_time"])
-    snapshots = run_sql(f"FROM ({read_sql('daily_failure_snapshots')}) WHERE cutoff_time > '{risk.TRAIN_CUTOFF}'", tiny_dir)
+    sql = f"FROM ({read_sql('daily_failure_snapshots')}) WHERE cutoff_time > '{risk.TRAIN_CUTOFF}'"
+    snapshots = run_sql(sql, tiny_dir)
     assert len(history.merge(snapshots.to_pandas())) == len(history) == len(snapshots)
     assert history["previous_risk_level"].fillna("").equals(history.groupby("door_id")["risk_level"].shift().fillna(""))
 

@@ -42,7 +42,8 @@ def as_tuples(frame):
 
 
 def test_literals_survive_any_text(spark):
-    originals = ["it's", "back\\", "${spark.app.name}", "\\u0041", "a\nb", "%_", "", None, 1e-300, datetime(2025, 3, 9, 2, 30)]
+    originals = ["it's", "back\\", "${spark.app.name}", "\\u0041", "a\nb", "%_", ""]
+    originals += [None, 1e-300, datetime(2025, 3, 9, 2, 30)]
     assert evaluate(spark, map(literal, originals)) == originals
 
 
@@ -69,7 +70,8 @@ def test_rounding(spark):
     found = evaluate(spark, (to_decimal(literal(number), "decimal(5,2)") for number in cases))
     assert found == [text and Decimal(text) for text in cases.values()]
     ties = values(spark, "(0.001, 0.002, -0.001), (0.002, 0.003, -0.002)", "a, b, c")
-    assert list(ties.selectExpr(*(mean_half_even(name, 3) for name in "abc")).first()) == [Decimal(n) / 1000 for n in (2, 2, -2)]
+    means = ties.selectExpr(*(mean_half_even(name, 3) for name in "abc")).first()
+    assert list(means) == [Decimal("0.002"), Decimal("0.002"), Decimal("-0.002")]
 
 
 def test_elapsed_time_ignores_clock_changes(spark):
@@ -80,7 +82,8 @@ def test_elapsed_time_ignores_clock_changes(spark):
 def test_levels_start_at_their_thresholds(spark):
     risks = evaluate(spark, (failure_risk_level(literal(chance)) for chance in (0.2999, 0.3, 0.6999, 0.7)))
     assert risks == ["Low Risk", "Medium Risk", "Medium Risk", "High Risk"]
-    levels = evaluate(spark, (anomaly_risk_level(*case) for case in (("1", "85"), ("1", "5"), ("0", "60"), ("0", "59.9"))))
+    cases = [("1", "85"), ("1", "5"), ("0", "60"), ("0", "59.9")]
+    levels = evaluate(spark, (anomaly_risk_level(flag, score) for flag, score in cases))
     assert levels == ["Critical", "High", "Medium", "Normal"]
     assert evaluate(spark, [predicted_failure("0.5D"), door_type_from_id("'g-1'")]) == [0, "Pedestrian Slider"]
 
@@ -93,9 +96,12 @@ def test_numbers_are_coerced_to_finite_doubles(spark):
 @pytest.fixture
 def crowded(spark):
     """Many ranges, and one value that fills several of them."""
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_ranges = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_ranges):
         yield spark.range(1000).selectExpr(
-            "id", "IF(id = 5, 9, nullif(pmod(hash(id), 3), 0)) AS g", "IF(id % 3 = 0, 7, nullif(pmod(hash(id, 1), 400), 1)) AS v"
+            "id",
+            "IF(id = 5, 9, nullif(pmod(hash(id), 3), 0)) AS g",
+            "IF(id % 3 = 0, 7, nullif(pmod(hash(id, 1), 400), 1)) AS v",
         )
 
 
@@ -122,7 +128,8 @@ def test_modes_and_top_rows_break_ties_and_skip_nulls(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, at_scale, how):
-    facts = spark.range(0, 600, 1, 8).selectExpr("id", "CASE id % 6 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id END AS k")
+    key = "CASE id % 6 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id END AS k"
+    facts = spark.range(0, 600, 1, 8).selectExpr("id", key)
     lookup = values(spark, "(1L, 'a'), (1L, 'b'), (3L, 'c'), (NULL, 'd')", "k, name")
     assert_same_rows(lookup_join(facts, lookup, ["k"], how), facts.join(lookup, "k", how))
 
@@ -162,7 +169,8 @@ def test_a_bare_log_with_numeric_flags_and_a_single_reading(spark):
 
 def test_the_spread_of_large_temperatures_keeps_its_digits(spark):
     heat = 1e9 + np.random.default_rng(0).random(200)
-    log = pd.DataFrame({"door_id": "G-1", "motor_temperature": heat, "event_time": [f"2025-01-0{n % 7 + 1}" for n in range(200)]})
+    days = [f"2025-01-0{number % 7 + 1}" for number in range(200)]
+    log = pd.DataFrame({"door_id": "G-1", "motor_temperature": heat, "event_time": days})
     found = anomaly_metrics(door_totals(to_readings({GARAGE_LOG: spark.createDataFrame(log)}))).first()
     assert found.temp_std == pytest.approx(heat.std(ddof=1), rel=1e-5)
 
@@ -170,7 +178,8 @@ def test_the_spread_of_large_temperatures_keeps_its_digits(spark):
 def test_incidents_without_id_or_environment_get_fallbacks(spark):
     columns = "door_id, event_time, door_type, usage_scenario"
     incidents = values(spark, "('P-1', TIMESTAMP_NTZ '2025-01-01 10:00:00', 'Slider', 'heavy')", columns)
-    rows = to_intervals(incidents, values(spark, "('I-2')", "door_id")).select("incident_id", "installation_environment")
+    intervals = to_intervals(incidents, values(spark, "('I-2')", "door_id"))
+    rows = intervals.select("incident_id", "installation_environment")
     assert as_tuples(rows) == [("P-1_2025-01-01 10:00:00", "Unknown"), (None, "Unknown")]
 
 

@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows, run_sql
 
 @pytest.fixture(scope="module")
 def doors(small_dir) -> pd.DataFrame:
-    sql = f"FROM ({read_sql('standardized_behavior_features')}) LEFT JOIN doors_registry USING (door_id) ORDER BY door_id"
+    points = read_sql("standardized_behavior_features")
+    sql = f"FROM ({points}) LEFT JOIN doors_registry USING (door_id) ORDER BY door_id"
     return run_sql(sql, small_dir).to_pandas().set_index("door_id")
 
 

@@ -97,8 +97,12 @@ def test_exports_read_back_without_loss(spark, warehouse):
     pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "\U0001f6aa", "null", "\\N", "a"]
     texts = [None, "", *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(3000))]
     times = [None, datetime(2025, 3, 9, 2, 30), datetime(2025, 1, 1, 23, 59, 59, 1)]
-    rows = [{"a": a, "n": n, "t": draw.choice(times), "x": draw.random() / 3, "z": draw.choice(texts)} for n, a in enumerate(texts)]
-    frame, exports = small_frame(spark, rows, "a string, n int, t timestamp_ntz, x double, z string"), Exports(warehouse)
+    rows = [
+        {"a": text, "n": number, "t": draw.choice(times), "x": draw.random() / 3, "z": draw.choice(texts)}
+        for number, text in enumerate(texts)
+    ]
+    frame = small_frame(spark, rows, "a string, n int, t timestamp_ntz, x double, z string")
+    exports = Exports(warehouse)
     exports.replace("t", frame.limit(5))
     exports.replace("t", frame)
     assert_same_rows(exports.read("t"), frame)
@@ -109,7 +113,9 @@ def test_exports_read_back_without_loss(spark, warehouse):
 def test_files_and_landing_lines_parse_like_a_csv_reader(spark):
     draw, text = random.Random(4), io.StringIO()
     pieces = [",", '"', "\\", " ", "\t", "#", "é", "a", "'"]
-    records = [["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.randint(2, 4))] for _ in range(3000)]
+    records = [
+        ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.randint(2, 4))] for _ in range(3000)
+    ]
     csv.writer(text).writerows([list("abc"), *records])
     landing = small_frame(spark, landing_rows({("my table", "f"): text.getvalue().splitlines()}), LANDING_DDL)
     expected = [{**{name: value or None for name, value in zip("abc", row)}, SURPLUS: len(row) > 3} for row in records]
