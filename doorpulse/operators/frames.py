@@ -1,4 +1,4 @@
-"""Choosing columns of a frame and stacking frames."""
+"""Choosing columns of a frame, setting how its text compares, and stacking frames."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
+
+from doorpulse.functions.sql import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,3 +31,10 @@ def columns_of_type(frame: DataFrame, kind: type[DataType]) -> list[str]:
 def columns_named_like(frame: DataFrame, keywords: Iterable[str]) -> list[str]:
     """The columns whose name contains one of the keywords."""
     return [name for name in frame.columns if any(keyword in name for keyword in keywords)]
+
+
+def collated(frame: DataFrame, collation: str | None) -> DataFrame:
+    """The frame with its text under a Spark collation, such as UNICODE_CI_AI, which ignores case and accents."""
+    if collation is None:
+        return frame
+    return frame.withColumns({name: F.collate(quoted(name), collation) for name in columns_of_type(frame, StringType)})

@@ -20,15 +20,15 @@ _SAMPLED_HOT_ROWS = 200
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> str | None:
     """A condition that holds for the keys with too many rows for one task; None if there are none.
 
-    A key is hot from about ``spark.doorpulse.hotKeyRows`` rows, as a sketch of a sample estimates
-    them. That only decides how rows are spread over tasks; results never depend on it.
+    A key is hot from about ``spark.doorpulse.hotKeyRows`` rows, as estimated from a sample. Of
+    very many such keys the largest are taken, which leaves none with over 0.05% of the rows. All this
+    only decides how rows are spread over tasks; results never depend on it.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     share, hashed = min(1.0, _SAMPLED_HOT_ROWS / hot_rows), f"xxhash64({', '.join(key)})"
-    sample = rows.select(*key).sample(share, seed=0)
-    frequent = sample.selectExpr(f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})").first()[0]
-    hot = [entry["item"] for entry in frequent if entry["count"] >= share * hot_rows]
-    return f"{hashed} IN ({literals(hot)})" if hot else None
+    counts = rows.select(*key).sample(share, seed=0).groupBy(F.expr(f"{hashed} AS hashed")).count()
+    hot = counts.where(f"count >= {share * hot_rows}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return f"{hashed} IN ({literals(row.hashed for row in hot)})" if hot else None
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

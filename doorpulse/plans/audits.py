@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorpulse.functions.sql import exprs, literal, quoted
 from doorpulse.operators import quality
 from doorpulse.operators.cleaning import clean_fields, loadable
-from doorpulse.operators.frames import union_all
+from doorpulse.operators.frames import collated, union_all
 from doorpulse.operators.ranking import with_row_number
 from doorpulse.operators.telemetry import placed, stack_logs
 from doorpulse.schemas import ALERT_TYPES, CONTEXTS, INCIDENTS, LANDING, LOGS, MAINTENANCE, REGISTRY, TABLES
@@ -34,13 +34,16 @@ def declared_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and repeated keys in a delivery, which would get their tables rejected."""
+def primary_key_violations(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
+    """The null and repeated keys in a delivery, which would get their tables rejected.
+
+    A ``collation`` such as UNICODE_CI_AI also finds the keys that a case-blind database would refuse.
+    """
     landing = Tables(spark, data_dir)[LANDING]
     return union_all(
-        _tagged(quality.key_violations(_clean_lines(landing, name), declaration.key), table_name=name)
-        for name, declaration in TABLES.items()
-        if declaration.key
+        _tagged(quality.key_violations(collated(_clean_lines(landing, name), collation), table.key), table_name=name)
+        for name, table in TABLES.items()
+        if table.key
     )
 
 
@@ -104,9 +107,10 @@ def telemetry_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_tagged(quality.numeric_profile(log), log_name=name) for name, log in logs.items())
 
 
-def telemetry_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_category_counts(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
     """Every value of the logs' text columns by frequency, which exposes stray spellings and junk."""
-    counts = quality.category_counts(stack_logs(Tables(spark, data_dir).logs()), CATEGORY_COLUMNS, ["log_name"])
+    rows = collated(stack_logs(Tables(spark, data_dir).logs()), collation)
+    counts = quality.category_counts(rows, CATEGORY_COLUMNS, ["log_name"])
     return with_row_number(counts, "count_rank", [F.desc("row_count"), "category"], ["log_name", "column_name"])
 
 

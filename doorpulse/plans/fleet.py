@@ -1,7 +1,7 @@
 """Fleet reports for dashboards and service teams.
 
-Logs and incidents are reduced to one row per door before any join. No join here has a broadcast hint:
-Spark broadcasts a catalog because it has measured it to be small.
+Where a report is about doors, logs and incidents are reduced to one row per door before they meet the
+registry. No join has a broadcast hint: Spark broadcasts a catalog because it has measured it to be small.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doorpulse.functions.sql import exprs
 from doorpulse.functions.temporal import days_between
-from doorpulse.operators.frames import union_all
+from doorpulse.operators.frames import collated, union_all
 from doorpulse.operators.intervals import with_neighbor_times
 from doorpulse.operators.joins import lookup_join, null_safe_join
 from doorpulse.operators.ranking import exact_quantile, with_row_number
@@ -40,10 +40,13 @@ from doorpulse.sources.tables import Tables
 _FAILURE_COUNTS = ("count(incidents) AS failed_doors", "coalesce(sum(incidents), 0) AS incidents")
 
 
-def fleet_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered doors per country for the three door types, ranked by the size of the whole fleet."""
+def fleet_pivot(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
+    """Registered doors per country for the three door types, ranked by the size of the whole fleet.
+
+    Each spelling of a country is a row, unless a ``collation`` such as UNICODE_CI_AI pools them.
+    """
     countries = (
-        Tables(spark, data_dir)[REGISTRY]
+        collated(Tables(spark, data_dir)[REGISTRY], collation)
         .groupBy("country_name")
         .agg(
             *exprs(
@@ -63,9 +66,11 @@ def reading_traceability(spark: SparkSession, data_dir: str, log_name: str = PED
     contexts = tables[CONTEXTS].selectExpr(
         "environment_type AS installation_environment", "criticality_level", "sla_category"
     )
-    sites = tables[REGISTRY].select("door_id", "installation_environment").join(contexts, "installation_environment")
+    doors = tables[REGISTRY].select("door_id", "installation_environment")
     readings = tables[log_name].selectExpr("event_time AS log_timestamp", "door_id")
-    return lookup_join(readings, sites, ["door_id"], "inner").select("log_timestamp", "door_id", *contexts.columns)
+    located = lookup_join(readings, doors, ["door_id"], "inner")
+    traced = lookup_join(located, contexts, ["installation_environment"], "inner")
+    return traced.select(*readings.columns, *contexts.columns)
 
 
 def door_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +90,7 @@ def door_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        tables[REGISTRY]
-        .join(tables[CONTEXTS].select("context_criticality_id", "sla_category"), "context_criticality_id", "left")
+        lookup_join(tables[REGISTRY], tables[CONTEXTS], ["context_criticality_id"])
         .select("door_id", "country_id", "door_type", "sla_category")
         .join(tables[MAINTENANCE].select("door_id", "last_maintenance_date", "maintenance_type"), "door_id", "left")
         .join(_incidents_per_door(tables[INCIDENTS], latest_alert), "door_id", "left")
@@ -98,7 +102,7 @@ def door_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_doors_per_country(spark: SparkSession, data_dir: str, doors: int = 10) -> DataFrame:
     """Each country's doors with the most safety-related incidents, as a work list for its service teams."""
     tables = Tables(spark, data_dir)
-    alerts = tables[INCIDENTS].join(tables[ALERT_TYPES], "alert_type_id", "left")
+    alerts = lookup_join(tables[INCIDENTS], tables[ALERT_TYPES], ["alert_type_id"])
     counts = _incidents_per_door(
         alerts, "count_if(safety_related = 'Y') AS safety_incidents", "max(event_time) AS last_incident_time"
     )
@@ -158,7 +162,7 @@ def installed_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_against_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each door's counted daily cycles against the catalog's estimate, to find doors worked too hard."""
     tables, segment = Tables(spark, data_dir), list(TABLES[USAGE_CATALOG].key)
-    estimates = tables[REGISTRY].join(tables[USAGE_CATALOG], segment).select("door_id", "estimated_cycles_day")
+    estimates = lookup_join(tables[REGISTRY], tables[USAGE_CATALOG], segment).select("door_id", "estimated_cycles_day")
     counted = to_readings(tables.logs([PEDESTRIAN_LOG, INDUSTRIAL_LOG])).where("cycle_counter IS NOT NULL")
     return (
         door_days(counted)

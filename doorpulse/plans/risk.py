@@ -85,6 +85,8 @@ def encoded_snapshot_features(
     """The scoring snapshot as the model sees it: one row per door and numeric feature."""
     snapshots = materialize(_snapshots(Tables(spark, data_dir), Cutoffs(train_cutoff, score_cutoff)))
     encoding = Encoding.fit(_at(snapshots, train_cutoff), TEXT_FEATURES, NUMBER_FEATURES)
+    if not encoding.complete:
+        raise ValueError("the text features hold free text, not categories; see telemetry_category_counts")
     name = f"array({literals(encoding.names)})[feature_index]"
     return (
         _at(snapshots, score_cutoff)

@@ -31,10 +31,13 @@ TELEMETRY_COLUMNS = (
 )
 MEASURED_COLUMNS = ("motor_temperature", "motor_torque", "vibration_level")
 
-# Sketch sizes. The errors are about 0.8% of the doors, 0.05% of the ranks and 0.03% of a log's readings.
+# Sketch sizes. The errors are about 0.8% of the doors, 0.05% of the ranks and 3% of a heavy door's readings.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
-TRACKED_DOORS = 10_000
+TRACKED_PER_HEAVY_DOOR = 100
+
+# The tasks' sketches of heavy doors are merged in this many groups first, not all in one task.
+MERGE_GROUPS = 512
 
 
 def unified_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,11 +112,15 @@ def approx_chattering_doors(spark: SparkSession, data_dir: str, share: float = 0
 
     The bar is set a quarter lower than ``share``, so that the sketch's error can't hide such a door.
     """
-    bar = 0.75 * share
+    bar, tracked = 0.75 * share, round(TRACKED_PER_HEAVY_DOOR / share)
+    heaviest = f"approx_top_k_estimate(doors, {int(2 / bar)})"
     return (
         to_readings(Tables(spark, data_dir).logs())
+        .selectExpr("log_name", "door_id", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        .groupBy("log_name", "merge_group")
+        .agg(*exprs("count(*) AS readings", f"approx_top_k_accumulate(door_id, {tracked}) AS doors"))
         .groupBy("log_name")
-        .agg(*exprs("count(*) AS log_readings", f"approx_top_k(door_id, {int(2 / bar)}, {TRACKED_DOORS}) AS heaviest"))
-        .selectExpr("log_name", "inline(heaviest) AS (door_id, estimated_readings)", "log_readings")
+        .agg(*exprs("sum(readings) AS log_readings", f"approx_top_k_combine(doors, {tracked}) AS doors"))
+        .selectExpr("log_name", f"inline({heaviest}) AS (door_id, estimated_readings)", "log_readings")
         .where(f"estimated_readings >= {bar} * log_readings")
     )

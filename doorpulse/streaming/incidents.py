@@ -54,12 +54,10 @@ def start_incident_context(streams: Streams) -> StreamingQuery:
     severity, service = ("alert_type", "technical_severity", "safety_related"), ("criticality_level", "sla_category")
 
     def enrich(incidents: DataFrame, progress: Progress) -> None:
-        sites = tables[REGISTRY].join(tables[CONTEXTS], "context_criticality_id", "left")
-        enriched = (
-            lookup_join(incidents, sites.selectExpr("door_id", "true AS is_registered", *service), ["door_id"])
-            .join(tables[ALERT_TYPES], "alert_type_id", "left")
-            .selectExpr(*own, *severity, "coalesce(is_registered, false) AS is_registered", *service)
-        )
+        doors = tables[REGISTRY].selectExpr("door_id", "context_criticality_id", "true AS registered")
+        rated = lookup_join(incidents, tables[ALERT_TYPES], ["alert_type_id"])
+        located = lookup_join(lookup_join(rated, doors, ["door_id"]), tables[CONTEXTS], ["context_criticality_id"])
+        enriched = located.selectExpr(*own, *severity, "registered IS NOT NULL AS is_registered", *service)
         streams.warehouse.append(INCIDENT_CONTEXT, enriched, progress=progress)
 
     return streams.for_each_batch(INCIDENT_CONTEXT, streams.read(INCIDENTS).select(*own, "alert_type_id"), enrich)

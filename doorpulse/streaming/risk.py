@@ -22,7 +22,7 @@ from doorpulse.streaming.runtime import Streams, replay
 
 RISK_SCORES = "live_risk_scores"
 RECENT_ACTIVITY = "recent_activity"
-MODEL_FOLDER = "models/failure_classifier"
+MODEL_FOLDER = "_models/failure_classifier"
 
 
 def start_risk_scores(streams: Streams) -> StreamingQuery:

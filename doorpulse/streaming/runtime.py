@@ -65,7 +65,7 @@ class Streams:
         """Start a query from its checkpoint. Its state is kept on disk unless the session names a store."""
         settings = self.warehouse.spark.conf
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{name}")
         if settings.get(_STATE_STORE, None):
             return writer.start()
         settings.set(_STATE_STORE, _ON_DISK_STATE)

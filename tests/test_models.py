@@ -115,6 +115,12 @@ def test_encoding_fills_nulls_and_zeroes_unseen_values(spark):
     assert [row[0] for row in rows.selectExpr(encoding.array).collect()] == [[0, 0, 7, 1], [1, 0, 1.5, 0]]
 
 
+def test_junk_text_does_not_crowd_out_real_categories(spark):
+    rows = spark.range(100).selectExpr("IF(id < 60, concat('real ', id % 2), string(id)) AS text")
+    encoding = Encoding.fit(rows, ["text"], [], max_categories=2)
+    assert encoding.names == ["text=real 0", "text=real 1"] and not encoding.complete
+
+
 @pytest.fixture
 def toy(spark):
     label = "int(id % 17 + id % 5 > 14) AS label"
