@@ -1,0 +1,77 @@
+"""Shrinking a spanning forest of any size to a bounded outline of its density hierarchy.
+
+A *basin* is a set of sites that grows as one piece: each site joins it at its own ``level``. Every site
+starts as a basin. One that is still small when it meets its first neighbor can never be a cluster, so
+it is absorbed, and its sites join the neighbor at that meeting's level. This changes no cluster of at
+least the size that counts as small. What is left is a few basins, each summed up in *layers* of level.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doorpulse.functions.sql import exprs
+from doorpulse.ml.clustering.components import connected_components, largest_graph, rename_nodes
+from doorpulse.operators.frames import union_all
+from doorpulse.operators.joins import lookup_join
+from doorpulse.session import store
+
+# Levels within this ratio of each other form a layer.
+LAYER_RATIO = 1.05
+
+_SLOW_SHRINKING = 0.6
+_BASIN = ["graph", "basin"]
+_LAYER = f"floor(log({LAYER_RATIO}, level)) AS layer"
+
+
+def outline_forests(
+    members: DataFrame, edges: DataFrame, least_size: int, max_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each site's ``node`` in a graph of at most ``max_rows`` edges, and those edges.
+
+    ``members`` has graph, site, weight and the positive ``level`` at which the site becomes a core point.
+    Basins under ``least_size`` points are absorbed, and that size doubles whenever too few are left under it.
+    """
+    members = members.selectExpr("graph", "site", "weight", "level", "site AS basin")
+    while True:
+        edges_before = largest_graph(edges)
+        members, edges = _absorb_small_basins(members, edges, least_size, max_rows)
+        layered = members.selectExpr("*", _LAYER)
+        mean_level = "sum(weight) / sum(weight / level) AS level"
+        layers = store(layered.groupBy(*_BASIN, "layer").agg(*exprs("min(site) AS node", mean_level)))
+        if largest_graph(union_all([layers, edges])) <= max_rows or edges.isEmpty():
+            break
+        if largest_graph(edges) > _SLOW_SHRINKING * edges_before:
+            least_size *= 2
+    # A basin's lowest layer stands for it, and the other layers hang on that one.
+    bottoms = layers.groupBy(*_BASIN).agg(F.expr("min_by(node, layer) AS component"))
+    within = layers.join(bottoms, _BASIN).selectExpr("graph", "node AS src", "component AS dst", "level")
+    between = rename_nodes(edges, bottoms.withColumnRenamed("basin", "node"), "src", "dst")
+    return lookup_join(layered.drop("level"), layers, [*_BASIN, "layer"], "inner"), within.unionByName(between)
+
+
+def _absorb_small_basins(
+    members: DataFrame, edges: DataFrame, least_size: int, max_edges_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    meetings = (
+        edges.selectExpr("graph", "level", "explode(map(src, dst, dst, src)) AS (basin, neighbor)")
+        .groupBy(*_BASIN)
+        .agg(F.expr("min(struct(level, neighbor)) AS meeting"))
+    )
+    small = store(
+        lookup_join(members, meetings, _BASIN, "inner")
+        .groupBy(*_BASIN, "meeting")
+        .agg(F.expr("sum(IF(level < meeting.level, weight, 0)) AS size"))
+        .where(f"size < {least_size}")
+    )
+    links = small.selectExpr("graph", "basin AS src", "meeting.neighbor AS dst")
+    merged = store(connected_components(links, max_edges_per_task))
+    raised = lookup_join(members, small, _BASIN).withColumn("level", F.expr("greatest(level, meeting.level)"))
+    remaining = (
+        rename_nodes(edges, merged, "src", "dst")
+        .where("src <> dst")
+        .groupBy("graph", *exprs("least(src, dst) AS src", "greatest(src, dst) AS dst"))
+        .agg(F.expr("min(level) AS level"))
+    )
+    return store(rename_nodes(raised.select(members.columns), merged, "basin")), store(remaining)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from doorpulse.operators.joins import lookup_join
 from doorpulse.session import materialize, store
 
-MAX_EDGES_PER_TASK = 2_000_000
+MAX_EDGES_PER_TASK = 1_000_000
 
 _SCHEMA = "graph int, node bigint, component bigint"
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     follow a random order, so even a long chain shrinks by a constant factor each time.
     """
     edges, contractions = materialize(edges.select("graph", "src", "dst")), []
-    while not edges.groupBy("graph").count().where(f"count > {max_edges_per_task}").isEmpty():
+    while largest_graph(edges) > max_edges_per_task:
         merged = store(_merge_by_pick(edges, seed=len(contractions)))
         contractions.append(merged)
         edges = store(_distinct_edges(rename_nodes(edges, merged, "src", "dst")))
@@ -52,6 +52,11 @@ def components_by_block(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PE
     return rename_nodes(pieces.where("other IS NULL").drop("other"), joined, "component")
 
 
+def largest_graph(rows: DataFrame) -> int:
+    """The most rows that any graph has."""
+    return rows.groupBy("graph").count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
 def rename_nodes(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in the given columns by their components; nodes without one stay."""
     for column in columns:

@@ -104,6 +104,16 @@ def test_hdbscan_stays_close_when_the_forest_is_too_large_for_a_task(spark, blob
     assert brute_force.adjusted_rand(labels, brute_force.hdbscan(blobs[0], 25, 10, 0.8)) > 0.98
 
 
+def test_an_outline_keeps_clusters_apart_that_noise_connects(spark):
+    random = np.random.default_rng(5)
+    matrix = np.vstack([*(random.normal(x, 0.15, (300, 2)) for x in (-2, 0, 2)), random.uniform(-4, 4, (1200, 2))])
+    points = as_points(spark, matrix)
+    [labels] = by_row(points, hdbscan_labels(DensityGraph(points, 10, max_edges_per_task=400), [Hdbscan(100, 10)]), 1)
+    exact = brute_force.hdbscan(matrix, 100, 10, 0.0)
+    assert labels.max() == exact.max() >= 2
+    assert brute_force.adjusted_rand(labels, exact) > 0.95
+
+
 def test_components_of_chains_and_stars_too_large_for_a_task(spark):
     chain = [(0, node, node + 1) for node in range(150) if node != 99]
     star = [(1, 500, node) for node in range(1, 100)]
