@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.set_defaults(run=_run)
             command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder of Parquet files")
             command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print if not saving")
+        command.add_argument("--conf", nargs="+", action=_Pairs, metavar="NAME=VALUE", help="Spark settings")
         _add_parameters(command, job)
     return parser
 
@@ -82,7 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+    run, settings = options.pop("run"), options.pop("conf")
+    run(SparkSession.getActiveSession() or build_session(settings=settings), **options)
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:

@@ -43,3 +43,14 @@ def in_lookback(time: str, cutoff: str, lookback: timedelta) -> str:
 def week_start(day: str) -> str:
     """The Monday of the date's week."""
     return f"trunc({day}, 'week')"
+
+
+def as_instant(time: str, zone: str) -> str:
+    """The instant at which a zone's clocks show ``time``."""
+    return f"CAST(concat(string({time}), ' ', {literal(zone)}) AS timestamp_ltz)"
+
+
+def as_clock_time(instant: str, zone: str) -> str:
+    """What a zone's clocks show at an instant."""
+    in_utc = f"{EPOCH} + unix_micros({instant}) * {interval(timedelta(microseconds=1))}"
+    return f"convert_timezone('UTC', {literal(zone)}, {in_utc})"

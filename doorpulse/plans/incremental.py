@@ -69,7 +69,8 @@ def update_anomaly_metrics(
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     readings = anomaly_readings(tables.logs())
     # A load that was interrupted after reaching the totals is finished first.
-    for end in (_applied(warehouse, f"{CURRENT_METRICS}_totals"), through or _latest_upload(tables, LOGS)):
+    summed = _applied(warehouse, f"{CURRENT_METRICS}_totals")
+    for end in (summed, through or _latest_upload(tables, LOGS, summed)):
         applied = _applied(warehouse, CURRENT_METRICS)
         if end and (applied is None or end > applied):
             progress = {_UPLOADS: end.toordinal()}
@@ -90,7 +91,8 @@ def update_modeling_dataset(
     new readings or on which an interval now ends, and only rows that differ are written.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    applied, through = _applied(warehouse, DATASET), through or _latest_upload(tables, (*LOGS, INCIDENTS))
+    applied = _applied(warehouse, DATASET)
+    through = through or _latest_upload(tables, (*LOGS, INCIDENTS), applied)
     if applied is None or through > applied:
         readings, maintenance = _uploaded(to_readings(tables.logs()), None, through), tables[MAINTENANCE]
         intervals = materialize(to_intervals(_uploaded(tables[INCIDENTS], None, through), maintenance))
@@ -150,9 +152,9 @@ def _applied(warehouse: Warehouse, table: str) -> date | None:
     return day and date.fromordinal(day)
 
 
-def _latest_upload(tables: Tables, names: Sequence[str]) -> date:
-    uploads = union_all(tables[name].select("upload_date") for name in names)
-    return uploads.selectExpr("max(upload_date)").first()[0] or date.min
+def _latest_upload(tables: Tables, names: Sequence[str], known: date | None) -> date:
+    uploads = _uploaded(union_all(tables[name].select("upload_date") for name in names), known, date.max)
+    return uploads.selectExpr("max(upload_date)").first()[0] or known or date.min
 
 
 def _uploaded(rows: DataFrame, after: date | None, through: date) -> DataFrame:

@@ -14,7 +14,7 @@ from doorpulse.functions.casts import parse_as
 from doorpulse.functions.labels import anomaly_risk_level, door_type_from_id, failure_risk_level, predicted_failure
 from doorpulse.functions.rounding import mean_half_even, to_decimal
 from doorpulse.functions.sql import literal
-from doorpulse.functions.temporal import seconds_between
+from doorpulse.functions.temporal import as_clock_time, as_instant, seconds_between
 from doorpulse.functions.text import clean_text, null_if_missing
 from doorpulse.operators import merge, quality
 from doorpulse.operators.cleaning import coerce_numbers
@@ -79,6 +79,13 @@ def test_elapsed_time_ignores_clock_changes(spark):
     assert evaluate(spark, [seconds_between(start, end)]) == [9000.25]
 
 
+def test_clock_times_become_instants_of_a_given_zone_and_back(spark):
+    time = datetime(2025, 3, 9, 2, 30, 0, 7)
+    instant = as_instant(literal(time), "Asia/Kathmandu")
+    found = evaluate(spark, (as_clock_time(instant, zone) for zone in ("Asia/Kathmandu", "UTC")))
+    assert found == [time, time - timedelta(hours=5, minutes=45)]
+
+
 def test_levels_start_at_their_thresholds(spark):
     risks = evaluate(spark, (failure_risk_level(literal(chance)) for chance in (0.2999, 0.3, 0.6999, 0.7)))
     assert risks == ["Low Risk", "Medium Risk", "Medium Risk", "High Risk"]
