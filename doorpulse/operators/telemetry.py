@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from doorpulse.functions.sql import any_of, literal, quoted
+from doorpulse.operators.cleaning import coerce_numbers
 from doorpulse.operators.frames import columns_named_like, existing_columns, union_all
 from doorpulse.schemas import GARAGE_LOG, SENSORS
 
@@ -37,9 +38,10 @@ SENSOR_KEYWORDS = ("radar", "sensor", "photocell", "curtain", "loop", "mat")
 def stack_logs(logs: Logs, sensors: Sensors = SENSORS) -> DataFrame:
     """All rows of all logs under common columns, with ``log_name`` and a 0/1 ``sensor_activated``.
 
-    Columns are matched by name, and flags may be booleans or 0/1. Works on streams too.
+    Columns are matched by name, flags may be booleans or 0/1, and NaN counts as null. Works on streams too.
     """
-    return union_all(_common_columns(name, log, sensors.get(name, ())) for name, log in logs.items())
+    stacked = union_all(_common_columns(name, log, sensors.get(name, ())) for name, log in logs.items())
+    return coerce_numbers(stacked, [name for name, kind in OPTIONAL_COLUMNS.items() if kind == "double"])
 
 
 def to_readings(logs: Logs, sensors: Sensors = SENSORS) -> DataFrame:

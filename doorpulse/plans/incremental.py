@@ -93,16 +93,19 @@ def update_modeling_dataset(
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     applied = _applied(warehouse, DATASET)
     through = through or _latest_upload(tables, (*LOGS, INCIDENTS), applied)
+    # An interrupted load may have reached the daily sums; the dataset then has to go at least as far.
+    through = max(through, _applied(warehouse, CONDENSED) or through)
     if applied is None or through > applied:
         readings, maintenance = _uploaded(to_readings(tables.logs()), None, through), tables[MAINTENANCE]
         intervals = materialize(to_intervals(_uploaded(tables[INCIDENTS], None, through), maintenance))
         progress = {_UPLOADS: through.toordinal()}
         if applied is None:
-            warehouse.replace(CONDENSED, condense(readings, intervals))
+            warehouse.replace(CONDENSED, condense(readings, intervals), progress=progress)
             dataset = describe_intervals(intervals, warehouse.read(CONDENSED), maintenance)
             warehouse.replace(DATASET, dataset, progress=progress)
         else:
-            days = _condense_changed_days(warehouse, readings, _uploaded(readings, applied, through), intervals)
+            days = _changed_days(_uploaded(readings, applied, through), intervals, warehouse.read(DATASET))
+            warehouse.upsert(CONDENSED, condense(_on_days(readings, days), intervals), DOOR_DAY, progress=progress)
             _merge_intervals(warehouse, intervals, maintenance, days, progress)
     return warehouse.read(DATASET)
 
@@ -116,17 +119,18 @@ def incremental_modeling_dataset(
     return update_modeling_dataset(spark, data_dir, root)
 
 
-def _condense_changed_days(
-    warehouse: Warehouse, readings: DataFrame, new_readings: DataFrame, intervals: DataFrame
-) -> DataFrame:
-    """Sum up again the door days that changed, and return those."""
-    new_ends = placed(intervals).select(*MOMENT).subtract(warehouse.read(DATASET).select(*MOMENT).distinct())
+def _changed_days(new_readings: DataFrame, intervals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The door days that got new readings, or on which an interval now ends."""
+    ends = ("incident_id", *MOMENT)
+    new_ends = placed(intervals).select(*ends).subtract(stored.select(*ends))
     newly_cut = new_ends.selectExpr("door_id", "date(event_time) AS event_date")
-    days = materialize(new_readings.select(*DOOR_DAY).unionByName(newly_cut).distinct())
+    return materialize(new_readings.select(*DOOR_DAY).unionByName(newly_cut).distinct())
+
+
+def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings of the given door days. The filter on the earliest of them reaches the scan."""
     first = days.selectExpr("CAST(min(event_date) AS timestamp_ntz)").first()[0]
-    affected = lookup_join(readings.where(f"event_time >= {literal(first)}"), days, DOOR_DAY, "semi")
-    warehouse.upsert(CONDENSED, condense(affected, intervals), DOOR_DAY)
-    return days
+    return lookup_join(readings.where(f"event_time >= {literal(first)}"), days, DOOR_DAY, "semi")
 
 
 def _merge_intervals(

@@ -23,12 +23,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM doesn't compile longer methods, and cleaning a wide CSV line would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Together these let iterations and stream batches reuse generated code instead of compiling it again.
+    # These two let iterations and stream batches reuse generated code instead of compiling it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plan building ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

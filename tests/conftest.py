@@ -2,16 +2,14 @@ from __future__ import annotations
 
 import logging
 import os
-from contextlib import contextmanager
 
 import pytest
 
-pytest.register_assert_rewrite("tests.compare")
-
 from doorpulse.operators.joins import HOT_ROWS_SETTING
 from doorpulse.session import build_session
 from doorpulse.sources.warehouse import Warehouse
 from tests.fleet import awkward_fleet, write_tables
+from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -60,18 +58,6 @@ def reports(caplog):
     return caplog
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @pytest.fixture
 def at_scale(spark):
     """Makes small inputs take the paths of large ones: nothing is broadcast and a few rows make a key hot."""

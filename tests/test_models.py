@@ -22,7 +22,7 @@ from doorpulse.sources.tables import Tables
 from doorpulse.sql_files import read_sql
 from tests.brute_force import area_under_roc
 from tests.compare import assert_same_rows, run_sql
-from tests.test_operators import as_tuples, values
+from tests.helpers import as_tuples, values
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3)
 

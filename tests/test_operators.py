@@ -26,21 +26,13 @@ from doorpulse.operators.telemetry import anomaly_sensors, to_readings
 from doorpulse.operators.usage import anomaly_metrics, behavior_metrics, door_totals
 from doorpulse.schemas import GARAGE_LOG
 from tests.compare import assert_same_rows
-from tests.conftest import session_settings
+from tests.helpers import as_tuples, session_settings, values
 
 
 def evaluate(spark, expressions):
     return list(spark.range(1).selectExpr(*expressions).first())
 
 
-def values(spark, rows: str, columns: str):
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS t({columns})")
-
-
-def as_tuples(frame):
-    return sorted(map(tuple, frame.collect()), key=str)
-
-
 def test_literals_survive_any_text(spark):
     originals = ["it's", "back\\", "${spark.app.name}", "\\u0041", "a\nb", "%_", ""]
     originals += [None, 1e-300, datetime(2025, 3, 9, 2, 30)]

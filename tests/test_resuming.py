@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +18,7 @@ from doorpulse.sql_files import read_sql
 from doorpulse.streaming import incidents, risk, telemetry
 from doorpulse.streaming.runtime import Streams
 from tests.compare import assert_same_rows, run_sql
+from tests.fleet import write_tables
 from tests.stops import stopped_before_publishing
 
 
@@ -50,6 +51,24 @@ def test_the_modeling_dataset_resumes_and_ignores_a_repeat(spark, awkward_dir, w
     assert "inserted" in reports.text and " 0 deleted" not in reports.text
 
 
+def test_an_incident_at_the_time_of_a_stale_open_row_still_cuts_its_day(spark, warehouse, tmp_path):
+    def event(door: str, day: int, hour: int, uploaded: int, **more) -> dict:
+        return dict(door_id=door, event_time=datetime(2025, 1, day, hour), upload_date=date(2025, 1, uploaded), **more)
+
+    readings = [event("G-1", 1, 9, 1, motor_torque=1.0), event("G-1", 1, 15, 2, motor_torque=9.0)]
+    failures = [
+        event("G-2", 1, 12, 1, incident_id="a"),
+        event("G-2", 2, 12, 2, incident_id="b"),
+        event("G-1", 1, 12, 3, incident_id="c"),
+    ]
+    folder = write_tables(tmp_path, {LOGS[0]: readings, INCIDENTS: failures, MAINTENANCE: [{"door_id": "G-1"}]})
+    incremental.update_modeling_dataset(spark, folder, warehouse.root, date(2025, 1, 1))
+    with stopped_before_publishing(DATASET):
+        incremental.update_modeling_dataset(spark, folder, warehouse.root, date(2025, 1, 2))
+    final = incremental.update_modeling_dataset(spark, folder, warehouse.root)
+    assert_same_rows(final, run_sql(read_sql("failure_modeling_dataset"), folder))
+
+
 @pytest.fixture
 def streams(spark, awkward_dir, warehouse, tmp_path) -> Streams:
     return Streams(str(tmp_path / "inbox"), Tables(spark, awkward_dir), warehouse)
