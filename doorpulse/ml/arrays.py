@@ -43,6 +43,22 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return total
 
 
+def nearest_among(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the position of the nearest of ``others`` and the distance to it."""
+    chunks = row_chunks(len(points), len(others))
+    nearest = np.concatenate([squared_distances(points[rows], others).argmin(axis=1) for rows in chunks])
+    return nearest, np.linalg.norm(points - others[nearest], axis=1)
+
+
+def box_gaps(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
+    """The least possible distances between two sets of boxes."""
+    squares = np.zeros((len(low), len(other_low)))
+    for axis in range(low.shape[1]):
+        above, below = other_low[:, axis] - high[:, axis, None], low[:, axis, None] - other_high[:, axis]
+        squares += np.maximum(above, below).clip(0) ** 2
+    return np.sqrt(squares)
+
+
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     """Slices of rows for which a rows-by-columns matrix fits the processor's cache."""
     step = max(1, CHUNK_ENTRIES // max(1, columns))

@@ -21,7 +21,7 @@ def spark():
         # A zone with clock changes, none of which may show in any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,11 +1,13 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and that they survive lost tasks."""
 
 from __future__ import annotations
 
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
+from doorpulse.operators.ranking import with_row_number
 from doorpulse.session import run_together, shared_folder, store
 
 
@@ -37,3 +39,15 @@ def test_stored_steps_lie_in_the_shared_folder(spark):
     steps = run_together(spark, [lambda: store(spark.range(3)), lambda: store(spark.range(5))])
     assert [step.count() for step in steps] == [3, 5]
     assert shared_folder(spark).removeprefix("file:") in steps[0].inputFiles()[0]
+
+
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task is lost")
+
+    rows = spark.range(0, 1000, 1, 2).mapInArrow(die_once, "id bigint")
+    warehouse.append("t", rows)
+    assert sorted(row.id for row in warehouse.read("t").collect()) == list(range(1000))
+    assert sorted(with_row_number(rows, "n", ["id"]).collect()) == [(number, number + 1) for number in range(1000)]
