@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from doorpulse.operators.joins import lookup_join
 from doorpulse.session import materialize, task_count
 
 SAMPLE_SIZE = 4096
-MIN_SITES_PER_TASK = 1000
+MIN_POINTS_PER_TASK = 1000
 
 _SQUARED_NORM = "aggregate(features, 0D, (total, x) -> total + x * x)"
 
@@ -38,20 +39,20 @@ class Points:
 
     def __init__(self, rows: DataFrame, key: str, seed: int = SEED, sample_size: int = SAMPLE_SIZE):
         self.rows, self.key, self.seed, self.sample_size = rows.select(key, "features"), key, seed, sample_size
-        self.spark = rows.sparkSession
+        self.spark, self.count = rows.sparkSession, rows.count()
+        self.tasks = task_count(self.spark, math.ceil(self.count / MIN_POINTS_PER_TASK))
         draw = f"{random_share('first_key', seed)} AS draw"
-        sites = materialize(
+        self._drawn_sites = materialize(
             self.rows.groupBy("features")
             .agg(*exprs("count(*) AS weight", f"min({key}) AS first_key"))
-            .repartitionByRange(task_count(self.spark), "first_key")
+            .repartitionByRange(self.tasks, "first_key")
             .sortWithinPartitions("first_key")
             .selectExpr("monotonically_increasing_id() AS site", "weight", "features", draw)
         )
-        self.site_count, self.count, self.dimensions, self._squares = sites.selectExpr(
-            "count(*)", "coalesce(sum(weight), 0)", "coalesce(max(size(features)), 1)", f"sum(weight * {_SQUARED_NORM})"
-        ).first()
-        self._drawn_sites = sites.coalesce(1 + self.site_count // MIN_SITES_PER_TASK)
         self.sites = self._drawn_sites.drop("draw")
+        self.site_count, self.dimensions, self._squares = self.sites.selectExpr(
+            "count(*)", "coalesce(max(size(features)), 1)", f"sum(weight * {_SQUARED_NORM})"
+        ).first()
 
     @cached_property
     def sample(self) -> Sample:

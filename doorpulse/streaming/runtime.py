@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from doorpulse.functions.sql import literal
 from doorpulse.operators.frames import union_all
 from doorpulse.schemas import LANDING, LANDING_DDL, LOGS, TABLES
-from doorpulse.session import run_together, scratch_folder
+from doorpulse.session import PARTITIONS_SETTING, run_together, scratch_folder, session_settings
 from doorpulse.sources.files import Files
 from doorpulse.sources.tables import Tables
 from doorpulse.sources.warehouse import Progress, Warehouse
@@ -31,6 +31,7 @@ class Streams:
     New Parquet files of a table arrive in ``<inbox>/<table>/``, ``tables`` holds the fixed tables, and
     results and checkpoints go to ``warehouse``. With ``every`` (such as "5 minutes") a query keeps
     running; without, it works off what has arrived and stops, and the next start goes on from there.
+    ``partitions`` overrides the session's shuffle partitions, which a query keeps from its first start on.
     """
 
     inbox: str
@@ -38,6 +39,7 @@ class Streams:
     warehouse: Warehouse
     every: str | None = None
     files_per_batch: int = FILES_PER_BATCH
+    partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The stream of a table's arriving rows, under its declared schema."""
@@ -63,16 +65,13 @@ class Streams:
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query from its checkpoint. Its state is kept on disk unless the session names a store."""
-        settings = self.warehouse.spark.conf
+        spark = self.warehouse.spark
+        settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE)}
+        if self.partitions:
+            settings[PARTITIONS_SETTING] = str(self.partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{name}")
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ON_DISK_STATE)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+        with session_settings(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.root}/_checkpoints/{name}")
 
 
 def replay(
@@ -95,7 +94,9 @@ def replay(
         tables[name].selectExpr("*", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
 
     run_together(spark, [partial(cut, name) for name in streamed])
-    streams, files = Streams(f"{folder}/inbox", tables, Warehouse(spark)), Files(spark, folder)
+    # Each partition of a stateful query opens its own store in every batch, so more than one per core is waste.
+    partitions = min(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+    streams, files = Streams(f"{folder}/inbox", tables, Warehouse(spark), partitions=partitions), Files(spark, folder)
     if first == literal(None):
         # Without any batch, the job wouldn't even create its tables.
         tables[streamed[0]].write.parquet(f"{streams.inbox}/{streamed[0]}")

@@ -6,10 +6,9 @@ import os
 import pytest
 
 from doorpulse.operators.joins import HOT_ROWS_SETTING
-from doorpulse.session import build_session
+from doorpulse.session import build_session, session_settings
 from doorpulse.sources.warehouse import Warehouse
 from tests.fleet import awkward_fleet, write_tables
-from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")

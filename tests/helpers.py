@@ -1,10 +1,7 @@
-"""Small frames in and plain tuples out, and session settings for the length of a test."""
+"""Small frames in and plain tuples out."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,18 +11,3 @@ def values(spark: SparkSession, rows: str, columns: str) -> DataFrame:
 
 def as_tuples(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=str)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -25,8 +25,9 @@ from doorpulse.operators.snapshots import DailyCutoffs
 from doorpulse.operators.telemetry import anomaly_sensors, to_readings
 from doorpulse.operators.usage import anomaly_metrics, behavior_metrics, door_totals
 from doorpulse.schemas import GARAGE_LOG
+from doorpulse.session import session_settings
 from tests.compare import assert_same_rows
-from tests.helpers import as_tuples, session_settings, values
+from tests.helpers import as_tuples, values
 
 
 def evaluate(spark, expressions):
