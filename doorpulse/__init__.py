@@ -1,3 +1,10 @@
 """Predictive-maintenance analytics for a fleet of automatic doors, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code they need from any module of this package, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,11 +3,4 @@
 Rows stay on the executors. Only model parameters and summaries of a bounded size are collected.
 """
 
-import sys
-
-from pyspark import cloudpickle
-
 SEED = 42
-
-# Tasks carry the NumPy code they need, so the package doesn't have to be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -82,12 +82,13 @@ def lightest_forest(size: int, src: np.ndarray, dst: np.ndarray, weights: np.nda
             np.minimum.at(lightest, end, np.arange(len(edges)))
         chosen = lightest[lightest < len(edges)]
         kept[edges[chosen]] = True
-        root = _roots(size, src[chosen], dst[chosen])
+        root = component_roots(size, src[chosen], dst[chosen])
         src, dst = root[src], root[dst]
     return kept
 
 
-def _roots(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def component_roots(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the smallest node that the edges connect it to."""
     root = np.arange(size)
     while (apart := root[src] != root[dst]).any():
         src, dst = root[src[apart]], root[dst[apart]]
@@ -100,7 +101,7 @@ def _roots(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
 def _solve(edges: pa.Table) -> pa.Table:
     nodes, src, dst = number_nodes(edges["src"].to_numpy(), edges["dst"].to_numpy())
     graph = pa.repeat(edges["graph"][0], len(nodes))
-    return pa.table({"graph": graph, "node": nodes, "component": nodes[_roots(len(nodes), src, dst)]})
+    return pa.table({"graph": graph, "node": nodes, "component": nodes[component_roots(len(nodes), src, dst)]})
 
 
 def _merge_by_pick(edges: DataFrame, seed: int) -> DataFrame:
