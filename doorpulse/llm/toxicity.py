@@ -1,8 +1,9 @@
 """Scoring toxicity with a bidirectional GRU over the words of a text and their characters.
 
 A word enters the network as an embedding of itself, the mean embedding of its character trigrams, and the
-log-odds of toxicity that Spark has counted for both. The network reads every overlapping window of a text,
-and the text is as toxic as its worst window; it is trained that way too, as labels mark whole documents.
+log-odds of toxicity that Spark has counted for it and for its short and long character n-grams. The network
+reads every overlapping window of a text. As labels mark whole documents, a text's logit is a learned weighted
+mean of those of its worst few windows, so the labels decide how much a single hit counts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import (
+    ODD_FACTOR,
     Words,
     chunks,
     numbered,
@@ -45,16 +47,19 @@ TRAINING_STEPS = 200
 _UNITS = 12
 _EMBEDDING_SIZE = 6
 _EMBEDDING_ROWS = 1 << 15
-_INPUTS = 2 * _EMBEDDING_SIZE + 3
-_WORD_SLOTS, _TRIGRAM_SLOTS = 1 << 20, 1 << 18
+_GRAM_LENGTHS = (3, 6)
+_INPUTS = 2 * _EMBEDDING_SIZE + 1 + 2 * len(_GRAM_LENGTHS)
+_SLOTS = 1 << 21
+_POOLED_WINDOWS = 4
 _PRIOR_DOCUMENTS = 4
+_LEAST_SURPRISE = 2.5
 _BATCH_PER_CLASS = 12
 _LEARNING_RATE, _EMBEDDING_RATE = 0.02, 0.1
 _WINDOWS_AT_ONCE = 512
 
 
 class ToxicityModel(NamedTuple):
-    """The network, its hashed ``embeddings`` (size by row), and the counted log-odds of every word and trigram slot."""
+    """The network, its hashed ``embeddings`` (size by row), and the counted log-odds of every word and n-gram slot."""
 
     weights: Weights
     embeddings: np.ndarray
@@ -62,15 +67,15 @@ class ToxicityModel(NamedTuple):
 
 
 class _Spelling(NamedTuple):
-    """The slots of some words, and end to end those of their trigrams, of which each word has ``lengths``."""
+    """The slots of some words and, end to end in a row for each n, of their n-grams; each word has ``lengths``."""
 
     words: np.ndarray
-    trigrams: np.ndarray
+    grams: np.ndarray
     lengths: np.ndarray
 
     def take(self, chosen: np.ndarray) -> _Spelling:
         lengths = self.lengths[chosen]
-        return _Spelling(self.words[chosen], self.trigrams[ranges(starts_of(self.lengths)[chosen], lengths)], lengths)
+        return _Spelling(self.words[chosen], self.grams[:, ranges(starts_of(self.lengths)[chosen], lengths)], lengths)
 
 
 def train_toxicity_model(
@@ -82,7 +87,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts that have a ``toxic`` label (0 or 1) under their ``doc_id``; copies count once.
 
-    Words and trigrams are counted in all of them. The network is fitted on a sample of whole texts, chosen by
+    Words and n-grams are counted in all of them. The network is fitted on a sample of whole texts, chosen by
     hash, of at most ``max_rows`` rows and ``max_bytes`` bytes, half for each class. Without examples of both
     classes, the model gives every text the same score: near 1 if all labels are toxic, and else near 0.
     """
@@ -92,7 +97,7 @@ def train_toxicity_model(
     )
     totals = {0: 0, 1: 0} | dict(labelled.groupBy("label").count().collect())
     rate = (totals[1] + 0.01) / (totals[0] + totals[1] + 1)
-    counts = np.zeros((2, _WORD_SLOTS + _TRIGRAM_SLOTS), np.float32)
+    counts = np.zeros((2, _SLOTS), np.float32)
     counted = labelled.select("label", "text").mapInArrow(_count_slots, "label int, slot bigint, n bigint")
     label, slot, n = (column.to_numpy() for column in counted.groupBy("label", "slot").sum("n").toArrow().columns)
     counts[label, slot] = n
@@ -123,11 +128,12 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
 
 def _fit(samples: list[pa.Array], counts: np.ndarray, rate: float, steps: int) -> ToxicityModel:
     random, prior = np.random.default_rng(SEED), math.log(rate / (1 - rate))
-    weights = initial_weights(_INPUTS, _UNITS, random)
+    weights = initial_weights(_INPUTS, _UNITS, random) | {"pooling": np.zeros(_POOLED_WINDOWS, np.float32)}
     model = ToxicityModel(weights, np.zeros((_EMBEDDING_SIZE, _EMBEDDING_ROWS), np.float32), _log_odds(counts, rate))
     if all(map(len, samples)):
         # A training text sees the counts without its own part in them, as a new text will.
-        views = [model._replace(log_odds=_log_odds((counts - own).clip(0), rate)) for own in np.eye(2)[:, :, None]]
+        own_parts = np.eye(2, dtype=np.float32)[:, :, None]
+        views = [model._replace(log_odds=_log_odds((counts - own).clip(0), rate)) for own in own_parts]
         optimizer = Adam(weights)
         for step in range(steps):
             batch = [sample.take(random.integers(len(sample), size=_BATCH_PER_CLASS)) for sample in samples]
@@ -140,45 +146,47 @@ def _fit(samples: list[pa.Array], counts: np.ndarray, rate: float, steps: int) -
 
 
 def _learn_from(batch: list[pa.Array], views: list[ToxicityModel], optimizer: Adam, pace: float) -> None:
-    """One step on the worst window of each text. ``batch`` and ``views`` have an entry for each label."""
+    """One step on the worst windows of each text. ``batch`` and ``views`` have an entry for each label."""
     total: Weights = {}
     for label, (strings, model) in enumerate(zip(batch, views)):
         words = split_terms(strings)
         spelling = _spell(words.vocabulary)
         vectors, (windows, owner, _) = _word_vectors(model, spelling), _windows(words)
-        worst = windows[:, _worst_windows(_window_logits(model, vectors, windows), owner)]
-        trace = forward(model.weights, vectors[worst], _present(worst))
-        gradients, by_input = backward(model.weights, trace, (sigmoid(trace.logits) - label) / (2 * len(strings)))
+        worst = windows[:, _worst_windows(_window_logits(model, vectors, windows), owner).ravel()]
+        trace, shares = forward(model.weights, vectors[worst], _present(worst)), _pooling_shares(model)
+        logits = trace.logits.reshape(len(strings), -1)
+        errors = (sigmoid(logits @ shares) - label) / (2 * len(strings))
+        gradients, by_input = backward(model.weights, trace, np.outer(errors, shares).ravel())
+        gradients["pooling"] = errors @ (logits - (logits @ shares)[:, None]) * shares
         total = {name: total.get(name, 0) + gradient for name, gradient in gradients.items()}
 
         used, change = spelling.take(worst[worst >= 0]), -pace * _EMBEDDING_RATE * by_input[worst >= 0]
         by_word, by_spelling = change[:, :_EMBEDDING_SIZE], change[:, _EMBEDDING_SIZE : 2 * _EMBEDDING_SIZE]
         by_trigram = np.repeat(by_spelling / used.lengths[:, None], used.lengths, axis=0)
         np.add.at(model.embeddings.T, used.words % _EMBEDDING_ROWS, by_word)
-        np.add.at(model.embeddings.T, used.trigrams % _EMBEDDING_ROWS, by_trigram.astype(np.float32))
+        np.add.at(model.embeddings.T, used.grams[0] % _EMBEDDING_ROWS, by_trigram.astype(np.float32))
     optimizer.step(total, pace * _LEARNING_RATE)
 
 
 def _score_batches(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 4 << 20):
+    for chunk in chunks(batches, 3 << 20):
         words = split_terms(chunk["text"])
         windows, owner, start = _windows(words)
         logits = _window_logits(model, _word_vectors(model, _spell(words.vocabulary)), windows)
         worst = _worst_windows(logits, owner)
-        score = sigmoid(logits[worst].astype(np.float64))
-        yield pa.record_batch(
-            {"doc_id": chunk["doc_id"], "score": score, "n_windows": np.bincount(owner), "worst_window": start[worst]}
-        )
+        score = sigmoid(logits[worst].astype(np.float64) @ _pooling_shares(model))
+        found = {"score": score, "n_windows": np.bincount(owner), "worst_window": start[worst[:, 0]]}
+        yield pa.record_batch({"doc_id": chunk["doc_id"], **found})
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's texts of each label every slot occurs."""
-    counts = np.zeros((2, _WORD_SLOTS + _TRIGRAM_SLOTS), np.int64)
+    counts = np.zeros((2, _SLOTS), np.int64)
     for chunk in chunks(batches):
         words, labels = split_terms(chunk["text"]), chunk["label"].to_numpy()
         owner, word = _distinct_pairs(words.owners(), words.ids)
         spelling = _spell(words.vocabulary).take(word)
-        for pairs in ((owner, spelling.words), (np.repeat(owner, spelling.lengths), spelling.trigrams)):
+        for pairs in ((owner, spelling.words), (np.repeat(owner, spelling.lengths), spelling.grams)):
             text, slot = _distinct_pairs(*pairs)
             np.add.at(counts.ravel(), labels[text] * counts.shape[1] + slot, 1)
     label, slot = np.nonzero(counts)
@@ -186,38 +194,48 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distinct_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(high << 32 | low)
+    pairs = np.sort(high << 32 | low, axis=None)
     pairs = pairs[run_starts(pairs)]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _log_odds(counts: np.ndarray, rate: float) -> np.ndarray:
-    """How much likelier than usual a text with each slot is toxic, shrunk toward 0 for rare slots."""
-    clean, toxic = counts[0] / (1 - rate), counts[1] / rate
-    return np.log((toxic + _PRIOR_DOCUMENTS) / (clean + _PRIOR_DOCUMENTS)).astype(np.float32)
+    """How much likelier than usual a text with each slot is toxic.
+
+    It is 0 unless a likelihood-ratio test finds the excess significant. Otherwise the network would learn
+    the chance patterns of a million harmless slots.
+    """
+    relative = counts / np.float32([[1 - rate], [rate]])
+    surprise = (counts * np.log((relative + 1e-9) / (counts.sum(axis=0) + 1e-9))).sum(axis=0)
+    clean, toxic = relative + _PRIOR_DOCUMENTS
+    return np.log(toxic / clean).clip(0) * (surprise / _LEAST_SURPRISE - 1).clip(0, 1)
 
 
 def _spell(vocabulary: pa.Array) -> _Spelling:
-    """A word has a trigram around each of its characters, with spaces beyond its ends."""
-    padded = pc.utf8_rpad(vocabulary, 1)
-    lengths = pc.utf8_length(padded).to_numpy().astype(np.int64)
-    joined = f" {' '.join(padded.to_numpy(zero_copy_only=False))} "
-    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
-    packed = codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:]
-    trigrams = scramble(packed[ranges(starts_of(lengths + 1), lengths)]).view(np.int64) & (_TRIGRAM_SLOTS - 1)
-    return _Spelling(string_hashes(vocabulary).view(np.int64) & (_WORD_SLOTS - 1), _WORD_SLOTS + trigrams, lengths)
+    """An n-gram ends at each character of a word and at the space after it. Near the start, it is a prefix."""
+    lengths = pc.utf8_length(vocabulary).to_numpy().astype(np.int64) + 1
+    joined = " ".join([*vocabulary.to_numpy(zero_copy_only=False), ""])
+    codes, starts = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64), starts_of(lengths)
+    hashes, grams = codes, []
+    for length in range(2, max(_GRAM_LENGTHS) + 1):
+        before = np.roll(hashes, 1)
+        before[starts] = ord(" ")
+        hashes = before * ODD_FACTOR + codes
+        if length in _GRAM_LENGTHS:
+            grams.append(scramble(hashes).view(np.int64) & (_SLOTS - 1))
+    return _Spelling(string_hashes(vocabulary).view(np.int64) & (_SLOTS - 1), np.array(grams), lengths)
 
 
 def _word_vectors(model: ToxicityModel, spelling: _Spelling) -> np.ndarray:
     """The network's input for each word, and last a row of zeros for padding."""
-    starts, rows = starts_of(spelling.lengths), spelling.trigrams % _EMBEDDING_ROWS
-    trigram_odds = model.log_odds[spelling.trigrams]
+    starts, trigram_rows = starts_of(spelling.lengths), spelling.grams[0] % _EMBEDDING_ROWS
+    gram_odds = model.log_odds[spelling.grams]
     columns = [
         *model.embeddings[:, spelling.words % _EMBEDDING_ROWS],
-        *(np.add.reduceat(values[rows], starts) / spelling.lengths for values in model.embeddings),
+        *(np.add.reduceat(values[trigram_rows], starts) / spelling.lengths for values in model.embeddings),
         model.log_odds[spelling.words],
-        np.add.reduceat(trigram_odds, starts) / spelling.lengths,
-        np.maximum.reduceat(trigram_odds, starts),
+        *np.add.reduceat(gram_odds, starts, axis=1) / spelling.lengths,
+        *np.maximum.reduceat(gram_odds, starts, axis=1),
     ]
     vectors = np.zeros((len(starts) + 1, _INPUTS), np.float32)
     vectors[:-1] = np.array(columns, np.float32).T
@@ -243,4 +261,11 @@ def _window_logits(model: ToxicityModel, vectors: np.ndarray, windows: np.ndarra
 
 
 def _worst_windows(logits: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    return np.lexsort((-logits, owner))[run_starts(owner)]
+    """A row for each text with its worst windows, the worst first. A text with too few repeats them."""
+    counts = np.bincount(owner)
+    return np.lexsort((-logits, owner))[starts_of(counts)[:, None] + np.arange(_POOLED_WINDOWS) % counts[:, None]]
+
+
+def _pooling_shares(model: ToxicityModel) -> np.ndarray:
+    shares = np.exp(model.weights["pooling"])
+    return shares / shares.sum()
