@@ -45,8 +45,8 @@ BASE_RULES = (
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("github", r"\bgh[opsu]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"\bxox[abp]-[A-Za-z0-9-]{10,}"),
+    Rule("github", r"(?<!\w)gh[opsu]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"(?<!\w)xox[abp]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("url_login", r"(?<=://)[A-Za-z0-9._%-]+:[^\x00-\x20/@]+(?=@)"),
 )
