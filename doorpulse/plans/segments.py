@@ -18,7 +18,7 @@ from doorpulse.ml.clustering.hdbscan import Hdbscan, hdbscan_labels
 from doorpulse.ml.clustering.kmeans import KMeans, nearest_centers
 from doorpulse.ml.clustering.mixture import COVARIANCE_TYPES, Mixture, with_memberships
 from doorpulse.ml.clustering.points import Points
-from doorpulse.ml.clustering.profiles import centroid_gaps, group_profiles, noise_summary
+from doorpulse.ml.clustering.profiles import centroid_gaps, group_profiles, nearest_groups, noise_summary
 from doorpulse.ml.clustering.validity import Labelings
 from doorpulse.ml.scaling import Standardizer, with_principal_components
 from doorpulse.operators.joins import lookup_join
@@ -91,10 +91,10 @@ def dbscan_segments(
 def dense_group_distances(
     spark: SparkSession, data_dir: str, eps: float = DENSE_RADIUS, min_samples: int = DENSE_NEIGHBORS
 ) -> DataFrame:
-    """How far apart DBSCAN's groups really are, in the metrics' own units, where a flat map may overlap them."""
+    """How far each of DBSCAN's groups is from its nearest other, in the metrics' own units rather than on a map."""
     standardized = _standardized(spark, data_dir)
     doors = _dense_groups(Points(standardized, "door_id"), Dbscan(eps, min_samples))
-    return centroid_gaps(doors.where(f"cluster_id <> {NOISE}").join(standardized, "door_id"), "cluster_id", METRICS)
+    return nearest_groups(doors.where(f"cluster_id <> {NOISE}").join(standardized, "door_id"), "cluster_id", METRICS)
 
 
 def hdbscan_segments(
@@ -106,7 +106,7 @@ def hdbscan_segments(
 ) -> DataFrame:
     """Groups of varying density, numbered by their first door; the other doors are noise (-1)."""
     points, setting = _points(spark, data_dir), Hdbscan(min_cluster_size, min_samples, selection_distance)
-    labels = hdbscan_labels(DensityGraph(points, min_samples), [setting])
+    labels = number_clusters(hdbscan_labels(DensityGraph(points, min_samples), [setting]))
     doors = materialize(_door_labels(points, labels.drop("labeling")))
     report("HDBSCAN", noise_summary(doors, "cluster_id"))
     return doors

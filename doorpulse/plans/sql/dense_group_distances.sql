@@ -4,6 +4,7 @@ WITH centroids AS (
     WHERE cluster_id >= 0
     GROUP BY cluster_id
 )
-SELECT a.cluster_id AS cluster_id_a, b.cluster_id AS cluster_id_b, a.doors AS doors_a, b.doors AS doors_b,
-       list_distance(a.center, b.center) AS centroid_distance
-FROM centroids a JOIN centroids b ON a.cluster_id < b.cluster_id
+SELECT own.cluster_id, own.doors, other.cluster_id AS nearest_cluster_id, other.doors AS nearest_doors,
+       list_distance(own.center, other.center) AS centroid_distance
+FROM centroids own LEFT JOIN centroids other ON own.cluster_id <> other.cluster_id
+QUALIFY row_number() OVER (PARTITION BY own.cluster_id ORDER BY centroid_distance, other.cluster_id) = 1

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import sys
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from doorpulse.ml.clustering import search
 from doorpulse.ml.clustering.components import connected_components
 from doorpulse.ml.clustering.dbscan import Dbscan, dbscan_labels
 from doorpulse.ml.clustering.density import DensityGraph
-from doorpulse.ml.clustering.fitting import fit_together, label_sites
+from doorpulse.ml.clustering.fitting import fit_sample, fit_together, label_sites
 from doorpulse.ml.clustering.hdbscan import Hdbscan, hdbscan_labels
 from doorpulse.ml.clustering.kmeans import KMeans, nearest_centers
 from doorpulse.ml.clustering.mixture import COVARIANCE_TYPES, Mixture, with_memberships
 from doorpulse.ml.clustering.points import Points
+from doorpulse.ml.clustering.profiles import nearest_groups
 from doorpulse.ml.clustering.validity import Labelings
 from doorpulse.session import small_frame
 from tests import brute_force
@@ -97,21 +102,22 @@ def test_hdbscan_is_exact_for_every_setting(rough, rough_graph):
         np.testing.assert_array_equal(labels, brute_force.hdbscan(rough, **vars(setting)), str(setting))
 
 
-def test_hdbscan_stays_close_when_the_forest_is_too_large_for_a_task(spark, blobs):
-    points = as_points(spark, blobs[0])
-    graph = DensityGraph(points, neighbors=10, block_size=200, max_edges_per_task=300)
-    [labels] = by_row(points, hdbscan_labels(graph, [Hdbscan(25, 10, 0.8)]), 1)
-    assert brute_force.adjusted_rand(labels, brute_force.hdbscan(blobs[0], 25, 10, 0.8)) > 0.98
+def test_hdbscan_keeps_a_hundred_small_groups_whatever_fits_a_task(spark):
+    random = np.random.default_rng(3)
+    truth = np.repeat(np.arange(100), 30)
+    points = as_points(spark, np.column_stack([truth // 10, truth % 10]) * 5 + random.normal(0, 0.1, (3000, 2)))
+    graph = DensityGraph(points, neighbors=10)
+    for graph.max_edges_per_task in (1_000_000, 1_000):
+        [labels] = by_row(points, hdbscan_labels(graph, [Hdbscan(25, 10, 0.8)]), 1)
+        np.testing.assert_array_equal(labels, truth)
 
 
-def test_an_outline_keeps_clusters_apart_that_noise_connects(spark):
-    random = np.random.default_rng(5)
-    matrix = np.vstack([*(random.normal(x, 0.15, (300, 2)) for x in (-2, 0, 2)), random.uniform(-4, 4, (1200, 2))])
-    points = as_points(spark, matrix)
-    [labels] = by_row(points, hdbscan_labels(DensityGraph(points, 10, max_edges_per_task=400), [Hdbscan(100, 10)]), 1)
-    exact = brute_force.hdbscan(matrix, 100, 10, 0.0)
-    assert labels.max() == exact.max() >= 2
-    assert brute_force.adjusted_rand(labels, exact) > 0.95
+def test_hdbscan_is_exact_when_neither_forest_nor_clusters_fit_a_task(rough, rough_graph, monkeypatch):
+    monkeypatch.setattr(rough_graph, "max_edges_per_task", 200)
+    settings = [Hdbscan(2, 1), Hdbscan(2, 1, 0.2), Hdbscan(5, 1), Hdbscan(25, 1, 0.8), Hdbscan(100, 1)]
+    found = by_row(rough_graph.points, hdbscan_labels(rough_graph, settings), len(settings))
+    for setting, labels in zip(settings, found):
+        np.testing.assert_array_equal(labels, brute_force.hdbscan(rough, **vars(setting)), str(setting))
 
 
 def test_components_of_chains_and_stars_too_large_for_a_task(spark):
@@ -193,6 +199,54 @@ def test_validity_indices_match_their_definitions(spark, rough, rows_per_tile):
     assert compared["is_best"].tolist() == [True, False, False, False]
 
 
+@pytest.mark.parametrize("size", [16, 17, 30])
+def test_silhouettes_of_many_thin_clusters(spark, size):
+    grid = np.indices((4, 4, 5, 5)).reshape(4, -1).T * 0.7
+    along = np.random.default_rng(size).uniform(-0.7, 0.7, (len(grid), size))
+    exact = []
+    for place, own in zip(grid, along):
+        across = ((grid - place) ** 2).sum(axis=1)
+        means = np.sqrt(across[:, None, None] + (own[:, None] - along[:, None]) ** 2).mean(axis=2)
+        inside, outside = means[across == 0][0] * size / (size - 1), means[across > 0].min(axis=0)
+        exact.append((outside - inside) / np.maximum(inside, outside))
+    points = as_points(spark, np.column_stack([grid.repeat(size, axis=0), along.ravel()]))
+    found = labelings_of(points, [np.arange(len(grid)).repeat(size)]).mean_silhouettes()[0]
+    assert found == pytest.approx(np.mean(exact), abs=0.005)
+
+
+@dataclass(frozen=True)
+class Fragile(Mixture):
+    """Breaks down with three components at once, and with four on anything larger than its starting sample."""
+
+    def statistics(self, sums, points, weights):
+        if self.components == 3 or (self.components == 4 and len(points) > 400):
+            raise np.linalg.LinAlgError
+        return super().statistics(sums, points, weights)
+
+
+def test_a_failed_mixture_stops_no_other_trial(spark, blobs, monkeypatch):
+    monkeypatch.setattr(search, "Mixture", Fragile)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    points = as_points(spark, blobs[0], sample_size=100)
+    trials = {row.components: (row.cluster_count, row.score) for row in search.search_mixture(points, 14).trials.collect()}
+    assert trials.pop(3) == trials.pop(4) == (0, -1) and all(count > 1 and score > 0 for count, score in trials.values())
+    with pytest.raises(ArithmeticError, match="components=3"):
+        fit_together(points, [Fragile(3)])
+
+
+def test_the_sample_and_the_full_passes_share_their_rounds(spark, blobs):
+    method = Mixture(9, max_iter=6, stop_tolerance=-np.inf, starts=1)
+    points = as_points(spark, blobs[0], sample_size=100)
+    assert (fit_sample(method, points.sample).rounds, fit_together(points, [method])[0].rounds) == (3, 6)
+
+
+def test_each_group_is_listed_once_with_its_nearest(spark):
+    rows = spark.range(3000).selectExpr("int(id) AS kind", "double(id * id) AS x")
+    found = nearest_groups(rows, "kind", ["x"]).select("kind", "nearest_kind", "centroid_distance")
+    assert sorted(found.collect()) == [(0, 1, 1), *((kind, kind - 1, 2 * kind - 1) for kind in range(1, 3000))]
+    assert nearest_groups(rows.limit(1), "kind", ["x"]).collect() == [(0, 1, None, None, None)]
+
+
 def test_indices_of_degenerate_labelings(spark):
     points = as_points(spark, [[0.1], [0.1], [0.1], [0.7], [0.7], [0.7]])
     columns = [[0] * 6, [-1] * 6, range(6), [0, 0, 0, 1, 1, 1], [5, 5, 5, 2, 2, 2], [0, 0, 1, 2, -1, -1]]
