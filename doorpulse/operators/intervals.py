@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.functions.labels import door_type_from_id
-from doorpulse.functions.sql import exprs
+from doorpulse.functions.sql import exprs, literal
 from doorpulse.functions.temporal import SECONDS_PER_HOUR, days_between, interval, seconds_between
 from doorpulse.operators.activity import CONDITION_COLUMNS, MOMENT, TORQUE_MEAN, merge_activity, to_activity
 from doorpulse.operators.frames import union_all
 from doorpulse.operators.joins import lookup_join
 from doorpulse.operators.telemetry import placed
-from doorpulse.operators.timeline import trailing_activity, with_adjacent_marks
+from doorpulse.operators.timeline import trailing_activity, with_adjacent_times, with_surrounding_marks
 from doorpulse.operators.usage import DOOR_DAY
 from doorpulse.session import materialize
 
@@ -28,19 +28,22 @@ UNKNOWN_ENVIRONMENT = "Unknown"
 
 def with_neighbor_times(incidents: DataFrame) -> DataFrame:
     """Add ``prev_time``, ``next_time`` and ``days_to_next_failure``; ties in time go by incident id."""
-    adjacent = with_adjacent_marks(incidents.selectExpr("*", "incident_id AS mark"))
+    adjacent = with_adjacent_times(incidents, "incident_id")
     days = f"{days_between('event_time', 'next_time')} AS days_to_next_failure"
     return adjacent.selectExpr(*incidents.columns, "prev_time", "next_time", days)
 
 
-def to_intervals(incidents: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """One row per incident, plus an open row at the fleet's latest incident time for each maintained
-    door that never failed."""
+def to_intervals(incidents: DataFrame, maintenance: DataFrame, latest: datetime | None = None) -> DataFrame:
+    """One row per incident, plus an open row for each maintained door that never failed.
+
+    Open rows lie at the fleet's ``latest`` incident time, which has to be given if these are only some doors.
+    """
     failures = _with_fallback_columns(placed(incidents)).selectExpr("incident_id", *MOMENT, *DESCRIPTORS)
+    open_time = F.expr(literal(latest)) if latest else failures.selectExpr("max(event_time)").scalar()
     never_failed = (
         maintenance.select("door_id")
         .join(failures.select("door_id").distinct(), "door_id", "anti")
-        .withColumn("event_time", failures.selectExpr("max(event_time)").scalar())
+        .withColumn("event_time", open_time)
         .selectExpr(
             "*",
             f"{door_type_from_id('door_id')} AS door_type",
@@ -70,7 +73,7 @@ def describe_intervals(intervals: DataFrame, activity: DataFrame, maintenance: D
     """
     keyed = intervals.selectExpr("*", "IF(prev_time = event_time, NULL, event_time) AS window_end")
     ends = keyed.where("window_end IS NOT NULL").selectExpr(*MOMENT, "true AS mark")
-    assigned = with_adjacent_marks(union_all([activity, ends])).where("next_mark")
+    assigned = with_surrounding_marks(activity, ends).where("next_mark")
     windows = merge_activity(assigned.withColumnRenamed("next_time", "window_end"), "door_id", "window_end")
     serviced = lookup_join(keyed, maintenance.select("door_id", *SERVICE_FEATURES), ["door_id"])
     return lookup_join(serviced, windows, ["door_id", "window_end"]).selectExpr(
@@ -86,15 +89,11 @@ def modeling_dataset(readings: DataFrame, incidents: DataFrame, maintenance: Dat
 def with_surrounding_failures(readings: DataFrame, incidents: DataFrame) -> DataFrame:
     """Tag each reading with the first incident at or after it, and the days to it and since the last."""
     failures = placed(incidents).selectExpr(*MOMENT, "incident_id AS mark")
-    return (
-        with_adjacent_marks(union_all([readings, failures]))
-        .where("mark IS NULL")
-        .selectExpr(
-            *readings.columns,
-            "next_mark AS next_incident_id",
-            f"{days_between('event_time', 'next_time')} AS days_to_failure",
-            f"{days_between('prev_time', 'event_time')} AS days_since_failure",
-        )
+    return with_surrounding_marks(readings, failures).selectExpr(
+        *readings.columns,
+        "next_mark AS next_incident_id",
+        f"{days_between('event_time', 'next_time')} AS days_to_failure",
+        f"{days_between('prev_time', 'event_time')} AS days_since_failure",
     )
 
 

@@ -50,9 +50,10 @@ class Cutoffs:
 
 @dataclass(frozen=True)
 class DailyCutoffs:
-    """A cutoff on every calendar day."""
+    """A cutoff on every calendar day, or only those ``after`` a point in time."""
 
     time_of_day: timedelta = timedelta(hours=23, minutes=59, seconds=59)
+    after: datetime | None = None
 
     def attach(self, events: DataFrame, start: timedelta, end: timedelta) -> DataFrame:
         """One row per event and ``cutoff_time`` that has it from ``start`` to ``end`` after itself."""
@@ -60,7 +61,11 @@ class DailyCutoffs:
         last = f"date(event_time - {interval(start + self.time_of_day)})"
         days = f"IF({first} <= {last}, sequence(unix_date({first}), unix_date({last})), NULL)"
         cutoff = f"CAST(date_from_unix_date(_day) AS timestamp_ntz) + {interval(self.time_of_day)}"
-        return events.selectExpr("*", f"explode({days}) AS _day").withColumn("cutoff_time", F.expr(cutoff)).drop("_day")
+        attached = events.selectExpr("*", f"explode({days}) AS _day").withColumn("cutoff_time", F.expr(cutoff))
+        if self.after:
+            # The second condition follows from the first, but this one reaches the scan.
+            attached = attached.where(f"cutoff_time > {literal(self.after)} AND event_time > {literal(self.after + start)}")
+        return attached.drop("_day")
 
 
 def snapshot_features(activity: DataFrame, maintenance: DataFrame) -> DataFrame:

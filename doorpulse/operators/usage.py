@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.functions.rounding import to_decimal
-from doorpulse.functions.sql import exprs, literal
+from doorpulse.functions.sql import exprs, literal, literals
 from doorpulse.functions.temporal import week_start
 from doorpulse.functions.text import equals_in_any_case
+from doorpulse.schemas import LOGS
 
 DOOR = ("door_id",)
 DOOR_DAY = ("door_id", "event_date")
@@ -31,6 +32,16 @@ BEHAVIOR_METRICS = {
     "temp_variability": ("decimal(5,2)", _TEMP_STD),
     "sensor_activation_rate": ("decimal(5,3)", "active_readings / readings"),
 }
+BEHAVIOR_TOTALS = (
+    "readings",
+    "active_readings",
+    "active_days",
+    "open_cycles",
+    "peak_open_cycles",
+    "temp_count",
+    "temp_sum",
+    "temp_spread",
+)
 
 # Anomaly detection takes cycles from the controller's counter, not from the logged commands.
 ANOMALY_METRICS = {
@@ -63,6 +74,7 @@ def door_days(readings: DataFrame) -> DataFrame:
             "count(vibration_level) AS vibration_count",
             "sum(vibration_level) AS vibration_sum",
             "max(upload_date) AS last_upload_date",
+            f"bit_or(shiftleft(1, int(array_position(array({literals(LOGS)}), log_name)))) AS log_bits",
         )
     )
 
@@ -90,6 +102,7 @@ def day_contributions(days: DataFrame, known_days: DataFrame | None = None) -> D
         "open_cycles + coalesce(known_open, 0) AS peak_open_cycles",
         "counter_cycles AS peak_counter",
         "last_upload_date",
+        "log_bits",
     )
 
 
@@ -109,6 +122,7 @@ def merge_totals(parts: DataFrame, key: Sequence[str] = DOOR) -> DataFrame:
                 *(f"sum({name}) AS {name}" for name in (*_ADDED, *_ADDED_PER_DAY)),
                 *(f"max({name}) AS {name}" for name in _PEAKS),
                 "sum(temp_spread + temp_count * temp_offset * temp_offset) AS temp_spread",
+                "bit_or(log_bits) AS log_bits",
             )
         )
     )

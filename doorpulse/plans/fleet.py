@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorpulse.functions.sql import exprs
-from doorpulse.functions.temporal import days_between
+from doorpulse.functions.temporal import EPOCH, days_between
 from doorpulse.operators.frames import collated, union_all
 from doorpulse.operators.intervals import with_neighbor_times
 from doorpulse.operators.joins import lookup_join, null_safe_join
@@ -77,7 +77,9 @@ def door_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per registered door with its service level, last maintenance, incidents and latest telemetry."""
     tables = Tables(spark, data_dir)
     latest_alert = "max(struct(event_time, incident_id, alert_type_id)).alert_type_id AS last_alert_type_id"
-    measured = "max(struct(event_time, motor_temperature)) FILTER (WHERE motor_temperature IS NOT NULL)"
+    # Time and then temperature as one number: ordering by a struct would make Spark sort every reading.
+    warmth = "CAST(bigint(asinh(motor_temperature) * 1e15) AS DECIMAL(18, 0)) * 0.000001"
+    recency = f"CAST(event_time - {EPOCH} AS DECIMAL(18, 6)) * {10**19} + {warmth}"
     telemetry = (
         to_readings(tables.logs())
         .groupBy("door_id")
@@ -85,7 +87,7 @@ def door_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
             *exprs(
                 "count(*) AS readings",
                 "max(event_time) AS last_reading_time",
-                f"({measured}).motor_temperature AS last_temperature",
+                f"max_by(motor_temperature, {recency}) AS last_temperature",
             )
         )
     )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
+from doorpulse.operators.snapshots import DailyCutoffs, take_snapshots
+from doorpulse.operators.telemetry import to_readings
 from doorpulse.plans import audits, behavior, fleet, risk, telemetry, time_to_failure
-from doorpulse.schemas import GARAGE_LOG, LANDING, REGISTRY, TABLES
+from doorpulse.schemas import GARAGE_LOG, INCIDENTS, LANDING, MAINTENANCE, REGISTRY, TABLES
 from doorpulse.sources.tables import Tables
 from tests.fleet import landing_rows, write_tables
 
@@ -70,3 +73,41 @@ def test_a_work_list_is_thinned_before_its_shuffle(spark, tiny_dir, plan_of):
 def test_one_date_of_the_unified_table_is_read_alone(spark, tiny_dir, plan_of):
     one_day = telemetry.unified_telemetry(spark, tiny_dir).where("event_date = '2025-01-05'")
     assert re.search(r"PartitionFilters: .*event_date#\d+ = 2025-01-05", plan_of(one_day))
+
+
+def test_the_latest_temperature_is_found_without_sorting_readings(spark, tiny_dir, plan_of):
+    steps = plan_of(fleet.door_health_overview(spark, tiny_dir)).split("\n\n")
+    assert not any(re.match(r"\(\d+\) Sort", step) and "motor_temperature" in step for step in steps)
+
+
+def test_later_snapshots_skip_earlier_readings(spark, tiny_dir, plan_of):
+    tables, cutoffs = Tables(spark, tiny_dir), DailyCutoffs(after=risk.TRAIN_CUTOFF)
+    plan = plan_of(take_snapshots(to_readings(tables.logs()), tables[INCIDENTS], tables[MAINTENANCE], cutoffs))
+    assert plan.count("GreaterThan(event_time,2024-12-30T23:59:59)") == 4
+
+
+@pytest.mark.parametrize(
+    "job, passes",
+    [
+        (behavior.door_behavior_metrics, 1),
+        (time_to_failure.failure_modeling_dataset, 2),
+        (time_to_failure.readings_to_next_failure, 2),
+    ],
+)
+def test_passes_over_the_logs_with_hot_doors(spark, tiny_dir, at_scale, monkeypatch, job, passes):
+    logs, rows_read = Tables(spark, tiny_dir).logs(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Tables, "logs", lambda _: {name: log.mapInArrow(counted, log.schema) for name, log in logs.items()})
+    job(spark, tiny_dir).write.format("noop").mode("overwrite").save()
+    assert rows_read.value == passes * sum(log.count() for log in logs.values())
+
+
+def test_every_doubtful_door_is_stored(spark, warehouse, tmp_path):
+    readings = [{"door_id": f"G-{number}", "event_time": datetime(2025, 1, 1)} for number in range(80)]
+    behavior.door_behavior_metrics(spark, write_tables(tmp_path, {GARAGE_LOG: readings}), warehouse.root)
+    assert warehouse.read(behavior.DOUBTFUL_DOORS).count() == 80
