@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -101,6 +102,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         flag = "--" + name.replace("_", "-")
         if get_origin(kind) is Mapping and get_args(kind)[1] in (str, str | None):
             command.add_argument(flag, nargs="+", action=_Pairs, metavar="NAME=VALUE", **option)
+        elif is_dataclass(parameter.default):
+            command.add_argument(flag, nargs="+", action=_Pairs, metavar="NAME=N", **option)
         elif kind in _FROM_TEXT and name != "data_dir":
             command.add_argument(flag, type=_FROM_TEXT[kind][0], metavar=_FROM_TEXT[kind][1], **option)
 
@@ -108,7 +111,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 def _run(spark: SparkSession, job: Callable, save: str | None, show: int, **parameters: object) -> None:
     if "database" in parameters:
         parameters["database"] = Database.from_settings(spark, parameters["database"])
-    result = job(spark, **parameters)
+    result = job(spark, **_with_settings(job, parameters))
     if save:
         result.write.parquet(save)
     else:
@@ -118,4 +121,13 @@ def _run(spark: SparkSession, job: Callable, save: str | None, show: int, **para
 def _follow(
     spark: SparkSession, job: Callable, data_dir: str, inbox: str, output_dir: str, every: str | None, **more: object
 ) -> None:
-    job(Streams(inbox, Tables(spark, data_dir), Warehouse(spark, output_dir), every), **more).awaitTermination()
+    streams = Streams(inbox, Tables(spark, data_dir), Warehouse(spark, output_dir), every)
+    job(streams, **_with_settings(job, more)).awaitTermination()
+
+
+def _with_settings(job: Callable, parameters: dict[str, object]) -> dict[str, object]:
+    """Pairs given for a group of settings, such as ``--forest max_depth=12``, change those fields of its default."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in parameters and is_dataclass(parameter.default):
+            parameters[name] = replace(parameter.default, **{field: int(n) for field, n in parameters[name].items()})
+    return parameters

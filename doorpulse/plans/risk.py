@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from doorpulse.functions.labels import failure_risk_level, predicted_failure
 from doorpulse.functions.sql import literal, literals
 from doorpulse.ml.encoding import Encoding
-from doorpulse.ml.evaluation import class_report
-from doorpulse.ml.forests import Classifier
+from doorpulse.ml.evaluation import area_under_roc, class_report
+from doorpulse.ml.forests import CLASSIFIER_FOREST, Classifier, ForestSettings
 from doorpulse.ml.sampling import TEST, TRAIN, class_sizes, with_balanced_weights, with_split
 from doorpulse.operators.frames import union_all
 from doorpulse.operators.merge import update_matched
@@ -43,6 +44,7 @@ SCORE_CUTOFF = datetime(2025, 1, 3, 23, 59, 59)
 BACKTEST_CUTOFFS = tuple(datetime(2025, 1, day, 23, 59, 59) for day in (9, 16, 23))
 BACKTEST_HORIZON = timedelta(days=7)
 TRAIN_SHARE = 0.8
+TRIED_LOOKBACK_HOURS = (24, 48, 168)
 
 RISK_HISTORY = "risk_history"
 RISK_COLUMNS = ("failed_next_30_days", "probability_score", "risk_level")
@@ -57,20 +59,24 @@ RECENT_INCIDENTS = """
 """
 
 
-def failure_snapshot(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF) -> DataFrame:
-    """Each door's features from the 48 hours up to the cutoff, and whether it fails within 30 days."""
-    return _labeled_snapshots(Tables(spark, data_dir), Cutoffs(cutoff)).drop("cutoff_time")
+def failure_snapshot(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Each door's features from the lookback up to the cutoff, and whether it fails within 30 days."""
+    return _labeled_snapshots(Tables(spark, data_dir), Cutoffs(cutoff), lookback).drop("cutoff_time")
 
 
-def daily_failure_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_failure_snapshots(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The snapshot at the end of every day. The label is null where its 30 days aren't over yet."""
     tables = Tables(spark, data_dir)
-    return without_open_labels(_labeled_snapshots(tables, DailyCutoffs()), tables[INCIDENTS])
+    return without_open_labels(_labeled_snapshots(tables, DailyCutoffs(), lookback), tables[INCIDENTS])
 
 
-def recent_incident_count(spark: SparkSession, data_dir: str, cutoff: datetime = SCORE_CUTOFF) -> DataFrame:
-    """The doors that failed in the 48 hours up to the cutoff, and how often, whether or not they send telemetry."""
-    return Tables(spark, data_dir).sql(RECENT_INCIDENTS, {"cutoff": cutoff.isoformat(), "lookback": LOOKBACK})
+def recent_incident_count(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SCORE_CUTOFF, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """The doors that failed in the lookback up to the cutoff, and how often, whether or not they send telemetry."""
+    return Tables(spark, data_dir).sql(RECENT_INCIDENTS, {"cutoff": cutoff.isoformat(), "lookback": lookback})
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF) -> DataFrame:
@@ -80,40 +86,55 @@ def balanced_class_weights(spark: SparkSession, data_dir: str, cutoff: datetime
 
 
 def encoded_snapshot_features(
-    spark: SparkSession, data_dir: str, train_cutoff: datetime = TRAIN_CUTOFF, score_cutoff: datetime = SCORE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    train_cutoff: datetime = TRAIN_CUTOFF,
+    score_cutoff: datetime = SCORE_CUTOFF,
+    lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """The scoring snapshot as the model sees it: one row per door and numeric feature."""
-    snapshots = materialize(_snapshots(Tables(spark, data_dir), Cutoffs(train_cutoff, score_cutoff)))
+    snapshots = materialize(_snapshots(Tables(spark, data_dir), Cutoffs(train_cutoff, score_cutoff), lookback))
     encoding = Encoding.fit(_at(snapshots, train_cutoff), TEXT_FEATURES, NUMBER_FEATURES)
-    if not encoding.complete:
-        raise ValueError("the text features hold free text, not categories; see telemetry_category_counts")
     name = f"array({literals(encoding.names)})[feature_index]"
     return (
-        _at(snapshots, score_cutoff)
-        .selectExpr("door_id", f"posexplode({encoding.array}) AS (feature_index, feature_value)")
+        encoding.with_vectors(_at(snapshots, score_cutoff), single_precision=False)
+        .withColumn("features", vector_to_array("features"))
+        .selectExpr("door_id", "posexplode(features) AS (feature_index, feature_value)")
         .selectExpr("door_id", "feature_index", f"{name} AS feature_name", "feature_value")
     )
 
 
-def train_classifier(snapshot: DataFrame) -> tuple[Classifier, DataFrame]:
-    """The classifier fitted on 80% of a labeled snapshot's doors, and its predictions for all of them."""
+def train_classifier(snapshot: DataFrame, forest: ForestSettings = CLASSIFIER_FOREST) -> tuple[Classifier, DataFrame]:
+    """The classifier fitted on 80% of a labeled snapshot's doors, and the snapshot with its predictions."""
     doors = materialize(with_split(snapshot, "door_id", TRAIN_SHARE))
-    model = _fit(doors.where(f"split_name = '{TRAIN}'"))
-    predicted = f"{predicted_failure('probability_score')} AS predicted"
-    return model, model.score(doors).selectExpr("door_id", "split_name", "will_fail", "probability_score", predicted)
+    model = _fit(doors.where(f"split_name = '{TRAIN}'"), forest)
+    return model, model.score(doors).selectExpr("*", f"{predicted_failure('probability_score')} AS predicted")
 
 
-def saved_classifier(tables: Tables, folder: str, train_cutoff: datetime = TRAIN_CUTOFF) -> Classifier:
+def saved_classifier(
+    tables: Tables,
+    folder: str,
+    train_cutoff: datetime = TRAIN_CUTOFF,
+    lookback: timedelta = LOOKBACK,
+    forest: ForestSettings = CLASSIFIER_FOREST,
+) -> Classifier:
     """The classifier loaded from ``folder``. It is trained and saved first if there is none yet."""
     if not Classifier.is_saved(tables.spark, folder):
-        model, _ = train_classifier(materialize(_labeled_snapshots(tables, Cutoffs(train_cutoff))))
+        model, _ = train_classifier(_labeled_snapshots(tables, Cutoffs(train_cutoff), lookback), forest)
         model.save(tables.spark, folder)
     return Classifier.load(tables.spark, folder)
 
 
-def failure_classifier_holdout(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_CUTOFF) -> DataFrame:
+def failure_classifier_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TRAIN_CUTOFF,
+    lookback: timedelta = LOOKBACK,
+    forest: ForestSettings = CLASSIFIER_FOREST,
+) -> DataFrame:
     """The classifier's predictions beside the truth, for its training doors and the held-out ones."""
-    predictions = materialize(train_classifier(materialize(failure_snapshot(spark, data_dir, cutoff)))[1])
+    _, doors = train_classifier(failure_snapshot(spark, data_dir, cutoff, lookback), forest)
+    predictions = materialize(doors.select("door_id", "split_name", "will_fail", "probability_score", "predicted"))
     _report_held_out(predictions)
     return predictions
 
@@ -134,30 +155,55 @@ def failure_risk_scores(
     output_dir: str | None = None,
     train_cutoff: datetime = TRAIN_CUTOFF,
     score_cutoff: datetime = SCORE_CUTOFF,
+    lookback: timedelta = LOOKBACK,
+    forest: ForestSettings = CLASSIFIER_FOREST,
 ) -> DataFrame:
     """Train at one cutoff, score the fleet at another, and publish the maintenance table with its risks.
 
+    Of a maintenance table that ``output_dir`` already holds, only the three risk columns change.
     Doors without recent readings get probability 0. If the cutoffs are under 30 days apart, the training
     labels reach past the scoring cutoff; ``risk_model_backtest`` measures quality without that leak.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    snapshots = materialize(_labeled_snapshots(tables, Cutoffs(train_cutoff, score_cutoff)))
-    model, held_out = train_classifier(_at(snapshots, train_cutoff))
-    scores = model.score(_at(snapshots, score_cutoff)).select("door_id", "probability_score")
-    maintenance = tables[MAINTENANCE]
-    probabilities = maintenance.select("door_id").join(scores, "door_id", "left").fillna(0.0)
-    warehouse.replace(MAINTENANCE, update_matched(maintenance, risk_predictions(probabilities), "door_id"))
-    published = warehouse.read(MAINTENANCE)
-    riskiest = top_rows(published.select("door_id", *RISK_COLUMNS), "probability_score", "door_id")
-    run_together(
-        spark,
-        [
-            partial(Exports(warehouse).replace, MAINTENANCE, published),
-            partial(_report_held_out, held_out),
-            partial(report, "Doors most likely to fail", riskiest),
-        ],
-    )
-    return published
+    snapshots = materialize(_labeled_snapshots(tables, Cutoffs(train_cutoff, score_cutoff), lookback))
+    model, held_out = train_classifier(_at(snapshots, train_cutoff), forest)
+    publish = partial(_publish_risks, tables, warehouse, model.score(_at(snapshots, score_cutoff)))
+    return run_together(spark, [publish, partial(_report_held_out, held_out)])[0]
+
+
+def tune_risk_lookback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookback_hours: Sequence[int] = TRIED_LOOKBACK_HOURS,
+    train_cutoff: datetime = TRAIN_CUTOFF,
+    score_cutoff: datetime = SCORE_CUTOFF,
+    forest: ForestSettings = CLASSIFIER_FOREST,
+) -> DataFrame:
+    """Fit the classifier under several lookbacks, and publish the fleet's risks under the best.
+
+    Returns every lookback's snapshot with its predictions. Lookbacks are compared by ``test_auc``, the area
+    under the ROC curve on the held-out doors that all of them see. The shortest wins a tie, and the usual
+    lookback wins if none can be measured.
+    """
+    tables, tried = Tables(spark, data_dir), sorted(set(lookback_hours))
+
+    def attempt(hours: int) -> tuple[DataFrame, DataFrame]:
+        snapshots = materialize(_labeled_snapshots(tables, Cutoffs(train_cutoff, score_cutoff), timedelta(hours=hours)))
+        model, doors = train_classifier(_at(snapshots, train_cutoff), forest)
+        doors = materialize(doors.selectExpr(f"{hours} AS lookback_hours", "* EXCEPT (cutoff_time)"))
+        _report_held_out(doors, f"Held-out doors, looking back {hours} hours")
+        return doors.drop("predicted"), model.score(_at(snapshots, score_cutoff))
+
+    trained, scored = zip(*run_together(spark, [partial(attempt, hours) for hours in tried]))
+    doors = union_all(trained)
+    # A door that the shortest lookback sees is seen by all.
+    compared = doors.where(f"split_name = '{TEST}'").join(trained[0].select("door_id"), "door_id", "semi")
+    areas = dict(area_under_roc(compared, "will_fail", "probability_score", "lookback_hours").dropna().collect())
+    best = max(sorted(areas), key=areas.get, default=min(tried, key=lambda hours: abs(timedelta(hours=hours) - LOOKBACK)))
+    _publish_risks(tables, Warehouse(spark, output_dir), scored[tried.index(best)])
+    area = f"decode(lookback_hours, {literals(value for hours in tried for value in (hours, areas.get(hours)))})"
+    return doors.selectExpr("*", f"double({area}) AS test_auc", f"lookback_hours = {best} AS is_best")
 
 
 def apply_risk_predictions(warehouse: Warehouse, csv_path: str, csv_schema: str = PREDICTION_SCHEMA) -> None:
@@ -176,11 +222,13 @@ def saved_model_risk_history(
     output_dir: str | None = None,
     model_dir: str | None = None,
     train_cutoff: datetime = TRAIN_CUTOFF,
+    lookback: timedelta = LOOKBACK,
+    forest: ForestSettings = CLASSIFIER_FOREST,
 ) -> DataFrame:
     """Score every day after training with the saved classifier, showing when a door's risk level changes."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    model = saved_classifier(tables, model_dir or scratch_folder(spark, "model"), train_cutoff)
-    scored = model.score(_snapshots(tables, DailyCutoffs()).where(f"cutoff_time > {literal(train_cutoff)}"))
+    model = saved_classifier(tables, model_dir or scratch_folder(spark, "model"), train_cutoff, lookback, forest)
+    scored = model.score(_snapshots(tables, DailyCutoffs(after=train_cutoff), lookback))
     level = f"{failure_risk_level('probability_score')} AS risk_level"
     history = scored.selectExpr(*SNAPSHOT, "probability_score", level)
     previous = "lag(risk_level) OVER (PARTITION BY door_id ORDER BY cutoff_time) AS previous_risk_level"
@@ -189,37 +237,57 @@ def saved_model_risk_history(
 
 
 def risk_model_backtest(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = BACKTEST_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = BACKTEST_CUTOFFS,
+    lookback: timedelta = LOOKBACK,
+    forest: ForestSettings = CLASSIFIER_FOREST,
 ) -> DataFrame:
     """Predict a week's failures at each cutoff with a forest trained on the week before, all of it known by then."""
-    both = Cutoffs(*cutoffs, *(cutoff - BACKTEST_HORIZON for cutoff in cutoffs))
-    snapshots = materialize(_labeled_snapshots(Tables(spark, data_dir), both, BACKTEST_HORIZON, include_cutoff=False))
+    tables, both = Tables(spark, data_dir), Cutoffs(*cutoffs, *(cutoff - BACKTEST_HORIZON for cutoff in cutoffs))
+    snapshots = materialize(_labeled_snapshots(tables, both, lookback, BACKTEST_HORIZON, include_cutoff=False))
 
     def look_ahead(cutoff: datetime) -> DataFrame:
-        scored = materialize(_fit(_at(snapshots, cutoff - BACKTEST_HORIZON)).score(_at(snapshots, cutoff)))
+        scored = materialize(_fit(_at(snapshots, cutoff - BACKTEST_HORIZON), forest).score(_at(snapshots, cutoff)))
         report(f"Backtest at {cutoff}", class_report(scored, "will_fail", predicted_failure("probability_score")))
         return scored.selectExpr(*SNAPSHOT, "will_fail AS failed_in_7_days", "probability_score")
 
     return union_all(run_together(spark, [partial(look_ahead, cutoff) for cutoff in cutoffs]))
 
 
-def _snapshots(tables: Tables, cutoffs: Cutoffs | DailyCutoffs) -> DataFrame:
-    return take_snapshots(to_readings(tables.logs()), tables[INCIDENTS], tables[MAINTENANCE], cutoffs)
+def _publish_risks(tables: Tables, warehouse: Warehouse, scored: DataFrame) -> DataFrame:
+    maintenance = warehouse.read(MAINTENANCE) if warehouse.exists(MAINTENANCE) else tables[MAINTENANCE]
+    scores = maintenance.select("door_id").join(scored.select("door_id", "probability_score"), "door_id", "left")
+    warehouse.replace(MAINTENANCE, update_matched(maintenance, risk_predictions(scores.fillna(0.0)), "door_id"))
+    published = warehouse.read(MAINTENANCE)
+    riskiest = top_rows(published.select("door_id", *RISK_COLUMNS), "probability_score", "door_id")
+    export = partial(Exports(warehouse).replace, MAINTENANCE, published)
+    run_together(tables.spark, [export, partial(report, "Doors most likely to fail", riskiest)])
+    return published
+
+
+def _snapshots(tables: Tables, cutoffs: Cutoffs | DailyCutoffs, lookback: timedelta) -> DataFrame:
+    return take_snapshots(to_readings(tables.logs()), tables[INCIDENTS], tables[MAINTENANCE], cutoffs, lookback)
 
 
 def _labeled_snapshots(
-    tables: Tables, cutoffs: Cutoffs | DailyCutoffs, horizon: timedelta = HORIZON, include_cutoff: bool = True
+    tables: Tables,
+    cutoffs: Cutoffs | DailyCutoffs,
+    lookback: timedelta,
+    horizon: timedelta = HORIZON,
+    include_cutoff: bool = True,
 ) -> DataFrame:
-    return with_failure_label(_snapshots(tables, cutoffs), tables[INCIDENTS], cutoffs, horizon, include_cutoff)
+    snapshots = _snapshots(tables, cutoffs, lookback)
+    return with_failure_label(snapshots, tables[INCIDENTS], cutoffs, horizon, include_cutoff)
 
 
 def _at(snapshots: DataFrame, cutoff: datetime) -> DataFrame:
     return snapshots.where(f"cutoff_time = {literal(cutoff)}")
 
 
-def _fit(snapshot: DataFrame) -> Classifier:
-    return Classifier.fit(snapshot, "will_fail", TEXT_FEATURES, NUMBER_FEATURES, key="door_id")
+def _fit(snapshot: DataFrame, forest: ForestSettings) -> Classifier:
+    return Classifier.fit(snapshot, "will_fail", TEXT_FEATURES, NUMBER_FEATURES, "door_id", forest)
 
 
-def _report_held_out(predictions: DataFrame) -> None:
-    report("Held-out doors", class_report(predictions.where(f"split_name = '{TEST}'"), "will_fail", "predicted"))
+def _report_held_out(predictions: DataFrame, title: str = "Held-out doors") -> None:
+    report(title, class_report(predictions.where(f"split_name = '{TEST}'"), "will_fail", "predicted"))

@@ -11,21 +11,21 @@ from pathlib import Path
 import doorpulse
 
 _SCRIPT = """
-import importlib.util, sys
-home, module, data_dir, *jobs = sys.argv[1:]
+import pkgutil, sys
+home, data_dir, *jobs = sys.argv[1:]
 sys.path.append(home)
 from doorpulse.session import build_session
 spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
 in_tasks = spark.sparkContext.range(1).map(lambda _: home in sys.path).first()
 assert not in_tasks, "the tasks can see the package"
 for job in jobs:
-    assert getattr(importlib.import_module(module), job)(spark, data_dir).collect()
+    assert pkgutil.resolve_name(job)(spark, data_dir).collect()
 """
 
 
-def run_without_package(module: str, jobs: Sequence[str], data_dir: str, folder: Path) -> None:
-    """Run a module's jobs in a new process, from another folder and without PYTHONPATH."""
+def run_without_package(jobs: Sequence[str], data_dir: str, folder: Path) -> None:
+    """Run jobs, given by their full names, in a new process, from another folder and without PYTHONPATH."""
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", _SCRIPT, str(Path(doorpulse.__file__).parent.parent), module, data_dir, *jobs]
+    command = [sys.executable, "-c", _SCRIPT, str(Path(doorpulse.__file__).parent.parent), data_dir, *jobs]
     done = subprocess.run(command, cwd=folder, env=environment, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-3000:]

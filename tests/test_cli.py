@@ -32,6 +32,11 @@ def test_options_take_the_types_of_the_parameters():
     assert parse(["ingest_declared_tables", "in", "--manifest", "a=x=1.csv"]).manifest == {"a": "x=1.csv"}
 
 
+def test_single_settings_of_a_forest_can_be_changed(spark, tiny_dir, tmp_path):
+    cli.main(["time_to_failure_holdout", tiny_dir, "--save", str(tmp_path / "stump"), "--forest", "trees=1", "max_depth=1"])
+    assert spark.read.parquet(str(tmp_path / "stump")).select("predicted_days").distinct().count() == 2
+
+
 def test_a_result_is_saved_or_shown(spark, tiny_dir, tmp_path, capsys):
     cli.main(["fleet_pivot", tiny_dir, "--save", str(tmp_path / "pivot")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "pivot")), run_sql(read_sql("fleet_pivot"), tiny_dir))

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from doorpulse.functions.sql import literal
+from doorpulse.ml import evaluation
 from doorpulse.ml.banding import with_anomaly_bands
 from doorpulse.ml.encoding import Encoding
 from doorpulse.ml.evaluation import class_report, error_report
 from doorpulse.ml.forests import Classifier, ForestSettings, Regressor
 from doorpulse.ml.isolation import IsolationForest
 from doorpulse.operators.quality import KeyViolation
-from doorpulse.plans import anomalies, behavior, risk, time_to_failure
+from doorpulse.plans import anomalies, behavior, deliveries, risk, time_to_failure
 from doorpulse.schemas import INCIDENTS, LOGS, MAINTENANCE
 from doorpulse.sources.exports import Exports
 from doorpulse.sources.tables import Tables
 from doorpulse.sql_files import read_sql
 from tests.brute_force import area_under_roc
 from tests.compare import assert_same_rows, run_sql
+from tests.elsewhere import run_without_package
+from tests.fleet import write_tables
 from tests.helpers import as_tuples, values
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3)
@@ -112,13 +116,29 @@ def test_encoding_fills_nulls_and_zeroes_unseen_values(spark):
     encoding = Encoding.fit(training, ["text"], ["n", "never"], impute=True)
     rows = values(spark, "('new', 7, 1), (NULL, NULL, NULL)", "text, n, never")
     assert encoding.names == ["text=a", "text=b", "n", "never"]
-    assert [row[0] for row in rows.selectExpr(encoding.array).collect()] == [[0, 0, 7, 1], [1, 0, 1.5, 0]]
+    assert [list(row.features.toArray()) for row in encoding.with_vectors(rows).collect()] == [[0, 0, 7, 1], [1, 0, 1.5, 0]]
 
 
-def test_junk_text_does_not_crowd_out_real_categories(spark):
-    rows = spark.range(100).selectExpr("IF(id < 60, concat('real ', id % 2), string(id)) AS text")
-    encoding = Encoding.fit(rows, ["text"], [], max_categories=2)
-    assert encoding.names == ["text=real 0", "text=real 1"] and not encoding.complete
+def test_each_of_thousands_of_values_gets_an_indicator(spark, tmp_path):
+    kinds = {f"G-{number}": f"kind {number:04d}" for number in range(3000)}
+    readings = [{"door_id": door, "event_time": datetime(2025, 1, 1)} for door in kinds]
+    readings.append({"door_id": "G-2999", "event_time": risk.SCORE_CUTOFF})
+    serviced = [{"door_id": door, "maintenance_type": kind} for door, kind in kinds.items()]
+    encoded = risk.encoded_snapshot_features(spark, write_tables(tmp_path, {LOGS[0]: readings, MAINTENANCE: serviced}))
+    indicators = encoded.where("feature_name LIKE 'maintenance_type=%'").orderBy("feature_index").collect()
+    assert [row.feature_name.partition("=")[2] for row in indicators] == list(kinds.values())
+    assert [row.feature_value for row in indicators] == [0] * 2999 + [1]
+
+
+def test_the_area_under_the_curve_counts_ties_half(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS g", "int(id % 3 > 0 AND id % 7 < 3) AS truth", "id % 7 DIV 2 + id % 2 AS s")
+    expected = {g: area_under_roc(own.truth, own.s) if g else None for g, own in rows.toPandas().groupby("g")}
+    assert dict(evaluation.area_under_roc(rows, "truth", "s", "g").collect()) == pytest.approx(expected)
+
+
+def test_isolation_forests_run_where_the_package_is_not_installed(tiny_dir, tmp_path):
+    jobs = ["anomalies.door_anomaly_results", "anomalies.weekly_anomaly_scores", "refresh.refresh_fleet"]
+    run_without_package([f"doorpulse.plans.{job}" for job in [*jobs, "segments.hdbscan_segments"]], tiny_dir, tmp_path)
 
 
 @pytest.fixture
@@ -197,11 +217,34 @@ def test_updates_that_repeat_a_door_are_refused(spark, tiny_dir, warehouse, tmp_
     assert warehouse.read(behavior.BEHAVIOR).columns == ["door_id"]
 
 
-def test_risk_history_scores_every_later_day(spark, tiny_dir):
-    history = risk.saved_model_risk_history(spark, tiny_dir).toPandas().sort_values(["door_id", "cutoff_time"])
+def test_scoring_keeps_service_records_that_were_merged_in(spark, tiny_dir, warehouse):
+    merged = deliveries.maintenance_upsert(spark, tiny_dir, warehouse.root)
+    assert not merged.where("merge_action = 'updated'").isEmpty()
+    scored = risk.failure_risk_scores(spark, tiny_dir, warehouse.root, forest=SMALL_FOREST)
+    assert_same_rows(scored.select("door_id", *deliveries.SERVICE_COLUMNS), merged.drop("merge_action"))
+
+
+def test_the_best_lookback_is_found_on_shared_test_doors_and_published(spark, small_dir, warehouse):
+    tuned = risk.tune_risk_lookback(spark, small_dir, warehouse.root, forest=SMALL_FOREST)
+    assert_same_rows(tuned.select(tuned.columns[:12]), run_sql(read_sql("snapshots_by_lookback"), small_dir))
+    doors = tuned.toPandas()
+    shared = doors[(doors.split_name == "test") & (doors.groupby("door_id").door_id.transform("size") == 3)]
+    areas = {hours: area_under_roc(own.will_fail, own.probability_score) for hours, own in shared.groupby("lookback_hours")}
+    best = max(areas, key=areas.get)
+    np.testing.assert_allclose(doors.test_auc, doors.lookback_hours.map(areas))
+    assert (doors.is_best == (doors.lookback_hours == best)).all()
+    alone = risk.failure_risk_scores(spark, small_dir, lookback=timedelta(hours=best), forest=SMALL_FOREST)
+    assert_same_rows(warehouse.read(MAINTENANCE), alone)
+
+
+def test_risk_history_scores_every_later_day(spark, tiny_dir, tmp_path):
+    scored = risk.saved_model_risk_history(spark, tiny_dir, model_dir=str(tmp_path))
     sql = f"FROM ({read_sql('daily_failure_snapshots')}) WHERE cutoff_time > '{risk.TRAIN_CUTOFF}'"
-    snapshots = run_sql(sql, tiny_dir)
-    assert len(history.merge(snapshots.to_pandas())) == len(history) == len(snapshots)
+    pq.write_table(run_sql(sql, tiny_dir), tmp_path / "snapshots")
+    expected = Classifier.load(spark, str(tmp_path)).score(spark.read.parquet(str(tmp_path / "snapshots")))
+    assert_same_rows(scored.select(scored.columns[:3]), expected.select(scored.columns[:3]))
+    history = scored.toPandas().sort_values(["door_id", "cutoff_time"])
+    assert history["probability_score"].nunique() > 10
     assert history["previous_risk_level"].fillna("").equals(history.groupby("door_id")["risk_level"].shift().fillna(""))
 
 
