@@ -24,6 +24,7 @@ _MISFIT = "_misfit_line"
 _OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 _BLANK = r"[ \t]*"
+_AROUND_NAMES = r'(?U)[\s"\uFEFF]'
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +38,17 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(landing: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """A table's data lines in the landing table, with their fields beside the landing columns."""
-    lines = landing.where(f"table_name = {literal(table)} AND line_no > 1 AND NOT {matches('line_text', _BLANK)}")
+    """A table's data lines in the landing table, with their fields beside the landing columns.
+
+    A header that lists anything but ``columns`` in their order is an error, not shifted data.
+    """
+    names = f"regexp_replace(line_text, {literal(_AROUND_NAMES)}, '')"
+    refusal = f"raise_error(concat('the header of ', file_name, ' must be ', {literal(','.join(columns))}))"
+    is_own = f"table_name = {literal(table)}"
+    lines = landing.where(is_own).where(
+        f"""CASE WHEN {is_own} AND line_no = 1 AND {names} <> {literal(",".join(columns))} THEN {refusal}
+                 ELSE line_no > 1 AND NOT {matches("line_text", _BLANK)} END"""
+    )
     # Expanding through a generator keeps later filters from parsing the line once for each field.
     fields = F.inline(F.array(F.from_csv("line_text", _text_schema(columns), _OPTIONS)))
     return _flag_surplus(lines.select("*", fields), len(columns))

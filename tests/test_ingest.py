@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 
 from doorpulse.plans import behavior, deliveries, ingest
-from doorpulse.schemas import ALERT_TYPES, GARAGE_LOG, INCIDENTS, LANDING, MAINTENANCE, Declaration, Field
+from doorpulse.schemas import ALERT_TYPES, GARAGE_LOG, INCIDENTS, LANDING, MAINTENANCE, REGISTRY, TABLES, Declaration, Field
 from doorpulse.sources.tables import Tables
 from doorpulse.sql_files import read_sql
 from tests.compare import assert_same_rows, run_sql
+from tests.fleet import landing_rows, write_tables
 from tests.stops import stopped_before_publishing
 
 
@@ -97,3 +98,29 @@ def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, awkw
     assert_same_rows(warehouse.read(table), once)
     untouched = [original.columns[0], *original.columns[-2:]]
     assert once.count() > original.count() and original.select(untouched).subtract(once.select(untouched)).isEmpty()
+
+
+def test_a_file_with_reordered_columns_is_refused(spark, warehouse, tmp_path):
+    def offer(*names: str):
+        lines = [",".join(names), "G-1,2025-01-01,Check,300,2,,"]
+        folder = write_tables(tmp_path / "delivery", {LANDING: landing_rows({(MAINTENANCE, "visits.csv"): lines})})
+        return deliveries.maintenance_upsert(spark, folder, warehouse.root)
+
+    names = TABLES[MAINTENANCE].columns
+    with pytest.raises(Exception, match="the header of visits.csv must be door_id,"):
+        offer(*names[:3], names[4], names[3], *names[5:])
+    assert warehouse.read(MAINTENANCE).isEmpty()
+    assert offer(f'\ufeff"{names[0]}" ', *names[1:]).first().number_of_past_failures == 300
+
+
+def test_the_registry_history_is_the_same_in_any_order_and_after_a_stop(spark, awkward_dir, warehouse, tmp_path):
+    tables, output = Tables(spark, awkward_dir), str(tmp_path / "history")
+    warehouse.replace(REGISTRY, tables[REGISTRY])
+    warehouse.replace(LANDING, tables[LANDING].where("upload_date = '2025-02-05'"))
+    first = deliveries.registry_history(spark, warehouse.root, output)
+    warehouse.replace(LANDING, tables[LANDING].where("upload_date = '2025-02-04'"))
+    with stopped_before_publishing(deliveries.REGISTRY_HISTORY):
+        deliveries.registry_history(spark, warehouse.root, output)
+    assert_same_rows(Tables(spark, output)[deliveries.REGISTRY_HISTORY], first)
+    final = deliveries.registry_history(spark, warehouse.root, output)
+    assert_same_rows(final, run_sql(read_sql("registry_history"), awkward_dir))
