@@ -1,20 +1,22 @@
 """Keeping tables current from new uploads, instead of rebuilding them from all history.
 
-A load is everything uploaded after the last applied load, through a given day that must be complete.
-Tables record how far they have got, so a load counts once however often it is offered or interrupted.
+A load is everything uploaded after the last complete day that was applied. A day that the caller names is
+taken as complete. Otherwise the newest day may still be filling: it counts now, and is read again by the
+next load. Tables record how far they have got, so a row counts once however often it is offered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorpulse.functions.sql import literal
+from doorpulse.functions.sql import any_of, exprs, literal
 from doorpulse.operators.activity import MOMENT
 from doorpulse.operators.frames import union_all
-from doorpulse.operators.intervals import DESCRIPTORS, SERVICE_FEATURES, condense, describe_intervals, to_intervals
+from doorpulse.operators.intervals import SERVICE_FEATURES, condense, describe_intervals, to_intervals
 from doorpulse.operators.joins import lookup_join, null_safe_join
 from doorpulse.operators.telemetry import placed, to_readings
 from doorpulse.operators.usage import (
@@ -27,86 +29,99 @@ from doorpulse.operators.usage import (
     merge_totals,
 )
 from doorpulse.plans.anomalies import anomaly_readings
-from doorpulse.plans.time_to_failure import DATASET, TARGET
+from doorpulse.plans.time_to_failure import DATASET
 from doorpulse.reporting import log
 from doorpulse.schemas import INCIDENTS, LOGS, MAINTENANCE
-from doorpulse.session import materialize
+from doorpulse.session import materialize, store
 from doorpulse.sources.tables import Tables
-from doorpulse.sources.warehouse import Progress, Warehouse
+from doorpulse.sources.warehouse import Progress, Warehouse, by_day
 
 CURRENT_METRICS = "current_anomaly_metrics"
 CONDENSED = "condensed_readings"
 INTERVAL_KEY = ("door_id", "incident_id")
 FIRST_LOAD_THROUGH = date(2025, 1, 27)
 
-_UPLOADS = "upload_day"
+_DAY = timedelta(days=1)
 
 
-def add_to_totals(warehouse: Warehouse, table: str, readings: DataFrame, progress: Progress) -> DataFrame:
-    """Add new readings to the running totals behind ``table``, and return the changed doors' totals.
+class _Reach(NamedTuple):
+    """How far uploads go: all through ``complete_day``, given as an ordinal, and so many rows of the day after."""
 
-    Of the past, only the daily cycle figures of the dates that the new readings fall on are read.
-    """
-    totals_table, days_table = f"{table}_totals", f"{table}_days"
+    complete_day: int = 0
+    open_rows: int = 0
+
+    @classmethod
+    def applied(cls, warehouse: Warehouse, table: str) -> _Reach:
+        return cls(**warehouse.progress(table))
+
+    @classmethod
+    def offered(cls, tables: Tables, names: Sequence[str], through: date | None, known: _Reach) -> _Reach:
+        if through:
+            return cls(through.toordinal())
+        uploads = union_all(tables[name].select("upload_date") for name in names).where(known.is_beyond)
+        newest = uploads.groupBy("upload_date").count().orderBy("upload_date", ascending=False).first()
+        return cls(newest[0].toordinal() - 1, newest[1]) if newest else max(known, cls(1))
+
+    @property
+    def is_beyond(self) -> str:
+        """The condition for uploads after the complete days."""
+        return f"upload_date > {literal(date.fromordinal(self.complete_day))}" if self.complete_day else "true"
+
+    @property
+    def is_within(self) -> str:
+        return f"upload_date <= {literal(date.fromordinal(self.complete_day + bool(self.open_rows)))}"
+
+
+def add_to_totals(warehouse: Warehouse, table: str, readings: DataFrame, progress: Progress) -> DataFrame:
+    """Add new readings to the running totals behind ``table``, and return the changed doors' totals."""
     days = materialize(door_days(readings))
     doors, cycles = days.select(*DOOR).distinct(), days.select(*DOOR_DAY, "open_cycles", "counter_cycles")
-    parts = day_contributions(days)
-    if warehouse.exists(days_table):
-        first, last = map(literal, days.selectExpr("min(event_date)", "max(event_date)").first())
-        known_days = warehouse.read(days_table).where(f"event_date BETWEEN {first} AND {last}")
-        known_totals = warehouse.read(totals_table).join(doors, "door_id", "semi")
-        parts = union_all([day_contributions(days, known_days), known_totals])
     # In this order, totals are never computed from days that already include the new readings.
-    warehouse.upsert(totals_table, merge_totals(parts), DOOR, progress=progress)
-    warehouse.append(days_table, cycles.sortWithinPartitions("event_date"), progress=progress)
-    return warehouse.read(totals_table).join(doors, "door_id", "semi")
+    warehouse.upsert(f"{table}_totals", _totals_with(warehouse, table, days), DOOR, replaced=doors, progress=progress)
+    warehouse.append(f"{table}_days", cycles, progress=progress, split_by=by_day("event_date"))
+    return warehouse.read_parts(f"{table}_totals", doors).join(doors, "door_id", "semi")
 
 
 def update_anomaly_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Bring the stored anomaly features up to the uploads through a day, by default the latest."""
+    """Bring the stored anomaly features up to the uploads through a complete day, or by default to all so far."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     readings = anomaly_readings(tables.logs())
-    # A load that was interrupted after reaching the totals is finished first.
-    summed = _applied(warehouse, f"{CURRENT_METRICS}_totals")
-    for end in (summed, through or _latest_upload(tables, LOGS, summed)):
-        applied = _applied(warehouse, CURRENT_METRICS)
-        if end and (applied is None or end > applied):
-            progress = {_UPLOADS: end.toordinal()}
-            totals = add_to_totals(warehouse, CURRENT_METRICS, _uploaded(readings, applied, end), progress)
+    summed = _Reach.applied(warehouse, f"{CURRENT_METRICS}_totals")
+    offered = _Reach.offered(tables, LOGS, through, summed)
+    # A load that was interrupted after reaching the totals is finished first. An open day never enters them.
+    for reach in (summed, _Reach(offered.complete_day), offered):
+        if reach > (applied := _Reach.applied(warehouse, CURRENT_METRICS)):
+            new = readings.where(applied.is_beyond).where(reach.is_within)
+            if reach.open_rows:
+                totals = materialize(_totals_with(warehouse, CURRENT_METRICS, materialize(door_days(new))))
+            else:
+                totals = add_to_totals(warehouse, CURRENT_METRICS, new, reach._asdict())
             metrics = anomaly_metrics(totals, keep=(*DOOR, "readings", "last_upload_date"))
             ordered = metrics.select(*DOOR, *ANOMALY_METRICS, "readings", "last_upload_date")
-            warehouse.upsert(CURRENT_METRICS, ordered, DOOR, progress=progress)
-            log.info("%s now covers the uploads through %s", CURRENT_METRICS, end)
+            warehouse.upsert(CURRENT_METRICS, ordered, DOOR, progress=reach._asdict())
     return warehouse.read(CURRENT_METRICS)
 
 
 def update_modeling_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Bring the stored time-to-failure dataset up to the uploads through a day, by default the latest.
+    """Bring the stored time-to-failure dataset up to the uploads through a complete day, or by default to all so far.
 
-    Stored daily sums stand in for past readings. Logs are read again only for the door days that got
-    new readings or on which an interval now ends, and only rows that differ are written.
+    Only doors with news are described anew, and stored daily sums stand in for their past readings. Logs
+    are read again just for the door days that got new readings or on which an interval now ends.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    applied = _applied(warehouse, DATASET)
-    through = through or _latest_upload(tables, (*LOGS, INCIDENTS), applied)
+    applied = _Reach.applied(warehouse, DATASET)
     # An interrupted load may have reached the daily sums; the dataset then has to go at least as far.
-    through = max(through, _applied(warehouse, CONDENSED) or through)
-    if applied is None or through > applied:
-        readings, maintenance = _uploaded(to_readings(tables.logs()), None, through), tables[MAINTENANCE]
-        intervals = materialize(to_intervals(_uploaded(tables[INCIDENTS], None, through), maintenance))
-        progress = {_UPLOADS: through.toordinal()}
-        if applied is None:
-            warehouse.replace(CONDENSED, condense(readings, intervals), progress=progress)
-            dataset = describe_intervals(intervals, warehouse.read(CONDENSED), maintenance)
-            warehouse.replace(DATASET, dataset, progress=progress)
+    reach = max(_Reach.offered(tables, (*LOGS, INCIDENTS), through, applied), _Reach.applied(warehouse, CONDENSED))
+    if reach > applied:
+        readings, incidents = (rows.where(reach.is_within) for rows in (to_readings(tables.logs()), tables[INCIDENTS]))
+        if warehouse.exists(DATASET):
+            _merge_load(warehouse, readings, incidents, tables[MAINTENANCE], applied, reach._asdict())
         else:
-            days = _changed_days(_uploaded(readings, applied, through), intervals, warehouse.read(DATASET))
-            warehouse.upsert(CONDENSED, condense(_on_days(readings, days), intervals), DOOR_DAY, progress=progress)
-            _merge_intervals(warehouse, intervals, maintenance, days, progress)
+            _first_load(warehouse, readings, incidents, tables[MAINTENANCE], reach._asdict())
     return warehouse.read(DATASET)
 
 
@@ -119,48 +134,70 @@ def incremental_modeling_dataset(
     return update_modeling_dataset(spark, data_dir, root)
 
 
-def _changed_days(new_readings: DataFrame, intervals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The door days that got new readings, or on which an interval now ends."""
-    ends = ("incident_id", *MOMENT)
-    new_ends = placed(intervals).select(*ends).subtract(stored.select(*ends))
-    newly_cut = new_ends.selectExpr("door_id", "date(event_time) AS event_date")
-    return materialize(new_readings.select(*DOOR_DAY).unionByName(newly_cut).distinct())
+def _totals_with(warehouse: Warehouse, table: str, days: DataFrame) -> DataFrame:
+    """The stored totals of the doors in ``days``, with those added. Of the past, only the same dates are read."""
+    if not warehouse.exists(f"{table}_days"):
+        return merge_totals(day_contributions(days))
+    known_totals = warehouse.read_parts(f"{table}_totals", days).join(days, "door_id", "semi")
+    return merge_totals(union_all([day_contributions(days, warehouse.read_parts(f"{table}_days", days)), known_totals]))
 
 
-def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings of the given door days. The filter on the earliest of them reaches the scan."""
-    first = days.selectExpr("CAST(min(event_date) AS timestamp_ntz)").first()[0]
-    return lookup_join(readings.where(f"event_time >= {literal(first)}"), days, DOOR_DAY, "semi")
+def _first_load(
+    warehouse: Warehouse, readings: DataFrame, incidents: DataFrame, maintenance: DataFrame, progress: Progress
+) -> None:
+    intervals = store(to_intervals(incidents, maintenance))
+    warehouse.upsert(CONDENSED, condense(readings, intervals), DOOR_DAY, by_day("event_date"), progress=progress)
+    warehouse.upsert(DATASET, describe_intervals(intervals, warehouse.read(CONDENSED), maintenance), DOOR, progress=progress)
+
+
+def _merge_load(
+    warehouse: Warehouse,
+    readings: DataFrame,
+    incidents: DataFrame,
+    maintenance: DataFrame,
+    applied: _Reach,
+    progress: Progress,
+) -> None:
+    latest = placed(incidents).selectExpr("max(event_time)").first()[0]
+    new_days = store(readings.where(applied.is_beyond).select(*DOOR_DAY).distinct())
+    news = [new_days, placed(incidents).where(applied.is_beyond), _outdated(warehouse.read(DATASET), maintenance, latest)]
+    doors = store(union_all(rows.select(*DOOR) for rows in news).distinct())
+    incidents, maintenance, stored = (
+        lookup_join(rows, doors, DOOR, "semi") for rows in (incidents, maintenance, warehouse.read_parts(DATASET, doors))
+    )
+    intervals = store(to_intervals(incidents, maintenance, latest))
+    new_ends = null_safe_join(placed(intervals), stored, ["incident_id", *MOMENT], "anti")
+    days = store(new_days.union(new_ends.selectExpr("door_id", "date(event_time)")).distinct())
+    sums = condense(_on_days(readings, days), intervals)
+    warehouse.upsert(CONDENSED, sums, DOOR_DAY, by_day("event_date"), replaced=days, progress=progress)
+
+    activity = lookup_join(warehouse.read(CONDENSED), doors, DOOR, "semi")
+    described = store(describe_intervals(intervals, activity, maintenance))
+    warehouse.upsert(DATASET, described, DOOR, replaced=doors, progress=progress)
+    log.info("%s: %d inserted, %d updated, %d deleted", DATASET, *_count_changes(stored, described))
+
+
+def _outdated(stored: DataFrame, maintenance: DataFrame, latest: datetime | None) -> DataFrame:
+    """The doors whose service record has changed, or whose open row no longer lies at the latest incident."""
+    is_open = "incident_id IS NULL"
+    has_moved = f"{is_open} AND NOT event_time <=> {literal(latest)} AS has_moved"
+    service = f"struct({', '.join(SERVICE_FEATURES)})"
+    was = stored.selectExpr(*DOOR, f"{service} AS was", f"{is_open} AS is_open", has_moved).distinct()
+    both = was.join(maintenance.selectExpr(*DOOR, *SERVICE_FEATURES, "true AS is_maintained"), "door_id", "full")
+    return both.where(f"has_moved OR NOT was <=> {service} OR is_open AND is_maintained IS NULL")
 
 
-def _merge_intervals(
-    warehouse: Warehouse, intervals: DataFrame, maintenance: DataFrame, days: DataFrame, progress: Progress
-) -> None:
-    """Describe anew the doors whose days, intervals or service record changed, and store the differences."""
-    stored = materialize(warehouse.read(DATASET))
-    outline = [*INTERVAL_KEY, "event_time", TARGET, *DESCRIPTORS, *SERVICE_FEATURES]
-    wanted = lookup_join(intervals, maintenance.select(*DOOR, *SERVICE_FEATURES), DOOR).select(*outline)
-    doors = materialize(wanted.subtract(stored.select(*outline)).select(*DOOR).union(days.select(*DOOR)).distinct())
-    activity = materialize(lookup_join(warehouse.read(CONDENSED), doors, DOOR, "semi"))
-    described = describe_intervals(lookup_join(intervals, doors, DOOR, "semi"), activity, maintenance)
-    changed = materialize(described.subtract(stored))
-    removed = null_safe_join(stored.select(*INTERVAL_KEY), intervals.select(*INTERVAL_KEY), INTERVAL_KEY, "anti")
-    warehouse.upsert(DATASET, changed, INTERVAL_KEY, delete=removed, progress=progress)
-    matched = null_safe_join(changed, stored.selectExpr(*INTERVAL_KEY, "true AS known"), INTERVAL_KEY)
-    inserted, updated = matched.selectExpr("count_if(known IS NULL)", "count(known)").first()
-    log.info("%s: %d inserted, %d updated, %d deleted", DATASET, inserted, updated, removed.count())
-
-
-def _applied(warehouse: Warehouse, table: str) -> date | None:
-    day = warehouse.progress(table).get(_UPLOADS)
-    return day and date.fromordinal(day)
-
-
-def _latest_upload(tables: Tables, names: Sequence[str], known: date | None) -> date:
-    uploads = _uploaded(union_all(tables[name].select("upload_date") for name in names), known, date.max)
-    return uploads.selectExpr("max(upload_date)").first()[0] or known or date.min
-
-
-def _uploaded(rows: DataFrame, after: date | None, through: date) -> DataFrame:
-    rows = rows.where(f"upload_date <= {literal(through)}")
-    return rows.where(f"upload_date > {literal(after)}") if after else rows
+def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings of the given door days. A filter for each run of their dates reaches the scan."""
+    dates = {datetime.combine(day, time()) for (day,) in days.select("event_date").distinct().collect()}
+    starts, ends = (sorted(day for day in dates if day + step not in dates) for step in (-_DAY, _DAY))
+    runs = (f"event_time >= {literal(start)} AND event_time < {literal(end + _DAY)}" for start, end in zip(starts, ends))
+    return lookup_join(readings.where(any_of(runs)), days, DOOR_DAY, "semi")
+
+
+def _count_changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
+    """Rows that were inserted, updated and deleted. Sums that differ by rounding alone are no update."""
+    content = ", ".join(f"float({name})" if kind == "double" else name for name, kind in after.dtypes)
+    sides = (rows.selectExpr(*INTERVAL_KEY, f"xxhash64({content}) AS {side}") for side, rows in (("old", before), ("new", after)))
+    both = union_all(sides).groupBy(*INTERVAL_KEY).agg(*exprs("max(old) AS old", "max(new) AS new"))
+    return both.selectExpr("count_if(old IS NULL)", "count_if(old <> new)", "count_if(new IS NULL)").first()

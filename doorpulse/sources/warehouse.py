@@ -9,6 +9,9 @@ folders that now make up the table::
 
 Readers never see a half-written table, a job may read the table that it replaces, and nothing is ever
 deleted. Each table must have one writer at a time.
+
+A table that changes in small steps is split into *parts*, by day or by a bucket of its key, with a folder
+each. A change rewrites the parts that it touches, and reads are plain scans of the listed folders.
 """
 
 from __future__ import annotations
@@ -16,33 +19,40 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorpulse.functions.sql import quoted
-from doorpulse.session import scratch_folder
+from doorpulse.operators.joins import null_safe_join
+from doorpulse.session import scratch_folder, small_frame
 from doorpulse.sources.files import Files
 
 WRITE_ID = "write_id"
-DELETED = "_deleted"
-MAX_PENDING_UPSERTS = 16
+PART = "table_part"
+BUCKETS_SETTING = "spark.doorpulse.keyBuckets"
+BUCKETS = 8
 TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
 
 Progress = Mapping[str, int]
 
 
+def by_day(column: str) -> str:
+    """Splits a table by the date of a column."""
+    return f"unix_date(date({column}))"
+
+
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. With an ``upsert_key``, later folders override earlier ones."""
+    """What a table consists of. ``split_by`` is the SQL expression that numbers a row's part, if there are parts."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
-    upsert_key: list[str] = field(default_factory=list)
+    split_by: str | None = None
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -58,6 +68,10 @@ class Warehouse:
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.files = Files(spark, self.root)
 
+    def by_bucket(self, column: str) -> str:
+        """Splits a table by a hash of a column, into as many parts as ``spark.doorpulse.keyBuckets`` says at first."""
+        return f"pmod(xxhash64({column}), {int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))})"
+
     def exists(self, table: str) -> bool:
         return self.files.exists(self._version_file(table, 1))
 
@@ -74,9 +88,10 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of replaced versions and stopped writes, for the site's retention job to expire."""
-        folder = self._folder(table)
-        written = {f"{folder}/{name}" for name in self.files.children(folder) if name.startswith(WRITE_ID)}
-        return sorted(written - set(self.folders(table)))
+        folder, used = self._folder(table), set(self.folders(table))
+        writes = [f"{folder}/{name}" for name in self.files.children(folder) if name.startswith(WRITE_ID)]
+        written = (path for write in writes for path in [f"{write}/{part}" for part in self._parts_in(write)] or [write])
+        return [path for path in written if path not in used]
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
@@ -89,50 +104,69 @@ class Warehouse:
         """The table, or no rows with the columns of ``like`` before its first write."""
         return self.read(table) if self.exists(table) else like.limit(0).toDF(*like.columns)
 
+    def read_parts(self, table: str, like: DataFrame) -> DataFrame:
+        """The parts in which the rows of ``like`` would lie, or no rows with its columns before the first write."""
+        version = self._current(table)
+        if not version.number:
+            return self.read_or_empty(table, like)
+        return self._rows(table, replace(version, folders=_touched_folders(version, like)))
+
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
         """Make ``rows`` the whole table. On failure the old table stays."""
         if version := self._next(table, progress):
-            folder = self._write(table, version, rows, partition_by)
-            self._commit(table, replace(version, folders=[folder], schema=rows.schema.jsonValue(), upsert_key=[]))
+            self._add(table, replace(version, folders=[], schema=None, split_by=None), rows, partition_by)
 
     def append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        progress: Progress | None = None,
+        split_by: str | None = None,
+    ) -> None:
+        """Add rows, creating the table if needed. All writes of a table must be partitioned and split alike."""
+        if version := self._next(table, progress):
+            self._add(table, version if version.schema else replace(version, split_by=split_by), rows, partition_by)
+
+    def rewrite_parts(
+        self,
+        table: str,
+        like: DataFrame,
+        split_by: str,
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
     ) -> None:
-        """Add rows, creating the table if needed. All writes of a table must be partitioned alike."""
+        """Replace what ``read_parts`` gives by what ``change`` makes of it. No other file is read or written.
+
+        A table keeps the ``split_by`` that it got first.
+        """
         if version := self._next(table, progress):
-            if version.upsert_key:
-                raise ValueError(f"{table} is kept by upserts and can't be appended to")
-            rows = _conform(rows, version)
-            folders = [*version.folders, self._write(table, version, rows, partition_by)]
-            self._commit(table, replace(version, folders=folders, schema=rows.schema.jsonValue()))
+            touched = _touched_folders(version, like)
+            stored = self._rows(table, replace(version, folders=touched)) if version.schema else self.read_parts(table, like)
+            others = sorted(set(version.folders) - set(touched))
+            self._add(table, replace(version, folders=others, split_by=version.split_by or split_by), change(stored))
 
     def upsert(
         self,
         table: str,
         rows: DataFrame,
         key: Sequence[str],
-        delete: DataFrame | None = None,
+        split_by: str | None = None,
+        replaced: DataFrame | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Drop the stored rows whose key is in ``rows`` or in ``delete``, then add ``rows``.
+        """Drop the stored rows with the keys of ``rows``, or with the wider set of keys ``replaced``; then add ``rows``.
 
-        Only the changes are written. Reads lay them over the older rows, until so many have piled up
-        that the table is rewritten in one piece.
+        ``split_by`` may use only key columns, and is by default a bucket of the first.
         """
-        if version := self._next(table, progress):
-            if version.upsert_key != list(key) and len(version.folders) > 1:
-                raise ValueError(f"{table} has been appended to or upserted by another key; replace it first")
-            changes = rows = _conform(rows, version)
-            if delete is not None:
-                removals = delete.selectExpr(*key, f"true AS {DELETED}")
-                changes = rows.unionByName(removals, allowMissingColumns=True)
-            folders = [*version.folders, self._write(table, version, changes)]
-            version = replace(version, folders=folders, schema=rows.schema.jsonValue(), upsert_key=list(key))
-            self._commit(table, version)
-            if len(folders) > MAX_PENDING_UPSERTS:
-                self.replace(table, self._rows(table, version))
+        keys = (rows if replaced is None else replaced).select(*key)
+
+        def change(stored: DataFrame) -> DataFrame:
+            return null_safe_join(stored, keys, key, "anti").unionByName(rows) if self.exists(table) else rows
+
+        self.rewrite_parts(table, keys, split_by or self.by_bucket(key[0]), change, progress)
 
     def add_columns(self, table: str, columns: Mapping[str, str]) -> list[str]:
         """Add those columns (name to type) that the table lacks, all null, and return their names."""
@@ -146,24 +180,30 @@ class Warehouse:
         rows.write.partitionBy(*partition_by).parquet(folder)
 
     def _load(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
-        schema = StructType(list(schema)).add(DELETED, "boolean").add(WRITE_ID, "string")
         return self.spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*folders)
 
     def _rows(self, table: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return small_frame(self.spark, [], schema.toDDL())
         rows = self._load(table, [f"{self._folder(table)}/{name}" for name in version.folders], schema)
-        if version.upsert_key:
-            newest_first = Window.partitionBy(*version.upsert_key).orderBy(F.desc(WRITE_ID))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(f"_age = 1 AND {DELETED} IS NULL")
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, table: str, version: Version, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _add(self, table: str, version: Version, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write the rows to a new folder, and commit the version with that folder or its parts added."""
+        rows = _conform(rows, version)
+        schema, name = rows.schema.toNullable().jsonValue(), f"{WRITE_ID}={version.number:08d}-{uuid.uuid4().hex[:12]}"
+        if version.split_by:
+            rows, partition_by = rows.withColumn(PART, _part_number(version)), [PART]
         if partition_by:
             # Gives each partition a few large files, and splits a crowded one over several tasks.
             rows = rows.hint("rebalance", *partition_by)
-        name = f"{WRITE_ID}={version.number:08d}-{uuid.uuid4().hex[:12]}"
-        self._save(rows, f"{self._folder(table)}/{name}", partition_by)
-        return name
+        self._save(rows, folder := f"{self._folder(table)}/{name}", partition_by)
+        added = [f"{name}/{part}" for part in self._parts_in(folder)] if version.split_by else [name]
+        self._commit(table, replace(version, folders=[*version.folders, *added], schema=schema))
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return [name for name in self.files.children(folder) if name.startswith(f"{PART}=")]
 
     def _commit(self, table: str, version: Version) -> None:
         self.files.create_text(self._version_file(table, version.number), json.dumps(asdict(version)))
@@ -197,6 +237,17 @@ class Warehouse:
         return f"{self._folder(table)}/_versions/{number:08d}.json"
 
 
+def _part_number(version: Version) -> Column:
+    return F.expr(f"coalesce(bigint({version.split_by}), 0)")
+
+
+def _touched_folders(version: Version, rows: DataFrame) -> list[str]:
+    if not version.split_by:
+        return version.folders
+    parts = {f"{PART}={number}" for (number,) in rows.select(_part_number(version)).distinct().collect()}
+    return [folder for folder in version.folders if folder.rpartition("/")[2] in parts]
+
+
 def _conform(rows: DataFrame, version: Version) -> DataFrame:
     """``rows`` in the stored table's column order; other columns or types are refused."""
     if version.schema is None:

@@ -3,5 +3,7 @@
 Each job comes in two forms. ``start_...`` follows an inbox folder and returns the running query.
 ``stream_...`` backfills from stored tables by replaying them through that same query.
 
-Readings may be any number of days late and must still count, so no job sets a watermark.
+Readings may be any number of days late and must still count, so no job sets a watermark, and none keeps
+streaming state, which could then never be evicted. Each batch is reduced by itself and merged with just
+those parts of the stored tables, days or buckets of doors, that it touches.
 """

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorpulse.functions.temporal import in_lookback, time_slice
+from doorpulse.functions.temporal import in_lookback, interval, time_slice
+from doorpulse.operators.frames import union_all
 from doorpulse.operators.intervals import with_neighbor_times
 from doorpulse.operators.joins import lookup_join
 from doorpulse.operators.telemetry import placed, to_readings
 from doorpulse.schemas import ALERT_TYPES, CONTEXTS, INCIDENTS, LOGS, REGISTRY
-from doorpulse.session import materialize
-from doorpulse.sources.tables import PARQUET
-from doorpulse.sources.warehouse import Progress
+from doorpulse.session import materialize, run_together
+from doorpulse.sources.warehouse import Progress, by_day
 from doorpulse.streaming.runtime import Streams, replay
 
 FAILURE_INTERVALS = "failure_intervals"
 INCIDENT_CONTEXT = "incident_context"
 STOPS_BEFORE_INCIDENTS = "stops_before_incidents"
+SEEN_STOPS, SEEN_INCIDENTS = "seen_emergency_stops", "seen_incidents"
 STOP_LEAD = timedelta(minutes=10)
 
 _INCIDENT = ("incident_id", "door_id", "event_time")
@@ -31,14 +34,10 @@ def start_failure_intervals(streams: Streams) -> StreamingQuery:
 
     def update(incidents: DataFrame, progress: Progress) -> None:
         incidents = materialize(incidents)
-        if warehouse.exists(FAILURE_INTERVALS):
-            doors = incidents.select("door_id").distinct()
-            known = materialize(lookup_join(warehouse.read(FAILURE_INTERVALS), doors, ["door_id"], "semi"))
-            both = known.select(*_INCIDENT).unionByName(incidents.join(known, "incident_id", "anti"))
-            changed = with_neighbor_times(materialize(both)).select(*known.columns).subtract(known)
-        else:
-            changed = with_neighbor_times(incidents)
-        warehouse.upsert(FAILURE_INTERVALS, changed, ["incident_id"], progress=progress)
+        doors = incidents.select("door_id").distinct()
+        stored = warehouse.read_parts(FAILURE_INTERVALS, incidents).select(*_INCIDENT)
+        both = materialize(incidents.unionByName(lookup_join(stored, doors, ["door_id"], "semi")).distinct())
+        warehouse.upsert(FAILURE_INTERVALS, with_neighbor_times(both), ["door_id"], replaced=doors, progress=progress)
 
     return streams.for_each_batch(FAILURE_INTERVALS, placed(streams.read(INCIDENTS)).select(*_INCIDENT), update)
 
@@ -71,31 +70,46 @@ def stream_incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_stops_before_incidents(streams: Streams, lead: timedelta = STOP_LEAD) -> StreamingQuery:
     """Pair each incident with the emergency stops shortly before it, whichever of the two arrives first.
 
-    The streams meet by door and slice of time, so a busy door's rows are spread out and an incident
-    looks only at the stops of two slices.
+    Both sides are stored by day. A batch meets only the stored days that it can reach, by door and slice
+    of time, so a busy door's rows are spread out and an incident looks at the stops of two slices.
     """
-    stops = (
-        to_readings(streams.logs())
-        .where("emergency_stop_activated")
-        .selectExpr("door_id", "log_name", "event_time AS stop_time", "motor_torque")
-        .selectExpr("*", f"{time_slice('stop_time', lead)} AS slice")
-    )
-    own_slice = time_slice("event_time", lead)
-    incidents = placed(streams.read(INCIDENTS)).selectExpr(
-        "incident_id",
-        "door_id",
-        "event_time AS incident_time",
-        f"explode(array({own_slice} - 1, {own_slice})) AS slice",
-    )
-    pairs = (
-        incidents.join(stops, ["door_id", "slice"])
-        .where(in_lookback("stop_time", "incident_time", lead))
-        .select("incident_id", "door_id", "incident_time", "log_name", "stop_time", "motor_torque")
-    )
-    folder = f"{streams.warehouse.root}/{STOPS_BEFORE_INCIDENTS}{PARQUET}"
-    return streams.start(STOPS_BEFORE_INCIDENTS, pairs.writeStream.format("parquet").option("path", folder))
+    warehouse = streams.warehouse
+
+    def known(table: str, others: DataFrame, toward: timedelta) -> DataFrame:
+        days = f"explode(sequence(date(event_time), date(event_time + {interval(toward)})))"
+        reached = others.withColumn("event_time", F.expr(days))
+        return warehouse.read_parts(table, reached.withColumn("event_time", F.col("event_time").cast("timestamp_ntz")))
+
+    def update(events: DataFrame, progress: Progress) -> None:
+        events = materialize(events)
+        stops, incidents = events.where("log_name IS NOT NULL"), events.where("log_name IS NULL")
+        pairs = [
+            _stops_before(incidents, stops.unionByName(known(SEEN_STOPS, incidents, -lead)), lead),
+            _stops_before(known(SEEN_INCIDENTS, stops, lead), stops, lead),
+        ]
+        # The pairs go first, so a repeated batch never finds its own rows among the known ones.
+        warehouse.append(STOPS_BEFORE_INCIDENTS, union_all(pairs), progress=progress)
+        remember = partial(warehouse.append, progress=progress, split_by=by_day("event_time"))
+        run_together(warehouse.spark, [partial(remember, SEEN_STOPS, stops), partial(remember, SEEN_INCIDENTS, incidents)])
+
+    stops = to_readings(streams.logs()).where("emergency_stop_activated")
+    sides = [stops.select("door_id", "event_time", "log_name", "motor_torque"), placed(streams.read(INCIDENTS)).select(*_INCIDENT)]
+    return streams.for_each_batch(STOPS_BEFORE_INCIDENTS, union_all(sides), update)
 
 
 def stream_stops_before_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emergency stops within ten minutes before an incident, after replaying logs and incidents."""
     return replay(spark, data_dir, [*LOGS, INCIDENTS], start_stops_before_incidents)[STOPS_BEFORE_INCIDENTS]
+
+
+def _stops_before(incidents: DataFrame, stops: DataFrame, lead: timedelta) -> DataFrame:
+    own_slice = time_slice("event_time", lead)
+    looking = incidents.selectExpr(
+        "incident_id", "door_id", "event_time AS incident_time", f"explode(array({own_slice} - 1, {own_slice})) AS slice"
+    )
+    sliced = stops.selectExpr("door_id", "log_name", "event_time AS stop_time", "motor_torque", f"{own_slice} AS slice")
+    return (
+        looking.join(sliced, ["door_id", "slice"])
+        .where(in_lookback("stop_time", "incident_time", lead))
+        .select("incident_id", "door_id", "incident_time", "log_name", "stop_time", "motor_torque")
+    )

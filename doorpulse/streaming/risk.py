@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorpulse.functions.labels import failure_risk_level
 from doorpulse.functions.sql import exprs
-from doorpulse.functions.temporal import interval
+from doorpulse.functions.temporal import in_lookback, interval
+from doorpulse.ml.forests import CLASSIFIER_FOREST, ForestSettings
 from doorpulse.operators.activity import KINDS, MOMENT, merge_activity, to_activity
 from doorpulse.operators.frames import union_all
 from doorpulse.operators.joins import lookup_join
@@ -17,33 +20,36 @@ from doorpulse.operators.usage import DOOR
 from doorpulse.plans.risk import saved_classifier
 from doorpulse.schemas import INCIDENTS, LOGS, MAINTENANCE
 from doorpulse.session import materialize
-from doorpulse.sources.warehouse import Progress
+from doorpulse.sources.warehouse import Progress, Warehouse, by_day
 from doorpulse.streaming.runtime import Streams, replay
 
 RISK_SCORES = "live_risk_scores"
-RECENT_ACTIVITY = "recent_activity"
+ACTIVITY = "door_activity"
 MODEL_FOLDER = "_models/failure_classifier"
 
 
-def start_risk_scores(streams: Streams) -> StreamingQuery:
-    """Rescore every door that has news, from the 48 hours up to its own latest reading.
+def start_risk_scores(
+    streams: Streams, lookback: timedelta = LOOKBACK, forest: ForestSettings = CLASSIFIER_FOREST
+) -> StreamingQuery:
+    """Rescore every door that has news, from the lookback up to its own latest reading.
 
-    The classifier is trained on the first start and saved, so restarts score with the same one. A door's
-    cutoff only moves forward, so activity from before its lookback is not kept.
+    The classifier is trained on the first start and saved, so restarts score with the same one. Activity
+    is appended by day, and a batch reads back only the days that its own doors' lookbacks cover.
     """
     warehouse = streams.warehouse
-    model = saved_classifier(streams.tables, f"{warehouse.root}/{MODEL_FOLDER}")
+    model = saved_classifier(streams.tables, f"{warehouse.root}/{MODEL_FOLDER}", lookback=lookback, forest=forest)
 
     def rescore(activity: DataFrame, progress: Progress) -> None:
-        moments = materialize(merge_activity(activity, *MOMENT, *KINDS)).selectExpr("*", "true AS is_new")
-        if warehouse.exists(RECENT_ACTIVITY):
-            moments = union_all([moments, warehouse.read(RECENT_ACTIVITY).drop("cutoff_time", "has_news")])
-        warehouse.replace(RECENT_ACTIVITY, _still_needed(moments), progress=progress)
-        lookbacks = warehouse.read(RECENT_ACTIVITY).where("has_news AND event_time <= cutoff_time")
+        moments = materialize(merge_activity(activity, *MOMENT, *KINDS))
+        warehouse.append(ACTIVITY, moments, progress=progress, split_by=by_day("event_time"))
+        doors = materialize(_cutoffs(warehouse, moments))
+        days = f"explode(sequence(date(cutoff_time - {interval(lookback)}), date(cutoff_time))) AS event_time"
+        recent = lookup_join(warehouse.read_parts(ACTIVITY, doors.selectExpr(days)), doors, DOOR, "inner")
+        lookbacks = recent.where(in_lookback("event_time", "cutoff_time", lookback))
         scores = model.score(snapshot_features(lookbacks, streams.tables[MAINTENANCE])).selectExpr(
             "door_id", "* EXCEPT (door_id)", f"{failure_risk_level('probability_score')} AS risk_level"
         )
-        warehouse.upsert(RISK_SCORES, scores, DOOR, progress=progress)
+        warehouse.upsert(RISK_SCORES, scores, DOOR, replaced=doors, progress=progress)
 
     arriving = to_activity(to_readings(streams.logs()), streams.read(INCIDENTS))
     return streams.for_each_batch(RISK_SCORES, arriving, rescore)
@@ -54,9 +60,8 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, [*LOGS, INCIDENTS], start_risk_scores)[RISK_SCORES]
 
 
-def _still_needed(moments: DataFrame) -> DataFrame:
-    """The moments from each door's current lookback on, with its ``cutoff_time`` and whether it ``has_news``."""
-    doors = moments.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time", "any(is_new) AS has_news"))
-    in_reach = f"cutoff_time IS NULL OR event_time >= cutoff_time - {interval(LOOKBACK)}"
-    recent = lookup_join(moments, doors, DOOR).where(in_reach)
-    return recent.drop("is_new")
+def _cutoffs(warehouse: Warehouse, moments: DataFrame) -> DataFrame:
+    """The time of the latest reading, new or scored before, of each door that has news and any reading."""
+    news = moments.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time"))
+    scored = warehouse.read_parts(RISK_SCORES, news).selectExpr(*DOOR, "cutoff_time AS scored_at")
+    return news.join(scored, "door_id", "left").selectExpr(*DOOR, "greatest(cutoff_time, scored_at) AS cutoff_time").dropna()

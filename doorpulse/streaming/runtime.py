@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from doorpulse.functions.sql import literal
 from doorpulse.operators.frames import union_all
 from doorpulse.schemas import LANDING, LANDING_DDL, LOGS, TABLES
-from doorpulse.session import PARTITIONS_SETTING, run_together, scratch_folder, session_settings
+from doorpulse.session import run_together, scratch_folder
 from doorpulse.sources.files import Files
 from doorpulse.sources.tables import Tables
 from doorpulse.sources.warehouse import Progress, Warehouse
@@ -20,9 +20,6 @@ from doorpulse.sources.warehouse import Progress, Warehouse
 FILES_PER_BATCH = 10_000
 DELIVERIES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Streams:
@@ -31,7 +28,6 @@ class Streams:
     New Parquet files of a table arrive in ``<inbox>/<table>/``, ``tables`` holds the fixed tables, and
     results and checkpoints go to ``warehouse``. With ``every`` (such as "5 minutes") a query keeps
     running; without, it works off what has arrived and stops, and the next start goes on from there.
-    ``partitions`` overrides the session's shuffle partitions, which a query keeps from its first start on.
     """
 
     inbox: str
@@ -39,7 +35,6 @@ class Streams:
     warehouse: Warehouse
     every: str | None = None
     files_per_batch: int = FILES_PER_BATCH
-    partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The stream of a table's arriving rows, under its declared schema."""
@@ -56,22 +51,9 @@ class Streams:
         self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Progress], None]
     ) -> StreamingQuery:
         """Hand each batch of a stateless stream to ``apply``, with the progress that makes its writes count once."""
-        return self.start(name, stream.writeStream.foreachBatch(lambda batch, number: apply(batch, {name: number})))
-
-    def upsert_changes(self, table: str, aggregates: DataFrame, key: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregation. A repeated batch writes the same values again."""
-        writer = aggregates.writeStream.outputMode("update")
-        return self.start(table, writer.foreachBatch(lambda changed, _: self.warehouse.upsert(table, changed, key)))
-
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query from its checkpoint. Its state is kept on disk unless the session names a store."""
-        spark = self.warehouse.spark
-        settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE)}
-        if self.partitions:
-            settings[PARTITIONS_SETTING] = str(self.partitions)
+        writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, {name: number}))
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with session_settings(spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.root}/_checkpoints/{name}")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.root}/_checkpoints/{name}")
 
 
 def replay(
@@ -94,9 +76,7 @@ def replay(
         tables[name].selectExpr("*", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
 
     run_together(spark, [partial(cut, name) for name in streamed])
-    # Each partition of a stateful query opens its own store in every batch, so more than one per core is waste.
-    partitions = min(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-    streams, files = Streams(f"{folder}/inbox", tables, Warehouse(spark), partitions=partitions), Files(spark, folder)
+    streams, files = Streams(f"{folder}/inbox", tables, Warehouse(spark)), Files(spark, folder)
     if first == literal(None):
         # Without any batch, the job wouldn't even create its tables.
         tables[streamed[0]].write.parquet(f"{streams.inbox}/{streamed[0]}")

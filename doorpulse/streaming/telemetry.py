@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -22,7 +23,7 @@ from doorpulse.plans.deliveries import QUARANTINE, checked_lines
 from doorpulse.plans.incremental import add_to_totals
 from doorpulse.schemas import LANDING, LOGS, REGISTRY, TABLES
 from doorpulse.session import materialize, run_together
-from doorpulse.sources.warehouse import Progress
+from doorpulse.sources.warehouse import Progress, Warehouse, by_day
 from doorpulse.streaming.runtime import Streams, replay
 
 DAILY_CYCLES = "daily_cycles"
@@ -69,8 +70,14 @@ def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_daily_cycles(streams: Streams) -> StreamingQuery:
     """Keep each door's daily cycle counts current. A late reading counts on its own date."""
-    days = door_days(to_readings(streams.logs())).select(*DOOR_DAY, "readings", "open_cycles", "counter_cycles")
-    return streams.upsert_changes(DAILY_CYCLES, days, DOOR_DAY)
+    merges = {"readings": "sum", "open_cycles": "sum", "counter_cycles": "max"}
+
+    def update(readings: DataFrame, progress: Progress) -> None:
+        days = door_days(readings).select(*DOOR_DAY, *merges)
+        merged = [f"{merge}({name}) AS {name}" for name, merge in merges.items()]
+        _add_up(streams.warehouse, DAILY_CYCLES, days, DOOR_DAY, merged, progress)
+
+    return streams.for_each_batch(DAILY_CYCLES, to_readings(streams.logs()), update)
 
 
 def stream_daily_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,20 +103,26 @@ def stream_behavior_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_lookback_features(streams: Streams, length: timedelta = LOOKBACK, slide: timedelta = SLIDE) -> StreamingQuery:
     """Keep sliding 48-hour telemetry features per door current, ready for risk scoring."""
     window = F.window("event_time", f"{length.total_seconds()} seconds", f"{slide.total_seconds()} seconds")
-    features = (
-        to_readings(streams.logs())
-        .groupBy("door_id", window)
-        .agg(
-            *exprs(
-                "count(motor_torque) AS total_ops",
-                "max(motor_temperature) AS temp_max",
-                "avg(motor_torque) AS torque_mean",
-                "count_if(emergency_stop_activated) AS emergency_stops",
-            )
-        )
-        .selectExpr("door_id", "window.start AS window_start", "window.end AS window_end", "* EXCEPT (door_id, window)")
+    key = ("door_id", "window_start", "window_end")
+    measured = (
+        "count(motor_torque) AS total_ops",
+        "max(motor_temperature) AS temp_max",
+        "avg(motor_torque) AS torque_mean",
+        "count_if(emergency_stop_activated) AS emergency_stops",
     )
-    return streams.upsert_changes(LOOKBACK_FEATURES, features, ["door_id", "window_start"])
+    merged = (
+        "sum(total_ops) AS total_ops",
+        "max(temp_max) AS temp_max",
+        "try_divide(sum(torque_mean * total_ops), sum(total_ops)) AS torque_mean",
+        "sum(emergency_stops) AS emergency_stops",
+    )
+
+    def update(readings: DataFrame, progress: Progress) -> None:
+        windowed = readings.withColumn("window", window).selectExpr("*", "window.start window_start", "window.end window_end")
+        _add_up(streams.warehouse, LOOKBACK_FEATURES, windowed.groupBy(*key).agg(*exprs(*measured)), key, merged, progress)
+
+    needed = ("door_id", "event_time", "motor_torque", "motor_temperature", "emergency_stop_activated")
+    return streams.for_each_batch(LOOKBACK_FEATURES, to_readings(streams.logs()).select(*needed), update)
 
 
 def stream_lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +144,9 @@ def start_silence_gaps(streams: Streams, longest_pause: timedelta = LOOKBACK) ->
         bounds = exprs("min(event_time) AS first_time", "max(event_time) AS last_time")
         new = materialize(sliced.agg(*bounds).drop("slice"))
         doors = new.select(*DOOR).distinct()
-        known = warehouse.read_or_empty(ACTIVE_SPANS, new).join(doors, "door_id", "semi")
+        known = warehouse.read_parts(ACTIVE_SPANS, new).join(doors, "door_id", "semi")
         spans = materialize(merge_spans(known.unionByName(new), longest_pause))
-        # The spans go last: a repeated batch needs the old ones to know which gaps it closes.
-        warehouse.upsert(SILENCE_GAPS, gaps_between(spans), DOOR, delete=gaps_between(known), progress=progress)
+        warehouse.upsert(SILENCE_GAPS, gaps_between(spans), DOOR, replaced=doors, progress=progress)
         warehouse.upsert(ACTIVE_SPANS, spans, DOOR, progress=progress)
 
     return streams.for_each_batch(SILENCE_GAPS, to_readings(streams.logs()).select("door_id", "event_time"), update)
@@ -143,3 +155,12 @@ def start_silence_gaps(streams: Streams, longest_pause: timedelta = LOOKBACK) ->
 def stream_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than 48 hours after replaying the logs."""
     return replay(spark, data_dir, LOGS, start_silence_gaps)[SILENCE_GAPS]
+
+
+def _add_up(
+    warehouse: Warehouse, table: str, new: DataFrame, key: Sequence[str], merged: Sequence[str], progress: Progress
+) -> None:
+    """Merge a batch's aggregates into the stored ones of the days that the key's last column names."""
+    new = materialize(new)
+    add = lambda stored: stored.unionByName(new).groupBy(*key).agg(*exprs(*merged))
+    warehouse.rewrite_parts(table, new, by_day(key[-1]), add, progress)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from doorpulse.sql_files import read_sql
 from doorpulse.streaming import incidents, risk, telemetry
 from doorpulse.streaming.runtime import Streams
 from tests.compare import assert_same_rows, run_sql
-from tests.fleet import write_tables
+from tests.fleet import HOT_DOOR, awkward_fleet, write_tables
 from tests.stops import stopped_before_publishing
 
 
@@ -69,6 +70,27 @@ def test_an_incident_at_the_time_of_a_stale_open_row_still_cuts_its_day(spark, w
     assert_same_rows(final, run_sql(read_sql("failure_modeling_dataset"), folder))
 
 
+@pytest.mark.parametrize(
+    "update, sql",
+    [
+        (incremental.update_anomaly_metrics, "door_anomaly_metrics"),
+        (incremental.update_modeling_dataset, "failure_modeling_dataset"),
+    ],
+)
+def test_a_day_delivered_in_two_halves_equals_the_full_rebuild(spark, awkward_dir, warehouse, tmp_path, update, sql):
+    fleet, day = awkward_fleet(), date(2025, 1, 20)
+    has_come = lambda row, in_time: row["upload_date"] < day or (row["upload_date"] == day and in_time)
+    for halves in (1, 2):
+        so_far = {
+            name: [row for place, row in enumerate(fleet[name]) if has_come(row, place % 2 < halves)]
+            for name in (*LOGS, INCIDENTS)
+        }
+        folder = write_tables(tmp_path / str(halves), fleet | so_far)
+        result = update(spark, folder, warehouse.root)
+    for found, source in ((result, folder), (update(spark, awkward_dir, warehouse.root), awkward_dir)):
+        assert_same_rows(found.drop("readings", "last_upload_date"), run_sql(read_sql(sql), source))
+
+
 @pytest.fixture
 def streams(spark, awkward_dir, warehouse, tmp_path) -> Streams:
     return Streams(str(tmp_path / "inbox"), Tables(spark, awkward_dir), warehouse)
@@ -101,6 +123,7 @@ def run_with_a_stop(streams, awkward_dir):
         (telemetry.start_daily_cycles, telemetry.DAILY_CYCLES, "stream_daily_cycles"),
         (telemetry.start_behavior_metrics, behavior.BEHAVIOR, "door_behavior_metrics"),
         (telemetry.start_silence_gaps, telemetry.SILENCE_GAPS, "stream_silence_gaps"),
+        (telemetry.start_lookback_features, telemetry.LOOKBACK_FEATURES, "stream_lookback_features"),
         (incidents.start_failure_intervals, incidents.FAILURE_INTERVALS, "stream_failure_intervals"),
         (incidents.start_incident_context, incidents.INCIDENT_CONTEXT, "stream_incident_context"),
     ],
@@ -110,6 +133,41 @@ def test_streams_resume_in_the_middle_of_a_batch(run_with_a_stop, warehouse, awk
     assert_same_rows(warehouse.read(table), run_sql(read_sql(sql), awkward_dir))
 
 
+@pytest.mark.parametrize("stop_at", [incidents.STOPS_BEFORE_INCIDENTS, incidents.SEEN_INCIDENTS])
+def test_stops_and_incidents_pair_once_across_a_stopped_batch(run_with_a_stop, warehouse, awkward_dir, stop_at):
+    run_with_a_stop(incidents.start_stops_before_incidents, stop_at)
+    expected = run_sql(read_sql("stream_stops_before_incidents"), awkward_dir)
+    assert_same_rows(warehouse.read(incidents.STOPS_BEFORE_INCIDENTS), expected)
+
+
+@pytest.mark.parametrize(
+    "start, most_rewritten",
+    [
+        (telemetry.start_daily_cycles, 1),
+        (telemetry.start_lookback_features, 3),
+        (telemetry.start_behavior_metrics, 1),
+        (telemetry.start_silence_gaps, 1),
+        (incidents.start_failure_intervals, 1),
+        (incidents.start_stops_before_incidents, 0),
+        (risk.start_risk_scores, 1),
+    ],
+)
+def test_news_of_one_door_leaves_other_files_alone_and_no_state(streams, warehouse, awkward_dir, start, most_rewritten):
+    files = []
+    for number in range(2):
+        for name in (LOGS[0], INCIDENTS):
+            rows = pq.read_table(f"{awkward_dir}/{name}.parquet").drop_null()
+            Path(streams.inbox, name).mkdir(parents=True, exist_ok=True)
+            news = rows.filter(pc.field("door_id") == HOT_DOOR)[:1]
+            pq.write_table(news if number else rows, f"{streams.inbox}/{name}/{number}.parquet")
+        start(streams).awaitTermination()
+        files.append({table: set(warehouse.folders(table)) for table in warehouse.tables()})
+    before, after = files
+    assert max(map(len, before.values())) > 5 and before != after
+    assert all(len(before[table] - after[table]) <= most_rewritten for table in before)
+    assert not list(Path(warehouse.root).glob("_checkpoints/*/state"))
+
+
 def test_a_gap_that_closes_during_a_stopped_batch_is_removed(spark, streams, warehouse):
     def deliver(*days: int) -> None:
         rows = spark.range(1).selectExpr("'G-1' AS door_id", f"explode(array{days + days}) AS day")
@@ -154,6 +212,25 @@ def test_a_refresh_skips_what_an_earlier_run_finished(spark, tiny_dir, warehouse
     assert warehouse.folders(behavior.BEHAVIOR) != published
 
 
+def test_a_second_refresh_picks_up_new_input(spark, tiny_dir, awkward_dir, warehouse):
+    for folder in (tiny_dir, awkward_dir):
+        refresh.refresh_fleet(spark, folder, warehouse.root, ["behavior"])
+        assert_same_rows(warehouse.read(behavior.BEHAVIOR), run_sql(read_sql("door_behavior_metrics"), folder))
+
+
+def test_a_delivery_reaches_the_published_tables_once_despite_a_stop(spark, tiny_dir, warehouse):
+    with stopped_before_publishing(anomalies.METRICS):
+        refresh.refresh_from_delivery(spark, tiny_dir, warehouse.root)
+    doors = refresh.refresh_from_delivery(spark, tiny_dir, warehouse.root)
+    serviced = doors.where("risk_level IS NOT NULL").select("door_id", *deliveries.SERVICE_COLUMNS)
+    assert_same_rows(serviced, run_sql(read_sql("maintenance_upsert"), tiny_dir).drop_columns("merge_action"))
+    assert_same_rows(warehouse.read(INCIDENTS), run_sql(read_sql("incident_insert_new"), tiny_dir))
+    logged = run_sql(read_sql("append_telemetry"), tiny_dir)["rows_after"].to_pylist()
+    assert sum(warehouse.read(name).count() for name in LOGS) == sum(logged)
+    assert_same_rows(warehouse.read(behavior.BEHAVIOR), behavior.compute_behavior(Tables(spark, warehouse.root)))
+    assert sorted(row.run_no for row in warehouse.read(refresh.REFRESH_LOG).collect()) == [1, 2, 2, 2]
+
+
 def test_a_refresh_checks_its_input_before_it_writes(spark, tiny_dir, warehouse, tmp_path):
     warehouse.replace(MAINTENANCE, Tables(spark, tiny_dir)[MAINTENANCE].drop("maintenance_type"))
     with pytest.raises(ValueError, match="doors_registry, maintenance_history.maintenance_type"):

@@ -10,16 +10,17 @@ from pathlib import Path
 
 import pytest
 
+from doorpulse.operators.quality import KeyViolation
 from doorpulse.plans import behavior, exchange
-from doorpulse.schemas import LANDING_DDL, Declaration, Field
+from doorpulse.schemas import LANDING_DDL, MAINTENANCE, Declaration, Field
 from doorpulse.session import small_frame
-from doorpulse.sources import warehouse as warehouse_module
 from doorpulse.sources.database import Database, text_column_types
 from doorpulse.sources.delivery import SURPLUS, parse_lines, read_csv_text, unpack_delivery
 from doorpulse.sources.exports import Exports
 from doorpulse.sources.tables import Tables
 from tests.compare import assert_same_rows
 from tests.fleet import landing_rows
+from tests.helpers import as_tuples, values
 from tests.stops import stopped_before_publishing
 
 
@@ -58,15 +59,27 @@ def test_a_write_with_known_progress_counts_once(warehouse, pairs):
     assert stored(warehouse) == [(None, 0), (None, 1)] and warehouse.progress("t") == {"feed": 1}
 
 
-def test_upserts_replace_and_delete_whole_keys_also_across_a_rewrite(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_replace_and_delete_whole_keys(warehouse, pairs):
     warehouse.replace("t", pairs(("a", 1), ("a", 2), ("b", 1), (None, 1)))
-    warehouse.upsert("t", pairs(("a", 3), (None, 3)), ["k"], delete=pairs(("a", 0), ("b", 0)))
+    warehouse.upsert("t", pairs(("a", 3), (None, 3)), ["k"], replaced=pairs(("a", 0), ("b", 0), (None, 0)))
     assert stored(warehouse) == [("a", 3), (None, 3)]
     warehouse.upsert("t", pairs(("b", 4), ("b", 5)), ["k"], progress={"feed": 9})
-    assert len(warehouse.folders("t")) == 1 and warehouse.progress("t") == {"feed": 9}
-    warehouse.upsert("t", pairs(), ["k"], delete=pairs((None, 0)))
+    assert warehouse.progress("t") == {"feed": 9}
+    warehouse.upsert("t", pairs(), ["k"], replaced=pairs((None, 0)))
     assert stored(warehouse) == [("a", 3), ("b", 4), ("b", 5)]
+    warehouse.upsert("t", pairs(), ["k"], replaced=warehouse.read("t"))
+    assert stored(warehouse) == [] and warehouse.read("t").columns == ["k", "v"]
+
+
+def test_an_upsert_rewrites_only_its_parts_and_reads_stay_plain_scans(warehouse, pairs, capsys):
+    warehouse.upsert("t", pairs(("a", 1), ("b", 1), ("bb", 1), ("ccc", 1)), ["k"], "length(k)")
+    before = warehouse.folders("t")
+    warehouse.upsert("t", pairs(("a", 2)), ["k"])
+    assert warehouse.folders("t")[:2] == before[1:] and warehouse.unused_folders("t") == before[:1]
+    assert as_tuples(warehouse.read_parts("t", pairs(("x", 0)))) == [("a", 2), ("b", 1)]
+    warehouse.read("t").where("k = 'bb'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(k,bb)" in plan and "Exchange" not in plan
 
 
 def test_columns_are_added_only_if_absent(warehouse, pairs):
@@ -143,14 +156,14 @@ def test_a_database_keeps_text_and_times(spark):
 
 
 def test_a_repeated_task_does_not_double_database_rows(spark, pairs, monkeypatch):
-    database, write, repeats = Database.embedded(spark), Database._write, [2, 1]
+    database, insert, repeats = Database.embedded(spark), Database._insert, [2, 1]
 
-    def write_with_retry(self, table, rows, mode, **more):
-        for _ in range(repeats.pop(0) if mode == "append" else 1):
-            write(self, table, rows, mode, **more)
+    def insert_with_retry(self, table, rows):
+        for _ in range(repeats.pop(0)):
+            insert(self, table, rows)
 
     database.create("t", pairs())
-    monkeypatch.setattr(Database, "_write", write_with_retry)
+    monkeypatch.setattr(Database, "_insert", insert_with_retry)
     database.append("t", pairs(("a", 1)))
     assert database.read("t").collect() == [("a", 1)] and not repeats
 
@@ -165,3 +178,38 @@ def test_tables_go_to_a_database_and_back(spark, warehouse, awkward_dir, tmp_pat
     counts = exchange.import_from_database(spark, str(tmp_path / "back"), database, ["metrics"])
     assert counts.collect() == [("metrics", metrics.count())]
     assert_same_rows(Tables(spark, str(tmp_path / "back"))["metrics"], metrics)
+
+
+def test_a_publication_creates_keys_and_replaces_all_tables_or_none(spark, pairs):
+    database = Database.embedded(spark)
+    declared = {"one": Declaration((Field("k", length=2),), ("k",)), "two": Declaration((Field("k"),), ("v", "k"))}
+    database.replace_all({"one": pairs(("abc", 1)), "two": pairs(("a", 1), ("a", 2))}, declared)
+    assert [database.primary_key(name) for name in declared] == [["k"], ["v", "k"]]
+    broken = {"one": pairs(("new", 9)), "two": pairs(("b", 1), ("b", 1))}
+    with pytest.raises(KeyViolation):
+        database.replace_all(broken, declared)
+    with pytest.raises(Exception, match="duplicate key"):
+        database.replace_all(broken, {})
+    with pytest.raises(Exception, match="truncation"):
+        database.replace("one", pairs(("long", 1)))
+    assert database.read("one").collect() == [("abc", 1)] and database.tables() == ["one", "two"]
+
+
+def test_scores_update_an_existing_seven_column_table_by_key(spark, tiny_dir, warehouse):
+    database, maintenance = Database.embedded(spark), Tables(spark, tiny_dir)[MAINTENANCE]
+    exchange.publish_to_database(spark, tiny_dir, database, [MAINTENANCE])
+    first, second, third = sorted(row.door_id for row in maintenance.take(3))
+    columns = "door_id, failed_next_30_days, probability_score, risk_level"
+    for scores in (
+        f"('{first}', 1, 0.9D, 'High Risk'), ('{second}', 1, 0.8D, 'High Risk'), ('unknown', 0, 0D, 'Low Risk')",
+        f"('{second}', 0, NULL, NULL), ('{third} ', 1, 1D, 'High Risk')",
+    ):
+        warehouse.replace(MAINTENANCE, values(spark, scores, columns))
+        updated = exchange.write_back_risks(spark, warehouse.root, database)
+    scored = updated.select(*columns.split(", ")).dropna(thresh=2)
+    assert as_tuples(scored) == [(first, 1, 0.9, "High Risk"), (second, 0, None, None)]
+    assert_same_rows(updated.select(maintenance.columns[:6]), maintenance.select(maintenance.columns[:6]))
+    assert database.tables() == [MAINTENANCE] and database.primary_key(MAINTENANCE) == ["door_id"]
+    warehouse.append(MAINTENANCE, warehouse.read(MAINTENANCE))
+    with pytest.raises(KeyViolation):
+        exchange.write_back_risks(spark, warehouse.root, database)
