@@ -41,5 +41,6 @@ def test_awkward_and_empty_tables(spark, tiny_dir, warehouse, request, table, pa
 
 
 def test_tasks_need_no_installed_package(tiny_dir, tmp_path):
-    jobs = "near_duplicate_groups repeated_passage_removal quality_scores toxicity_scores benchmark_leaks"
-    run_without_package("doorpulse.llm.queries", [*jobs.split(), "packed_pieces", "language_predictions"], tiny_dir, tmp_path)
+    jobs = ["near_duplicate_groups", "repeated_passage_removal", "quality_scores", "toxicity_scores"]
+    jobs += ["benchmark_leaks", "packed_pieces", "language_predictions"]
+    run_without_package([f"doorpulse.llm.queries.{job}" for job in jobs], tiny_dir, tmp_path)

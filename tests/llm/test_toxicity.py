@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pytest
 
@@ -13,6 +11,7 @@ from doorpulse.llm.toxicity import WINDOW_WORDS, score_toxicity, train_toxicity_
 from doorpulse.sources.tables import Tables
 from tests.brute_force import area_under_roc
 from tests.compare import assert_same_rows
+from tests.conftest import sample_folder
 from tests.llm.corpora import SYLLABLES, awkward_rows, by_id, frame, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -67,7 +66,7 @@ def test_the_job_ranks_held_out_documents_without_seeing_their_labels(spark, sma
 
 
 def test_with_a_few_hundred_toxic_examples_held_out_documents_are_classified(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    folder = sample_folder("sf0.1")
     held_out = toxicity_scores(spark, folder).where("held_out").join(Tables(spark, folder)["labels"], "doc_id")
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.015
