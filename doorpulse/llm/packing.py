@@ -8,6 +8,7 @@ stream at fixed distances. Neither pass shuffles or sorts the documents.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from doorpulse.llm.batches import chunks, split_words, starts_of, to_lists
 from doorpulse.llm.corpus import look_up, texts
@@ -30,7 +31,8 @@ END_ID = 2
 
 _ID = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 100
+_SEPARATOR = "\n"
 
 
 def pack_documents(
@@ -99,7 +101,7 @@ def _tokenize(shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch])
     if not kept:
         kept["encoder"] = _Encoder(definition)
     ending, before = np.array(end_id, _ID).tobytes(), 0
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, 4 << 20):
         ids = pc.binary_join_element_wise(kept["encoder"].encode(chunk["text"]), ending, b"")
         counts = pc.binary_length(ids).to_numpy().astype(np.int64) // _ID.itemsize
         yield pa.record_batch(
@@ -118,33 +120,44 @@ class _Encoder:
     """A tokenizer for which the strings of special tokens are ordinary text.
 
     A vocabulary that marks the ends of words drops white space, and no token spans two words. With
-    such a one, each distinct word is encoded only once.
+    such a one, only words that weren't seen before are encoded, many at a time with a separator between them.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        if self.by_word:
+            self.tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, strings: pa.Array) -> pa.BinaryArray:
         if not self.by_word:
-            encoded = (self.tokenizer.encode(text, add_special_tokens=False) for text in strings.to_pylist())
-            return pa.array([np.array(one.ids, _ID).tobytes() for one in encoded], pa.binary())
-        if len(self.known) > _MAX_REMEMBERED_WORDS:
-            self.known.clear()
+            return pa.array([np.array(self._ids(text), _ID).tobytes() for text in strings.to_pylist()], pa.binary())
         words = split_words(strings)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in vocabulary if word not in self.known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        ids = pa.array([self.known[word] for word in vocabulary], pa.binary())
-        return pc.binary_join(to_lists(ids.take(words.ids), words.counts), b"")
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, _ID).tobytes()
-        ends = np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)) * _ID.itemsize).tolist()
-        self.known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+        vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.known.get, vocabulary), object, len(vocabulary))
+        new = np.flatnonzero(np.equal(ids, None))
+        ids[new] = self._encode_words(vocabulary[new].tolist())
+        if len(self.known) > _MAX_REMEMBERED_WORDS:
+            self.known = dict(zip(vocabulary, ids))
+        else:
+            self.known.update(zip(vocabulary[new], ids[new]))
+        return pc.binary_join(to_lists(pa.array(ids, pa.binary()).take(words.ids), words.counts), b"")
+
+    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+        encoded = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            encoded += self._ids(_SEPARATOR.encode().join(words[first : first + _WORDS_PER_CALL]).decode() + _SEPARATOR)
+        ids = np.array(encoded, _ID)
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(_SEPARATOR))
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * _ID.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers).to_numpy(zero_copy_only=False)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
