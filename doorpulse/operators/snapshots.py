@@ -64,7 +64,8 @@ class DailyCutoffs:
         attached = events.selectExpr("*", f"explode({days}) AS _day").withColumn("cutoff_time", F.expr(cutoff))
         if self.after:
             # The second condition follows from the first, but this one reaches the scan.
-            attached = attached.where(f"cutoff_time > {literal(self.after)} AND event_time > {literal(self.after + start)}")
+            in_reach = f"event_time > {literal(self.after + start)}"
+            attached = attached.where(f"cutoff_time > {literal(self.after)} AND {in_reach}")
         return attached.drop("_day")
 
 

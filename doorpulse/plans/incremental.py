@@ -146,8 +146,9 @@ def _first_load(
     warehouse: Warehouse, readings: DataFrame, incidents: DataFrame, maintenance: DataFrame, progress: Progress
 ) -> None:
     intervals = store(to_intervals(incidents, maintenance))
-    warehouse.upsert(CONDENSED, condense(readings, intervals), DOOR_DAY, by_day("event_date"), progress=progress)
-    warehouse.upsert(DATASET, describe_intervals(intervals, warehouse.read(CONDENSED), maintenance), DOOR, progress=progress)
+    warehouse.replace(CONDENSED, condense(readings, intervals), progress=progress, split_by=by_day("event_date"))
+    dataset = describe_intervals(intervals, warehouse.read(CONDENSED), maintenance)
+    warehouse.replace(DATASET, dataset, progress=progress, split_by=warehouse.by_bucket("door_id"))
 
 
 def _merge_load(
@@ -160,10 +161,12 @@ def _merge_load(
 ) -> None:
     latest = placed(incidents).selectExpr("max(event_time)").first()[0]
     new_days = store(readings.where(applied.is_beyond).select(*DOOR_DAY).distinct())
-    news = [new_days, placed(incidents).where(applied.is_beyond), _outdated(warehouse.read(DATASET), maintenance, latest)]
+    outdated = _outdated(warehouse.read(DATASET), maintenance, latest)
+    news = [new_days, placed(incidents).where(applied.is_beyond), outdated]
     doors = store(union_all(rows.select(*DOOR) for rows in news).distinct())
     incidents, maintenance, stored = (
-        lookup_join(rows, doors, DOOR, "semi") for rows in (incidents, maintenance, warehouse.read_parts(DATASET, doors))
+        lookup_join(rows, doors, DOOR, "semi")
+        for rows in (incidents, maintenance, warehouse.read_parts(DATASET, doors))
     )
     intervals = store(to_intervals(incidents, maintenance, latest))
     new_ends = null_safe_join(placed(intervals), stored, ["incident_id", *MOMENT], "anti")
@@ -191,13 +194,14 @@ def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
     """The readings of the given door days. A filter for each run of their dates reaches the scan."""
     dates = {datetime.combine(day, time()) for (day,) in days.select("event_date").distinct().collect()}
     starts, ends = (sorted(day for day in dates if day + step not in dates) for step in (-_DAY, _DAY))
-    runs = (f"event_time >= {literal(start)} AND event_time < {literal(end + _DAY)}" for start, end in zip(starts, ends))
+    runs = (f"event_time >= {literal(low)} AND event_time < {literal(high + _DAY)}" for low, high in zip(starts, ends))
     return lookup_join(readings.where(any_of(runs)), days, DOOR_DAY, "semi")
 
 
 def _count_changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
     """Rows that were inserted, updated and deleted. Sums that differ by rounding alone are no update."""
     content = ", ".join(f"float({name})" if kind == "double" else name for name, kind in after.dtypes)
-    sides = (rows.selectExpr(*INTERVAL_KEY, f"xxhash64({content}) AS {side}") for side, rows in (("old", before), ("new", after)))
+    versions = {"old": before, "new": after}
+    sides = (rows.selectExpr(*INTERVAL_KEY, f"xxhash64({content}) AS {side}") for side, rows in versions.items())
     both = union_all(sides).groupBy(*INTERVAL_KEY).agg(*exprs("max(old) AS old", "max(new) AS new"))
     return both.selectExpr("count_if(old IS NULL)", "count_if(old <> new)", "count_if(new IS NULL)").first()

@@ -200,7 +200,8 @@ def tune_risk_lookback(
     # A door that the shortest lookback sees is seen by all.
     compared = doors.where(f"split_name = '{TEST}'").join(trained[0].select("door_id"), "door_id", "semi")
     areas = dict(area_under_roc(compared, "will_fail", "probability_score", "lookback_hours").dropna().collect())
-    best = max(sorted(areas), key=areas.get, default=min(tried, key=lambda hours: abs(timedelta(hours=hours) - LOOKBACK)))
+    usual = min(tried, key=lambda hours: abs(timedelta(hours=hours) - LOOKBACK))
+    best = max(sorted(areas), key=areas.get, default=usual)
     _publish_risks(tables, Warehouse(spark, output_dir), scored[tried.index(best)])
     area = f"decode(lookback_hours, {literals(value for hours in tried for value in (hours, areas.get(hours)))})"
     return doors.selectExpr("*", f"double({area}) AS test_auc", f"lookback_hours = {best} AS is_best")

@@ -90,7 +90,7 @@ class Warehouse:
         """Folders of replaced versions and stopped writes, for the site's retention job to expire."""
         folder, used = self._folder(table), set(self.folders(table))
         writes = [f"{folder}/{name}" for name in self.files.children(folder) if name.startswith(WRITE_ID)]
-        written = (path for write in writes for path in [f"{write}/{part}" for part in self._parts_in(write)] or [write])
+        written = (path for one in writes for path in [f"{one}/{part}" for part in self._parts_in(one)] or [one])
         return [path for path in written if path not in used]
 
     def read(self, table: str) -> DataFrame:
@@ -112,11 +112,16 @@ class Warehouse:
         return self._rows(table, replace(version, folders=_touched_folders(version, like)))
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        progress: Progress | None = None,
+        split_by: str | None = None,
     ) -> None:
         """Make ``rows`` the whole table. On failure the old table stays."""
         if version := self._next(table, progress):
-            self._add(table, replace(version, folders=[], schema=None, split_by=None), rows, partition_by)
+            self._add(table, replace(version, folders=[], schema=None, split_by=split_by), rows, partition_by)
 
     def append(
         self,
@@ -144,7 +149,7 @@ class Warehouse:
         """
         if version := self._next(table, progress):
             touched = _touched_folders(version, like)
-            stored = self._rows(table, replace(version, folders=touched)) if version.schema else self.read_parts(table, like)
+            stored = self._rows(table, replace(version, folders=touched)) if version.schema else like.limit(0)
             others = sorted(set(version.folders) - set(touched))
             self._add(table, replace(version, folders=others, split_by=version.split_by or split_by), change(stored))
 
@@ -157,7 +162,7 @@ class Warehouse:
         replaced: DataFrame | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Drop the stored rows with the keys of ``rows``, or with the wider set of keys ``replaced``; then add ``rows``.
+        """Drop the stored rows with the keys of ``rows``, or of the wider set ``replaced``; then add ``rows``.
 
         ``split_by`` may use only key columns, and is by default a bucket of the first.
         """

@@ -90,10 +90,12 @@ def start_stops_before_incidents(streams: Streams, lead: timedelta = STOP_LEAD)
         # The pairs go first, so a repeated batch never finds its own rows among the known ones.
         warehouse.append(STOPS_BEFORE_INCIDENTS, union_all(pairs), progress=progress)
         remember = partial(warehouse.append, progress=progress, split_by=by_day("event_time"))
-        run_together(warehouse.spark, [partial(remember, SEEN_STOPS, stops), partial(remember, SEEN_INCIDENTS, incidents)])
+        both = [partial(remember, SEEN_STOPS, stops), partial(remember, SEEN_INCIDENTS, incidents)]
+        run_together(warehouse.spark, both)
 
     stops = to_readings(streams.logs()).where("emergency_stop_activated")
-    sides = [stops.select("door_id", "event_time", "log_name", "motor_torque"), placed(streams.read(INCIDENTS)).select(*_INCIDENT)]
+    incidents = placed(streams.read(INCIDENTS)).select(*_INCIDENT)
+    sides = [stops.select("door_id", "event_time", "log_name", "motor_torque"), incidents]
     return streams.for_each_batch(STOPS_BEFORE_INCIDENTS, union_all(sides), update)
 
 
@@ -105,7 +107,10 @@ def stream_stops_before_incidents(spark: SparkSession, data_dir: str) -> DataFra
 def _stops_before(incidents: DataFrame, stops: DataFrame, lead: timedelta) -> DataFrame:
     own_slice = time_slice("event_time", lead)
     looking = incidents.selectExpr(
-        "incident_id", "door_id", "event_time AS incident_time", f"explode(array({own_slice} - 1, {own_slice})) AS slice"
+        "incident_id",
+        "door_id",
+        "event_time AS incident_time",
+        f"explode(array({own_slice} - 1, {own_slice})) AS slice",
     )
     sliced = stops.selectExpr("door_id", "log_name", "event_time AS stop_time", "motor_torque", f"{own_slice} AS slice")
     return (

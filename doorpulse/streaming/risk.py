@@ -12,7 +12,6 @@ from doorpulse.functions.sql import exprs
 from doorpulse.functions.temporal import in_lookback, interval
 from doorpulse.ml.forests import CLASSIFIER_FOREST, ForestSettings
 from doorpulse.operators.activity import KINDS, MOMENT, merge_activity, to_activity
-from doorpulse.operators.frames import union_all
 from doorpulse.operators.joins import lookup_join
 from doorpulse.operators.snapshots import LOOKBACK, snapshot_features
 from doorpulse.operators.telemetry import to_readings
@@ -64,4 +63,5 @@ def _cutoffs(warehouse: Warehouse, moments: DataFrame) -> DataFrame:
     """The time of the latest reading, new or scored before, of each door that has news and any reading."""
     news = moments.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time"))
     scored = warehouse.read_parts(RISK_SCORES, news).selectExpr(*DOOR, "cutoff_time AS scored_at")
-    return news.join(scored, "door_id", "left").selectExpr(*DOOR, "greatest(cutoff_time, scored_at) AS cutoff_time").dropna()
+    latest = "greatest(cutoff_time, scored_at) AS cutoff_time"
+    return news.join(scored, "door_id", "left").selectExpr(*DOOR, latest).dropna()

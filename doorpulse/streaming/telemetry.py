@@ -118,8 +118,9 @@ def start_lookback_features(streams: Streams, length: timedelta = LOOKBACK, slid
     )
 
     def update(readings: DataFrame, progress: Progress) -> None:
-        windowed = readings.withColumn("window", window).selectExpr("*", "window.start window_start", "window.end window_end")
-        _add_up(streams.warehouse, LOOKBACK_FEATURES, windowed.groupBy(*key).agg(*exprs(*measured)), key, merged, progress)
+        bounds = "window.start AS window_start", "window.end AS window_end"
+        windows = readings.withColumn("window", window).selectExpr("*", *bounds).groupBy(*key).agg(*exprs(*measured))
+        _add_up(streams.warehouse, LOOKBACK_FEATURES, windows, key, merged, progress)
 
     needed = ("door_id", "event_time", "motor_torque", "motor_temperature", "emergency_stop_activated")
     return streams.for_each_batch(LOOKBACK_FEATURES, to_readings(streams.logs()).select(*needed), update)

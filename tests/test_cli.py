@@ -33,7 +33,8 @@ def test_options_take_the_types_of_the_parameters():
 
 
 def test_single_settings_of_a_forest_can_be_changed(spark, tiny_dir, tmp_path):
-    cli.main(["time_to_failure_holdout", tiny_dir, "--save", str(tmp_path / "stump"), "--forest", "trees=1", "max_depth=1"])
+    options = ["--save", str(tmp_path / "stump"), "--forest", "trees=1", "max_depth=1"]
+    cli.main(["time_to_failure_holdout", tiny_dir, *options])
     assert spark.read.parquet(str(tmp_path / "stump")).select("predicted_days").distinct().count() == 2
 
 

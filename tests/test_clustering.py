@@ -228,8 +228,10 @@ def test_a_failed_mixture_stops_no_other_trial(spark, blobs, monkeypatch):
     monkeypatch.setattr(search, "Mixture", Fragile)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     points = as_points(spark, blobs[0], sample_size=100)
-    trials = {row.components: (row.cluster_count, row.score) for row in search.search_mixture(points, 14).trials.collect()}
-    assert trials.pop(3) == trials.pop(4) == (0, -1) and all(count > 1 and score > 0 for count, score in trials.values())
+    found = search.search_mixture(points, 14).trials.collect()
+    trials = {row.components: (row.cluster_count, row.score) for row in found}
+    assert trials.pop(3) == trials.pop(4) == (0, -1)
+    assert all(count > 1 and score > 0 for count, score in trials.values())
     with pytest.raises(ArithmeticError, match="components=3"):
         fit_together(points, [Fragile(3)])
 

@@ -7,7 +7,17 @@ from datetime import datetime
 import pytest
 
 from doorpulse.plans import behavior, deliveries, ingest
-from doorpulse.schemas import ALERT_TYPES, GARAGE_LOG, INCIDENTS, LANDING, MAINTENANCE, REGISTRY, TABLES, Declaration, Field
+from doorpulse.schemas import (
+    ALERT_TYPES,
+    GARAGE_LOG,
+    INCIDENTS,
+    LANDING,
+    MAINTENANCE,
+    REGISTRY,
+    TABLES,
+    Declaration,
+    Field,
+)
 from doorpulse.sources.tables import Tables
 from doorpulse.sql_files import read_sql
 from tests.compare import assert_same_rows, run_sql

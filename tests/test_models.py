@@ -116,7 +116,8 @@ def test_encoding_fills_nulls_and_zeroes_unseen_values(spark):
     encoding = Encoding.fit(training, ["text"], ["n", "never"], impute=True)
     rows = values(spark, "('new', 7, 1), (NULL, NULL, NULL)", "text, n, never")
     assert encoding.names == ["text=a", "text=b", "n", "never"]
-    assert [list(row.features.toArray()) for row in encoding.with_vectors(rows).collect()] == [[0, 0, 7, 1], [1, 0, 1.5, 0]]
+    vectors = [list(row.features.toArray()) for row in encoding.with_vectors(rows).collect()]
+    assert vectors == [[0, 0, 7, 1], [1, 0, 1.5, 0]]
 
 
 def test_each_of_thousands_of_values_gets_an_indicator(spark, tmp_path):
@@ -131,7 +132,8 @@ def test_each_of_thousands_of_values_gets_an_indicator(spark, tmp_path):
 
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
-    rows = spark.range(300).selectExpr("id % 3 AS g", "int(id % 3 > 0 AND id % 7 < 3) AS truth", "id % 7 DIV 2 + id % 2 AS s")
+    truth = "int(id % 3 > 0 AND id % 7 < 3) AS truth"
+    rows = spark.range(300).selectExpr("id % 3 AS g", truth, "id % 7 DIV 2 + id % 2 AS s")
     expected = {g: area_under_roc(own.truth, own.s) if g else None for g, own in rows.toPandas().groupby("g")}
     assert dict(evaluation.area_under_roc(rows, "truth", "s", "g").collect()) == pytest.approx(expected)
 
@@ -229,7 +231,8 @@ def test_the_best_lookback_is_found_on_shared_test_doors_and_published(spark, sm
     assert_same_rows(tuned.select(tuned.columns[:12]), run_sql(read_sql("snapshots_by_lookback"), small_dir))
     doors = tuned.toPandas()
     shared = doors[(doors.split_name == "test") & (doors.groupby("door_id").door_id.transform("size") == 3)]
-    areas = {hours: area_under_roc(own.will_fail, own.probability_score) for hours, own in shared.groupby("lookback_hours")}
+    by_lookback = shared.groupby("lookback_hours")
+    areas = {hours: area_under_roc(own.will_fail, own.probability_score) for hours, own in by_lookback}
     best = max(areas, key=areas.get)
     np.testing.assert_allclose(doors.test_auc, doors.lookback_hours.map(areas))
     assert (doors.is_best == (doors.lookback_hours == best)).all()

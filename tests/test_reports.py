@@ -102,7 +102,8 @@ def test_passes_over_the_logs_with_hot_doors(spark, tiny_dir, at_scale, monkeypa
             rows_read.add(len(batch))
             yield batch
 
-    monkeypatch.setattr(Tables, "logs", lambda _: {name: log.mapInArrow(counted, log.schema) for name, log in logs.items()})
+    watched = {name: log.mapInArrow(counted, log.schema) for name, log in logs.items()}
+    monkeypatch.setattr(Tables, "logs", lambda _: watched)
     job(spark, tiny_dir).write.format("noop").mode("overwrite").save()
     assert rows_read.value == passes * sum(log.count() for log in logs.values())
 
