@@ -32,7 +32,7 @@ from doorpulse.llm.batches import (
     starts_of,
     to_lists,
 )
-from doorpulse.llm.corpus import keyed, look_up, text_bytes
+from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, text_bytes
 from doorpulse.session import store
 
 WINDOW_WORDS = 20
@@ -84,9 +84,9 @@ def dedup_substrings(
         return _receive(layout, batches)
 
     repeats = parcels.groupBy("bucket").applyInArrow(receive, "id bigint, version bigint, start int, end int")
-    spans = store(
-        repeats.groupBy(F.struct("id", "version").alias("doc")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+    listed = F.expr("collect_set(struct(start, end)) AS spans")
+    found = repeats.groupBy(F.struct("id", "version").alias("doc")).agg(listed)
+    spans = store(found.mapInArrow(_join_spans, f"doc {DOC_TYPE}, spans {_SPANS}"))
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, text string, removed_spans {_SPANS}"
     return look_up(rows, spans, ["doc"], width="32 * size(spans)").drop("doc").mapInArrow(_cut, schema)
 
@@ -94,7 +94,8 @@ def dedup_substrings(
 def _plan(rows: DataFrame, layout: _Layout) -> _Layout:
     """Size the buckets, and learn from a sample which minimizers would overfill one and how to pack the strings."""
     copies = 1 + 2 * (layout.window - 1) / (layout.window - layout.minimizer + 2)
-    buckets = max(8 * rows.sparkSession.sparkContext.defaultParallelism, copies * text_bytes(rows) // layout.bucket_bytes)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(8 * cores, copies * text_bytes(rows) // layout.bucket_bytes)
     sample = rows.sample(_SAMPLE_SHARE, seed=0)
     strings = store(sample.mapInArrow(partial(_sample_strings, layout), "route bigint, string string"))
     hot = (
@@ -149,7 +150,7 @@ def _super_kmers(chunk: pa.RecordBatch, layout: _Layout) -> pa.RecordBatch:
 
 def _send(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parcels for the buckets. A string that is known to be a repeat goes without its words, and to any bucket."""
-    packer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(layout.codebook))
+    packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(layout.codebook))
     for chunk in chunks(batches, _CHUNK_BYTES):
         open_strings, repeats = _split_off_repeats(_super_kmers(chunk, layout))
         yield _parcels(open_strings, open_strings["route"].to_numpy(), layout.buckets, packer)
@@ -239,12 +240,26 @@ def _merged_spans(doc_id: np.ndarray, version: np.ndarray, start: np.ndarray, en
     return pa.record_batch({"id": doc_id[first], "version": version[first], **merged})
 
 
+def _listed_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row, _ = numbered(spans.value_lengths().fill_null(0).to_numpy())
+    return row, *(column.to_numpy() for column in spans.flatten().flatten())
+
+
+def _span_lists(row: np.ndarray, start: np.ndarray, end: np.ndarray, rows: int) -> pa.ListArray:
+    return to_lists(pa.StructArray.from_arrays([start, end], ["start", "end"]), np.bincount(row, minlength=rows))
+
+
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A repeated passage is reported by many buckets, in overlapping spans, of which one is left."""
+    for batch in batches:
+        row, start, end = _listed_spans(batch["spans"])
+        row, _, start, end = (column.to_numpy() for column in _merged_spans(row, row, start, end).columns)
+        yield pa.record_batch({"doc": batch["doc"], "spans": _span_lists(row, start, end, len(batch))})
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, found = split_words(chunk["text"]), chunk["spans"].flatten()
-        row, _ = numbered(chunk["spans"].value_lengths().fill_null(0).to_numpy())
-        spans = _merged_spans(row, row, found.field("start").to_numpy(), found.field("end").to_numpy())
-        row, start, end = (spans[name].to_numpy() for name in ("id", "start", "end"))
+        words, (row, start, end) = split_words(chunk["text"]), _listed_spans(chunk["spans"])
         kept = np.delete(words.ids, ranges(starts_of(words.counts)[row] + start, end - start))
         removed = np.bincount(row, end - start, len(chunk)).astype(np.int64)
         yield pa.record_batch(
@@ -253,9 +268,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_words": words.counts,
                 "n_removed": removed,
                 "text": join_words(words.vocabulary, kept, words.counts - removed),
-                "removed_spans": to_lists(
-                    spans.select(["start", "end"]).to_struct_array(), np.bincount(row, minlength=len(chunk))
-                ),
+                "removed_spans": _span_lists(row, start, end, len(chunk)),
             }
         )
 
