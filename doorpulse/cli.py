@@ -10,7 +10,7 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date, datetime, timedelta
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -23,6 +23,8 @@ from doorpulse.sources.tables import Tables
 from doorpulse.sources.warehouse import Warehouse
 from doorpulse.streaming.runtime import Streams
 
+JOB_PACKAGES = (plans, streaming)
+
 # How the text of an option becomes a parameter of each type, and what the help calls it.
 _FROM_TEXT = {
     str: (str, "TEXT"),
@@ -44,10 +46,10 @@ class _Pairs(argparse.Action):
         setattr(namespace, self.dest, dict(pair.split("=", 1) for pair in values))
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable]:
     """All jobs by name: the public functions that take a session and a folder, or the ``Streams`` to follow."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in vars(importlib.import_module(found.name)).items():
                 if inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_"):
@@ -58,10 +60,10 @@ def find_jobs() -> dict[str, Callable]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("doorpulse", description="Predictive-maintenance jobs for automatic doors.")
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("doorpulse", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -80,8 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     run, settings = options.pop("run"), options.pop("conf")
