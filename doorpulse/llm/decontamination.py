@@ -25,6 +25,7 @@ from doorpulse.session import store
 BLOCK_BYTES = 1 << 20
 
 _CLOSING_WORDS = 8
+_COMMON_DIRECTIONS = 16
 _ITEM_BYTES = 64
 _SCORES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 12
@@ -40,12 +41,14 @@ class LeakCriteria:
     A passage is a candidate from a TF-IDF cosine of ``min_cosine`` with a passage of the item; less is
     asked of items that are too short to fill one. The item has leaked if ``quoted`` of its words appear
     there in their order, or if ``paraphrased`` of them do and so does ``answered`` of its answer's weight.
+    So that a part of a long item counts too, ``excerpt_words`` of them in a row are also enough.
     """
 
     min_cosine: float = 0.35
     quoted: float = 0.8
     paraphrased: float = 0.5
     answered: float = 0.5
+    excerpt_words: int = 13
 
 
 def find_leaks(
@@ -56,7 +59,7 @@ def find_leaks(
     rank: int = RANK,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For every row ``doc_id``, ``contaminated``, and its ``matches`` of ``item_id``, ``cosine``, ``lcs`` and ``answer``.
+    """Every row's ``doc_id``, ``contaminated`` and ``matches`` of ``item_id``, ``cosine``, ``lcs`` and ``answer``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item's answer is in ``answer_column``; without one, its last
     eight words stand in. Case and punctuation are ignored. Null and empty texts and items match nothing, and
@@ -144,19 +147,19 @@ class _BlockSearch:
         self.norms = self.items.norms(self.idf)
         filled = (self.items.terms < TERMS).mean(axis=1)
         self.least = criteria.min_cosine * np.sqrt(filled)
-        # Scaled so that a passage's product with it reaches 1 where the estimated cosine reaches its minimum.
-        latent = self.items.times(self.table) / self.norms[:, None]
-        captured = np.maximum((latent**2).sum(axis=1), 1e-12)
-        self.queries = (latent / (captured * self.least * _LATENT_MARGIN)[:, None]).astype(np.float32)
+        # The leading directions hold what all texts share. The others stand in for all that is particular to an
+        # item, so they are scaled up until a copy of it would have a cosine of 1.
+        common, own = np.hsplit(self.items.times(self.table) / self.norms[:, None], [_COMMON_DIRECTIONS])
+        own *= ((1 - (common**2).sum(axis=1)) / np.maximum((own**2).sum(axis=1), 1e-6))[:, None]
+        self.queries = (np.hstack([common, own]) / (self.least * _LATENT_MARGIN)[:, None]).astype(np.float32)
 
     def leaks(self, passages: Passages) -> Iterator[dict]:
         """The best evidence for each item that has leaked into each text."""
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for passage, query, cosine in self._candidates(passages):
             key = int(passages.owner[passage]), int(self.items.owner[query])
-            lcs, answer = self._evidence(passages.words_of(key[0]), passages.start[passage], query)
-            if lcs >= self.criteria.quoted or lcs >= self.criteria.paraphrased and answer >= self.criteria.answered:
-                best[key] = max(best.get(key, ()), (lcs, answer, cosine))
+            if evidence := self._evidence(passages.words_of(key[0]), passages.start[passage], query):
+                best[key] = max(best.get(key, ()), (*evidence, cosine))
         for (row, item), (lcs, answer, cosine) in best.items():
             yield {"row": row, "item": item, "cosine": min(cosine, 1.0), "lcs": lcs, "answer": answer}
 
@@ -175,8 +178,8 @@ class _BlockSearch:
                 kept = cosine >= self.least[query]
                 yield from zip((first + row)[kept].tolist(), query[kept].tolist(), cosine[kept].tolist())
 
-    def _evidence(self, text: np.ndarray, start: int, query: int) -> tuple[float, float]:
-        """The share of the item that is found in order near a candidate, and the share of its answer."""
+    def _evidence(self, text: np.ndarray, start: int, query: int) -> tuple[float, float] | None:
+        """If the item has leaked near a candidate: the share of it that is found in order, and that of its answer."""
         number = self.items.owner[query]
         item, answer = self.items.words_of(number), self.answers.words_of(number)
         begin, slack = start - self.items.start[query], PASSAGE_WORDS + len(item) // 4
@@ -184,4 +187,14 @@ class _BlockSearch:
         answer = answer if len(answer) else item[-_CLOSING_WORDS:]
         weights = self.idf[answer & np.uint64(TERMS - 1)]
         lcs = common_subsequence_length(item.tolist(), region.tolist()) / len(item)
-        return lcs, float(weights[np.isin(answer, region)].sum() / weights.sum())
+        answered, wanted = float(weights[np.isin(answer, region)].sum() / weights.sum()), self.criteria
+        is_leak = (
+            lcs >= wanted.quoted
+            or (lcs >= wanted.paraphrased and answered >= wanted.answered)
+            or not _runs(item, wanted.excerpt_words).isdisjoint(_runs(region, wanted.excerpt_words))
+        )
+        return (lcs, answered) if is_leak else None
+
+
+def _runs(words: np.ndarray, length: int) -> set[bytes]:
+    return {words[start : start + length].tobytes() for start in range(len(words) - length + 1)}

@@ -45,7 +45,7 @@ def test_the_sketch_finds_the_leading_singular_values(spark):
     np.testing.assert_allclose(space.basis.T @ space.basis, np.eye(6), atol=1e-4)
 
 
-def test_a_paraphrase_needs_its_answer(spark, at_scale):
+def test_quotations_and_excerpts_leak_and_a_paraphrase_needs_its_answer(spark, at_scale):
     question, answer = prose(1, 30).split(), "forty zebras"
     reworded = " ".join(word if place % 3 else f"synonym{place}" for place, word in enumerate(question))
     rows = {
@@ -54,17 +54,19 @@ def test_a_paraphrase_needs_its_answer(spark, at_scale):
         3: reworded,
         4: f"{' '.join(sorted(question))} {answer}",
         5: answer,
+        6: " ".join(prose(2, 200).split()[100:125]),
     }
     documents = frame(spark, [(n, f"{prose(n + 10, 77)} {rows.get(n, '')} {prose(n + 99, 50)}") for n in range(60)])
     items = [(7, " ".join(question), answer), (8, prose(2, 200), None), (9, prose(10, 60), None)]
     found = by_id(find_leaks(documents, frame(spark, items, f"{ITEMS}, answer string"), "answer", block_bytes=100))
     leaked = {n: [match.item_id for match in row.matches] for n, row in found.items() if row.contaminated}
-    assert leaked == {0: [9], 1: [7], 2: [7]}
+    assert leaked == {0: [9], 1: [7], 2: [7], 6: [8]}
 
 
 def test_recall_against_brute_force_on_edited_items(spark, small_dir):
     draw, words_of = random.Random(8), lambda text: re.findall(r"[^\W_]+", text.lower())
-    items = {row["item_id"]: words_of(row["text"]) for row in pq.read_table(f"{small_dir}/benchmark.parquet").to_pylist()}
+    benchmark = pq.read_table(f"{small_dir}/benchmark.parquet").to_pylist()
+    items = {row["item_id"]: words_of(row["text"]) for row in benchmark}
     rows, planted = [], set()
     for document in pq.read_table(f"{small_dir}/documents.parquet").to_pylist():
         words, item = document["text"].split(), draw.choice(list(items))
