@@ -79,7 +79,8 @@ def train_language_models(
     rows = examples.selectExpr(
         "string(lang) AS lang", "string(text) AS text", f"pmod(xxhash64(text), {_HELD_BACK_ONE_IN}) = 0 AS held_back"
     ).where(r"lang IS NOT NULL AND text RLIKE '\\pL'")
-    counted = rows.mapInArrow(partial(_count_grams, _alphabet()), "lang string, held_back boolean, gram bigint, n bigint")
+    schema = "lang string, held_back boolean, gram bigint, n bigint"
+    counted = rows.mapInArrow(partial(_count_grams, _alphabet()), schema)
     sums = F.sum("n").alias("final"), F.expr("sum(IF(held_back, 0, n)) AS trial")
     entries = _with_lower_orders(store(counted.groupBy("lang", "gram").agg(*sums)))
     final, trial = _load_models(entries, max_entries)
@@ -87,7 +88,7 @@ def train_language_models(
 
 
 def identify_languages(documents: DataFrame, languages: LanguageModels) -> DataFrame:
-    """For every row ``doc_id``, ``lang_pred``, its posterior ``score``, its ``cross_entropy`` in bits, and ``rejected``.
+    """Every row's ``doc_id``, ``lang_pred``, posterior ``score``, ``cross_entropy`` in bits, and ``rejected``.
 
     ``lang_pred`` is the best learned language, on ties the first by name, and ``rejected`` says that the
     text doesn't look like it either. A text that is null, empty or without a letter is ``und``, rejected,
@@ -183,7 +184,8 @@ def _judge(
             best[judged], entropy[judged] = bits.argmin(axis=0), bits.min(axis=0) / counts[judged]
             score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
         found = [names.take(best), pa.array(score), pa.array(entropy, from_pandas=True), pa.array(counts)]
-        yield pa.record_batch([chunk[0], *found], [chunk.schema[0].name, "lang_pred", "score", "cross_entropy", "symbols"])
+        columns = [chunk.schema[0].name, "lang_pred", "score", "cross_entropy", "symbols"]
+        yield pa.record_batch([chunk[0], *found], columns)
 
 
 def _count_grams(alphabet: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

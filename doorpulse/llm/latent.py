@@ -155,13 +155,15 @@ def _gram_product(rows: DataFrame, passages: int, idf: np.ndarray, probe: np.nda
     return total
 
 
-def _multiply_batches(idf: np.ndarray, table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _multiply_batches(
+    idf: np.ndarray, table: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     total = np.zeros_like(table)
     for chunk in chunks(batches, 2 << 20):
         passages = Passages(chunk["text"])
         passages.add_transposed(passages.times(table) / passages.norms(idf)[:, None] ** 2, total)
     blocks = total[:TERMS].reshape(_SKETCH_BLOCKS, -1)
-    yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "values": [one.tobytes() for one in blocks]})
+    yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "values": list(map(bytes, blocks))})
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

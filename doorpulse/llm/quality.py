@@ -64,7 +64,8 @@ def score_quality(
     bad example among the labels, all texts with words are kept.
     """
     scored = _scored(keyed(documents, *_site_keys(host, path)), labels, max_training_rows)
-    return scored.selectExpr("doc_id", "text_score", "host_prior", "path_prior", "score", f"score >= {threshold} AS keep")
+    keep = f"score >= {threshold} AS keep"
+    return scored.selectExpr("doc_id", "text_score", "host_prior", "path_prior", "score", keep)
 
 
 def drop_low_quality(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from doorpulse.llm.substring_dedup import dedup_substrings
 from doorpulse.llm.toxicity import score_toxicity, train_toxicity_model
 from doorpulse.sources.tables import Tables
 
+SQL_FOLDER = Path(__file__).parent / "sql"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -60,9 +62,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a 20-word window seen earlier, where, and a digest of the rest."""
+    """How many words of each document lie in a 20-word window seen earlier, and a digest of the rest."""
     kept = dedup_substrings(Tables(spark, data_dir)["documents"])
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed_spans")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def drop_near_duplicates(
     single, repeated = without(documents, surplus), surplus.where("stays").select("doc")
     if repeated.isEmpty():
         return single
-    return single.union(look_up(whole_rows(documents), repeated, ["doc"], "semi").dropDuplicates(["doc"]).select("row.*"))
+    copies = look_up(whole_rows(documents), repeated, ["doc"], "semi")
+    return single.union(copies.dropDuplicates(["doc"]).select("row.*"))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import (
     ODD_FACTOR,
@@ -92,9 +91,8 @@ def train_toxicity_model(
     classes, the model gives every text the same score: near 1 if all labels are toxic, and else near 0.
     """
     labelled = look_up(texts(documents), store(binary_labels(labels, "toxic")), ["doc_id"], "inner")
-    labelled = store(
-        labelled.select("label", "text").distinct().selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS size")
-    )
+    described = labelled.selectExpr("label", "text", "xxhash64(text) AS draw", "octet_length(text) AS size")
+    labelled = store(described.distinct())
     totals = {0: 0, 1: 0} | dict(labelled.groupBy("label").count().collect())
     rate = (totals[1] + 0.01) / (totals[0] + totals[1] + 1)
     counts = np.zeros((2, _SLOTS), np.float32)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from doorpulse import llm
+from doorpulse.llm.queries import SQL_FOLDER
 from doorpulse.session import small_frame
 from doorpulse.sql_files import read_sql
 
@@ -62,4 +61,4 @@ def awkward_rows() -> Rows:
 def stated_in_sql(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        return pa.table(connection.sql(read_sql(name, Path(llm.__file__).parent / "sql")))
+        return pa.table(connection.sql(read_sql(name, SQL_FOLDER)))

@@ -72,9 +72,10 @@ def test_unknown_languages_are_rejected_and_known_ones_rarely(spark, languages):
 def test_awkward_and_empty_tables(awkward, nothing):
     found = identify_languages(awkward, train_language_models(awkward)).collect()
     lettered = sum(any(map(str.isalpha, text or "")) for _, text in awkward_rows())
-    assert Counter((row.lang_pred, row.score) for row in found) == {("xx", 1): lettered, ("und", 0): len(found) - lettered}
+    verdicts = Counter((row.lang_pred, row.score) for row in found)
+    assert verdicts == {("xx", 1): lettered, ("und", 0): len(awkward_rows()) - lettered}
     untrained = train_language_models(nothing)
-    assert identify_languages(awkward, untrained).select("lang_pred", "rejected").distinct().collect() == [("und", True)]
+    assert {(row.lang_pred, row.rejected) for row in identify_languages(awkward, untrained).take(99)} == {("und", True)}
     assert identify_languages(nothing, untrained).isEmpty()
 
 

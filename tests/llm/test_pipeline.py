@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from doorpulse import cli, llm
 from doorpulse.llm.simhash import near_duplicates
 from doorpulse.session import store
 from doorpulse.sources.tables import Tables
@@ -44,3 +45,9 @@ def test_tasks_need_no_installed_package(tiny_dir, tmp_path):
     jobs = ["near_duplicate_groups", "repeated_passage_removal", "quality_scores", "toxicity_scores"]
     jobs += ["benchmark_leaks", "packed_pieces", "language_predictions"]
     run_without_package([f"doorpulse.llm.queries.{job}" for job in jobs], tiny_dir, tmp_path)
+
+
+def test_the_ten_jobs_are_commands(spark, tiny_dir, tmp_path):
+    assert len(cli.find_jobs([llm])) == 10
+    cli.main(["packed_pieces", tiny_dir, "--save", str(tmp_path / "pieces")], [llm])
+    assert spark.read.parquet(str(tmp_path / "pieces")).count() >= Tables(spark, tiny_dir)["documents"].count()

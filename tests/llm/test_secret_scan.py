@@ -18,7 +18,8 @@ from tests.llm.corpora import awkward_rows, by_id, frame, in_order
 
 RULES = BASE_RULES + FORMAT_RULES
 PIECES = ["token", "PassWD", "api_key", "APIKEY", "ſecret", "AKIA", "=", ": ", '"', " ", "\n", "\U0001f6aa", "İ"]
-PIECES += ["0123abcd", "ZZZZ9999", "a.b/c+d", "ghp_" + "x" * 36, "https://me:pw@host", "-----BEGIN RSA PRIVATE KEY-----"]
+PIECES += ["0123abcd", "ZZZZ9999", "a.b/c+d", "ghp_" + "x" * 36, "https://me:pw@host"]
+PIECES += ["-----BEGIN RSA PRIVATE KEY-----"]
 
 
 def brute_force(text: str | None, rules=RULES) -> list[tuple[str, int, int]]:
@@ -38,12 +39,15 @@ def check(documents, rows):
 
 def test_queries_hold_the_mandatory_trigrams():
     assert trigram_query("AKIA[A-Z0-9]+") == {frozenset({"aki", "kia"})}
-    assert trigram_query("(abc|de?fg).*xyz") == set(map(frozenset, [("abc", "xyz"), ("dfg", "xyz"), ("def", "efg", "xyz")]))
+    options = [("abc", "xyz"), ("dfg", "xyz"), ("def", "efg", "xyz")]
+    assert trigram_query("(abc|de?fg).*xyz") == set(map(frozenset, options))
     assert [trigram_query(pattern) for pattern in ("[0-9a-f]+", "abc|x", "(abc)?", "(abc)*d")] == [ANY_TEXT] * 4
     assert [rule.kind for rule in BASE_RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
 
 
-@pytest.mark.parametrize("pattern", [BASE_RULES[0].pattern, "a(bc)+d[ef]{2}gh[ij]k?l", "(ab|cd)(ef|g+)[hi][jk][lm][no][pq]"])
+@pytest.mark.parametrize(
+    "pattern", [BASE_RULES[0].pattern, "a(bc)+d[ef]{2}gh[ij]k?l", "(ab|cd)(ef|g+)[hi][jk][lm][no][pq]"]
+)
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(data=strategies.data())
 def test_no_match_fails_its_query(pattern, data):

@@ -64,7 +64,7 @@ def test_awkward_and_empty_tables(awkward, nothing):
     assert in_order(found) == in_order(expected)
     kept = drop_near_duplicates(awkward)
     assert kept.columns == awkward.columns and kept.where("row <> 'mine' OR doc <> 'mine'").isEmpty()
-    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [-(2**63), 100, 103, 104, 105, 107, 107, 108, 109]
+    assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 100, 103, 104, 105, 107, 107, 108, 109]
     assert near_duplicates(nothing).isEmpty()
 
 

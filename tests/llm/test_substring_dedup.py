@@ -65,5 +65,5 @@ def test_awkward_and_empty_tables(awkward, nothing):
 
 
 def test_the_job_equals_its_sql(spark, small_dir):
-    found = repeated_passage_removal(spark, small_dir).drop("removed_spans")
+    found = repeated_passage_removal(spark, small_dir)
     assert_same_rows(found, stated_in_sql("repeated_passage_removal", small_dir))
