@@ -47,8 +47,9 @@ def dedup_lines(
 
     Every row comes back with ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and the
     ``dropped_lines``, numbered from 0. Identical texts, and so repeated rows, count once: they are
-    copies, not boilerplate. With ``keep_first`` the smallest id of each template keeps its lines. Blank
-    lines always stay, and a null or empty text comes back empty, with no lines.
+    copies, not boilerplate. With ``keep_first`` the smallest id of each template keeps its lines, and so
+    do its copies: identical texts always stay identical. Blank lines always stay, and a null or empty
+    text comes back empty, with no lines.
     """
     return _with_kept_text(keyed(documents), min_documents, keep_first, tree).selectExpr(
         "doc_id",
@@ -136,17 +137,17 @@ def _with_kept_text(rows: DataFrame, min_documents: int, keep_first: bool, tree:
     lines = line_templates(rows, min_documents, tree)
     recurring = store(
         lines.groupBy("template", "doc.version")
-        .agg(F.min("doc.id").alias("first_id"))
+        .agg(F.min("doc.id").alias("id"))
         .groupBy("template")
-        .agg(F.count("*").alias("texts"), F.min("first_id").alias("first_id"))
+        .agg(F.count("*").alias("texts"), F.min("id").alias("first_id"))
         .where(f"texts >= {min_documents}")
     )
-    dropped = store(
-        look_up(lines, recurring, ["template"], "inner")
-        .where("doc.id > first_id" if keep_first else "true")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
-    )
+    surplus = look_up(lines, recurring, ["template"], "inner")
+    if keep_first:
+        surplus = store(surplus.withColumn("version", F.col("doc.version")))
+        firsts = store(surplus.where("doc.id = first_id").select("template", "version").distinct())
+        surplus = look_up(surplus, firsts, firsts.columns, "anti")
+    dropped = store(surplus.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines")))
     # The runs of lines between the dropped ones, which takes linear time however many there are.
     kept_runs = """transform(array(split(text, '\\n')), lines -> zip_with(
         concat(array(-1), dropped_lines), concat(dropped_lines, array(size(lines))),

@@ -80,3 +80,9 @@ def test_the_job_equals_a_tree_built_in_memory(spark, small_dir):
     found = as_tuples(boilerplate_removal(spark, small_dir).select("doc_id", "text"))
     assert found == brute_force(rows, 5)
     assert 0.9 < sum(len(text) for _, text in found) / sum(len(text) for _, text in rows) < 1
+
+
+def test_copies_of_the_first_document_stay_its_copies(spark):
+    rows = [(number, f"{word} stands alone\nall rights reserved") for number, word in enumerate("a b c d e a".split())]
+    kept = {row.doc_id: row.text for row in drop_recurring_lines(frame(spark, rows), keep_first=True).collect()}
+    assert kept[0] == kept[5] == rows[0][1] and kept[1] == "b stands alone"
