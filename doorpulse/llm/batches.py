@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -63,12 +65,21 @@ def join_words(vocabulary: pa.Array, ids: np.ndarray, counts: np.ndarray) -> pa.
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``size`` bytes of ``text``. No text is cut, and no slice is empty."""
+    """Slices of a task's batches with about ``size`` bytes of ``text``. No text is cut, and no slice is empty."""
+    release_memory()
     for batch in batches:
         weights = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
         starts = np.flatnonzero(run_starts(starts_of(weights) // size))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:

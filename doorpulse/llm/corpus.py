@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ from doorpulse.operators.joins import lookup_join
 LAST_ID = 2**63 - 1
 DOC_TYPE = "struct<id: bigint, version: bigint>"
 MAX_BROADCAST_BYTES = 32 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def texts(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -34,6 +39,16 @@ def whole_rows(documents: DataFrame) -> DataFrame:
     return keyed(documents, F.struct("*").alias("row"))
 
 
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of a few megabytes. This sets the session's batch size, unless it has its own.
+
+    A batch is held several times outside the executor's heap, and by default one of texts is ten times as large.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(work, schema)
+
+
 def look_up(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left", width: str = "0") -> DataFrame:
     """Join with a stored table that has few rows per key (inner, left, semi or anti).
 

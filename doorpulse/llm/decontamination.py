@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import chunks
-from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, without
+from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, map_texts, without
 from doorpulse.llm.latent import PASSAGE_WORDS, RANK, TERMS, LatentSpace, Passages, fit_latent_space
 from doorpulse.operators.frames import union_all
 from doorpulse.session import store
@@ -108,7 +108,7 @@ def _leaks(
     space = fit_latent_space(rows, items, rank)
     schema = f"doc {DOC_TYPE}, item_id bigint, cosine double, lcs double, answer double"
     found = union_all(
-        store(rows.select("doc", "text").mapInArrow(partial(_search_batches, space, block, criteria), schema))
+        store(map_texts(rows.select("doc", "text"), partial(_search_batches, space, block, criteria), schema))
         for block in _blocks(items, block_bytes)
     )
     matches = F.sort_array(F.collect_set(F.struct("item_id", "cosine", "lcs", "answer")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import chunks, scramble, starts_of
-from doorpulse.llm.corpus import look_up, texts
+from doorpulse.llm.corpus import look_up, map_texts, texts
 from doorpulse.operators.frames import union_all
 from doorpulse.session import small_frame, store
 
@@ -80,7 +80,7 @@ def train_language_models(
         "string(lang) AS lang", "string(text) AS text", f"pmod(xxhash64(text), {_HELD_BACK_ONE_IN}) = 0 AS held_back"
     ).where(r"lang IS NOT NULL AND text RLIKE '\\pL'")
     schema = "lang string, held_back boolean, gram bigint, n bigint"
-    counted = rows.mapInArrow(partial(_count_grams, _alphabet()), schema)
+    counted = map_texts(rows, partial(_count_grams, _alphabet()), schema)
     sums = F.sum("n").alias("final"), F.expr("sum(IF(held_back, 0, n)) AS trial")
     entries = _with_lower_orders(store(counted.groupBy("lang", "gram").agg(*sums)))
     final, trial = _load_models(entries, max_entries)
@@ -166,7 +166,7 @@ def _with_excess(judged: DataFrame, usual_bits: dict[str, float]) -> DataFrame:
 def _best_languages(rows: DataFrame, models: dict[str, CharacterModel], other_column: str) -> DataFrame:
     schema = f"{other_column}, lang_pred string, score double, cross_entropy double, symbols bigint"
     lettered = rows.withColumn("text", F.expr(r"IF(text RLIKE '\\pL', text, '')"))
-    return lettered.mapInArrow(partial(_judge, _alphabet(), models), schema)
+    return map_texts(lettered, partial(_judge, _alphabet(), models), schema)
 
 
 def _judge(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doorpulse.llm.batches import chunks, numbered, ranges, split_terms, starts_of
+from doorpulse.llm.corpus import map_texts
 from doorpulse.ml import SEED
 
 RANK = 128
@@ -126,7 +127,7 @@ def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _term_counts(rows: DataFrame) -> tuple[np.ndarray, int]:
     """In how many passages each term occurs, and the number of passages."""
-    counted = rows.select("text").mapInArrow(_count_batches, "term bigint, n bigint").groupBy("term").sum("n")
+    counted = map_texts(rows.select("text"), _count_batches, "term bigint, n bigint").groupBy("term").sum("n")
     term, n = (column.to_numpy() for column in counted.toArrow().columns)
     counts = np.bincount(term, n, TERMS + 1)
     return counts, int(counts[_PADDING])
@@ -134,7 +135,7 @@ def _term_counts(rows: DataFrame) -> tuple[np.ndarray, int]:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(TERMS + 1, np.int64)
-    for chunk in chunks(batches, 4 << 20):
+    for chunk in chunks(batches, 2 << 20):
         passages = Passages(chunk["text"])
         counts[:TERMS] += np.bincount(passages.terms[passages.is_new_term()], minlength=TERMS)[:TERMS]
         counts[_PADDING] += len(passages.first)
@@ -146,7 +147,7 @@ def _gram_product(rows: DataFrame, passages: int, idf: np.ndarray, probe: np.nda
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, 1 + passages // TERMS), passages // _PASSAGES_PER_TASK)
     schema, table = "block int, values binary", (idf[:, None] * probe).astype(np.float32)
-    products = rows.select("text").coalesce(tasks).mapInArrow(partial(_multiply_batches, idf, table), schema)
+    products = map_texts(rows.select("text").coalesce(tasks), partial(_multiply_batches, idf, table), schema)
     total = np.zeros(probe.shape)
     blocks = total[:TERMS].reshape(_SKETCH_BLOCKS, -1)
     for block, values in products.groupBy("block").applyInArrow(_add_blocks, schema).collect():

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from doorpulse.llm.batches import chunks, split_words, starts_of, to_lists
-from doorpulse.llm.corpus import look_up, texts
+from doorpulse.llm.corpus import look_up, map_texts, texts
 from doorpulse.session import small_frame, store
 
 SEQUENCE_TOKENS = 4096
@@ -50,7 +50,7 @@ def pack_documents(
     # A Python worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     shared = spark.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
     schema = "doc_id bigint, part int, part_offset bigint, doc_tokens bigint, ids binary"
-    tokenized = store(texts(documents).mapInArrow(partial(_tokenize, shared, end_id), schema))
+    tokenized = store(map_texts(texts(documents), partial(_tokenize, shared, end_id), schema))
 
     totals = dict(sorted(tokenized.groupBy("part").agg(F.sum("doc_tokens")).collect()))
     bases = ({"part": part, "base": base} for part, base in zip(totals, accumulate(totals.values(), initial=0)))
@@ -101,7 +101,7 @@ def _tokenize(shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch])
     if not kept:
         kept["encoder"] = _Encoder(definition)
     ending, before = np.array(end_id, _ID).tobytes(), 0
-    for chunk in chunks(batches, 4 << 20):
+    for chunk in chunks(batches, 2 << 20):
         ids = pc.binary_join_element_wise(kept["encoder"].encode(chunk["text"]), ending, b"")
         counts = pc.binary_length(ids).to_numpy().astype(np.int64) // _ID.itemsize
         yield pa.record_batch(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import chunks, run_starts, sigmoid, split_words
-from doorpulse.llm.corpus import DOC_TYPE, binary_labels, keyed, look_up
+from doorpulse.llm.corpus import DOC_TYPE, binary_labels, keyed, look_up, map_texts
 from doorpulse.session import store
 
 MAX_TRAINING_ROWS = 50_000
@@ -89,7 +89,7 @@ def _site_keys(host: Column | str, path: Column | str) -> tuple[Column, Column]:
 def _scored(rows: DataFrame, labels: DataFrame, max_training_rows: int) -> DataFrame:
     """The texts are read once. Everything after that works on a few numbers per row."""
     schema = f"doc_id bigint, host bigint, path bigint, doc {DOC_TYPE}, words bigint, "
-    described = rows.mapInArrow(_describe, schema + ", ".join(f"{name} float" for name in FEATURES))
+    described = map_texts(rows, _describe, schema + ", ".join(f"{name} float" for name in FEATURES))
     described = store(look_up(described, store(binary_labels(labels, "quality")), ["doc_id"]))
     judged = (
         described.withColumn("logit", _fit_classifier(described, max_training_rows))
@@ -193,7 +193,7 @@ def _logistic_weights(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 4 << 20):
+    for chunk in chunks(batches, 2 << 20):
         words = split_words(chunk["text"])
         owner, count = words.owners(), np.maximum(words.counts, 1)
         of_word = {name: pc.match_substring_regex(words.vocabulary, kind) for name, kind in _WORD_KINDS.items()}

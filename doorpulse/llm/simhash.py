@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import chunks, numbered
-from doorpulse.llm.corpus import DOC_TYPE, LAST_ID, keyed, look_up, whole_rows, without
+from doorpulse.llm.corpus import DOC_TYPE, LAST_ID, keyed, look_up, map_texts, whole_rows, without
 from doorpulse.ml.clustering.components import component_roots, connected_components
 from doorpulse.session import store
 
@@ -69,7 +69,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     Words are split at ASCII white space, with A to Z in lower case. A text with too few is one shingle.
     """
     schema = f"doc {DOC_TYPE}, doc_id bigint, fingerprint bigint"
-    return keyed(documents).mapInArrow(partial(_fingerprint_batches, shingle_words), schema)
+    return map_texts(keyed(documents), partial(_fingerprint_batches, shingle_words), schema)
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, list_size: int = LIST_SIZE) -> DataFrame:

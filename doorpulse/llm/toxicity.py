@@ -31,7 +31,7 @@ from doorpulse.llm.batches import (
     starts_of,
     string_hashes,
 )
-from doorpulse.llm.corpus import binary_labels, look_up, texts
+from doorpulse.llm.corpus import binary_labels, look_up, map_texts, texts
 from doorpulse.llm.gru import Adam, Weights, backward, forward, initial_weights
 from doorpulse.ml import SEED
 from doorpulse.session import store
@@ -96,7 +96,7 @@ def train_toxicity_model(
     totals = {0: 0, 1: 0} | dict(labelled.groupBy("label").count().collect())
     rate = (totals[1] + 0.01) / (totals[0] + totals[1] + 1)
     counts = np.zeros((2, _SLOTS), np.float32)
-    counted = labelled.select("label", "text").mapInArrow(_count_slots, "label int, slot bigint, n bigint")
+    counted = map_texts(labelled.select("label", "text"), _count_slots, "label int, slot bigint, n bigint")
     label, slot, n = (column.to_numpy() for column in counted.groupBy("label", "slot").sum("n").toArrow().columns)
     counts[label, slot] = n
     samples = [_sample(labelled.where(f"label = {label}"), max_rows // 2, max_bytes // 2) for label in (0, 1)]
@@ -110,7 +110,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     scored as one empty window. Rows are scored one by one, repeated or not, and nothing is shuffled.
     """
     schema = "doc_id bigint, score double, n_windows bigint, worst_window bigint"
-    scored = texts(documents).mapInArrow(partial(_score_batches, model), schema)
+    scored = map_texts(texts(documents), partial(_score_batches, model), schema)
     return scored.selectExpr("doc_id", "score", f"int(score >= {threshold}D) AS predicted", "n_windows", "worst_window")
 
 
