@@ -3,6 +3,9 @@
 Spark counts the 4-grams of all training texts and derives the lower orders from them. Each language's
 model is a set of sorted hash arrays. A text gets the language whose model needs the fewest bits per
 character, and is flagged if that is still more than held-back texts of the language need.
+
+No n-gram is pruned. Models that outgrow a task are cut into shards by context, and a text's bits are the
+sum of what each shard charges for the characters that follow its contexts.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.llm.batches import chunks, scramble, starts_of
+from doorpulse.llm.batches import chunks, scramble, starts_of, to_lists
 from doorpulse.llm.corpus import look_up, map_texts, texts
 from doorpulse.operators.frames import union_all
 from doorpulse.session import small_frame, store
 
 UNDETERMINED = "und"
-MAX_ENTRIES = 4_000_000
+SHARD_ENTRIES = 4_000_000
 REJECT_RATE = 0.01
 
 # Four symbols of 16 bits make one integer, with the newest symbol in the lowest bits.
@@ -33,6 +37,9 @@ _ORDER, _BITS = 4, 16
 _START, _SPACE = 0, ord(" ")
 _HELD_BACK_ONE_IN = 8
 _STEADY_LENGTH = 500
+# A gram's context read backwards. In that order, a context lies next to the shorter ones that it falls back on.
+_ROUTE = "(((gram >> 16) & 65535) << 32) | (((gram >> 32) & 65535) << 16) | (gram >>> 48)"
+_ALL_ROUTES = range(1 << 48)
 
 
 class HashArray(NamedTuple):
@@ -58,23 +65,46 @@ class HashArray(NamedTuple):
 CharacterModel = list[tuple[HashArray, HashArray]]
 
 
+class Shard(NamedTuple):
+    """Of each language's model, all that is needed for the grams whose context is among the ``routes``."""
+
+    routes: range
+    models: list[CharacterModel]
+
+
+class StoredModels(NamedTuple):
+    """A stored row per ``lang``, ``length`` and ``gram`` with its ``discounted`` probability, and where to cut them."""
+
+    entries: DataFrame
+    names: list[str]
+    cuts: list[int]
+
+    def shards(self) -> Iterator[Shard]:
+        """Load one shard after the other. There is always one."""
+        shift = f"({_BITS} * ({_ORDER} - length))"
+        for start, stop in pairwise(self.cuts):
+            needed = f"(({_ROUTE}) >> {shift}) BETWEEN ({start}L >> {shift}) AND ({stop - 1}L >> {shift})"
+            table = self.entries.where(needed).toArrow()
+            yield Shard(range(start, stop), [_hash_arrays(table.filter(pc.field("lang") == n)) for n in self.names])
+
+
 class LanguageModels(NamedTuple):
     """A model per language, the bits per character that its texts usually need, and the excess that is tolerated."""
 
-    models: dict[str, CharacterModel]
+    models: StoredModels
     usual_bits: dict[str, float]
     tolerance: float
 
 
 def train_language_models(
-    examples: DataFrame, reject_rate: float = REJECT_RATE, max_entries: int = MAX_ENTRIES
+    examples: DataFrame, reject_rate: float = REJECT_RATE, shard_entries: int = SHARD_ENTRIES
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter; repeats count each time.
 
     Rejection is calibrated on an eighth of the texts, under models counted without them, so that about
-    ``reject_rate`` of genuine texts are flagged. The final models count everything. As they are sent to
-    every task, they hold at most ``max_entries`` n-grams together; the probability of any rarer ones is
-    passed on to the order below.
+    ``reject_rate`` of genuine texts are flagged. The final models count everything and keep every n-gram.
+    They go to the tasks in shards of about ``shard_entries``, with one scan of the texts for each; the
+    results don't depend on that size.
     """
     rows = examples.selectExpr(
         "string(lang) AS lang", "string(text) AS text", f"pmod(xxhash64(text), {_HELD_BACK_ONE_IN}) = 0 AS held_back"
@@ -83,7 +113,7 @@ def train_language_models(
     counted = map_texts(rows, partial(_count_grams, _alphabet()), schema)
     sums = F.sum("n").alias("final"), F.expr("sum(IF(held_back, 0, n)) AS trial")
     entries = _with_lower_orders(store(counted.groupBy("lang", "gram").agg(*sums)))
-    final, trial = _load_models(entries, max_entries)
+    final, trial = _discounted_models(entries, shard_entries)
     return LanguageModels(final, *_calibrate(rows.where("held_back"), trial, reject_rate))
 
 
@@ -128,27 +158,39 @@ def _with_lower_orders(top: DataFrame) -> DataFrame:
     return store(look_up(entries, store(totals), key, "inner", "octet_length(lang)").drop("context"))
 
 
-def _load_models(entries: DataFrame, max_entries: int) -> tuple[dict[str, CharacterModel], dict[str, CharacterModel]]:
-    """The final models and those without the held-back texts. Discounts and totals come from all n-grams."""
+def _discounted_models(entries: DataFrame, shard_entries: int) -> Iterator[StoredModels]:
+    """The final models, and then those without the held-back texts."""
+    key, counts = ["lang", "length"], ("final", "trial")
     once, twice = "(count_if({0} = 1) + 1)", "(count_if({0} = 2) + 1)"
-    discounts = (F.expr(f"{once} / ({once} + 2 * {twice}) AS {{0}}".format(name)) for name in ("final", "trial"))
-    groups = sorted(entries.groupBy("lang", "length").agg(F.count("*").alias("size"), *discounts).collect())
-    if sum(group.size for group in groups) > max_entries:
-        entries = entries.orderBy(F.desc("final"), "length", "gram", "lang").limit(max_entries)
-    table, models = entries.toArrow(), {"final": {}, "trial": {}}
-    for group in groups:
-        own = table.filter((pc.field("lang") == group.lang) & (pc.field("length") == group.length))
-        for name, by_language in models.items():
-            seen = own.filter(pc.field(name) > 0)
-            grams = seen["gram"].to_numpy().view(np.uint64)
-            discounted = (seen[name].to_numpy() - group[name]) / seen[f"{name}_total"].to_numpy()
-            contexts, which = np.unique(grams >> np.uint64(_BITS), return_inverse=True)
-            tables = HashArray.of(grams, discounted), HashArray.of(contexts, 1 - np.bincount(which, discounted))
-            by_language.setdefault(group.lang, []).append(tables)
-    return models["final"], models["trial"]
-
-
-def _calibrate(held_back: DataFrame, models: dict[str, CharacterModel], rate: float) -> tuple[dict[str, float], float]:
+    discounts = (F.expr(f"{once} / ({once} + 2 * {twice}) AS {{0}}_discount".format(count)) for count in counts)
+    orders = store(entries.groupBy(key).agg(F.count("*").alias("size"), *discounts))
+    sizes = orders.select("lang", "size").collect()
+    names = sorted({order.lang for order in sizes})
+    cuts = _even_cuts(entries, shards=-(-sum(order.size for order in sizes) // shard_entries))
+    entries = look_up(entries, orders, key, "inner", "octet_length(lang)")
+    for count in counts:
+        discounted = f"({count} - {count}_discount) / {count}_total AS discounted"
+        yield StoredModels(entries.where(f"{count} > 0").selectExpr(*key, "gram", discounted), names, cuts)
+
+
+def _even_cuts(entries: DataFrame, shards: int) -> list[int]:
+    """Shards part between contexts, and a context has at most one entry per symbol and language."""
+    shares = [number / shards for number in range(1, shards)]
+    inner = entries.select(F.percentile_approx(F.expr(_ROUTE), shares, 100 * shards)).first()[0] if shares else []
+    return sorted({_ALL_ROUTES.start, *inner, _ALL_ROUTES.stop})
+
+
+def _hash_arrays(entries: pa.Table) -> CharacterModel:
+    model = []
+    for length in range(1, _ORDER + 1):
+        own = entries.filter(pc.field("length") == length)
+        grams, discounted = own["gram"].to_numpy().view(np.uint64), own["discounted"].to_numpy()
+        contexts, which = np.unique(grams >> np.uint64(_BITS), return_inverse=True)
+        model.append((HashArray.of(grams, discounted), HashArray.of(contexts, 1 - np.bincount(which, discounted))))
+    return model
+
+
+def _calibrate(held_back: DataFrame, models: StoredModels, rate: float) -> tuple[dict[str, float], float]:
     genuine = store(_best_languages(held_back.select("lang", "text"), models, "lang string").where("lang = lang_pred"))
     usual = dict(genuine.groupBy("lang").agg(F.percentile_approx("cross_entropy", 0.5)).collect())
     tolerance = _with_excess(genuine, usual).select(F.percentile_approx("excess", 1 - rate)).first()[0]
@@ -163,29 +205,56 @@ def _with_excess(judged: DataFrame, usual_bits: dict[str, float]) -> DataFrame:
     return look_up(judged, usual, ["lang_pred"]).withColumn("excess", excess)
 
 
-def _best_languages(rows: DataFrame, models: dict[str, CharacterModel], other_column: str) -> DataFrame:
-    schema = f"{other_column}, lang_pred string, score double, cross_entropy double, symbols bigint"
-    lettered = rows.withColumn("text", F.expr(r"IF(text RLIKE '\\pL', text, '')"))
-    return map_texts(lettered, partial(_judge, _alphabet(), models), schema)
+def _best_languages(rows: DataFrame, models: StoredModels, other_column: str) -> DataFrame:
+    names = F.array(*map(F.lit, models.names)).cast("array<string>")
+    best = F.try_element_at(names, F.expr("int(array_position(bits, fewest))"))
+    return (
+        _total_bits(rows, models, other_column)
+        .withColumn("fewest", F.expr("IF(symbols > 0, array_min(bits), NULL)"))
+        .select(
+            rows.columns[0],
+            F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.expr("nvl2(fewest, 1 / aggregate(bits, 0D, (sum, own) -> sum + pow(2, fewest - own)), 0D) AS score"),
+            F.expr("try_divide(fewest, symbols) AS cross_entropy"),
+            "symbols",
+        )
+    )
+
+
+def _total_bits(rows: DataFrame, models: StoredModels, other_column: str) -> DataFrame:
+    """Every row's number of ``symbols`` and the ``bits`` that each language needs for them. No text is shuffled."""
+    schema = f"{other_column}, digest string, symbols bigint, bits array<double>"
+    lettered = rows.withColumns({"text": F.expr(r"IF(text RLIKE '\\pL', text, '')"), "digest": F.md5("text")})
+    charge = lambda shard: store(map_texts(lettered, partial(_charge, _alphabet(), shard), schema))
+    first, *others = map(charge, models.shards())
+    if not others:
+        return first
+    sums = F.array(*(F.sum(F.col("bits")[number]) for number in range(len(models.names))))
+    rest = union_all(part.dropDuplicates(["digest"]) for part in others).groupBy("digest").agg(sums.alias("rest"))
+    joined = look_up(first, store(rest), ["digest"], "inner", "32 + 8 * size(rest)")
+    return joined.withColumn("bits", F.expr("zip_with(bits, rest, (one, other) -> one + other)"))
 
 
-def _judge(
-    alphabet: np.ndarray, models: dict[str, CharacterModel], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    names = pa.array([*models, UNDETERMINED])
+def _charge(alphabet: np.ndarray, shard: Shard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 2 << 20):
         grams, counts = _packed_grams(alphabet, chunk["text"])
-        best, score, entropy = np.full(len(chunk), len(models)), np.zeros(len(chunk)), np.full(len(chunk), np.nan)
-        if models and len(grams):
+        bits = np.zeros((len(chunk), len(shard.models)))
+        if len(grams):
             coded, judged = pa.array(grams).dictionary_encode(), counts > 0
             which, firsts = coded.indices.to_numpy().astype(np.intp), starts_of(counts)[judged]
-            costs = -np.log2(gram_probabilities(list(models.values()), coded.dictionary.to_numpy()))
-            bits = np.array([np.add.reduceat(cost[which], firsts) for cost in costs])
-            best[judged], entropy[judged] = bits.argmin(axis=0), bits.min(axis=0) / counts[judged]
-            score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        found = [names.take(best), pa.array(score), pa.array(entropy, from_pandas=True), pa.array(counts)]
-        columns = [chunk.schema[0].name, "lang_pred", "score", "cross_entropy", "symbols"]
-        yield pa.record_batch([chunk[0], *found], columns)
+            for language, costs in enumerate(_gram_costs(shard, coded.dictionary.to_numpy())):
+                bits[judged, language] = np.add.reduceat(costs[which], firsts)
+        by_language = to_lists(bits.ravel(), np.full(len(chunk), len(shard.models)))
+        yield chunk.drop_columns("text").append_column("symbols", pa.array(counts)).append_column("bits", by_language)
+
+
+def _gram_costs(shard: Shard, grams: np.ndarray) -> np.ndarray:
+    """Bits by language and gram; 0 for the grams that another shard charges for."""
+    routes = grams.view("<u2").reshape(-1, _ORDER)[:, 1:] @ np.array([1 << 32, 1 << 16, 1])
+    own = (routes >= shard.routes.start) & (routes < shard.routes.stop)
+    costs = np.zeros((len(shard.models), len(grams)))
+    costs[:, own] = -np.log2(gram_probabilities(shard.models, grams[own]))
+    return costs
 
 
 def _count_grams(alphabet: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,16 +51,24 @@ def test_cross_entropy_follows_the_recursion(spark, languages):
     assert (found.lang_pred, found.cross_entropy) == ("aa", pytest.approx(expected, rel=1e-5))
 
 
-@pytest.mark.parametrize("max_entries", [10**6, 150])
-def test_probabilities_sum_to_one_also_in_a_pruned_model(examples, at_scale, max_entries):
-    models = list(train_language_models(examples, max_entries=max_entries).models.values())
-    assert sum(len(grams.hashes) for model in models for grams, _ in model) <= max_entries
+def test_probabilities_sum_to_one(languages):
+    ((_, models),) = languages.models.shards()
     for context in (" ka", "sch", "xyz"):
         packed = int.from_bytes(context.encode("utf-16-be")) << 16
         totals = gram_probabilities(models, np.arange(packed, packed + 2**16, dtype=np.uint64)).sum(axis=1)
         np.testing.assert_allclose(totals, 1, atol=1e-5)
 
 
+def test_results_do_not_depend_on_the_size_of_the_shards(spark, examples, languages, at_scale):
+    sharded = train_language_models(examples, shard_entries=300)
+    sizes = [sum(len(grams.hashes) for model in models for grams, _ in model) for _, models in sharded.models.shards()]
+    assert len(sizes) > 2 and max(sizes) < 400
+    rows = [(seed, text) for seed, (_, text) in enumerate(EXAMPLES[::30])] + [(-1, "Quite foreign"), (-2, None)]
+    documents = frame(spark, rows + rows[:3])
+    found, expected = (sorted(identify_languages(documents, models).collect()) for models in (sharded, languages))
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row)) for row in expected]
+
+
 def test_unknown_languages_are_rejected_and_known_ones_rarely(spark, languages):
     known = [(seed, prose(seed, 40, LANGUAGES["cc"])) for seed in range(1000, 1200)]
     foreign = [(-1, "The quick brown fox jumps over the lazy dog."), (-2, "これは日本語の文章です")]
