@@ -1,8 +1,9 @@
 """Finding benchmark items, quoted or paraphrased, in a corpus by latent semantic retrieval.
 
 Every passage of every document is projected into a latent space and compared by cosine with the passages
-of the benchmark. Around each candidate, the longest common subsequence with the item and the presence of
-the item's answer decide whether it has leaked.
+of the benchmark. An excerpt can be too small a part of its passage to show there, so every run of words is
+also looked up in an index of the items' runs. Around each candidate, the longest common subsequence with the
+item and the presence of the item's answer decide whether it has leaked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.llm.batches import chunks
+from doorpulse.llm.batches import ODD_FACTOR, chunks, run_starts
 from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, map_texts, without
 from doorpulse.llm.latent import PASSAGE_WORDS, RANK, TERMS, LatentSpace, Passages, fit_latent_space
 from doorpulse.operators.frames import union_all
@@ -29,6 +30,7 @@ _COMMON_DIRECTIONS = 16
 _ITEM_BYTES = 64
 _SCORES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 12
+_FILTER_BITS = 22
 # The latent cosine is an estimate, so it has to reach only this share of the exact one's minimum.
 _LATENT_MARGIN = 0.8
 _MATCH = pa.schema({"row": pa.int64(), "item": pa.int64()} | dict.fromkeys(("cosine", "lcs", "answer"), pa.float64()))
@@ -41,7 +43,7 @@ class LeakCriteria:
     A passage is a candidate from a TF-IDF cosine of ``min_cosine`` with a passage of the item; less is
     asked of items that are too short to fill one. The item has leaked if ``quoted`` of its words appear
     there in their order, or if ``paraphrased`` of them do and so does ``answered`` of its answer's weight.
-    So that a part of a long item counts too, ``excerpt_words`` of them in a row are also enough.
+    So that a part of a long item counts too, ``excerpt_words`` of them in a row are also enough, at any cosine.
     """
 
     min_cosine: float = 0.35
@@ -138,6 +140,30 @@ def _search_batches(
         yield pa.record_batch(keys | {name: found[name] for name in ("cosine", "lcs", "answer")})
 
 
+class _RunIndex:
+    """The hashes of the items' runs of ``length`` words, each with the passages in which it begins."""
+
+    def __init__(self, items: Passages, length: int):
+        keys = _run_hashes(items.hashes, length)
+        queries = items.holding(np.arange(len(keys)), length)
+        self.keys, self.queries = _distinct(keys[queries >= 0], queries[queries >= 0])
+        self.length, self.filter = length, np.zeros(1 << _FILTER_BITS, bool)
+        self.filter[self.keys >> (64 - _FILTER_BITS)] = True
+
+    def pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All passages and item passages in which the same run begins, a bounded number at a time."""
+        keys = _run_hashes(passages.hashes, self.length)
+        places = np.flatnonzero(self.filter[keys >> (64 - _FILTER_BITS)])
+        rows = passages.holding(places, self.length)
+        rows, keys = _distinct(rows[rows >= 0], keys[places[rows >= 0]])
+        first, last = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        ends, total = np.cumsum(last - first), (last - first).sum()
+        for part in range(0, total, _PAIRS_AT_ONCE):
+            pair = np.arange(part, min(part + _PAIRS_AT_ONCE, total))
+            run = np.searchsorted(ends, pair, "right")
+            yield _distinct(rows[run], self.queries[last[run] - ends[run] + pair])
+
+
 class _BlockSearch:
     """One block of the benchmark, made ready for searching inside a task."""
 
@@ -152,6 +178,7 @@ class _BlockSearch:
         common, own = np.hsplit(self.items.times(self.table) / self.norms[:, None], [_COMMON_DIRECTIONS])
         own *= ((1 - (common**2).sum(axis=1)) / np.maximum((own**2).sum(axis=1), 1e-6))[:, None]
         self.queries = (np.hstack([common, own]) / (self.least * _LATENT_MARGIN)[:, None]).astype(np.float32)
+        self.excerpts = _RunIndex(self.items, criteria.excerpt_words)
 
     def leaks(self, passages: Passages) -> Iterator[dict]:
         """The best evidence for each item that has leaked into each text."""
@@ -164,19 +191,27 @@ class _BlockSearch:
             yield {"row": row, "item": item, "cosine": min(cosine, 1.0), "lcs": lcs, "answer": answer}
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The pairs that are close in the latent space, and whose exact cosine bears that out."""
+        """The pairs that share a run of words, and those close in the latent space whose exact cosine bears it out."""
         norms = passages.norms(self.idf)
+        for row, query in self.excerpts.pairs(passages):
+            yield from zip(row.tolist(), query.tolist(), self._cosines(passages.terms[row], norms[row], query).tolist())
+        for row, query in self._close_pairs(passages, norms):
+            cosine = self._cosines(passages.terms[row], norms[row], query)
+            kept = cosine >= self.least[query]
+            yield from zip(row[kept].tolist(), query[kept].tolist(), cosine[kept].tolist())
+
+    def _close_pairs(self, passages: Passages, norms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         latent = passages.times(self.table) / norms[:, None]
         step = max(1, _SCORES_AT_ONCE // max(1, len(self.queries)))
         for first in range(0, len(latent), step):
             close = np.flatnonzero(latent[first : first + step] @ self.queries.T >= 1)
             for part in range(0, len(close), _PAIRS_AT_ONCE):
                 row, query = np.divmod(close[part : part + _PAIRS_AT_ONCE], len(self.queries))
-                terms = passages.terms[first + row]
-                shared = (terms[:, None, :] == self.items.terms[query][:, :, None]).sum(axis=1, dtype=np.uint8)
-                cosine = (shared * self.idf[terms] ** 2).sum(axis=1) / (norms[first + row] * self.norms[query])
-                kept = cosine >= self.least[query]
-                yield from zip((first + row)[kept].tolist(), query[kept].tolist(), cosine[kept].tolist())
+                yield first + row, query
+
+    def _cosines(self, terms: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
+        shared = (terms[:, None, :] == self.items.terms[query][:, :, None]).sum(axis=1, dtype=np.uint8)
+        return (shared * self.idf[terms] ** 2).sum(axis=1) / (norms * self.norms[query])
 
     def _evidence(self, text: np.ndarray, start: int, query: int) -> tuple[float, float] | None:
         """If the item has leaked near a candidate: the share of it that is found in order, and that of its answer."""
@@ -198,3 +233,19 @@ class _BlockSearch:
 
 def _runs(words: np.ndarray, length: int) -> set[bytes]:
     return {words[start : start + length].tobytes() for start in range(len(words) - length + 1)}
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on."""
+    keys = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for place in range(length):
+        keys ^= words[place : place + len(keys)]
+        keys *= ODD_FACTOR
+    return keys
+
+
+def _distinct(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted."""
+    order = np.lexsort((right, left))
+    order = order[run_starts(left[order], right[order])]
+    return left[order], right[order]

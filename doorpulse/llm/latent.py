@@ -53,6 +53,12 @@ class Passages:
         """The 64-bit hashes of a text's words."""
         return self.hashes[self.offsets[text] : self.offsets[text] + self.counts[text]]
 
+    def holding(self, places: np.ndarray, length: int) -> np.ndarray:
+        """For runs of ``length`` words from these places in ``hashes``, their passage, or -1 if they leave the text."""
+        text = np.searchsorted(self.offsets, places, "right") - 1
+        passage = np.searchsorted(self.offsets[self.owner] + self.start, places, "right") - 1
+        return np.where(places + length <= self.offsets[text] + self.counts[text], passage, -1)
+
     def is_new_term(self) -> np.ndarray:
         """Which entries of the sorted ``terms`` are the first of their term in their passage."""
         return np.diff(self.terms, axis=1, prepend=np.int32(-1)) != 0

@@ -18,6 +18,16 @@ from tests.llm.corpora import awkward_rows, by_id, frame, in_order, prose
 ITEMS = "item_id bigint, text string"
 
 
+def rare_words(draw: random.Random, count: int) -> list[str]:
+    return [f"rare{draw.randrange(10**9)}" for _ in range(count)]
+
+
+def leaked_pairs(spark, texts: list[list[str]], items: list[list[str]]) -> set[tuple[int, int]]:
+    documents, benchmark = (enumerate(map(" ".join, side)) for side in (texts, items))
+    leaks = find_leaks(frame(spark, documents), frame(spark, benchmark, ITEMS))
+    return set(map(tuple, leaks.selectExpr("doc_id", "explode(matches.item_id)").collect()))
+
+
 def test_subsequence_lengths_equal_the_full_table():
     draw = random.Random(7)
     for _ in range(200):
@@ -80,6 +90,24 @@ def test_recall_against_brute_force_on_edited_items(spark, small_dir):
     assert len(planted) > 800 and len(found & planted) >= 0.98 * len(planted)
 
 
+def test_excerpts_at_every_offset_equal_brute_force(spark):
+    def runs(words: list[str]) -> set[tuple[str, ...]]:
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    # Made up for the test: items of common words, and texts that put excerpts of them between rare words.
+    draw, common = random.Random(9), [f"common{n}" for n in range(40)]
+    items, texts = [draw.choices(common, k=70) for _ in range(3)], []
+    items.append(items[0][:35] + items[1][35:])
+    for length in range(12, 17):
+        for start in range(70 - length + 1):
+            for offset in (start % 16, 16 + start % 32):
+                before, after = rare_words(draw, offset), rare_words(draw, draw.choice([0, 5, 40]))
+                texts.append(before + draw.choice(items)[start : start + length] + after)
+    expected = {(n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if runs(text) & runs(item)}
+    found = leaked_pairs(spark, texts, items)
+    assert len(expected) > 400 and found == expected, f"{len(found & expected)} of {len(expected)} found"
+
+
 def test_awkward_and_empty_tables(spark, awkward, nothing):
     quoted, ending = " ".join(prose(1, 90).split()[20:45]), prose(4, 200_000)[-150:]
     benchmark = frame(spark, [(1, quoted), (1, quoted), (2, None), (3, ""), (None, ending)], ITEMS)
