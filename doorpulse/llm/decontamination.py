@@ -1,9 +1,9 @@
 """Finding benchmark items, quoted or paraphrased, in a corpus by latent semantic retrieval.
 
 Every passage of every document is projected into a latent space and compared by cosine with the passages
-of the benchmark. An excerpt can be too small a part of its passage to show there, so every run of words is
-also looked up in an index of the items' runs. Around each candidate, the longest common subsequence with the
-item and the presence of the item's answer decide whether it has leaked.
+of the benchmark. The words around an excerpt or a short item can outweigh it there, so passages are also
+looked up in two exact indexes, of the items' runs of words and of their terms. Around each candidate, the
+longest common subsequence with the item and the presence of the item's answer decide whether it has leaked.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.llm.batches import ODD_FACTOR, chunks, run_starts
+from doorpulse.llm.batches import ODD_FACTOR, chunks, ranges, run_starts, starts_of
 from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, map_texts, without
 from doorpulse.llm.latent import PASSAGE_WORDS, RANK, TERMS, LatentSpace, Passages, fit_latent_space
 from doorpulse.operators.frames import union_all
@@ -30,6 +31,7 @@ _COMMON_DIRECTIONS = 16
 _ITEM_BYTES = 64
 _SCORES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 12
+_POSTINGS_AT_ONCE = 1 << 15
 _FILTER_BITS = 22
 # The latent cosine is an estimate, so it has to reach only this share of the exact one's minimum.
 _LATENT_MARGIN = 0.8
@@ -41,7 +43,8 @@ class LeakCriteria:
     """When an item counts as leaked.
 
     A passage is a candidate from a TF-IDF cosine of ``min_cosine`` with a passage of the item; less is
-    asked of items that are too short to fill one. The item has leaked if ``quoted`` of its words appear
+    asked of items that are too short to fill one. Whatever else it holds, it is also a candidate if it has
+    that share of the item passage's squared IDF weight. The item has leaked if ``quoted`` of its words appear
     there in their order, or if ``paraphrased`` of them do and so does ``answered`` of its answer's weight.
     So that a part of a long item counts too, ``excerpt_words`` of them in a row are also enough, at any cosine.
     """
@@ -157,11 +160,42 @@ class _RunIndex:
         rows = passages.holding(places, self.length)
         rows, keys = _distinct(rows[rows >= 0], keys[places[rows >= 0]])
         first, last = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-        ends, total = np.cumsum(last - first), (last - first).sum()
-        for part in range(0, total, _PAIRS_AT_ONCE):
-            pair = np.arange(part, min(part + _PAIRS_AT_ONCE, total))
-            run = np.searchsorted(ends, pair, "right")
-            yield _distinct(rows[run], self.queries[last[run] - ends[run] + pair])
+        for run, entry in _ranges_in_parts(first, last - first, _PAIRS_AT_ONCE):
+            yield _distinct(rows[run], self.queries[entry])
+
+
+class _TermIndex:
+    """The item passages listed by term, to find the passages that have ``share`` of the weight of one.
+
+    Common words would make long lists, so an item passage's lightest ones, up to a third of ``share``, are not
+    listed. They count as present at first, and are checked in the pairs that then reach ``share``.
+    """
+
+    def __init__(self, items: Passages, idf: np.ndarray, share: float):
+        self.terms, self.share = np.take_along_axis(items.terms, np.argsort(idf[items.terms]), axis=1), share
+        self.weights = idf[self.terms] ** 2
+        self.weights /= self.weights.sum(axis=1, keepdims=True)
+        listed = self.weights.cumsum(axis=1) > share / 3
+        self.needed = share - (self.weights * ~listed).sum(axis=1)
+        order = np.argsort(self.terms[listed])
+        self.queries, self.gains = np.nonzero(listed)[0][order], self.weights[listed][order]
+        self.counts = np.bincount(self.terms[listed], minlength=TERMS + 1)
+        self.starts, self.is_listed = starts_of(self.counts), self.counts > 0
+
+    def pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All such passages and item passages, a bounded number at a time. A repeated word counts once."""
+        wanted, width = self.is_listed.take(passages.terms) & passages.is_new_term(), len(self.terms)
+        step = max(1, _SCORES_AT_ONCE // max(1, width))
+        for first in range(0, len(wanted), step):
+            terms, places = passages.terms[first : first + step], np.flatnonzero(wanted[first : first + step])
+            hits, cells = terms.take(places), places // PASSAGE_WORDS * width
+            held = np.zeros((len(terms), width), np.float32)
+            for hit, entry in _ranges_in_parts(self.starts[hits], self.counts[hits], _POSTINGS_AT_ONCE):
+                np.add.at(held.ravel(), cells[hit] + self.queries[entry], self.gains[entry])
+            for row, query in _cells_in_parts(held >= self.needed):
+                present = (terms[row][:, :, None] == self.terms[query][:, None, :]).any(axis=1)
+                kept = (self.weights[query] * present).sum(axis=1) >= self.share
+                yield first + row[kept], query[kept]
 
 
 class _BlockSearch:
@@ -179,6 +213,7 @@ class _BlockSearch:
         own *= ((1 - (common**2).sum(axis=1)) / np.maximum((own**2).sum(axis=1), 1e-6))[:, None]
         self.queries = (np.hstack([common, own]) / (self.least * _LATENT_MARGIN)[:, None]).astype(np.float32)
         self.excerpts = _RunIndex(self.items, criteria.excerpt_words)
+        self.overlaps = _TermIndex(self.items, self.idf, criteria.min_cosine)
 
     def leaks(self, passages: Passages) -> Iterator[dict]:
         """The best evidence for each item that has leaked into each text."""
@@ -191,9 +226,9 @@ class _BlockSearch:
             yield {"row": row, "item": item, "cosine": min(cosine, 1.0), "lcs": lcs, "answer": answer}
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The pairs that share a run of words, and those close in the latent space whose exact cosine bears it out."""
+        """The pairs that an index finds, and those close in the latent space whose exact cosine bears that out."""
         norms = passages.norms(self.idf)
-        for row, query in self.excerpts.pairs(passages):
+        for row, query in chain(self.excerpts.pairs(passages), self.overlaps.pairs(passages)):
             yield from zip(row.tolist(), query.tolist(), self._cosines(passages.terms[row], norms[row], query).tolist())
         for row, query in self._close_pairs(passages, norms):
             cosine = self._cosines(passages.terms[row], norms[row], query)
@@ -204,9 +239,7 @@ class _BlockSearch:
         latent = passages.times(self.table) / norms[:, None]
         step = max(1, _SCORES_AT_ONCE // max(1, len(self.queries)))
         for first in range(0, len(latent), step):
-            close = np.flatnonzero(latent[first : first + step] @ self.queries.T >= 1)
-            for part in range(0, len(close), _PAIRS_AT_ONCE):
-                row, query = np.divmod(close[part : part + _PAIRS_AT_ONCE], len(self.queries))
+            for row, query in _cells_in_parts(latent[first : first + step] @ self.queries.T >= 1):
                 yield first + row, query
 
     def _cosines(self, terms: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -249,3 +282,17 @@ def _distinct(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     order = np.lexsort((right, left))
     order = order[run_starts(left[order], right[order])]
     return left[order], right[order]
+
+
+def _ranges_in_parts(starts: np.ndarray, counts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``count`` consecutive integers from each start, after the numbers of their starts, about ``size`` at a time."""
+    cuts = np.flatnonzero(run_starts(starts_of(counts) // size))
+    for first, end in zip(cuts, [*cuts[1:], len(counts)]):
+        yield np.repeat(np.arange(first, end), counts[first:end]), ranges(starts[first:end], counts[first:end])
+
+
+def _cells_in_parts(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of a table's true cells, a bounded number at a time."""
+    cells = np.flatnonzero(chosen)
+    for part in range(0, len(cells), _PAIRS_AT_ONCE):
+        yield np.divmod(cells[part : part + _PAIRS_AT_ONCE], chosen.shape[1])

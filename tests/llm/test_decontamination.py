@@ -108,6 +108,21 @@ def test_excerpts_at_every_offset_equal_brute_force(spark):
     assert len(expected) > 400 and found == expected, f"{len(found & expected)} of {len(expected)} found"
 
 
+def test_neighboring_words_do_not_hide_a_copy(spark):
+    # Made up for the test: whole, edited and reversed items between runs of one rare word, or of many.
+    draw, common = random.Random(10), iter(f"common{n}" for n in range(100))
+    items = [[next(common) for _ in range(length)] for length in (5, 12, 15, 16, 17, 18)]
+    texts, expected = [], set()
+    for number, item in enumerate(items):
+        edited = ["other" if place % 7 == 3 else word for place, word in enumerate(item)]
+        for offset in range(16, 32):
+            for around in (rare_words(draw, 1) * 60, rare_words(draw, 60)):
+                expected |= {(len(texts), number), (len(texts) + 1, number)}
+                texts += [around[:offset] + words + around[offset:] for words in (item, edited, item[::-1])]
+    found = leaked_pairs(spark, texts, items)
+    assert found == expected, f"{len(found & expected)} of {len(expected)} found"
+
+
 def test_awkward_and_empty_tables(spark, awkward, nothing):
     quoted, ending = " ".join(prose(1, 90).split()[20:45]), prose(4, 200_000)[-150:]
     benchmark = frame(spark, [(1, quoted), (1, quoted), (2, None), (3, ""), (None, ending)], ITEMS)
