@@ -120,7 +120,8 @@ def with_failure_label(
         .selectExpr(*SNAPSHOT, "1 AS will_fail")
         .distinct()
     )
-    return snapshots.join(failing, list(SNAPSHOT), "left").fillna(0, ["will_fail"])
+    # Spark takes this side to be as small as the incidents, though each is repeated for every cutoff in reach.
+    return snapshots.join(failing.hint("merge"), list(SNAPSHOT), "left").fillna(0, ["will_fail"])
 
 
 def without_open_labels(labeled: DataFrame, incidents: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,3 +14,10 @@ def values(spark: SparkSession, rows: str, columns: str) -> DataFrame:
 
 def as_tuples(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=str)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that Spark starts the frame with."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
