@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from doorpulse.ml.clustering import search
+from doorpulse.ml.clustering import search, validity
 from doorpulse.ml.clustering.components import connected_components
 from doorpulse.ml.clustering.dbscan import Dbscan, dbscan_labels
 from doorpulse.ml.clustering.density import DensityGraph
@@ -291,3 +291,16 @@ def test_trials_cover_their_ranges_and_repeat():
     assert trials.to_dict("records") == search.draw_trials(search.KMEANS_SPACE, 50, 42)
     radii = pd.DataFrame(search.draw_trials(search.DBSCAN_SPACE, 80, 42))["eps"]
     assert np.histogram(radii, 8, (0.05, 3.0))[0].tolist() == [10] * 8
+
+
+def test_no_distances_are_measured_for_a_single_cluster(spark, monkeypatch):
+    points, measured = as_points(spark, np.array([[0.0], [1.0], [10.0], [11.0]])), set()
+    labelings, measure = labelings_of(points, [np.zeros(4, int), np.array([0, 0, 1, 1])]), validity.member_silhouettes
+
+    def noting(members, *others):
+        measured.update(row.labeling for row in members.collect())
+        return measure(members, *others)
+
+    monkeypatch.setattr(validity, "member_silhouettes", noting)
+    assert labelings.mean_silhouettes() == {0: None, 1: pytest.approx(1 - (1 / 10.5 + 1 / 9.5) / 2)}
+    assert measured == {1}
