@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doorpulse.functions.sql import literal
 from doorpulse.operators.frames import union_all
 from doorpulse.schemas import LANDING, LANDING_DDL, LOGS, TABLES
-from doorpulse.session import run_together, scratch_folder
+from doorpulse.session import run_together, scratch_folder, session_settings
 from doorpulse.sources.files import Files
 from doorpulse.sources.tables import Tables
 from doorpulse.sources.warehouse import Progress, Warehouse
@@ -75,7 +75,9 @@ def replay(
     def cut(name: str) -> None:
         tables[name].selectExpr("*", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
 
-    run_together(spark, [partial(cut, name) for name in streamed])
+    # With a file open for every delivery, a task needn't sort all that it reads before it writes.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+        run_together(spark, [partial(cut, name) for name in streamed])
     streams, files = Streams(f"{folder}/inbox", tables, Warehouse(spark)), Files(spark, folder)
     if first == literal(None):
         # Without any batch, the job wouldn't even create its tables.
