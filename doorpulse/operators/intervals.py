@@ -12,7 +12,7 @@ from doorpulse.functions.sql import exprs, literal
 from doorpulse.functions.temporal import SECONDS_PER_HOUR, days_between, interval, seconds_between
 from doorpulse.operators.activity import CONDITION_COLUMNS, MOMENT, TORQUE_MEAN, merge_activity, to_activity
 from doorpulse.operators.frames import union_all
-from doorpulse.operators.joins import lookup_join
+from doorpulse.operators.joins import as_hash_table, lookup_join
 from doorpulse.operators.telemetry import placed
 from doorpulse.operators.timeline import trailing_activity, with_adjacent_times, with_surrounding_marks
 from doorpulse.operators.usage import DOOR_DAY
@@ -114,7 +114,7 @@ def with_lead_up(incidents: DataFrame, readings: DataFrame, lookback: timedelta)
 def condition_since_last_failure(readings: DataFrame, incidents: DataFrame) -> DataFrame:
     """Each door's condition from the readings after its last incident, or from all if it never failed."""
     last = placed(incidents).groupBy("door_id").agg(F.expr("max(event_time) AS last_incident_time"))
-    since = lookup_join(to_activity(readings), last, ["door_id"]).where(
+    since = lookup_join(to_activity(readings), as_hash_table(last), ["door_id"]).where(
         "last_incident_time IS NULL OR event_time > last_incident_time"
     )
     return merge_activity(union_all([since, last]), "door_id", "last_incident_time").selectExpr(

@@ -52,6 +52,11 @@ def counted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     return _spread_join(facts, lookup.hint("merge"), on, how)
 
 
+def as_hash_table(lookup: DataFrame) -> DataFrame:
+    """Have tasks hold their share of a narrow lookup table and let the facts pass by, instead of sorting them all."""
+    return lookup if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A join (inner, left, semi or anti) in which null matches null."""
     renamed = {name: f"_right_{name}" for name in on}
