@@ -12,7 +12,7 @@ from doorpulse.functions.sql import exprs
 from doorpulse.functions.temporal import in_lookback, interval
 from doorpulse.ml.forests import CLASSIFIER_FOREST, ForestSettings
 from doorpulse.operators.activity import KINDS, MOMENT, merge_activity, to_activity
-from doorpulse.operators.joins import lookup_join
+from doorpulse.operators.joins import as_hash_table, lookup_join
 from doorpulse.operators.snapshots import LOOKBACK, snapshot_features
 from doorpulse.operators.telemetry import to_readings
 from doorpulse.operators.usage import DOOR
@@ -34,14 +34,19 @@ def start_risk_scores(
 
     The classifier is trained on the first start and saved, so restarts score with the same one. Activity
     is appended by day, and a batch reads back only the days that its own doors' lookbacks cover.
+    A door's cutoff never moves back, so activity that is already older than its lookback can enter no score
+    and isn't stored. A longer ``lookback`` therefore needs a new warehouse, as it needs a new classifier.
     """
     warehouse = streams.warehouse
     model = saved_classifier(streams.tables, f"{warehouse.root}/{MODEL_FOLDER}", lookback=lookback, forest=forest)
 
     def rescore(activity: DataFrame, progress: Progress) -> None:
-        moments = materialize(merge_activity(activity, *MOMENT, *KINDS))
+        doors = materialize(_cutoffs(warehouse, activity))
+        in_reach = lookup_join(activity, as_hash_table(doors), DOOR).where(
+            f"cutoff_time IS NULL OR event_time >= cutoff_time - {interval(lookback)}"
+        )
+        moments = merge_activity(in_reach, *MOMENT, *KINDS)
         warehouse.append(ACTIVITY, moments, progress=progress, split_by=by_day("event_time"))
-        doors = materialize(_cutoffs(warehouse, moments))
         days = f"explode(sequence(date(cutoff_time - {interval(lookback)}), date(cutoff_time))) AS event_time"
         recent = lookup_join(warehouse.read_parts(ACTIVITY, doors.selectExpr(days)), doors, DOOR, "inner")
         lookbacks = recent.where(in_lookback("event_time", "cutoff_time", lookback))
@@ -59,9 +64,9 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, [*LOGS, INCIDENTS], start_risk_scores)[RISK_SCORES]
 
 
-def _cutoffs(warehouse: Warehouse, moments: DataFrame) -> DataFrame:
+def _cutoffs(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     """The time of the latest reading, new or scored before, of each door that has news and any reading."""
-    news = moments.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time"))
+    news = activity.groupBy(*DOOR).agg(*exprs("max(last_reading_time) AS cutoff_time"))
     scored = warehouse.read_parts(RISK_SCORES, news).selectExpr(*DOOR, "cutoff_time AS scored_at")
     latest = "greatest(cutoff_time, scored_at) AS cutoff_time"
     return news.join(scored, "door_id", "left").selectExpr(*DOOR, latest).dropna()

@@ -10,16 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doorpulse.ml.forests import Classifier
+from doorpulse.ml.forests import Classifier, ForestSettings
 from doorpulse.plans import anomalies, behavior, deliveries, incremental, refresh
 from doorpulse.plans.time_to_failure import DATASET
 from doorpulse.schemas import INCIDENTS, LANDING, LOGS, MAINTENANCE
+from doorpulse.session import small_frame
 from doorpulse.sources.tables import Tables
 from doorpulse.sql_files import read_sql
 from doorpulse.streaming import incidents, risk, telemetry
 from doorpulse.streaming.runtime import Streams
 from tests.compare import assert_same_rows, run_sql
 from tests.fleet import HOT_DOOR, awkward_fleet, write_tables
+from tests.helpers import as_tuples
 from tests.stops import stopped_before_publishing
 
 
@@ -236,3 +238,16 @@ def test_a_refresh_checks_its_input_before_it_writes(spark, tiny_dir, warehouse,
     with pytest.raises(ValueError, match="doors_registry, maintenance_history.maintenance_type"):
         refresh.refresh_fleet(spark, warehouse.root, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_streamed_risk_stores_only_activity_that_a_lookback_can_reach(streams, warehouse):
+    def deliver(table: str, *days: int) -> None:
+        rows = [{"door_id": "a", "event_time": datetime(2025, 1, day), "motor_torque": 1.0} for day in days]
+        frame = small_frame(warehouse.spark, rows, "door_id string, event_time timestamp_ntz, motor_torque double")
+        frame.write.parquet(f"{streams.inbox}/{table}/{days[0]}")
+        risk.start_risk_scores(streams, forest=ForestSettings(3, 2)).awaitTermination()
+
+    deliver(INCIDENTS, 9)
+    deliver(LOGS[0], 1, 7, 8, 10)
+    assert sorted(row.event_time.day for row in warehouse.read(risk.ACTIVITY).collect()) == [8, 9, 10]
+    assert as_tuples(warehouse.read(risk.RISK_SCORES).select("total_ops", "recent_failures")) == [(2, 1)]
