@@ -15,14 +15,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.llm.batches import ODD_FACTOR, chunks, ranges, run_starts, starts_of
+from doorpulse.llm.batches import ODD_FACTOR, chunks, ranges, release_memory, run_starts, starts_of
 from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, map_texts, without
 from doorpulse.llm.latent import PASSAGE_WORDS, RANK, TERMS, LatentSpace, Passages, fit_latent_space
 from doorpulse.operators.frames import union_all
-from doorpulse.session import store
+from doorpulse.session import sent_to_tasks, store
 
 BLOCK_BYTES = 1 << 20
 
@@ -110,12 +111,13 @@ def _leaks(
             as_text(F.col(answer) if answer else F.lit(None)).alias("answer"),
         ).distinct()
     )
-    space = fit_latent_space(rows, items, rank)
     schema = f"doc {DOC_TYPE}, item_id bigint, cosine double, lcs double, answer double"
-    found = union_all(
-        store(map_texts(rows.select("doc", "text"), partial(_search_batches, space, block, criteria), schema))
-        for block in _blocks(items, block_bytes)
-    )
+    with sent_to_tasks(rows.sparkSession, tuple(fit_latent_space(rows, items, rank))) as space:
+        release_memory()
+        found = union_all(
+            store(map_texts(rows.select("doc", "text"), partial(_search_batches, space, block, criteria), schema))
+            for block in _blocks(items, block_bytes)
+        )
     matches = F.sort_array(F.collect_set(F.struct("item_id", "cosine", "lcs", "answer")))
     return store(found.groupBy("doc").agg(matches.alias("matches")))
 
@@ -134,9 +136,9 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
 
 
 def _search_batches(
-    space: LatentSpace, block: pa.RecordBatch, criteria: LeakCriteria, batches: Iterator[pa.RecordBatch]
+    space: Broadcast[tuple], block: pa.RecordBatch, criteria: LeakCriteria, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    search = _BlockSearch(space, block, criteria)
+    search = _BlockSearch(LatentSpace(*space.value), block, criteria)
     for chunk in chunks(batches, 2 << 20):
         found = pa.RecordBatch.from_pylist(list(search.leaks(Passages(chunk["text"]))), _MATCH)
         keys = {"doc": chunk["doc"].take(found["row"]), "item_id": block["item_id"].take(found["item"])}

@@ -7,17 +7,20 @@ Nyström method (Halko, Martinsson and Tropp, 2011). All that is collected has o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from doorpulse.llm.batches import chunks, numbered, ranges, split_terms, starts_of
+from doorpulse.llm.batches import chunks, numbered, ranges, release_memory, split_terms, starts_of
 from doorpulse.llm.corpus import map_texts
 from doorpulse.ml import SEED
+from doorpulse.operators.frames import union_all
+from doorpulse.session import sent_to_tasks
 
 RANK = 128
 TERMS = 1 << 15
@@ -29,6 +32,7 @@ _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
 _PASSAGES_PER_TASK = 5_000_000
 _SKETCH_BLOCKS = 256
+_SKETCH_PARTS = 8
 
 
 class Passages:
@@ -106,22 +110,40 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int = RANK, pa
 
     The two sides are weighted to the same total, so that a few queries are not lost in a large corpus. One
     scan counts the terms, and each of the ``passes`` is a further scan and a power iteration. The first
-    power iteration runs on the queries alone, which is cheap.
+    power iteration runs on the queries alone, which is cheap. Only two matrices with a row per term are
+    held, in single precision, and they are changed in place.
     """
     (in_corpus, corpus_size), (in_queries, query_size) = _term_counts(corpus), _term_counts(queries)
     idf = np.log((corpus_size + query_size + 2) / (in_corpus + in_queries + 1)).astype(np.float32)
     idf[_PADDING] = 0
+    sides = [(corpus, corpus_size), (queries, query_size)]
     probe = np.random.default_rng(SEED).standard_normal((TERMS + 1, rank + _OVERSAMPLING), np.float32)
-    sketch = _gram_product(queries, query_size, idf, probe)
+    sketch = _gram_product(sides[1:], idf, probe)
     # A trace of the random matrix keeps the rank full when there are few queries.
-    sketch += 0.01 * (np.linalg.norm(sketch) or 1) / np.linalg.norm(probe) * probe
+    probe *= 0.01 * np.sqrt((_inner(sketch, sketch).trace() or 1) / _inner(probe, probe).trace())
+    sketch += probe
     for _ in range(passes):
-        probe = sketch @ _whitening(sketch.T @ sketch)[0]
-        sketch = _gram_product(corpus, corpus_size, idf, probe)
-        sketch += _gram_product(queries, query_size, idf, probe)
-    root = _whitening(probe.T @ sketch)[0]
-    rotation, squares = _whitening(root.T @ (sketch.T @ sketch) @ root)
-    return LatentSpace(idf, (sketch @ (root @ rotation[:, :rank])).astype(np.float32), np.sqrt(squares[:rank]))
+        probe = _turned(sketch, _whitening(_inner(sketch, sketch))[0])
+        sketch = _gram_product(sides, idf, probe)
+    root = _whitening(_inner(probe, sketch))[0]
+    rotation, squares = _whitening(root.T @ _inner(sketch, sketch) @ root)
+    return LatentSpace(idf, _turned(sketch, root @ rotation[:, :rank]), np.sqrt(squares[:rank]))
+
+
+def _row_blocks(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    return (matrix[row : row + _ROWS_AT_ONCE] for row in range(0, len(matrix), _ROWS_AT_ONCE))
+
+
+def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """leftᵀ·right in double precision."""
+    return sum(one.T.astype(float) @ other for one, other in zip(_row_blocks(left), _row_blocks(right)))
+
+
+def _turned(tall: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """tall·turn, written over ``tall``."""
+    for block in _row_blocks(tall):
+        block[:, : turn.shape[1]] = block @ turn
+    return tall[:, : turn.shape[1]]
 
 
 def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,27 +170,35 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _gram_product(rows: DataFrame, passages: int, idf: np.ndarray, probe: np.ndarray) -> np.ndarray:
-    """AᵀA·probe divided by the number of passages. A task's product has a fixed size, so tasks are made large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, 1 + passages // TERMS), passages // _PASSAGES_PER_TASK)
-    schema, table = "block int, values binary", (idf[:, None] * probe).astype(np.float32)
-    products = map_texts(rows.select("text").coalesce(tasks), partial(_multiply_batches, idf, table), schema)
-    total = np.zeros(probe.shape)
-    blocks = total[:TERMS].reshape(_SKETCH_BLOCKS, -1)
-    for block, values in products.groupBy("block").applyInArrow(_add_blocks, schema).collect():
-        blocks[block] = np.frombuffer(values, np.float32)
-    total *= idf[:, None] / max(passages, 1)
+def _gram_product(sides: Sequence[tuple[DataFrame, int]], idf: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """The sum over the sides of AᵀA·probe, each divided by its number of passages. It is fetched in parts.
+
+    A task's product has a fixed size, so tasks are made large.
+    """
+    spark, schema, products = sides[0][0].sparkSession, "block int, values binary", []
+    with sent_to_tasks(spark, probe) as shared:
+        release_memory()
+        for rows, passages in sides:
+            spread = min(spark.sparkContext.defaultParallelism, 1 + passages // TERMS)
+            large = rows.select("text").coalesce(max(spread, passages // _PASSAGES_PER_TASK))
+            products.append(map_texts(large, partial(_multiply_batches, idf, shared, 1 / max(passages, 1)), schema))
+        sums = union_all(products).repartition(_SKETCH_PARTS, "block").groupBy("block")
+        total = np.zeros(probe.shape, np.float32)
+        blocks = total[:TERMS].reshape(_SKETCH_BLOCKS, -1)
+        for block, values in sums.applyInArrow(_add_blocks, schema).toLocalIterator():
+            blocks[block] = np.frombuffer(values, np.float32)
     return total
 
 
 def _multiply_batches(
-    idf: np.ndarray, table: np.ndarray, batches: Iterator[pa.RecordBatch]
+    idf: np.ndarray, probe: Broadcast[np.ndarray], weight: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    table = idf[:, None] * probe.value
     total = np.zeros_like(table)
     for chunk in chunks(batches, 2 << 20):
         passages = Passages(chunk["text"])
         passages.add_transposed(passages.times(table) / passages.norms(idf)[:, None] ** 2, total)
+    total *= weight * idf[:, None]
     blocks = total[:TERMS].reshape(_SKETCH_BLOCKS, -1)
     yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "values": list(map(bytes, blocks))})
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from doorpulse.llm.decontamination import common_subsequence_length, drop_contaminated, find_leaks
-from doorpulse.llm.latent import TERMS, Passages, fit_latent_space
+from doorpulse.llm.latent import RANK, TERMS, Passages, fit_latent_space
 from doorpulse.llm.queries import benchmark_leaks
 from doorpulse.sources.tables import Tables
 from tests.llm.corpora import awkward_rows, by_id, frame, in_order, prose
@@ -55,6 +56,19 @@ def test_the_sketch_finds_the_leading_singular_values(spark):
     np.testing.assert_allclose(space.basis.T @ space.basis, np.eye(6), atol=1e-4)
 
 
+def test_the_calling_process_holds_few_copies_of_the_latent_space(spark):
+    documents = frame(spark, [(n, prose(n, 200)) for n in range(30)])
+    benchmark = frame(spark, [(1, prose(3, 200))], ITEMS)
+    tracemalloc.start()
+    try:
+        leaks = find_leaks(documents, benchmark)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [row.doc_id for row in leaks.where("contaminated").collect()] == [3]
+    assert peak < 4 * TERMS * RANK * np.float32().itemsize
+
+
 def test_quotations_and_excerpts_leak_and_a_paraphrase_needs_its_answer(spark, at_scale):
     question, answer = prose(1, 30).split(), "forty zebras"
     reworded = " ".join(word if place % 3 else f"synonym{place}" for place, word in enumerate(question))
