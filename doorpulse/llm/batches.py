@@ -64,11 +64,13 @@ def join_words(vocabulary: pa.Array, ids: np.ndarray, counts: np.ndarray) -> pa.
     return pc.binary_join(to_lists(vocabulary.take(ids), counts), pa.scalar(" ", vocabulary.type))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a task's batches with about ``size`` bytes of ``text``. No text is cut, and no slice is empty."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Slices of a task's batches with about ``size`` bytes in ``column``. No text is cut, and no slice is empty."""
     release_memory()
     for batch in batches:
-        weights = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
+        weights = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
         starts = np.flatnonzero(run_starts(starts_of(weights) // size))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

@@ -4,13 +4,16 @@ Every passage of every document is projected into a latent space and compared by
 of the benchmark. The words around an excerpt or a short item can outweigh it there, so passages are also
 looked up in two exact indexes, of the items' runs of words and of their terms. Around each candidate, the
 longest common subsequence with the item and the presence of the item's answer decide whether it has leaked.
+
+The corpus is split into hashed terms once. Fitting and retrieval read those, and only the texts that have a
+candidate are split again, to be judged by their exact words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -21,7 +24,17 @@ from pyspark.sql import functions as F
 
 from doorpulse.llm.batches import ODD_FACTOR, chunks, ranges, release_memory, run_starts, starts_of
 from doorpulse.llm.corpus import DOC_TYPE, keyed, look_up, map_texts, without
-from doorpulse.llm.latent import PASSAGE_WORDS, RANK, TERMS, LatentSpace, Passages, fit_latent_space
+from doorpulse.llm.latent import (
+    PASSAGE_WORDS,
+    RANK,
+    TERMS,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+    stored_terms,
+    term_chunks,
+    terms_of,
+)
 from doorpulse.operators.frames import union_all
 from doorpulse.session import sent_to_tasks, store
 
@@ -33,6 +46,7 @@ _ITEM_BYTES = 64
 _SCORES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 12
 _POSTINGS_AT_ONCE = 1 << 15
+_RUNS_AT_ONCE = 1 << 14
 _FILTER_BITS = 22
 # The latent cosine is an estimate, so it has to reach only this share of the exact one's minimum.
 _LATENT_MARGIN = 0.8
@@ -70,7 +84,7 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. An item's answer is in ``answer_column``; without one, its last
     eight words stand in. Case and punctuation are ignored. Null and empty texts and items match nothing, and
     an empty benchmark leaves all rows clean. Repeated rows get the same result, and all matching items are
-    listed, by id. The benchmark goes to the tasks in blocks of about ``block_bytes``, one scan for each.
+    listed, by id. The benchmark goes to the tasks in blocks of about ``block_bytes``, one search for each.
     """
     rows = keyed(documents)
     leaks = _leaks(rows, benchmark, answer_column, criteria, rank, block_bytes)
@@ -111,17 +125,23 @@ def _leaks(
             as_text(F.col(answer) if answer else F.lit(None)).alias("answer"),
         ).distinct()
     )
-    schema = f"doc {DOC_TYPE}, item_id bigint, cosine double, lcs double, answer double"
-    with sent_to_tasks(rows.sparkSession, tuple(fit_latent_space(rows, items, rank))) as space:
+    terms = stored_terms(rows.select("doc", "text"))
+    with sent_to_tasks(rows.sparkSession, tuple(fit_latent_space(terms, items, rank))) as space:
         release_memory()
-        found = union_all(
-            store(map_texts(rows.select("doc", "text"), partial(_search_batches, space, block, criteria), schema))
-            for block in _blocks(items, block_bytes)
-        )
+        found = union_all(_block_leaks(rows, terms, space, block, criteria) for block in _blocks(items, block_bytes))
     matches = F.sort_array(F.collect_set(F.struct("item_id", "cosine", "lcs", "answer")))
     return store(found.groupBy("doc").agg(matches.alias("matches")))
 
 
+def _block_leaks(
+    rows: DataFrame, terms: DataFrame, space: Broadcast[tuple], block: pa.RecordBatch, criteria: LeakCriteria
+) -> DataFrame:
+    suspects = store(map_texts(terms, partial(_retrieve_batches, space, block, criteria), f"doc {DOC_TYPE}").distinct())
+    texts = look_up(rows.select("doc", "text"), suspects, ["doc"], "semi").hint("rebalance")
+    schema = f"doc {DOC_TYPE}, item_id bigint, cosine double, lcs double, answer double"
+    return store(map_texts(texts, partial(_search_batches, space, block, criteria), schema))
+
+
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The items in blocks that end once they have ``block_bytes``. There is always one, and one is held at a time."""
     schema = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
@@ -135,6 +155,14 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(block, schema)
 
 
+def _retrieve_batches(
+    space: Broadcast[tuple], block: pa.RecordBatch, criteria: LeakCriteria, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    search = _BlockSearch(LatentSpace(*space.value), block, criteria, by_terms=True)
+    for chunk in term_chunks(batches):
+        yield chunk.select(["doc"]).filter(search.has_candidates(Passages(chunk["terms"])))
+
+
 def _search_batches(
     space: Broadcast[tuple], block: pa.RecordBatch, criteria: LeakCriteria, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -148,8 +176,8 @@ def _search_batches(
 class _RunIndex:
     """The hashes of the items' runs of ``length`` words, each with the passages in which it begins."""
 
-    def __init__(self, items: Passages, length: int):
-        keys = _run_hashes(items.hashes, length)
+    def __init__(self, items: Passages, length: int, by_terms: bool):
+        keys = _run_hashes(terms_of(items.hashes) if by_terms else items.hashes, length)
         queries = items.holding(np.arange(len(keys)), length)
         self.keys, self.queries = _distinct(keys[queries >= 0], queries[queries >= 0])
         self.length, self.filter = length, np.zeros(1 << _FILTER_BITS, bool)
@@ -158,7 +186,7 @@ class _RunIndex:
     def pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All passages and item passages in which the same run begins, a bounded number at a time."""
         keys = _run_hashes(passages.hashes, self.length)
-        places = np.flatnonzero(self.filter[keys >> (64 - _FILTER_BITS)])
+        places = np.flatnonzero(self.filter.take((keys >> (64 - _FILTER_BITS)).view(np.int64)))
         rows = passages.holding(places, self.length)
         rows, keys = _distinct(rows[rows >= 0], keys[places[rows >= 0]])
         first, last = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
@@ -180,13 +208,14 @@ class _TermIndex:
         listed = self.weights.cumsum(axis=1) > share / 3
         self.needed = share - (self.weights * ~listed).sum(axis=1)
         order = np.argsort(self.terms[listed])
-        self.queries, self.gains = np.nonzero(listed)[0][order], self.weights[listed][order]
+        # An unpickled array has its own copy of its type, with which ``np.add.at`` takes a far slower path.
+        self.queries, self.gains = np.nonzero(listed)[0][order], self.weights[listed][order].astype(np.float32)
         self.counts = np.bincount(self.terms[listed], minlength=TERMS + 1)
         self.starts, self.is_listed = starts_of(self.counts), self.counts > 0
 
     def pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All such passages and item passages, a bounded number at a time. A repeated word counts once."""
-        wanted, width = self.is_listed.take(passages.terms) & passages.is_new_term(), len(self.terms)
+        wanted, width = self.is_listed.take(passages.terms) & passages.is_new_term, len(self.terms)
         step = max(1, _SCORES_AT_ONCE // max(1, width))
         for first in range(0, len(wanted), step):
             terms, places = passages.terms[first : first + step], np.flatnonzero(wanted[first : first + step])
@@ -201,9 +230,9 @@ class _TermIndex:
 
 
 class _BlockSearch:
-    """One block of the benchmark, made ready for searching inside a task."""
+    """One block of the benchmark, made ready for searching texts, or ``by_terms`` their stored terms, in a task."""
 
-    def __init__(self, space: LatentSpace, block: pa.RecordBatch, criteria: LeakCriteria):
+    def __init__(self, space: LatentSpace, block: pa.RecordBatch, criteria: LeakCriteria, by_terms: bool = False):
         self.idf, self.table, self.criteria = space.idf, space.idf[:, None] * space.basis, criteria
         self.items, self.answers = Passages(block["text"]), Passages(block["answer"])
         self.norms = self.items.norms(self.idf)
@@ -214,15 +243,28 @@ class _BlockSearch:
         common, own = np.hsplit(self.items.times(self.table) / self.norms[:, None], [_COMMON_DIRECTIONS])
         own *= ((1 - (common**2).sum(axis=1)) / np.maximum((own**2).sum(axis=1), 1e-6))[:, None]
         self.queries = (np.hstack([common, own]) / (self.least * _LATENT_MARGIN)[:, None]).astype(np.float32)
-        self.excerpts = _RunIndex(self.items, criteria.excerpt_words)
+        self.excerpts = _RunIndex(self.items, criteria.excerpt_words, by_terms)
         self.overlaps = _TermIndex(self.items, self.idf, criteria.min_cosine)
 
+    def has_candidates(self, passages: Passages) -> np.ndarray:
+        """For each text, whether any of its passages is a candidate."""
+        found = np.zeros(len(passages.counts), bool)
+        for passage, _, _ in self._candidates(passages):
+            found[passages.owner[passage]] = True
+        return found
+
     def leaks(self, passages: Passages) -> Iterator[dict]:
         """The best evidence for each item that has leaked into each text."""
+
+        # A copy is found by both indexes and in the latent space, but needs judging only once.
+        @lru_cache(_PAIRS_AT_ONCE)
+        def judged(passage: int, query: int) -> tuple[float, float] | None:
+            return self._evidence(passages.words_of(passages.owner[passage]), passages.start[passage], query)
+
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for passage, query, cosine in self._candidates(passages):
             key = int(passages.owner[passage]), int(self.items.owner[query])
-            if evidence := self._evidence(passages.words_of(key[0]), passages.start[passage], query):
+            if evidence := judged(passage, query):
                 best[key] = max(best.get(key, ()), (*evidence, cosine))
         for (row, item), (lcs, answer, cosine) in best.items():
             yield {"row": row, "item": item, "cosine": min(cosine, 1.0), "lcs": lcs, "answer": answer}
@@ -238,7 +280,8 @@ class _BlockSearch:
             yield from zip(row[kept].tolist(), query[kept].tolist(), cosine[kept].tolist())
 
     def _close_pairs(self, passages: Passages, norms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        latent = passages.times(self.table) / norms[:, None]
+        latent = passages.times(self.table)
+        latent /= norms[:, None]
         step = max(1, _SCORES_AT_ONCE // max(1, len(self.queries)))
         for first in range(0, len(latent), step):
             for row, query in _cells_in_parts(latent[first : first + step] @ self.queries.T >= 1):
@@ -255,9 +298,9 @@ class _BlockSearch:
         begin, slack = start - self.items.start[query], PASSAGE_WORDS + len(item) // 4
         region = text[max(begin - slack, 0) : begin + len(item) + len(answer) + slack]
         answer = answer if len(answer) else item[-_CLOSING_WORDS:]
-        weights = self.idf[answer & np.uint64(TERMS - 1)]
+        weights, present, wanted = self.idf[terms_of(answer)], set(region.tolist()), self.criteria
         lcs = common_subsequence_length(item.tolist(), region.tolist()) / len(item)
-        answered, wanted = float(weights[np.isin(answer, region)].sum() / weights.sum()), self.criteria
+        answered = float(weights[[word in present for word in answer.tolist()]].sum() / weights.sum())
         is_leak = (
             lcs >= wanted.quoted
             or (lcs >= wanted.paraphrased and answered >= wanted.answered)
@@ -273,9 +316,12 @@ def _runs(words: np.ndarray, length: int) -> set[bytes]:
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each place on."""
     keys = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-    for place in range(length):
-        keys ^= words[place : place + len(keys)]
-        keys *= ODD_FACTOR
+    for first in range(0, len(keys), _RUNS_AT_ONCE):
+        part = keys[first : first + _RUNS_AT_ONCE]
+        own = words[first : first + len(part) + length].astype(np.uint64)
+        for place in range(length):
+            part ^= own[place : place + len(part)]
+            part *= ODD_FACTOR
     return keys
 
 

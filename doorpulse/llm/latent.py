@@ -8,19 +8,20 @@ Nyström method (Halko, Martinsson and Tropp, 2011). All that is collected has o
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from doorpulse.llm.batches import chunks, numbered, ranges, release_memory, split_terms, starts_of
+from doorpulse.llm.batches import chunks, numbered, ranges, release_memory, run_starts, split_terms, starts_of
 from doorpulse.llm.corpus import map_texts
 from doorpulse.ml import SEED
 from doorpulse.operators.frames import union_all
-from doorpulse.session import sent_to_tasks
+from doorpulse.session import sent_to_tasks, store
 
 RANK = 128
 TERMS = 1 << 15
@@ -29,7 +30,8 @@ PASSAGE_WORDS = 2 * SEGMENT_WORDS
 
 _PADDING = TERMS
 _OVERSAMPLING = 8
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 1024
+_TERM_BYTES_AT_ONCE = 1 << 19
 _PASSAGES_PER_TASK = 5_000_000
 _SKETCH_BLOCKS = 256
 _SKETCH_PARTS = 8
@@ -39,22 +41,25 @@ class Passages:
     """Texts cut into segments of hashed terms. A passage is two neighboring segments, so passages overlap by half.
 
     ``segments`` has a row of terms for each segment. Per passage, ``first`` is its first segment, ``owner``
-    its text and ``start`` its first word there. A text without words has no passage.
+    its text and ``start`` its first word there. A text without words has no passage. The texts are strings, or
+    the binary values of ``stored_terms``, whose words are told apart only by their terms.
     """
 
-    def __init__(self, strings: pa.Array):
-        words = split_terms(strings)
-        self.hashes, self.counts, self.offsets = words.hashes(), words.counts, starts_of(words.counts)
-        sizes = np.where(words.counts > 0, np.maximum(-(-words.counts // SEGMENT_WORDS), 2), 0)
+    def __init__(self, texts: pa.Array):
+        self.hashes, self.counts = _word_hashes(texts)
+        self.offsets = starts_of(self.counts)
+        sizes = np.where(self.counts > 0, np.maximum(-(-self.counts // SEGMENT_WORDS), 2), 0)
+        stretches = np.column_stack([self.counts, sizes * SEGMENT_WORDS - self.counts]).ravel()
         terms = np.full(sizes.sum() * SEGMENT_WORDS, _PADDING, np.int32)
-        terms[ranges(starts_of(sizes) * SEGMENT_WORDS, words.counts)] = self.hashes & np.uint64(TERMS - 1)
+        terms[np.tile([True, False], len(sizes)).repeat(stretches)] = terms_of(self.hashes)
         self.segments = terms.reshape(-1, SEGMENT_WORDS)
         self.owner, number = numbered(np.maximum(sizes - 1, 0))
         self.first, self.start = starts_of(sizes)[self.owner] + number, number * SEGMENT_WORDS
-        self.terms = np.sort(np.hstack([self.segments[self.first], self.segments[self.first + 1]]))
+        self.terms = self.segments.take(self.first[:, None] + [0, 1], axis=0).reshape(-1, PASSAGE_WORDS)
+        self.terms.sort()
 
     def words_of(self, text: int) -> np.ndarray:
-        """The 64-bit hashes of a text's words."""
+        """The hashes of a text's words."""
         return self.hashes[self.offsets[text] : self.offsets[text] + self.counts[text]]
 
     def holding(self, places: np.ndarray, length: int) -> np.ndarray:
@@ -63,38 +68,80 @@ class Passages:
         passage = np.searchsorted(self.offsets[self.owner] + self.start, places, "right") - 1
         return np.where(places + length <= self.offsets[text] + self.counts[text], passage, -1)
 
+    @cached_property
     def is_new_term(self) -> np.ndarray:
         """Which entries of the sorted ``terms`` are the first of their term in their passage."""
-        return np.diff(self.terms, axis=1, prepend=np.int32(-1)) != 0
+        is_new = run_starts(self.terms.ravel()).reshape(self.terms.shape)
+        is_new[:, 0] = True
+        return is_new
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The lengths of the TF-IDF vectors. The k-th repeat of a term adds 2k + 1 to its squared frequency."""
         place = np.arange(PASSAGE_WORDS, dtype=np.int8)
-        repeat = place - np.maximum.accumulate(self.is_new_term() * place, axis=1)
+        repeat = place - np.maximum.accumulate(self.is_new_term * place, axis=1)
         return np.sqrt(((idf**2).take(self.terms) * (2 * repeat + 1)).sum(axis=1))
 
     def times(self, table: np.ndarray) -> np.ndarray:
         """The passages' term frequencies multiplied by a table with a row per term."""
-        sums = np.zeros((len(self.segments), table.shape[1]), np.float32)
-        for row in range(0, len(sums), _ROWS_AT_ONCE):
-            for terms in self.segments[row : row + _ROWS_AT_ONCE].T:
-                sums[row : row + _ROWS_AT_ONCE] += table.take(terms, axis=0)
-        return sums[self.first] + sums[self.first + 1]
+        sums, step = np.empty((len(self.segments), table.shape[1]), np.float32), _ROWS_AT_ONCE // SEGMENT_WORDS
+        for row in range(0, len(sums), step):
+            table.take(self.segments[row : row + step].T, axis=0).sum(axis=0, out=sums[row : row + step])
+        # No passage has a higher number than its first segment, so the result can overwrite the segments' sums.
+        products = sums[: len(self.first)]
+        for first, block in zip(_row_blocks(self.first), _row_blocks(products)):
+            np.add(sums.take(first, axis=0), sums.take(first + 1, axis=0), out=block)
+        return products
 
     def add_transposed(self, rows: np.ndarray, total: np.ndarray) -> None:
         """Add each passage's row to ``total`` at each of its terms.
 
-        Occurrences are sorted by term. Terms with equally many are summed together, as one gathered block.
+        Occurrences are sorted by term. Terms with equally many are summed together, in gathered blocks that
+        fit the processor's cache.
         """
         by_segment = np.zeros((len(self.segments), rows.shape[1]), np.float32)
         by_segment[self.first] = rows
-        by_segment[self.first + 1] += rows
+        for first, block in zip(_row_blocks(self.first), _row_blocks(rows)):
+            by_segment[first + 1] += block
         flat = self.segments.ravel()
         segment, counts = np.argsort(flat.astype(np.uint16), kind="stable") // SEGMENT_WORDS, np.bincount(flat)[:TERMS]
-        starts = starts_of(counts)
-        for count in np.unique(counts[counts > 0]):
-            terms = np.flatnonzero(counts == count)
-            total[terms] += by_segment.take(segment[starts[terms] + np.arange(count)[:, None]], axis=0).sum(axis=0)
+        starts, order = starts_of(counts), np.argsort(counts)
+        for alike in np.split(order, np.flatnonzero(np.diff(counts[order], prepend=0)))[1:]:
+            for places in _row_blocks(np.arange(counts[alike[0]])[:, None]):
+                for terms in _row_blocks(alike, _ROWS_AT_ONCE // len(places)):
+                    total[terms] += by_segment.take(segment.take(starts[terms] + places), axis=0).sum(axis=0)
+
+
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    """The hashed term of each word."""
+    return hashes.astype("<u2") & np.uint16(TERMS - 1)
+
+
+def stored_terms(rows: DataFrame) -> DataFrame:
+    """The rows with ``terms``, two bytes a word, in place of ``text``. Scans of them needn't split and hash again."""
+    others = rows.drop("text").selectExpr("*", "binary('') AS terms")
+    return store(map_texts(rows, _term_batches, others.schema.toNullable().toDDL()))
+
+
+def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, 4 << 20):
+        hashes, counts = _word_hashes(chunk["text"])
+        buffers = map(pa.py_buffer, (np.append(0, 2 * counts.cumsum()).astype(np.int32), terms_of(hashes)))
+        terms = pa.Array.from_buffers(pa.binary(), len(counts), [None, *buffers])
+        yield chunk.drop_columns("text").append_column("terms", terms)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, end to end, and how many each text has."""
+    if texts.type in (pa.binary(), pa.large_binary()):
+        counts = pc.binary_length(texts).to_numpy().astype(np.int64) // 2
+        return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], "<u2", counts.sum()), counts
+    words = split_terms(texts)
+    return words.hashes(), words.counts
+
+
+def term_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bounded slices of a task's batches of ``stored_terms``."""
+    return chunks(batches, _TERM_BYTES_AT_ONCE, "terms")
 
 
 class LatentSpace(NamedTuple):
@@ -106,13 +153,16 @@ class LatentSpace(NamedTuple):
 
 
 def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int = RANK, passes: int = 1) -> LatentSpace:
-    """The leading singular vectors of all passages in the ``text`` of both frames, at unit length.
+    """The leading singular vectors of all passages of both frames, at unit length.
+
+    A frame has a ``text``, or is a result of ``stored_terms``.
 
     The two sides are weighted to the same total, so that a few queries are not lost in a large corpus. One
     scan counts the terms, and each of the ``passes`` is a further scan and a power iteration. The first
     power iteration runs on the queries alone, which is cheap. Only two matrices with a row per term are
     held, in single precision, and they are changed in place.
     """
+    corpus, queries = (one if "terms" in one.columns else stored_terms(one.select("text")) for one in (corpus, queries))
     (in_corpus, corpus_size), (in_queries, query_size) = _term_counts(corpus), _term_counts(queries)
     idf = np.log((corpus_size + query_size + 2) / (in_corpus + in_queries + 1)).astype(np.float32)
     idf[_PADDING] = 0
@@ -130,8 +180,8 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int = RANK, pa
     return LatentSpace(idf, _turned(sketch, root @ rotation[:, :rank]), np.sqrt(squares[:rank]))
 
 
-def _row_blocks(matrix: np.ndarray) -> Iterator[np.ndarray]:
-    return (matrix[row : row + _ROWS_AT_ONCE] for row in range(0, len(matrix), _ROWS_AT_ONCE))
+def _row_blocks(matrix: np.ndarray, rows: int = _ROWS_AT_ONCE) -> Iterator[np.ndarray]:
+    return (matrix[row : row + rows] for row in range(0, len(matrix), rows))
 
 
 def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -155,7 +205,7 @@ def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _term_counts(rows: DataFrame) -> tuple[np.ndarray, int]:
     """In how many passages each term occurs, and the number of passages."""
-    counted = map_texts(rows.select("text"), _count_batches, "term bigint, n bigint").groupBy("term").sum("n")
+    counted = map_texts(rows.select("terms"), _count_batches, "term bigint, n bigint").groupBy("term").sum("n")
     term, n = (column.to_numpy() for column in counted.toArrow().columns)
     counts = np.bincount(term, n, TERMS + 1)
     return counts, int(counts[_PADDING])
@@ -163,9 +213,9 @@ def _term_counts(rows: DataFrame) -> tuple[np.ndarray, int]:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(TERMS + 1, np.int64)
-    for chunk in chunks(batches, 2 << 20):
-        passages = Passages(chunk["text"])
-        counts[:TERMS] += np.bincount(passages.terms[passages.is_new_term()], minlength=TERMS)[:TERMS]
+    for chunk in term_chunks(batches):
+        passages = Passages(chunk["terms"])
+        counts[:TERMS] += np.bincount(passages.terms[passages.is_new_term], minlength=TERMS)[:TERMS]
         counts[_PADDING] += len(passages.first)
     yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -180,7 +230,7 @@ def _gram_product(sides: Sequence[tuple[DataFrame, int]], idf: np.ndarray, probe
         release_memory()
         for rows, passages in sides:
             spread = min(spark.sparkContext.defaultParallelism, 1 + passages // TERMS)
-            large = rows.select("text").coalesce(max(spread, passages // _PASSAGES_PER_TASK))
+            large = rows.select("terms").coalesce(max(spread, passages // _PASSAGES_PER_TASK))
             products.append(map_texts(large, partial(_multiply_batches, idf, shared, 1 / max(passages, 1)), schema))
         sums = union_all(products).repartition(_SKETCH_PARTS, "block").groupBy("block")
         total = np.zeros(probe.shape, np.float32)
@@ -195,9 +245,11 @@ def _multiply_batches(
 ) -> Iterator[pa.RecordBatch]:
     table = idf[:, None] * probe.value
     total = np.zeros_like(table)
-    for chunk in chunks(batches, 2 << 20):
-        passages = Passages(chunk["text"])
-        passages.add_transposed(passages.times(table) / passages.norms(idf)[:, None] ** 2, total)
+    for chunk in term_chunks(batches):
+        passages = Passages(chunk["terms"])
+        rows = passages.times(table)
+        rows /= passages.norms(idf)[:, None] ** 2
+        passages.add_transposed(rows, total)
     total *= weight * idf[:, None]
     blocks = total[:TERMS].reshape(_SKETCH_BLOCKS, -1)
     yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "values": list(map(bytes, blocks))})

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from doorpulse.llm import decontamination, latent
+from doorpulse.llm.corpus import map_texts
 from doorpulse.llm.decontamination import common_subsequence_length, drop_contaminated, find_leaks
 from doorpulse.llm.latent import RANK, TERMS, Passages, fit_latent_space
 from doorpulse.llm.queries import benchmark_leaks
@@ -69,6 +71,30 @@ def test_the_calling_process_holds_few_copies_of_the_latent_space(spark):
     assert peak < 4 * TERMS * RANK * np.float32().itemsize
 
 
+def test_only_texts_with_a_candidate_are_split_twice(spark, monkeypatch):
+    texts, split = [prose(n, 80) for n in range(20)], []
+    item = " ".join(rare_words(random.Random(11), 20))
+    texts[5] += f" {item}"
+
+    def watched(rows, work, schema):
+        split.extend(row.text for row in rows.collect() if "text" in rows.columns)
+        return map_texts(rows, work, schema)
+
+    for module in (decontamination, latent):
+        monkeypatch.setattr(module, "map_texts", watched)
+    assert leaked_pairs(spark, [[text] for text in texts], [[item]]) == {(5, 0)}
+    assert [split.count(text) for text in texts] == [1 + (n == 5) for n in range(20)]
+
+
+def test_stored_terms_give_the_passages_of_their_texts(spark):
+    texts = ["", "One", " ... ", "«Ünï» CODE, code", *(prose(n, n) for n in (15, 16, 17, 32, 33, 500))]
+    stored = latent.stored_terms(frame(spark, enumerate(texts))).toArrow().sort_by("doc_id")["terms"].combine_chunks()
+    for first, count in ((0, len(texts)), (0, 1), (3, 4)):
+        found, expected = Passages(stored.slice(first, count)), Passages(pa.array(texts[first : first + count]))
+        for name in ("segments", "terms", "owner", "start"):
+            np.testing.assert_array_equal(getattr(found, name), getattr(expected, name))
+
+
 def test_quotations_and_excerpts_leak_and_a_paraphrase_needs_its_answer(spark, at_scale):
     question, answer = prose(1, 30).split(), "forty zebras"
     reworded = " ".join(word if place % 3 else f"synonym{place}" for place, word in enumerate(question))
