@@ -12,13 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from doorpulse.functions.sql import literal
 from doorpulse.operators.frames import union_all
 from doorpulse.schemas import LANDING, LANDING_DDL, LOGS, TABLES
-from doorpulse.session import run_together, scratch_folder, session_settings
+from doorpulse.session import PARTITIONS_SETTING, run_together, scratch_folder, session_settings
 from doorpulse.sources.files import Files
 from doorpulse.sources.tables import Tables
 from doorpulse.sources.warehouse import Progress, Warehouse
 
 FILES_PER_BATCH = 10_000
 DELIVERIES = 3
+# Compressed readings take about ten times their size in a task that groups or sorts them.
+TASK_BYTES = 16 << 20
+PARTITION_ROWS = 1_000_000
+
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,13 @@ class Streams:
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.root}/_checkpoints/{name}")
 
 
+def backlog_settings(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Settings under which a backlog of so many rows makes more tasks instead of larger ones. Finer ones are kept."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {name: str(min(as_bytes(spark.conf.get(name)), TASK_BYTES)) for name in _TASK_SIZE_SETTINGS}
+    return sizes | {PARTITIONS_SETTING: str(max(int(spark.conf.get(PARTITIONS_SETTING)), rows // PARTITION_ROWS))}
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +81,8 @@ def replay(
     """
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "replay")
     uploads = union_all(tables[name].select("upload_date") for name in streamed)
-    first, last = map(literal, uploads.selectExpr("min(upload_date)", "max(upload_date)").first())
+    rows, *days = uploads.selectExpr("count(*)", "min(upload_date)", "max(upload_date)").first()
+    first, last = map(literal, days)
     delivery = f"datediff(upload_date, {first}) * {deliveries} DIV (datediff({last}, {first}) + 1) AS delivery"
 
     def cut(name: str) -> None:
@@ -87,5 +100,6 @@ def replay(
             if files.exists(waiting := f"{folder}/waiting/{name}/delivery={number}"):
                 files.make_folder(f"{streams.inbox}/{name}")
                 files.move(waiting, f"{streams.inbox}/{name}/{number}")
-        start(streams).awaitTermination()
+        with session_settings(spark, backlog_settings(spark, rows)):
+            start(streams).awaitTermination()
     return Tables(spark, streams.warehouse.root)

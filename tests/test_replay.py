@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrameWriter
 
 from doorpulse.schemas import INCIDENTS
+from doorpulse.session import PARTITIONS_SETTING, session_settings
 from doorpulse.sources.tables import Tables
+from doorpulse.streaming import runtime
 from doorpulse.streaming.runtime import replay
 from tests.helpers import as_tuples
 
@@ -22,3 +24,18 @@ def test_all_deliveries_are_written_at_once_instead_of_sorting_the_table(spark,
     replay(spark, awkward_dir, [INCIDENTS], start, deliveries=3)
     assert int(writers[0]) > 3 and spark.conf.get(WRITERS) == before
     assert sorted(arrived, key=str) == as_tuples(Tables(spark, awkward_dir)[INCIDENTS])
+
+
+def test_a_larger_backlog_makes_more_tasks_instead_of_larger_ones(spark, awkward_dir, monkeypatch):
+    rows, tasks, before = Tables(spark, awkward_dir)[INCIDENTS].count(), [], spark.conf.get(PARTITIONS_SETTING)
+
+    def count_tasks(batch, _):
+        if not batch.isEmpty():
+            tasks.append([frame.rdd.getNumPartitions() for frame in (batch, batch.groupBy("door_id").count())])
+
+    monkeypatch.setattr(runtime, "PARTITION_ROWS", 1, raising=False)
+    monkeypatch.setattr(runtime, "TASK_BYTES", 1000, raising=False)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        replay(spark, awkward_dir, [INCIDENTS], lambda job: job.for_each_batch("n", job.read(INCIDENTS), count_tasks))
+    assert rows > int(before) and spark.conf.get(PARTITIONS_SETTING) == before
+    assert tasks and all(reading > 1 and grouping == rows for reading, grouping in tasks)
