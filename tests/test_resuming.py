@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from pathlib import Path
+from threading import Event
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -214,6 +215,25 @@ def test_a_refresh_skips_what_an_earlier_run_finished(spark, tiny_dir, warehouse
     assert warehouse.folders(behavior.BEHAVIOR) != published
 
 
+def test_the_regressor_trains_beside_the_risk_job_but_publishes_after_it(spark, tiny_dir, warehouse, monkeypatch):
+    training, overlapped, train = Event(), [], refresh.time_to_failure.train_regressor
+
+    def train_small(dataset, _):
+        training.set()
+        return train(dataset, ForestSettings(1, 1))
+
+    def failing_risk(*_, **__):
+        overlapped.append(training.wait(180))
+        raise RuntimeError("no scores")
+
+    monkeypatch.setattr(refresh.time_to_failure, "train_regressor", train_small)
+    monkeypatch.setattr(refresh.risk, "failure_risk_scores", failing_risk)
+    with pytest.raises(RuntimeError, match="no scores"):
+        refresh.refresh_fleet(spark, tiny_dir, warehouse.root, ["risk", "time_to_failure"])
+    assert overlapped == [True]
+    assert not {refresh.time_to_failure.PREDICTED_HISTORY, refresh.REFRESH_LOG} & set(warehouse.tables())
+
+
 def test_a_second_refresh_picks_up_new_input(spark, tiny_dir, awkward_dir, warehouse):
     for folder in (tiny_dir, awkward_dir):
         refresh.refresh_fleet(spark, folder, warehouse.root, ["behavior"])
