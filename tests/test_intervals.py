@@ -1,14 +1,52 @@
-"""How readings meet their door's last incident."""
+"""How readings meet their door's incidents."""
 
 from __future__ import annotations
 
+import pytest
+
+from doorpulse.operators.intervals import modeling_dataset
+from doorpulse.operators.joins import HOT_ROWS_SETTING
+from doorpulse.operators.telemetry import to_readings
+from doorpulse.operators.timeline import with_surrounding_marks
 from doorpulse.plans.time_to_failure import since_last_incident_features
+from doorpulse.session import session_settings
 from doorpulse.sql_files import read_sql
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import plan_of
+from tests.helpers import as_tuples, plan_of, values
 
 
 def test_readings_since_the_last_incident_are_found_without_sorting_them(spark, awkward_dir, at_scale):
     doors = since_last_incident_features(spark, awkward_dir)
     assert "Sort" not in plan_of(doors)
     assert_same_rows(doors, run_sql(read_sql("since_last_incident_features"), awkward_dir))
+
+
+@pytest.mark.parametrize("hot_rows", ["20", "100000"])
+def test_readings_find_the_marks_around_them_without_being_sorted(spark, hot_rows):
+    time, counts = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, minute) AS event_time", (0, 1, 2, 7, 8, 300)
+    doors = spark.range(1).selectExpr(f"explode(array{counts}) AS door_id")
+    rows = doors.selectExpr("*", "explode(sequence(-1, 601)) AS minute").selectExpr("*", time)
+    marks = rows.where("minute % 2 = 0 AND minute < 2 * door_id").withColumnRenamed("minute", "mark")
+    with session_settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        found = with_surrounding_marks(rows, marks)
+    assert not [step for step in plan_of(found).splitlines() if "Sort [" in step and "event_time" in step]
+
+    def around(door: int, minute: int) -> tuple:
+        before = max((mark for mark in range(0, 2 * door, 2) if mark < minute), default=None)
+        after = min((mark for mark in range(0, 2 * door, 2) if mark >= minute), default=None)
+        return door, minute, before, after, after
+
+    minutes = (f"60 * hour({name}) + minute({name})" for name in ("prev_time", "next_time"))
+    expected = sorted((around(door, minute) for door in counts for minute in range(-1, 602)), key=str)
+    assert as_tuples(found.selectExpr("door_id", "minute", *minutes, "next_mark")) == expected
+    assert len(plan_of(found.where("next_mark > 5"))) < 2 * len(plan_of(found))
+
+
+def test_the_readings_of_an_interval_are_summed_in_order_of_time(spark):
+    time = "make_timestamp_ntz(2025, 1, day, 0, 0, 0) AS event_time"
+    log = values(spark, "('a', 3, 0.3d), ('a', 2, 0.2d), ('a', 1, 0.1d)", "door_id, day, motor_torque")
+    incidents = values(spark, "('a', 4, 'Slider', 'low')", "door_id, day, door_type, usage_scenario")
+    service = values(spark, "('a', 'Check', 1)", "door_id, maintenance_type, number_of_past_failures")
+    readings = to_readings({"log": log.selectExpr("*", time)})
+    dataset = modeling_dataset(readings, incidents.selectExpr("*", time), service)
+    assert as_tuples(dataset.select("motor_torque_mean")) == [((0.1 + 0.2 + 0.3) / 3,)]
